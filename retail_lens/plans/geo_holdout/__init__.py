@@ -823,6 +823,6 @@ def geo_holdout_lift_job(spark: SparkSession, folder: str) -> DataFrame:
     return geo_holdout_lift(run.rollups(), run.cfg)
 
 
-def geo_holdout_feed_job(spark: SparkSession, folder: str) -> DataFrame:
+def geo_holdout_feed_rows_job(spark: SparkSession, folder: str) -> DataFrame:
     """The geo-holdout feed as a DataFrame, without writing it."""
     return _run(spark, folder, FEED_INPUTS).feed()

@@ -43,7 +43,7 @@ def work_root(spark: SparkSession) -> str:
     and set as the checkpoint dir, so later calls agree.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    current = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not current:
         current = tempfile.mkdtemp(prefix="retail-lens-")
         sc.setCheckpointDir(current)
