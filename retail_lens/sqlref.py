@@ -16,12 +16,13 @@ _PLANS = os.path.join(os.path.dirname(__file__), "plans")
 _USES = re.compile(r"^--\s*uses:\s*(.*)$", re.MULTILINE)
 
 
-def _index() -> dict[str, str]:
+def _index(extra_dirs: tuple[str, ...] = ()) -> dict[str, str]:
     found = {}
-    for root, _dirs, files in os.walk(_PLANS):
-        for f in files:
-            if f.endswith(".sql"):
-                found[f[:-4]] = os.path.join(root, f)
+    for top in (_PLANS, *extra_dirs):
+        for root, _dirs, files in os.walk(top):
+            for f in files:
+                if f.endswith(".sql"):
+                    found[f[:-4]] = os.path.join(root, f)
     return found
 
 
@@ -37,9 +38,13 @@ def available() -> list[str]:
     return sorted(_index())
 
 
-def reference_sql(name: str) -> str:
-    """Standalone DuckDB SQL for ``name``, its dependencies inlined as CTEs."""
-    index = _index()
+def reference_sql(name: str, extra_dirs: tuple[str, ...] = ()) -> str:
+    """Standalone DuckDB SQL for ``name``, its dependencies inlined as CTEs.
+
+    ``extra_dirs`` adds folders of further ``.sql`` files that may use the
+    library's queries.
+    """
+    index = _index(extra_dirs)
     order: list[str] = []
 
     def visit(n: str, stack: tuple[str, ...]) -> None:

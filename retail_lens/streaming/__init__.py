@@ -1,0 +1,277 @@
+"""Incremental jobs that keep tables current as input files arrive.
+
+Each job reads a landing folder of Parquet files as a Structured Streaming
+file source (oldest files first) and keeps its progress in a checkpoint.  A
+micro-batch writes only to partitions named after its batch id, with dynamic
+partition overwrite, and reads earlier state only from lower batch ids.  A
+micro-batch that is run again after a stop therefore rewrites exactly what it
+wrote before: nothing is lost or counted twice.
+
+* :func:`start_lines_merge` upserts line batches into a current line table
+  keyed by line id (insert-only: a known key is left as it is).
+* :func:`start_channel_kpis` keeps daily channel figures with exact distinct
+  counts.  The deduplicated rows are stored partitioned by order month, and
+  each batch adds the counts of keys not seen before on their day, so late
+  rows update their day without recomputing it.
+* :func:`start_return_visits` and :func:`start_first_tagged` use Spark's
+  streaming aggregation state (one row per visit or per customer) and emit
+  changed rows each batch.
+
+Stored state is partitioned by order month and batch id: a batch reads only
+the months its rows fall in (a line's order day never changes), and monthly
+folders keep the file count low.
+
+The final tables are read with the ``*_result`` functions.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType
+
+from retail_lens.config import ReturnsConfig, STYLIST_TAGS
+from retail_lens.functions import contains_any
+from retail_lens.plans.operations import channel_of, line_revenue_no_duty_null
+from retail_lens.plans.returns import return_events_by_visit, store_returns
+from retail_lens.sources.schemas import SCHEMAS
+
+BATCH = "batch_id"
+MONEY = "decimal(18,2)"
+
+
+# ------------------------------------------------------------------- plumbing
+def _source(spark: SparkSession, landing: str, table: str, files_per_batch: int) -> DataFrame:
+    return (
+        spark.readStream.schema(SCHEMAS[table])
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(landing)
+    )
+
+
+def _with_partitions(schema: StructType, extra: list[StructField]) -> StructType:
+    return StructType(list(schema.fields) + extra)
+
+
+def _read_or_none(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return None
+        raise
+
+
+def _write_partitions(df: DataFrame, path: str, cols: list[str]) -> None:
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+       .partitionBy(*cols).parquet(path))
+
+
+def _start(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint: str,
+           output_mode: str = "append", trigger: dict | None = None) -> StreamingQuery:
+    writer = (
+        stream.writeStream.outputMode(output_mode)
+        .foreachBatch(on_batch)
+        .option("checkpointLocation", checkpoint)
+    )
+    writer = writer.trigger(**(trigger or {"availableNow": True}))
+    return writer.start()
+
+
+def run_to_end(query: StreamingQuery) -> None:
+    """Wait for an ``availableNow`` query to finish, raising its error if it failed."""
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
+
+
+def _touched_months(batch: DataFrame) -> list[dt.date]:
+    """Distinct order months of a micro-batch: at most one per month of history."""
+    return [r[0] for r in batch.select(MONTH).distinct().collect()]
+
+
+def _prior(spark: SparkSession, path: str, schema: StructType,
+           months: list[dt.date], batch_id: int) -> DataFrame | None:
+    """Rows stored by earlier batches in the given months (partition-pruned)."""
+    table = _read_or_none(spark, path, schema)
+    if table is None or not months:
+        return None
+    return table.where(F.col(MONTH).isin(months) & (F.col(BATCH) < batch_id))
+
+
+# ---------------------------------------------------------------- line merge
+LINE_COLUMNS = [f.name for f in SCHEMAS["omni_lines"].fields]
+MONTH = "order_month"
+_PARTS = [StructField(MONTH, DateType()), StructField(BATCH, IntegerType())]
+_LINES_STORED = _with_partitions(SCHEMAS["omni_lines"], _PARTS)
+
+
+def _month(col: str = "order_date") -> Column:
+    return F.trunc(F.col(col), "month")
+
+
+def merge_lines_batch(batch: DataFrame, batch_id: int, target: str) -> None:
+    """Insert the batch's new line ids into the target; known ids are left as they are.
+
+    Within a batch, one row per line id is kept (the least by value, so the
+    choice does not depend on arrival order).  Only the target partitions of
+    the batch's order months are read, since a line's order day never changes.
+    """
+    spark = batch.sparkSession
+    rest = [c for c in LINE_COLUMNS if c != "line_items_id"]
+    one = (
+        batch.groupBy("line_items_id").agg(F.min(F.struct(*rest)).alias("_r"))
+        .select("line_items_id", "_r.*")
+        .select(*LINE_COLUMNS)
+        .withColumn(MONTH, _month())
+        .persist()
+    )
+    try:
+        prior = _prior(spark, target, _LINES_STORED, _touched_months(one), batch_id)
+        new = one if prior is None else one.join(
+            prior.select(MONTH, "line_items_id"), [MONTH, "line_items_id"], "left_anti")
+        _write_partitions(new.withColumn(BATCH, F.lit(batch_id)), target, [MONTH, BATCH])
+    finally:
+        one.unpersist()
+
+
+def start_lines_merge(spark: SparkSession, landing: str, target: str, checkpoint: str,
+                      files_per_batch: int = 1, trigger: dict | None = None) -> StreamingQuery:
+    stream = _source(spark, landing, "omni_lines", files_per_batch)
+    return _start(stream, lambda df, i: merge_lines_batch(df, i, target), checkpoint, trigger=trigger)
+
+
+def lines_merge_result(spark: SparkSession, target: str) -> DataFrame:
+    return spark.read.schema(_LINES_STORED).parquet(target).select(*LINE_COLUMNS)
+
+
+# ------------------------------------------------------------- channel figures
+_ROWS_STORED = _with_partitions(
+    StructType(list(SCHEMAS["omni_lines"].fields) + [StructField("channel", StringType())]),
+    _PARTS,
+)
+KPI_KEYS = ["order_date", "channel"]
+
+
+def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & left[c].eqNullSafe(right[c])
+    return cond
+
+
+def channel_kpis_batch(batch: DataFrame, batch_id: int, rows_dir: str, deltas_dir: str) -> None:
+    """Add one micro-batch to the daily channel figures.
+
+    New distinct rows are those not stored under an earlier batch; for each of
+    lines, orders and customers, the keys new to their (day, channel) add one
+    to that day's count, and new rows add their revenue.  The increments are
+    stored per batch and summed by :func:`channel_kpis_result`.
+    """
+    spark = batch.sparkSession
+    rows = (batch.select(*LINE_COLUMNS).distinct()
+            .withColumn("channel", channel_of()).withColumn(MONTH, _month()).persist())
+    try:
+        prior = _prior(spark, rows_dir, _ROWS_STORED, _touched_months(rows), batch_id)
+        cols = LINE_COLUMNS + ["channel", MONTH]
+        if prior is None:
+            new = rows
+        else:
+            p = prior.select(*cols)
+            new = rows.join(p, _null_safe_on(rows, p, cols), "left_anti")
+        new = new.persist()
+        parts = [
+            new.groupBy(*KPI_KEYS).agg(F.sum(line_revenue_no_duty_null()).alias("revenue"))
+        ]
+        for key, name in (("line_items_id", "lines"), ("order_id", "orders"), ("customer_id", "customers")):
+            fresh = new.where(F.col(key).isNotNull()).select(*KPI_KEYS, key).distinct()
+            if prior is not None:
+                fresh = fresh.join(prior.select(*KPI_KEYS, key).distinct(), KPI_KEYS + [key], "left_anti")
+            parts.append(fresh.groupBy(*KPI_KEYS).agg(F.count(F.lit(1)).alias(name)))
+        delta = parts[0]
+        for p in parts[1:]:
+            delta = delta.join(p, KPI_KEYS, "full")
+        delta = delta.select(
+            *KPI_KEYS,
+            *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in ("lines", "orders", "customers")],
+            F.col("revenue"),
+            F.lit(batch_id).alias(BATCH),
+        )
+        _write_partitions(delta, deltas_dir, [BATCH])
+        _write_partitions(new.withColumn(BATCH, F.lit(batch_id)), rows_dir, [MONTH, BATCH])
+        new.unpersist()
+    finally:
+        rows.unpersist()
+
+
+def start_channel_kpis(spark: SparkSession, landing: str, rows_dir: str, deltas_dir: str,
+                       checkpoint: str, files_per_batch: int = 1,
+                       trigger: dict | None = None) -> StreamingQuery:
+    stream = _source(spark, landing, "omni_lines", files_per_batch)
+    return _start(stream, lambda df, i: channel_kpis_batch(df, i, rows_dir, deltas_dir), checkpoint,
+                  trigger=trigger)
+
+
+def channel_kpis_result(spark: SparkSession, deltas_dir: str) -> DataFrame:
+    """The current daily channel figures: the sum of every batch's increments."""
+    return spark.read.parquet(deltas_dir).groupBy(*KPI_KEYS).agg(
+        F.sum("lines").cast("bigint").alias("lines"),
+        F.sum("orders").cast("bigint").alias("orders"),
+        F.sum("customers").cast("bigint").alias("customers"),
+        F.sum("revenue").cast(MONEY).alias("revenue"),
+    )
+
+
+# ---------------------------------------------------------- stateful streams
+def _emit(path: str) -> Callable[[DataFrame, int], None]:
+    def write(updated: DataFrame, batch_id: int) -> None:
+        _write_partitions(updated.withColumn(BATCH, F.lit(batch_id)), path, [BATCH])
+    return write
+
+
+def start_return_visits(spark: SparkSession, landing: str, line_facts: DataFrame, line_attrs: DataFrame,
+                        omni_lines: DataFrame, locations: DataFrame, result_dir: str, checkpoint: str,
+                        cfg: ReturnsConfig = ReturnsConfig(), files_per_batch: int = 1,
+                        trigger: dict | None = None) -> StreamingQuery:
+    """Store return visits kept current from refund lines arriving as files.
+
+    Each refund row is qualified against the static line, order and location
+    tables; the streaming state keeps the greatest refunded order per visit,
+    so late refunds join their visit and repeated rows change nothing.
+    """
+    refunds = _source(spark, landing, "refund_lines", files_per_batch)
+    returns = store_returns(line_facts, refunds, line_attrs, omni_lines, locations, cfg,
+                            prefilter_buyers=False)
+    visits = return_events_by_visit(returns)
+    return _start(visits, _emit(result_dir), checkpoint, output_mode="update", trigger=trigger)
+
+
+def return_visits_result(spark: SparkSession, result_dir: str) -> DataFrame:
+    return spark.read.parquet(result_dir).groupBy("customer_id", "refund_location_id", "refund_date").agg(
+        F.max("refunded_order_id").alias("refunded_order_id")
+    )
+
+
+def start_first_tagged(spark: SparkSession, landing: str, result_dir: str, checkpoint: str,
+                       tags: tuple[str, ...] = STYLIST_TAGS, files_per_batch: int = 1,
+                       trigger: dict | None = None) -> StreamingQuery:
+    """First stylist-tag time per customer kept current from tag history files.
+
+    The streaming state holds one minimum per customer; a batch emits the
+    customers whose minimum fell, so an earlier row arriving later wins.
+    """
+    history = _source(spark, landing, "customer_tag_history", files_per_batch)
+    first = history.where(contains_any("tags", tags)).groupBy("customer_id").agg(
+        F.min("updated_at").alias("stylist_tagged_date")
+    )
+    return _start(first, _emit(result_dir), checkpoint, output_mode="update", trigger=trigger)
+
+
+def first_tagged_result(spark: SparkSession, result_dir: str) -> DataFrame:
+    return spark.read.parquet(result_dir).groupBy("customer_id").agg(
+        F.min("stylist_tagged_date").alias("stylist_tagged_date")
+    )
