@@ -36,6 +36,7 @@ from retail_lens.functions import (
     local_midnight,
 )
 from retail_lens.operators import extreme_row_per_key, nulls_last_key
+from retail_lens.session import work_root
 from retail_lens.sources.tables import load_tables
 
 MONEY = "decimal(18,2)"
@@ -97,12 +98,23 @@ def eligible_lines(line_attrs: DataFrame, order_headers: DataFrame) -> DataFrame
 
 
 def customer_first_purchase(line_attrs: DataFrame, order_headers: DataFrame) -> DataFrame:
-    """Each customer's first eligible purchase day, over all channels and history."""
+    """Each customer's first eligible purchase day, over all channels and history.
+
+    Lines are first reduced to one row per order (combined map-side), so the
+    join with order headers and the shuffle by customer move orders, not lines.
+    """
+    first_per_order = (
+        line_attrs.where(all_false(LINE_FLAGS))
+        .groupBy("order_id")
+        .agg(F.min("order_processed_date_pst").alias("first_day"))
+    )
+    orders = order_headers.where(
+        F.col("cancelled_at").isNull() & F.col("customer_id").isNotNull()
+    ).select("order_id", "customer_id")
     return (
-        eligible_lines(line_attrs, order_headers)
-        .where(F.col("customer_id").isNotNull())
+        orders.join(first_per_order, "order_id")
         .groupBy("customer_id")
-        .agg(F.min("order_processed_date_pst").alias("min_purchase_date"))
+        .agg(F.min("first_day").alias("min_purchase_date"))
     )
 
 
@@ -372,25 +384,47 @@ def tagged_client_lines(
 
 # ------------------------------------------------------------------------------ jobs
 class ClientsRun:
-    """The relations of one tagged-client build over a warehouse folder."""
+    """The relations of one tagged-client build over a warehouse folder.
+
+    Each relation is built once per run.  With ``materialize``, the cohort's
+    trailing lines, read by both the spend metrics and the top product, are
+    checkpointed once; they are bounded by the cohort's purchases.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, cfg: ClientsConfig = ClientsConfig(),
-                 names: tuple[str, ...] = COHORT_INPUTS + SALES_INPUTS):
+                 names: tuple[str, ...] = COHORT_INPUTS + SALES_INPUTS, materialize: bool = False):
+        self.spark = spark
         self.t = load_tables(spark, folder, names)
         self.cfg = cfg
+        self.materialize = materialize
+        self._built: dict[str, DataFrame] = {}
+
+    def _once(self, key: str, build) -> DataFrame:
+        if key not in self._built:
+            self._built[key] = build()
+        return self._built[key]
 
     def tagged(self) -> DataFrame:
-        return tagged_customers(self.t["customer_accounts"], self.cfg.tags)
+        return self._once("tagged", lambda: tagged_customers(self.t["customer_accounts"], self.cfg.tags))
 
     def first_tagged(self) -> DataFrame:
-        return first_tagged_dates(self.t["customer_tag_history"], self.cfg.tags)
+        return self._once("first_tagged", lambda: first_tagged_dates(self.t["customer_tag_history"], self.cfg.tags))
 
     def assignment(self) -> DataFrame:
-        return stylist_assignment(self.tagged(), self.first_tagged(), self.cfg.tags, self.cfg.local_tz)
+        return self._once("assignment", lambda: stylist_assignment(
+            self.tagged(), self.first_tagged(), self.cfg.tags, self.cfg.local_tz))
 
     def lines(self, cohort: DataFrame | None = None) -> DataFrame:
         t = self.t
-        return trailing_lines_l12m(t["order_headers"], t["line_facts"], t["line_attrs"], self.cfg, cohort)
+
+        def build() -> DataFrame:
+            df = trailing_lines_l12m(t["order_headers"], t["line_facts"], t["line_attrs"], self.cfg, cohort)
+            if self.materialize:
+                work_root(self.spark)
+                df = df.checkpoint(eager=True)
+            return df
+
+        return self._once(f"lines_{cohort is not None}", build)
 
     def metrics(self, cohort: DataFrame | None = None) -> DataFrame:
         return l12m_client_metrics(self.lines(cohort), self.cfg.tier_bounds)
@@ -456,16 +490,16 @@ def latest_billing_address_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def client_profile_job(spark: SparkSession, folder: str) -> DataFrame:
-    return ClientsRun(spark, folder).profile()
+    return ClientsRun(spark, folder, materialize=True).profile()
 
 
 def stylist_book_summary_job(spark: SparkSession, folder: str) -> DataFrame:
-    return stylist_book_summary(ClientsRun(spark, folder).profile())
+    return stylist_book_summary(ClientsRun(spark, folder, materialize=True).profile())
 
 
 def tagged_client_lines_job(spark: SparkSession, folder: str) -> DataFrame:
     """The tagged-client dashboard feed: one row per eligible purchase line."""
-    return ClientsRun(spark, folder).client_lines()
+    return ClientsRun(spark, folder, materialize=True).client_lines()
 
 
 def eligible_lines_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -42,6 +42,7 @@ from retail_lens.functions import (
 )
 from retail_lens.operators import union_all
 from retail_lens.plans.clients import customer_first_purchase
+from retail_lens.session import work_root
 from retail_lens.sources.tables import load_tables
 
 EXACT = "decimal(38,10)"
@@ -212,7 +213,7 @@ def _in_windows(c: str, windows) -> Column:
     return cond
 
 
-def _test_windows(cfg: HoldoutConfig):
+def _test_windows(cfg: HoldoutConfig) -> tuple:
     return ((cfg.test_start, None), cfg.prior_test)
 
 
@@ -247,18 +248,22 @@ def digital_orders(
 
     Revenue sums the lines whose gross, duties and discounts are all present
     (NULL when none).  Each map row of the order's ZIP repeats the order.
+    Lines are reduced to orders before the market join, which repeats whole
+    orders, so the sums are the same as repeating each line.
     """
-    lines = omni_lines.where(
-        (F.col("is_domestic") == F.lit(True))
-        & (F.col("digital_vs_retail") == "digital")
-        & _in_windows("order_date", windows)
-    ).select("order_id", "customer_id", "fiscal_year", "fiscal_week", "order_date", line_revenue().alias("rev"))
     per_order = (
-        lines.join(markets.select("order_id", F.col("dma_description").alias("dma_region")), "order_id")
-        .groupBy("fiscal_year", "fiscal_week", F.col("order_date").alias("day"), "dma_region", "order_id", "customer_id")
-        .agg(F.sum("rev").alias("revenue"))
+        omni_lines.where(
+            (F.col("is_domestic") == F.lit(True))
+            & (F.col("digital_vs_retail") == "digital")
+            & _in_windows("order_date", windows)
+        )
+        .groupBy("fiscal_year", "fiscal_week", F.col("order_date").alias("day"), "order_id", "customer_id")
+        .agg(F.sum(line_revenue()).alias("revenue"))
     )
-    return per_order.join(first_purchase, "customer_id", "left")
+    placed = per_order.join(
+        markets.select("order_id", F.col("dma_description").alias("dma_region")), "order_id"
+    )
+    return placed.join(first_purchase, "customer_id", "left")
 
 
 def _digital_measures(new_rule: Column, returning_rule: Column) -> list[Column]:
@@ -663,36 +668,58 @@ def geo_holdout_lift(rolled: DataFrame, cfg: HoldoutConfig) -> DataFrame:
 
 # ------------------------------------------------------------------------- run
 class HoldoutRun:
-    """The relations of one geo-holdout build over a warehouse folder."""
+    """The relations of one geo-holdout build over a warehouse folder.
+
+    Shared relations (first purchases, order markets, store counts, online
+    orders of all windows) are built once per run and reused, so Spark plans
+    each once and reuses its shuffles.  The panel feeding the dashboard views
+    is small (days x markets x regions) and is checkpointed once, so the four
+    views read it instead of recomputing it.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, cfg: HoldoutConfig = HoldoutConfig(),
                  names: tuple[str, ...] = FEED_INPUTS):
+        self.spark = spark
         self.t = load_tables(spark, folder, names)
         self.cfg = cfg
+        self._built: dict[str, DataFrame] = {}
+
+    def _once(self, key: str, build) -> DataFrame:
+        if key not in self._built:
+            self._built[key] = build()
+        return self._built[key]
 
     def first_purchase(self) -> DataFrame:
-        return customer_first_purchase(self.t["line_attrs"], self.t["order_headers"])
+        return self._once("first_purchase", lambda: customer_first_purchase(
+            self.t["line_attrs"], self.t["order_headers"]))
 
     def order_markets(self) -> DataFrame:
-        return order_markets(self.t["order_headers"], self.t["zip_markets"])
+        return self._once("order_markets", lambda: order_markets(self.t["order_headers"], self.t["zip_markets"]))
 
     def new_vs_returning(self) -> DataFrame:
-        return store_new_vs_returning(self.t["omni_lines"], self.first_purchase(), self.cfg.new_customers_after)
+        return self._once("new_vs_returning", lambda: store_new_vs_returning(
+            self.t["omni_lines"], self.first_purchase(), self.cfg.new_customers_after))
 
-    def _digital(self, windows) -> DataFrame:
-        return digital_orders(self.t["omni_lines"], self.order_markets(), self.first_purchase(), windows)
+    def _digital(self) -> DataFrame:
+        """Online orders of the test and pre-test windows, from one scan of the lines."""
+        windows = _test_windows(self.cfg) + tuple(self.cfg.digital_pre_test)
+        return self._once("digital", lambda: digital_orders(
+            self.t["omni_lines"], self.order_markets(), self.first_purchase(), windows))
 
     def digital_test_exact(self) -> DataFrame:
-        return digital_test_daily_exact(self._digital(_test_windows(self.cfg)), self.cfg)
+        orders = self._digital().where(_in_windows("day", _test_windows(self.cfg)))
+        return digital_test_daily_exact(orders, self.cfg)
 
     def digital_pre_daily(self) -> DataFrame:
-        return digital_pre_test_daily(self._digital(self.cfg.digital_pre_test))
+        orders = self._digital().where(_in_windows("day", self.cfg.digital_pre_test))
+        return digital_pre_test_daily(orders)
 
     def digital_pre_exact(self) -> DataFrame:
         return digital_pre_test_exact(self.digital_pre_daily(), self.cfg)
 
     def store_markets(self, dedupe: bool = False) -> DataFrame:
-        return store_markets(self.t["locations"], self.t["zip_markets"], self.cfg, dedupe)
+        return self._once(f"store_markets_{dedupe}", lambda: store_markets(
+            self.t["locations"], self.t["zip_markets"], self.cfg, dedupe))
 
     def store_test_exact(self) -> DataFrame:
         rows = store_days(self.t["store_daily"], self.store_markets(), self.new_vs_returning(),
@@ -708,19 +735,24 @@ class HoldoutRun:
         return store_pre_test_exact(self.store_pre_daily(), self.cfg)
 
     def panel_exact(self) -> DataFrame:
-        return union_all([
+        return self._once("panel", lambda: union_all([
             self.store_test_exact(), self.digital_test_exact(), self.store_pre_exact(), self.digital_pre_exact(),
-        ])
+        ]))
+
+    def panel_for_views(self) -> DataFrame:
+        """The panel written once to the checkpoint folder; its size is bounded by days x markets."""
+        work_root(self.spark)
+        return self._once("panel_checkpoint", lambda: self.panel_exact().checkpoint(eager=True))
 
     def national_traffic(self) -> DataFrame:
         return national_daily_traffic(self.t["web_sessions"], self.cfg.as_of, self.cfg.domestic_country)
 
     def rollups(self) -> DataFrame:
-        return rollups(self.panel_exact(), self.national_traffic(), self.cfg)
+        return rollups(self.panel_for_views(), self.national_traffic(), self.cfg)
 
     def feed(self) -> DataFrame:
         """Focus-region rows plus the three roll-ups, stamped with the refresh time."""
-        rows = union_all([focus_regions(as_panel(self.panel_exact()), self.cfg), self.rollups()])
+        rows = union_all([focus_regions(as_panel(self.panel_for_views()), self.cfg), self.rollups()])
         return rows.withColumn("last_refreshed_at", ts_lit(refresh_stamp(self.cfg.as_of)))
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from retail_lens.config import ReturnsConfig
 from retail_lens.functions import date_lit, half_up_div, in_date_range, is_false, line_revenue, usd
+from retail_lens.session import work_root
 from retail_lens.sources.tables import load_tables
 
 RETURN_INPUTS = ("line_facts", "refund_lines", "line_attrs", "omni_lines", "locations")
@@ -420,42 +421,66 @@ def store_return_daily(returns: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------------------ jobs
 class ReturnsRun:
-    """The intermediate relations of one returns analysis over a warehouse folder."""
+    """The intermediate relations of one returns analysis over a warehouse folder.
+
+    Each relation is built once per run.  With ``materialize``, the qualified
+    refunded lines, which every later step reads, are checkpointed once to
+    the shared checkpoint folder: they are a small slice of the line tables,
+    and reading them back beats rescanning the line tables for every branch.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, cfg: ReturnsConfig = ReturnsConfig(),
-                 with_orders: bool = True):
+                 with_orders: bool = True, materialize: bool = False):
         names = REPURCHASE_INPUTS if with_orders else RETURN_INPUTS
+        self.spark = spark
         self.t = load_tables(spark, folder, names)
         self.cfg = cfg
+        self.materialize = materialize
+        self._built: dict[str, DataFrame] = {}
+
+    def _once(self, key: str, build) -> DataFrame:
+        if key not in self._built:
+            self._built[key] = build()
+        return self._built[key]
 
     def returns(self) -> DataFrame:
         t = self.t
-        return store_returns(
-            t["line_facts"], t["refund_lines"], t["line_attrs"], t["omni_lines"], t["locations"], self.cfg
-        )
+
+        def build() -> DataFrame:
+            df = store_returns(
+                t["line_facts"], t["refund_lines"], t["line_attrs"], t["omni_lines"], t["locations"], self.cfg
+            )
+            if self.materialize:
+                work_root(self.spark)
+                df = df.checkpoint(eager=True)
+            return df
+
+        return self._once("returns", build)
 
     def events(self) -> DataFrame:
-        return return_events_by_order(self.returns())
+        return self._once("events", lambda: return_events_by_order(self.returns()))
 
     def visits(self) -> DataFrame:
-        return return_events_by_visit(self.returns())
+        return self._once("visits", lambda: return_events_by_visit(self.returns()))
 
     def same_day_lines(self) -> DataFrame:
-        return same_day_repurchase_lines(self.events(), self.t["order_headers"], self.t["line_attrs"])
+        return self._once("same_day_lines", lambda: same_day_repurchase_lines(
+            self.events(), self.t["order_headers"], self.t["line_attrs"]))
 
     def window_lines(self) -> DataFrame:
-        return window_repurchase_lines(
-            self.visits(), self.t["order_headers"], self.t["line_attrs"], self.cfg
-        )
+        return self._once("window_lines", lambda: window_repurchase_lines(
+            self.visits(), self.t["order_headers"], self.t["line_attrs"], self.cfg))
 
     def same_day_revenue(self) -> DataFrame:
-        return same_day_repurchase_revenue(self.same_day_lines(), self.t["line_facts"])
+        return self._once("same_day_revenue", lambda: same_day_repurchase_revenue(
+            self.same_day_lines(), self.t["line_facts"]))
 
     def window_revenue(self) -> DataFrame:
-        return window_repurchase_revenue(self.window_lines(), self.t["line_facts"])
+        return self._once("window_revenue", lambda: window_repurchase_revenue(
+            self.window_lines(), self.t["line_facts"]))
 
     def window_summary(self) -> DataFrame:
-        return repurchase_summary_by_store(self.window_revenue())
+        return self._once("window_summary", lambda: repurchase_summary_by_store(self.window_revenue()))
 
 
 def store_returns_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -471,39 +496,39 @@ def return_events_by_visit_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def same_day_repurchase_lines_job(spark: SparkSession, folder: str) -> DataFrame:
-    return ReturnsRun(spark, folder).same_day_lines()
+    return ReturnsRun(spark, folder, materialize=True).same_day_lines()
 
 
 def window_repurchase_lines_job(spark: SparkSession, folder: str) -> DataFrame:
-    return ReturnsRun(spark, folder).window_lines()
+    return ReturnsRun(spark, folder, materialize=True).window_lines()
 
 
 def same_day_repurchase_revenue_job(spark: SparkSession, folder: str) -> DataFrame:
-    return ReturnsRun(spark, folder).same_day_revenue()
+    return ReturnsRun(spark, folder, materialize=True).same_day_revenue()
 
 
 def window_repurchase_revenue_job(spark: SparkSession, folder: str) -> DataFrame:
-    return ReturnsRun(spark, folder).window_revenue()
+    return ReturnsRun(spark, folder, materialize=True).window_revenue()
 
 
 def repurchase_summary_by_store_job(spark: SparkSession, folder: str) -> DataFrame:
-    return ReturnsRun(spark, folder).window_summary()
+    return ReturnsRun(spark, folder, materialize=True).window_summary()
 
 
 def repurchase_by_store_job(spark: SparkSession, folder: str) -> DataFrame:
-    run = ReturnsRun(spark, folder)
+    run = ReturnsRun(spark, folder, materialize=True)
     return repurchase_by_store(run.events(), run.same_day_revenue(), run.window_summary())
 
 
 def repurchase_same_day_job(spark: SparkSession, folder: str) -> DataFrame:
     """Same-day repurchase report: one row of KPIs."""
-    run = ReturnsRun(spark, folder)
+    run = ReturnsRun(spark, folder, materialize=True)
     return repurchase_same_day(run.events(), run.same_day_revenue())
 
 
 def repurchase_two_weeks_job(spark: SparkSession, folder: str) -> DataFrame:
     """Fifteen-day repurchase report: one row of KPIs."""
-    run = ReturnsRun(spark, folder)
+    run = ReturnsRun(spark, folder, materialize=True)
     return repurchase_two_weeks(run.visits(), run.window_summary())
 
 
