@@ -638,7 +638,7 @@ def geo_holdout_lift(rolled: DataFrame, cfg: HoldoutConfig) -> DataFrame:
             for m in ("revenue", "orders")
         ],
         F.sum(F.when((F.col("period") == "daily") & (F.col("dma_region") == "All Control"), F.col("revenue"))).alias(
-            "control_test_revenue"
+            "control_test_revenue_total"
         ),
         F.count(F.when((F.col("period") == "daily") & (F.col("dma_region") == "All Control"), 1)).alias(
             "control_test_days"
@@ -648,7 +648,8 @@ def geo_holdout_lift(rolled: DataFrame, cfg: HoldoutConfig) -> DataFrame:
     expected = F.col("control_pre_revenue") * growth
     incremental_daily = F.col("control_test_revenue_mean") - expected
     return (
-        per.withColumn("control_test_revenue_mean", F.col("control_test_revenue") / F.col("control_test_days"))
+        per.withColumn("control_test_revenue_mean",
+                       F.col("control_test_revenue_total") / F.col("control_test_days"))
         .select(
             "yoy_flag",
             "channel",
