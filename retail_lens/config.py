@@ -69,10 +69,18 @@ class PriceTestConfig:
     excluded_sources: tuple[str, ...] = ("retail", "shopify_draft_order")
 
 
-# Holdout market areas of the media experiment that occur in the market map.
+# Holdout market areas (DMA names) of the media experiment, as the experiment lists them.
 HOLDOUT_MARKETS: tuple[str, ...] = (
-    "NEW YORK", "DETROIT", "HOUSTON", "PHILADELPHIA", "NEW ORLEANS", "NASHVILLE",
-    "COLUMBUS, OH", "HARTFORD & NEW HAVEN", "EUREKA", "GREAT FALLS",
+    "HARTFORD & NEW HAVEN", "DETROIT", "NEW YORK", "HOUSTON", "PHILADELPHIA",
+    "NEW ORLEANS", "SANTABARBRA - SANMAR - SANLUOB", "NASHVILLE", "COLUMBUS, OH",
+    "ALEXANDRIA, LA", "EUREKA", "VICTORIA", "GREAT FALLS", "WATERTOWN", "SAN ANGELO",
+    "MERIDIAN", "JOPLIN - PITTSBURG", "WAUSAU - RHINELANDER", "ROCKFORD", "ALBANY, GA",
+    "HATTIESBURG - LAUREL", "MONTGOMERY (SELMA)", "LAFAYETTE, LA", "BEAUMONT - PORT ARTHUR",
+    "CORPUS CHRISTI", "SPRINGFIELD, MO", "DAVENPORT - R. ISLAND - MOLINE",
+    "COLUMBIA - JEFFERSON CITY", "GAINESVILLE", "DAYTON", "SOUTH BEND - ELKHART", "LUBBOCK",
+    "FLINT - SAGINAW - BAY CITY", "TULSA", "LITTLE ROCK - PINE BLUFF", "MADISON",
+    "RICHMOND - PETERSBURG", "BIRMINGHAM (ANN & TUSC)", "ALBUQUERQUE - SANTA FE",
+    "FT. MYERS - NAPLES",
 )
 
 

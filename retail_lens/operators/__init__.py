@@ -1,6 +1,7 @@
 """Relational building blocks shared by the reports."""
 
 from retail_lens.operators.relational import (
+    broadcast_if_small,
     distinct_count_nonnull,
     extreme_row_per_key,
     nulls_last_key,
@@ -9,6 +10,7 @@ from retail_lens.operators.relational import (
 )
 
 __all__ = [
+    "broadcast_if_small",
     "distinct_count_nonnull",
     "extreme_row_per_key",
     "nulls_last_key",

@@ -50,6 +50,19 @@ def sum_or_zero(c: str | Column) -> Column:
     return F.coalesce(F.sum(c), F.lit(0))
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` marked for broadcast when it holds at most ``max_rows`` rows.
+
+    For dimensions that grow with the business (stores, say) rather than
+    having a fixed size.  The count stops after ``max_rows + 1`` rows, so the
+    check stays cheap; past the bound the join is left to the planner and to
+    adaptive execution, which picks a sort-merge join or a broadcast from
+    measured sizes.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """Bag union by column name."""
     out = frames[0]

@@ -15,7 +15,8 @@ Building blocks:
 Panels keep their measures exact (decimals and whole numbers) and turn them
 into doubles only on output, so every rounding rule is applied to exact
 values.  Scale notes: the market map has a fixed size and national traffic one
-row per day, so both are broadcast; lines are reduced to one row per order
+row per day, so both are broadcast; stores are broadcast after a row-count
+check; lines are reduced to one row per order
 before distinct customers are counted; the three roll-ups share one
 grouping-sets aggregate over the panel.
 """
@@ -40,7 +41,7 @@ from retail_lens.functions import (
     yoy_flag,
     zip_key,
 )
-from retail_lens.operators import union_all
+from retail_lens.operators import broadcast_if_small, union_all
 from retail_lens.plans.clients import customer_first_purchase
 from retail_lens.session import work_root
 from retail_lens.sources.tables import load_tables
@@ -70,6 +71,10 @@ FEED_COLUMNS = (
     "holdout_signal",
 )
 
+# Stores are broadcast to the store-day rows up to this many (about 20 MB);
+# a larger chain is joined by sort-merge.
+STORE_BROADCAST_ROWS = 200_000
+
 PANEL_INPUTS = ("omni_lines", "order_headers", "line_attrs", "zip_markets", "store_daily", "locations")
 FEED_INPUTS = PANEL_INPUTS + ("web_sessions",)
 
@@ -105,7 +110,7 @@ def market_map(zip_markets: DataFrame, dedupe: bool = False) -> DataFrame:
 def order_markets(order_headers: DataFrame, zip_markets: DataFrame) -> DataFrame:
     """Market of each order by its ship-to ZIP; repeated or conflicting map rows repeat the order.
 
-    The map has a fixed size, so it is broadcast.
+    The map has a fixed size, bounded by the five-digit ZIP space, so it is broadcast.
     """
     orders = order_headers.where(F.col("destination_zip").isNotNull()).select(
         "order_id", "destination_zip", zip_key("destination_zip").alias("zip_key")
@@ -375,7 +380,8 @@ def store_days(
         F.col("new_customers").alias("nvr_new"),
         F.col("returning_customers").alias("nvr_returning"),
     )
-    return days.join(F.broadcast(stores), "location_id").join(nvr, ["location_id", "day"], "left")
+    return days.join(broadcast_if_small(stores, STORE_BROADCAST_ROWS), "location_id").join(
+        nvr, ["location_id", "day"], "left")
 
 
 def store_test_daily_exact(rows: DataFrame, cfg: HoldoutConfig) -> DataFrame:
