@@ -105,14 +105,30 @@ def line_revenue_no_duty_null() -> F.Column:
 def daily_channel_kpis(omni_lines: DataFrame) -> DataFrame:
     """Daily distinct lines, orders and customers and revenue per channel, all history.
 
-    Exactly repeated rows count once; a NULL duty counts as 0.
+    Exactly repeated rows count once; a NULL duty counts as 0.  Rows that
+    share a line id are copies, so de-duplicating the few columns the figures
+    need equals de-duplicating whole rows, and only those columns are read.
+    Lines are then rolled up to orders (line count and revenue per order)
+    before the distinct counts per day, which therefore run over orders, not
+    lines.
     """
-    rows = omni_lines.distinct().withColumn("channel", channel_of())
-    return rows.groupBy("order_date", "channel").agg(
-        F.countDistinct("line_items_id").alias("lines"),
+    lines = omni_lines.select(
+        "order_date",
+        channel_of().alias("channel"),
+        "order_id",
+        "customer_id",
+        "line_items_id",
+        line_revenue_no_duty_null().alias("revenue"),
+    ).distinct()
+    per_order = lines.groupBy("order_date", "channel", "order_id", "customer_id").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.sum("revenue").alias("revenue"),
+    )
+    return per_order.groupBy("order_date", "channel").agg(
+        F.sum("n_lines").alias("lines"),
         F.countDistinct("order_id").alias("orders"),
         F.countDistinct("customer_id").alias("customers"),
-        F.sum(line_revenue_no_duty_null()).cast(MONEY).alias("revenue"),
+        F.sum("revenue").cast(MONEY).alias("revenue"),
     )
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 import decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,3 +43,11 @@ def write_tables(spark: SparkSession, folder: str, tables: dict[str, DataFrame])
     for name, df in tables.items():
         df.coalesce(1).write.parquet(f"{folder}/{name}.parquet")
     return folder
+
+
+def explain_text(df: DataFrame, mode: str = "formatted") -> str:
+    """What ``df.explain(mode)`` prints."""
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode=mode)
+    return buf.getvalue()
