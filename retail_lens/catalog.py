@@ -27,6 +27,7 @@ JOBS: dict[str, Job] = {
         "same_day_repurchase_lines", "window_repurchase_lines", "same_day_repurchase_revenue",
         "window_repurchase_revenue", "repurchase_summary_by_store", "repurchase_by_store",
         "repurchase_same_day", "repurchase_two_weeks", "refund_amount_usd", "store_return_daily",
+        "repurchase_by_store_week",
     ]),
     **_jobs(price_test, [
         "country_code_map", "country_daily_orders", "country_daily_traffic", "orders_with_traffic",
@@ -42,7 +43,7 @@ JOBS: dict[str, Job] = {
         "store_new_vs_returning", "yoy_date_labels", "digital_test_daily", "store_test_daily",
         "digital_pre_test_daily", "digital_pre_test", "store_pre_test_daily", "store_pre_test",
         "store_daily_kpis", "geo_holdout_panel", "focus_regions", "holdout_rollup", "control_rollup",
-        "national_rollup", "holdout_vs_control_daily", "geo_holdout_lift",
+        "national_rollup", "holdout_vs_control_daily", "geo_holdout_lift", "holdout_market_balance",
     ]),
     **_jobs(operations, [
         "geo_holdout_feed", "dashboard_refresh", "input_validation", "daily_channel_kpis",

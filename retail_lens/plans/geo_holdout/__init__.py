@@ -673,6 +673,43 @@ def geo_holdout_lift(rolled: DataFrame, cfg: HoldoutConfig) -> DataFrame:
     )
 
 
+def holdout_market_balance(panel_exact: DataFrame) -> DataFrame:
+    """Pre-test totals per market and channel, with each market's share of its arm.
+
+    Media is withheld in the holdout markets, so the comparison with control
+    markets only holds if the two arms looked alike before the test.  Per
+    fiscal year, channel and market: the thirty-day pre-test revenue, orders
+    and (stores only) door traffic, the number of markets in its arm, and the
+    market's share of its arm's revenue and orders (NULL when the arm total
+    is 0).  Arm totals are a second aggregate over the per-market rows, which
+    are few (years x channels x markets), joined back by key.
+    """
+    pre = panel_exact.where(F.col("period") == "pre-test")
+    per_market = pre.groupBy("fiscal_year", "channel", "dma_region", "holdout_signal").agg(
+        F.sum("total_revenue").alias("revenue"),
+        F.sum("total_orders").alias("orders"),
+        F.sum("total_traffic").alias("traffic"),
+    )
+    arm_keys = ["fiscal_year", "channel", "holdout_signal"]
+    arms = per_market.groupBy(*arm_keys).agg(
+        F.count(F.lit(1)).alias("arm_markets"),
+        F.sum("revenue").alias("arm_revenue"),
+        F.sum("orders").alias("arm_orders"),
+    )
+    return per_market.join(arms, arm_keys).select(
+        "fiscal_year",
+        "channel",
+        "dma_region",
+        "holdout_signal",
+        F.col("revenue").cast(MONEY).alias("pre_test_revenue"),
+        F.col("orders").cast("bigint").alias("pre_test_orders"),
+        F.col("traffic").cast("bigint").alias("pre_test_traffic"),
+        "arm_markets",
+        safe_ratio("revenue", "arm_revenue").alias("revenue_share"),
+        safe_ratio("orders", "arm_orders").alias("orders_share"),
+    )
+
+
 # ------------------------------------------------------------------------- run
 class HoldoutRun:
     """The relations of one geo-holdout build over a warehouse folder.
@@ -862,6 +899,11 @@ def geo_holdout_lift_job(spark: SparkSession, folder: str) -> DataFrame:
     return geo_holdout_lift(run.rollups(), run.cfg)
 
 
+def holdout_market_balance_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Pre-test comparability of holdout and control markets."""
+    return holdout_market_balance(_run(spark, folder).panel_exact())
+
+
 def geo_holdout_feed_rows_job(spark: SparkSession, folder: str) -> DataFrame:
     """The geo-holdout feed as a DataFrame, without writing it."""
     return _run(spark, folder, FEED_INPUTS).feed()

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_lens.config import ReturnsConfig
-from retail_lens.functions import date_lit, half_up_div, in_date_range, is_false, line_revenue, usd
+from retail_lens.functions import date_lit, fiscal_week, half_up_div, in_date_range, is_false, line_revenue, safe_ratio, usd
 from retail_lens.session import work_root
 from retail_lens.sources.tables import load_tables
 
@@ -388,6 +388,56 @@ def repurchase_by_store(
     )
 
 
+def _refund_week() -> list:
+    return [F.year("refund_date").alias("fiscal_year"), fiscal_week("refund_date").alias("fiscal_week")]
+
+
+def repurchase_by_store_week(
+    events: DataFrame, same_day_revenue: DataFrame, window_lines: DataFrame, line_facts: DataFrame
+) -> DataFrame:
+    """Per refund store and week of the refund: returners, buyers, orders, revenue and rates.
+
+    Store teams track week by week how many customers who bring back an
+    online order buy something while there.  The week is the calendar year
+    and week ((day of year - 1) div 7 + 1) of the refund day; returns without
+    a refund day or a customer are left out.  A fifteen-day repurchase counts
+    in the week of the return it is tied to.  Unlike the one-row summaries,
+    each order's revenue counts once.  Rates are buyers over returners.
+    """
+    keys = ["refund_location_id", "fiscal_year", "fiscal_week"]
+    dated = F.col("refund_date").isNotNull() & F.col("customer_id").isNotNull()
+    base = events.where(dated).groupBy("refund_location_id", *_refund_week()).agg(
+        F.countDistinct("customer_id").alias("return_customers")
+    )
+
+    def weekly(revenue: DataFrame, prefix: str) -> DataFrame:
+        return revenue.groupBy("refund_location_id", *_refund_week()).agg(
+            F.countDistinct("customer_id").alias(f"{prefix}_buyers"),
+            F.countDistinct("order_id").alias(f"{prefix}_orders"),
+            F.sum("revenue").alias(f"{prefix}_revenue"),
+        )
+
+    window_revenue = repurchase_revenue(
+        window_lines, line_facts, ["customer_id", "refund_location_id", "refund_date", "order_id"]
+    )
+    out = base.join(weekly(same_day_revenue, "same_day"), keys, "left").join(
+        weekly(window_revenue, "window"), keys, "left"
+    )
+    zero = F.lit(0)
+    cols = []
+    for prefix in ("same_day", "window"):
+        cols += [
+            F.coalesce(f"{prefix}_buyers", zero).alias(f"{prefix}_buyers"),
+            F.coalesce(f"{prefix}_orders", zero).alias(f"{prefix}_orders"),
+            F.coalesce(f"{prefix}_revenue", zero).cast(MONEY).alias(f"{prefix}_revenue"),
+        ]
+    return out.select(*keys, "return_customers", *cols).select(
+        "*",
+        safe_ratio("same_day_buyers", "return_customers").alias("same_day_rate"),
+        safe_ratio("window_buyers", "return_customers").alias("window_rate"),
+    )
+
+
 def refund_amount_usd(refund_lines: DataFrame, line_facts: DataFrame) -> DataFrame:
     """USD value of each latest refund line; repeated refund rows stay repeated."""
     rates = line_facts.groupBy(
@@ -520,6 +570,12 @@ def repurchase_by_store_job(spark: SparkSession, folder: str) -> DataFrame:
     return repurchase_by_store(run.events(), run.same_day_revenue(), run.window_summary())
 
 
+def repurchase_by_store_week_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly repurchase figures per refund store."""
+    run = ReturnsRun(spark, folder, materialize=True)
+    return repurchase_by_store_week(run.events(), run.same_day_revenue(), run.window_lines(), run.t["line_facts"])
+
+
 def repurchase_same_day_job(spark: SparkSession, folder: str) -> DataFrame:
     """Same-day repurchase report: one row of KPIs."""
     run = ReturnsRun(spark, folder, materialize=True)

@@ -106,3 +106,22 @@ def test_results_do_not_depend_on_partition_count(spark, data_root, name):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
     assert sum(results[0].values()) > 0
+
+
+def test_weekly_buyers_never_exceed_returners(spark, sf001):
+    rows = JOBS["repurchase_by_store_week"](spark, sf001).collect()
+    assert rows
+    for r in rows:
+        assert r.same_day_buyers <= r.return_customers and r.window_buyers <= r.return_customers
+        assert r.same_day_orders >= r.same_day_buyers and r.window_orders >= r.window_buyers
+
+
+def test_market_shares_add_up_per_arm(spark, sf001):
+    rows = JOBS["holdout_market_balance"](spark, sf001).collect()
+    totals: dict = {}
+    for r in rows:
+        key = (r.fiscal_year, r.channel, r.holdout_signal)
+        totals[key] = totals.get(key, 0.0) + (r.revenue_share or 0.0)
+        assert r.arm_markets >= 1
+    assert {s for s in (r.holdout_signal for r in rows)} == {0, 1}
+    assert all(t == pytest.approx(1.0) for t in totals.values()), totals
