@@ -63,6 +63,28 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
+def left_join_spreading_nulls(left: DataFrame, right: DataFrame, key: str, spread: int = 64) -> DataFrame:
+    """``left.join(right, key, "left")`` that does not gather NULL keys in one task.
+
+    A NULL key never matches, but a shuffled join hashes every NULL-key row
+    to the same partition, so guest checkouts (no customer id) would all land
+    in one task.  The join runs on a pair instead: (key, 0) on the right and
+    on non-NULL left keys, (NULL, 1..``spread``) on NULL left keys, the second
+    part a hash of the row.  NULL-key rows are spread over ``spread`` hash
+    values and still match nothing; every other row matches as before.
+    """
+    salt = F.when(
+        F.col(key).isNull(),
+        F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(spread)) + 1,
+    ).otherwise(F.lit(0).cast("long"))
+    pair = "_spread_key"
+    lhs = left.withColumn(pair, F.struct(F.col(key).alias("k"), salt.alias("s")))
+    rhs = right.withColumnRenamed(key, "_right_key")
+    rhs = rhs.withColumn(pair, F.struct(F.col("_right_key").alias("k"), F.lit(0).cast("long").alias("s")))
+    return lhs.join(rhs.drop("_right_key"), pair, "left").select(
+        key, *[c for c in left.columns if c != key], *[c for c in right.columns if c != key])
+
+
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """Bag union by column name."""
     out = frames[0]

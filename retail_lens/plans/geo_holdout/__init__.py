@@ -41,7 +41,7 @@ from retail_lens.functions import (
     yoy_flag,
     zip_key,
 )
-from retail_lens.operators import broadcast_if_small, union_all
+from retail_lens.operators import broadcast_if_small, left_join_spreading_nulls, union_all
 from retail_lens.plans.clients import customer_first_purchase
 from retail_lens.session import work_root
 from retail_lens.sources.tables import load_tables
@@ -254,7 +254,9 @@ def digital_orders(
     Revenue sums the lines whose gross, duties and discounts are all present
     (NULL when none).  Each map row of the order's ZIP repeats the order.
     Lines are reduced to orders before the market join, which repeats whole
-    orders, so the sums are the same as repeating each line.
+    orders, so the sums are the same as repeating each line.  Guest orders
+    (no customer) are spread over many partitions in the join with first
+    purchase days.
     """
     per_order = (
         omni_lines.where(
@@ -268,7 +270,8 @@ def digital_orders(
     placed = per_order.join(
         markets.select("order_id", F.col("dma_description").alias("dma_region")), "order_id"
     )
-    return placed.join(first_purchase, "customer_id", "left")
+    # Guest orders have no customer; they are spread instead of sharing one task.
+    return left_join_spreading_nulls(placed, first_purchase, "customer_id")
 
 
 def _digital_measures(new_rule: Column, returning_rule: Column) -> list[Column]:

@@ -26,7 +26,13 @@ from retail_lens.functions import (
     yoy_flag,
     zip_key,
 )
-from retail_lens.operators import broadcast_if_small, extreme_row_per_key, nulls_last_key, union_all
+from retail_lens.operators import (
+    broadcast_if_small,
+    extreme_row_per_key,
+    left_join_spreading_nulls,
+    nulls_last_key,
+    union_all,
+)
 
 
 def one(spark, expr, value, type_):
@@ -159,3 +165,26 @@ def test_union_all_keeps_duplicates_by_name(spark):
 def test_tag_filter_on_null_and_empty_strings(spark, tags, expected):
     df = spark.createDataFrame([(None,), ("",), ("#NorthStyle",)], "t string")
     assert df.where(contains_any("t", tags)).count() == expected
+
+
+def test_left_join_spreading_nulls_keeps_rows_and_spreads_null_keys(spark):
+    # A third of the orders are guest checkouts without a customer.
+    orders = spark.createDataFrame(
+        [(i, None if i % 3 == 0 else i % 50) for i in range(3000)], "order_id long, customer_id long")
+    firsts = spark.createDataFrame([(c, c * 10) for c in range(0, 60, 2)], "customer_id long, first long")
+    plain = orders.join(firsts, "customer_id", "left")
+    spread = left_join_spreading_nulls(orders, firsts, "customer_id")
+    assert spread.columns == plain.columns
+    assert sorted(map(tuple, spread.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        tasks = (left_join_spreading_nulls(orders, firsts, "customer_id")
+                 .where(F.col("customer_id").isNull())
+                 .select(F.spark_partition_id()).distinct().count())
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert tasks > 1
