@@ -6,17 +6,18 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from retail_lens.config import DEFAULT_AS_OF, ClientsConfig, HoldoutConfig, PriceTestConfig
 from retail_lens.functions import zip_key
-from retail_lens.operators import union_all
 from retail_lens.plans.clients import ClientsRun
 from retail_lens.plans.geo_holdout import FEED_INPUTS, HoldoutRun, order_markets
 from retail_lens.plans.price_test import PriceTestRun
+from retail_lens.session import new_work_dir
 from retail_lens.sources.schemas import REQUIRED, SCHEMAS, TABLE_NAMES
 from retail_lens.sources.sinks import replace_table, tables_root, write_build
 from retail_lens.sources.tables import check_inputs, load_tables, schema_problems, table_path
@@ -33,24 +34,51 @@ VALIDATION_SCHEMA = StructType([
 ])
 
 
-def _table_stats(df: DataFrame, name: str, required: list[str], all_missing: bool) -> DataFrame:
-    """Rows, rows lacking a required value, and repeated rows, in one aggregate.
+# Hashes of possibly repeated rows are broadcast up to this many (about 16 MB);
+# beyond it the exact comparison joins them by a shuffle.
+REPEAT_BROADCAST_ROWS = 2_000_000
 
-    Rows are grouped on every column (NULLs compare equal), so the distinct
-    count and the row count come out of one shuffle.
-    """
+
+def _lacks_required(required: list[str], all_missing: bool) -> Column:
     lacks = F.lit(all_missing)
     for c in required:
         lacks = lacks | F.col(c).isNull()
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n")).withColumn(
-        "_lacks", lacks.cast("long")
+    return lacks
+
+
+def _table_stats(df: DataFrame, name: str, required: list[str], all_missing: bool,
+                 work_dir: str) -> tuple[int, int, int]:
+    """Rows, rows lacking a required value, and repeated rows of one table.
+
+    Comparing whole rows of a large table would shuffle all of it.  Instead,
+    each row is reduced to a 64-bit hash of all its columns and the hashes are
+    counted (a shuffle of two numbers per row); the row and missing-value
+    totals are observed in the same pass.  Only rows whose hash occurs more
+    than once can be repeated, so only those are compared in full, grouping on
+    every column (NULLs compare equal).  The shared hashes are written to the
+    work folder and broadcast when there are at most ``REPEAT_BROADCAST_ROWS``.
+    """
+    spark = df.sparkSession
+    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
+    totals = Observation(f"validation_{name}_{uuid.uuid4().hex[:8]}")
+    per_hash = (
+        df.select(row_hash.alias("_h"), _lacks_required(required, all_missing).cast("long").alias("_lacks"))
+        .groupBy("_h")
+        .agg(F.count(F.lit(1)).alias("_n"), F.sum("_lacks").alias("_lacking"))
+        .observe(totals, F.sum("_n").alias("row_count"), F.sum("_lacking").alias("null_key_rows"))
     )
-    return per_row.agg(
-        F.lit(name).alias("table_name"),
-        F.coalesce(F.sum("_n"), F.lit(0)).alias("row_count"),
-        F.coalesce(F.sum(F.col("_n") * F.col("_lacks")), F.lit(0)).alias("null_key_rows"),
-        F.count(F.lit(1)).alias("distinct_rows"),
+    shared_path = os.path.join(work_dir, name)
+    per_hash.where(F.col("_n") > 1).select("_h").write.parquet(shared_path)
+    metrics = totals.get
+    shared = spark.read.parquet(shared_path)
+    if shared.count() <= REPEAT_BROADCAST_ROWS:
+        shared = F.broadcast(shared)
+    candidates = df.withColumn("_h", row_hash).join(shared, "_h", "left_semi").drop("_h")
+    repeated = (
+        candidates.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        .agg(F.sum(F.col("_n") - 1).alias("repeated")).first()["repeated"]
     )
+    return int(metrics["row_count"] or 0), int(metrics["null_key_rows"] or 0), int(repeated or 0)
 
 
 def input_validation(
@@ -60,29 +88,22 @@ def input_validation(
     required values, and repeated rows.
 
     Rows lacking a required value are copied unchanged to a quarantine table
-    per input under ``quarantine_dir``; inputs are never altered.
+    per input under ``quarantine_dir``; inputs are never altered.  The result
+    has one row per table, built on the driver from per-table totals.
     """
-    stats, problems, frames = [], {}, {}
+    work_dir = new_work_dir(spark, "input-validation")
+    out = []
     for name in names:
         df = spark.read.parquet(table_path(folder, name))
-        problems[name] = schema_problems(df.schema, SCHEMAS[name])
+        problems = schema_problems(df.schema, SCHEMAS[name])
         present = {f.name for f in df.schema.fields}
         required = [c for c in REQUIRED[name] if c in present]
         all_missing = any(c not in present for c in REQUIRED[name])
-        frames[name] = (df, required, all_missing)
-        stats.append(_table_stats(df, name, required, all_missing))
-    rows = {r["table_name"]: r for r in union_all(stats).collect()}
-    out = []
-    for name in names:
-        r = rows[name]
-        df, required, all_missing = frames[name]
-        if r["null_key_rows"]:
-            lacks = F.lit(all_missing)
-            for c in required:
-                lacks = lacks | F.col(c).isNull()
-            write_build(df.where(lacks), os.path.join(quarantine_dir, name), label=name)
-        out.append((name, int(r["row_count"]), problems[name], int(r["null_key_rows"]),
-                    int(r["row_count"] - r["distinct_rows"])))
+        rows, lacking, repeated = _table_stats(df, name, required, all_missing, work_dir)
+        if lacking:
+            write_build(df.where(_lacks_required(required, all_missing)), os.path.join(quarantine_dir, name),
+                        label=name)
+        out.append((name, rows, problems, lacking, repeated))
     return spark.createDataFrame(out, VALIDATION_SCHEMA)
 
 
