@@ -4,6 +4,7 @@ from retail_lens.operators.relational import (
     broadcast_if_small,
     distinct_count_nonnull,
     extreme_row_per_key,
+    fits,
     left_join_spreading_nulls,
     nulls_last_key,
     sum_or_zero,
@@ -14,6 +15,7 @@ __all__ = [
     "broadcast_if_small",
     "distinct_count_nonnull",
     "extreme_row_per_key",
+    "fits",
     "left_join_spreading_nulls",
     "nulls_last_key",
     "sum_or_zero",

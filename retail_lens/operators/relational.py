@@ -50,6 +50,11 @@ def sum_or_zero(c: str | Column) -> Column:
     return F.coalesce(F.sum(c), F.lit(0))
 
 
+def fits(df: DataFrame, max_rows: int) -> bool:
+    """Whether ``df`` holds at most ``max_rows`` rows; stops counting after ``max_rows + 1``."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """``df`` marked for broadcast when it holds at most ``max_rows`` rows.
 
@@ -59,8 +64,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     adaptive execution, which picks a sort-merge join or a broadcast from
     measured sizes.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if fits(df, max_rows) else df
 
 
 def left_join_spreading_nulls(left: DataFrame, right: DataFrame, key: str, spread: int = 64) -> DataFrame:

@@ -35,7 +35,7 @@ from retail_lens.functions import (
     is_false,
     local_midnight,
 )
-from retail_lens.operators import extreme_row_per_key, nulls_last_key
+from retail_lens.operators import extreme_row_per_key, fits, nulls_last_key
 from retail_lens.session import work_root
 from retail_lens.sources.tables import load_tables
 
@@ -43,6 +43,10 @@ MONEY = "decimal(18,2)"
 LINE_FLAGS = ("gift_card", "is_item_gwp_adj", "is_lion_discount_applied")
 CHANNELS = ("digital", "retail")
 
+# A cohort's orders (or clients) are broadcast to the large tables up to this
+# many rows (tens of MB of ids); a larger cohort is joined by shuffle.
+COHORT_BROADCAST_ROWS = 5_000_000
+
 COHORT_INPUTS = ("customer_accounts", "customer_tag_history")
 SALES_INPUTS = ("order_headers", "line_facts", "line_attrs")
 
@@ -118,26 +122,43 @@ def customer_first_purchase(line_attrs: DataFrame, order_headers: DataFrame) ->
     )
 
 
-def _cohort_orders(order_headers: DataFrame, cohort: DataFrame | None) -> DataFrame:
+def _cohort_orders(order_headers: DataFrame, cohort: DataFrame | None, small: bool | None = None) -> DataFrame:
     orders = order_headers.where(F.col("cancelled_at").isNull())
     if cohort is not None:
-        orders = orders.join(cohort.select("customer_id"), "customer_id", "left_semi")
+        ids = cohort.select("customer_id")
+        orders = orders.join(F.broadcast(ids) if small else ids, "customer_id", "left_semi")
     return orders
 
 
+def _broadcaster(small_side: DataFrame, restricted: bool, small: bool | None = None):
+    """``F.broadcast`` when ``small_side`` is a cohort's rows and few enough, else no hint.
+
+    Broadcasting a cohort's order ids lets the line tables be filtered where
+    they are read instead of being shuffled whole to meet them.  ``small``
+    passes a size check made earlier; without it the rows are counted here.
+    """
+    if restricted and (small if small is not None else fits(small_side, COHORT_BROADCAST_ROWS)):
+        return F.broadcast
+    return lambda df: df
+
+
 def trailing_lines_l12m(
     order_headers: DataFrame,
     line_facts: DataFrame,
     line_attrs: DataFrame,
     cfg: ClientsConfig,
     cohort: DataFrame | None = None,
+    small_cohort: bool | None = None,
 ) -> DataFrame:
     """Eligible digital or retail lines processed in the trailing twelve months.
 
     The gift and staff-discount flags are read from ``line_facts``, the gift
-    card flag from ``line_attrs``.  ``cohort`` optionally limits the customers.
+    card flag from ``line_attrs``.  ``cohort`` optionally limits the customers;
+    ``small_cohort`` says whether its orders may be broadcast (checked when
+    not given).
     """
-    orders = _cohort_orders(order_headers, cohort).select("order_id", "customer_id")
+    orders = _cohort_orders(order_headers, cohort, small_cohort).select("order_id", "customer_id")
+    wrap = _broadcaster(orders, cohort is not None, small_cohort)
     facts = line_facts.where(
         is_false("is_item_gwp_adj") & is_false("is_lion_discount_applied")
     ).select("order_id", "line_items_id", "order_quantity", "gross_sales_usd", "net_sales_usd")
@@ -146,9 +167,11 @@ def trailing_lines_l12m(
         & F.col("digital_vs_retail").isin(list(CHANNELS))
         & in_date_range("order_processed_date_pst", cfg.l12m_start, cfg.cutoff)
     ).select("order_id", "line_items_id", "product_title")
+    if cohort is not None:
+        facts = facts.join(wrap(orders.select("order_id")), "order_id", "left_semi")
     return (
-        attrs.join(facts, ["order_id", "line_items_id"])
-        .join(orders, "order_id")
+        attrs.join(wrap(orders), "order_id")
+        .join(facts, ["order_id", "line_items_id"])
         .select(
             "customer_id",
             "order_id",
@@ -202,7 +225,8 @@ def top_product_l12m(lines: DataFrame) -> DataFrame:
 
 
 def latest_billing_address(
-    order_headers: DataFrame, line_attrs: DataFrame, cfg: ClientsConfig, cohort: DataFrame | None = None
+    order_headers: DataFrame, line_attrs: DataFrame, cfg: ClientsConfig, cohort: DataFrame | None = None,
+    small_cohort: bool | None = None,
 ) -> DataFrame:
     """Address of each customer's newest qualifying order in the lookback.
 
@@ -211,21 +235,19 @@ def latest_billing_address(
     city and country on the billing or the shipping address; each field then
     falls back from billing to shipping on its own.  Ties go to the greater order.
     """
-    order_days = (
-        line_attrs.where(
-            all_false(LINE_FLAGS)
-            & in_date_range("order_date", cfg.address_start, cfg.cutoff)
-        )
-        .groupBy("order_id")
-        .agg(F.max("order_processed_date_pst").alias("order_date"))
-    )
     has_address = (
         F.col("billing_city").isNotNull() & F.col("billing_country").isNotNull()
     ) | (F.col("destination_city").isNotNull() & F.col("destination_country").isNotNull())
+    candidates = _cohort_orders(order_headers, cohort, small_cohort).where(F.col("customer_id").isNotNull() & has_address)
+    eligible = line_attrs.where(
+        all_false(LINE_FLAGS) & in_date_range("order_date", cfg.address_start, cfg.cutoff)
+    ).select("order_id", "order_processed_date_pst")
+    if cohort is not None:
+        wrap = _broadcaster(candidates, True, small_cohort)
+        eligible = eligible.join(wrap(candidates.select("order_id")), "order_id", "left_semi")
+    order_days = eligible.groupBy("order_id").agg(F.max("order_processed_date_pst").alias("order_date"))
     orders = (
-        _cohort_orders(order_headers, cohort)
-        .where(F.col("customer_id").isNotNull() & has_address)
-        .select(
+        candidates.select(
             "order_id",
             "customer_id",
             F.coalesce("billing_city", "destination_city").alias("billing_city"),
@@ -251,9 +273,12 @@ def client_profile(
     metrics: DataFrame,
     top: DataFrame,
     address: DataFrame,
+    small_cohort: bool | None = None,
 ) -> DataFrame:
     """One row per cohort client, with contact details and every feature, NULL when absent."""
-    accounts = customer_accounts.select("customer_id", "first_name", "last_name", "email", "birthday")
+    wrap = _broadcaster(assignment, True, small_cohort)
+    accounts = customer_accounts.select("customer_id", "first_name", "last_name", "email", "birthday").join(
+        wrap(assignment.select("customer_id")), "customer_id", "left_semi")
     top = top.select(
         "customer_id",
         F.col("product_title").alias("most_purchased_product_title"),
@@ -309,6 +334,7 @@ def tagged_client_lines(
     top: DataFrame,
     address: DataFrame,
     cfg: ClientsConfig,
+    small_cohort: bool | None = None,
 ) -> DataFrame:
     """Every eligible purchase line of cohort clients up to the cut-off, with their features.
 
@@ -319,6 +345,7 @@ def tagged_client_lines(
         .select("order_id", "customer_id", "platform_adj")
         .join(assignment, "customer_id")
     )
+    wrap = _broadcaster(orders, True, small_cohort)
     attrs = line_attrs.where(
         all_false(LINE_FLAGS)
         & F.col("digital_vs_retail").isin(list(CHANNELS))
@@ -332,8 +359,9 @@ def tagged_client_lines(
         "order_quantity",
         "subtotal_ordered_usd",
         "subtotal_refunded_usd",
-    )
-    accounts = customer_accounts.select("customer_id", "first_name", "last_name", "birthday", "email")
+    ).join(wrap(orders.select("order_id")), "order_id", "left_semi")
+    accounts = customer_accounts.select("customer_id", "first_name", "last_name", "birthday", "email").join(
+        _broadcaster(assignment, True, small_cohort)(assignment.select("customer_id")), "customer_id", "left_semi")
     top = top.select(
         "customer_id",
         F.col("product_title").alias("most_purchased_product_title"),
@@ -342,7 +370,7 @@ def tagged_client_lines(
     address = address.select("customer_id", "billing_city", "billing_country", "billing_zip")
     day = F.col("order_date")
     return (
-        orders.join(attrs, "order_id")
+        wrap(orders).join(attrs, "order_id")
         .join(facts, ["order_id", "line_items_id"])
         .join(accounts, "customer_id", "left")
         .join(address, "customer_id", "left")
@@ -386,9 +414,11 @@ def tagged_client_lines(
 class ClientsRun:
     """The relations of one tagged-client build over a warehouse folder.
 
-    Each relation is built once per run.  With ``materialize``, the cohort's
+    Each relation is built once per run.  With ``materialize``, the cohort and
+    its stylist assignment, read by every later step, and the cohort's
     trailing lines, read by both the spend metrics and the top product, are
-    checkpointed once; they are bounded by the cohort's purchases.
+    checkpointed once; they are bounded by the cohort and its purchases.
+    Whether the cohort is small enough to broadcast is checked once per run.
     """
 
     def __init__(self, spark: SparkSession, folder: str, cfg: ClientsConfig = ClientsConfig(),
@@ -398,27 +428,51 @@ class ClientsRun:
         self.cfg = cfg
         self.materialize = materialize
         self._built: dict[str, DataFrame] = {}
+        self._small_cohort: bool | None = None
 
     def _once(self, key: str, build) -> DataFrame:
         if key not in self._built:
             self._built[key] = build()
         return self._built[key]
 
+    def _small_result(self, df: DataFrame) -> DataFrame:
+        """With ``materialize``, write a cohort-sized relation once to the checkpoint folder."""
+        if not self.materialize:
+            return df
+        work_root(self.spark)
+        return df.checkpoint(eager=True)
+
     def tagged(self) -> DataFrame:
-        return self._once("tagged", lambda: tagged_customers(self.t["customer_accounts"], self.cfg.tags))
+        return self._once("tagged", lambda: self._small_result(
+            tagged_customers(self.t["customer_accounts"], self.cfg.tags)))
 
     def first_tagged(self) -> DataFrame:
         return self._once("first_tagged", lambda: first_tagged_dates(self.t["customer_tag_history"], self.cfg.tags))
 
     def assignment(self) -> DataFrame:
-        return self._once("assignment", lambda: stylist_assignment(
-            self.tagged(), self.first_tagged(), self.cfg.tags, self.cfg.local_tz))
+        return self._once("assignment", lambda: self._small_result(stylist_assignment(
+            self.tagged(), self.first_tagged(), self.cfg.tags, self.cfg.local_tz)))
+
+    def small_cohort(self) -> bool:
+        """Whether the cohort's clients and their uncancelled orders are few enough to broadcast.
+
+        Checked once per run; every join of cohort rows to a large table uses it.
+        """
+        if self._small_cohort is None:
+            orders = _cohort_orders(self.t["order_headers"], self.tagged()).select("order_id")
+            self._small_cohort = (fits(self.tagged(), COHORT_BROADCAST_ROWS)
+                                  and fits(orders, COHORT_BROADCAST_ROWS))
+        return self._small_cohort
+
+    def _small(self, cohort: DataFrame | None) -> bool | None:
+        return self.small_cohort() if cohort is not None else None
 
     def lines(self, cohort: DataFrame | None = None) -> DataFrame:
         t = self.t
 
         def build() -> DataFrame:
-            df = trailing_lines_l12m(t["order_headers"], t["line_facts"], t["line_attrs"], self.cfg, cohort)
+            df = trailing_lines_l12m(t["order_headers"], t["line_facts"], t["line_attrs"], self.cfg, cohort,
+                                     self._small(cohort))
             if self.materialize:
                 work_root(self.spark)
                 df = df.checkpoint(eager=True)
@@ -433,7 +487,8 @@ class ClientsRun:
         return top_product_l12m(self.lines(cohort))
 
     def address(self, cohort: DataFrame | None = None) -> DataFrame:
-        return latest_billing_address(self.t["order_headers"], self.t["line_attrs"], self.cfg, cohort)
+        return latest_billing_address(self.t["order_headers"], self.t["line_attrs"], self.cfg, cohort,
+                                      self._small(cohort))
 
     def profile(self) -> DataFrame:
         cohort = self.tagged()
@@ -443,6 +498,7 @@ class ClientsRun:
             self.metrics(cohort),
             self.top(cohort),
             self.address(cohort),
+            self.small_cohort(),
         )
 
     def client_lines(self) -> DataFrame:
@@ -458,6 +514,7 @@ class ClientsRun:
             self.top(cohort),
             self.address(cohort),
             self.cfg,
+            self.small_cohort(),
         )
 
 

@@ -125,3 +125,35 @@ def test_market_shares_add_up_per_arm(spark, sf001):
         assert r.arm_markets >= 1
     assert {s for s in (r.holdout_signal for r in rows)} == {0, 1}
     assert all(t == pytest.approx(1.0) for t in totals.values()), totals
+
+
+def _shuffled_before_first_join(text: str, table: str) -> list[bool]:
+    """For each scan of ``table``: whether an Exchange sits between it and its first join."""
+    tree = text.split("\n\n\n")[0].splitlines()
+    details = {int(m.group(1)): m.group(2) for m in re.finditer(r"\n\((\d+)\) (Scan parquet[^\n]*\n(?:[^\n]+\n)+)", text)}
+
+    def depth(line: str) -> int:
+        return len(line) - len(line.lstrip(" :+-"))
+
+    out = []
+    for i, line in enumerate(tree):
+        m = re.search(r"Scan parquet\s+\((\d+)\)", line)
+        if not m or f"{table}.parquet" not in details.get(int(m.group(1)), ""):
+            continue
+        level, shuffled = depth(line), False
+        for up in reversed(tree[:i]):
+            if depth(up) >= level:
+                continue
+            level = depth(up)
+            if "Join" in up:
+                break
+            shuffled = shuffled or "Exchange" in up
+        out.append(shuffled)
+    return out
+
+
+def test_client_lines_filter_line_tables_without_shuffling_them(spark, sf001):
+    text = explain_text(JOBS["tagged_client_lines"](spark, sf001))
+    for table in ("line_attrs", "line_facts"):
+        found = _shuffled_before_first_join(text, table)
+        assert found and not any(found), (table, found)
