@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from retail_lens.config import ReturnsConfig
 from retail_lens.functions import date_lit, fiscal_week, half_up_div, in_date_range, is_false, line_revenue, safe_ratio, usd
+from retail_lens.operators import fits
 from retail_lens.session import work_root
 from retail_lens.sources.tables import load_tables
 
@@ -28,6 +29,9 @@ RETURN_INPUTS = ("line_facts", "refund_lines", "line_attrs", "omni_lines", "loca
 REPURCHASE_INPUTS = RETURN_INPUTS + ("order_headers",)
 
 MONEY = "decimal(18,2)"
+# Candidate repurchase orders are broadcast to the line tables up to this many
+# (tens of MB of ids); more are joined by shuffle.
+ORDER_BROADCAST_ROWS = 5_000_000
 
 
 # --------------------------------------------------------------------------- returns
@@ -131,9 +135,33 @@ def _non_gift_lines(line_attrs: DataFrame) -> DataFrame:
     )
 
 
+def candidate_orders(returns_keys: DataFrame, order_headers: DataFrame) -> DataFrame:
+    """Uncancelled orders of returning customers at the stores they returned to.
+
+    ``returns_keys`` holds (customer_id, refund_location_id) pairs, from events
+    or visits.  Every repurchase is one of these orders.
+    """
+    pairs = returns_keys.where(F.col("customer_id").isNotNull()).select(
+        "customer_id", F.col("refund_location_id").alias("location_id")
+    ).distinct()
+    return _open_orders(order_headers).join(pairs, ["customer_id", "location_id"], "left_semi")
+
+
+def _broadcaster(orders: DataFrame, small: bool | None):
+    """``F.broadcast`` when the candidate orders are few (checked here unless ``small`` is given).
+
+    Broadcasting the few candidate orders lets the line tables be filtered
+    where they are read instead of being shuffled whole to meet them.
+    """
+    if small if small is not None else fits(orders, ORDER_BROADCAST_ROWS):
+        return F.broadcast
+    return lambda df: df
+
+
 # ------------------------------------------------------------------------ repurchase
 def same_day_repurchase_lines(
-    events: DataFrame, order_headers: DataFrame, line_attrs: DataFrame
+    events: DataFrame, order_headers: DataFrame, line_attrs: DataFrame,
+    candidates: DataFrame | None = None, small_orders: bool | None = None,
 ) -> DataFrame:
     """Lines of other orders bought at the refund store with a line processed on a refund day.
 
@@ -141,6 +169,8 @@ def same_day_repurchase_lines(
     its lines was processed on the refund date and the event's refunded order
     is another order.  Per (customer, order) the earliest matching refund date
     is kept, and every non-gift-card line of the order is returned with it.
+    ``candidates`` may pass :func:`candidate_orders` built earlier, and
+    ``small_orders`` whether they may be broadcast (checked when not given).
     """
     visits = (
         events.where(F.col("customer_id").isNotNull())
@@ -151,18 +181,14 @@ def same_day_repurchase_lines(
         )
         .agg(F.min("refunded_order_id").alias("lo"), F.max("refunded_order_id").alias("hi"))
     )
-    orders = _open_orders(order_headers).join(
-        visits.select("customer_id", "location_id").distinct(),
-        ["customer_id", "location_id"],
-        "left_semi",
-    )
+    orders = candidates if candidates is not None else candidate_orders(events, order_headers)
+    wrap = _broadcaster(orders, small_orders)
     order_days = (
-        orders.join(
-            line_attrs.select("order_id", F.col("order_processed_date_pst").alias("day")),
-            "order_id",
-        )
+        line_attrs.select("order_id", F.col("order_processed_date_pst").alias("day"))
+        .join(wrap(orders), "order_id")
         .distinct()
     )
+    lines = _non_gift_lines(line_attrs).join(wrap(orders), "order_id", "left_semi")
     # The visit holds another refunded order unless its only one is this order.
     first_match = (
         order_days.join(visits, ["customer_id", "location_id", "day"])
@@ -171,7 +197,7 @@ def same_day_repurchase_lines(
         .agg(F.min("day").alias("refund_date"))
     )
     return (
-        first_match.join(_non_gift_lines(line_attrs), "order_id")
+        first_match.join(lines, "order_id")
         .select(
             "customer_id",
             F.col("location_id").alias("refund_location_id"),
@@ -188,6 +214,8 @@ def window_repurchase_lines(
     order_headers: DataFrame,
     line_attrs: DataFrame,
     cfg: ReturnsConfig = ReturnsConfig(),
+    candidates: DataFrame | None = None,
+    small_orders: bool | None = None,
 ) -> DataFrame:
     """Lines of other orders bought at the refund store in the days after a return visit.
 
@@ -218,9 +246,10 @@ def window_repurchase_lines(
         .agg(F.min("refund_date").alias("d2"))
     )
     pairing = first.join(second, ["customer_id", "location_id"], "left")
+    orders = candidates if candidates is not None else candidate_orders(visits, order_headers)
+    wrap = _broadcaster(orders, small_orders)
     paired = (
-        _open_orders(order_headers)
-        .join(pairing, ["customer_id", "location_id"])
+        orders.join(pairing, ["customer_id", "location_id"])
         .select(
             "customer_id",
             "location_id",
@@ -232,8 +261,9 @@ def window_repurchase_lines(
         .where(F.col("refund_date").isNotNull())
     )
     day = F.col("order_processed_date_pst")
+    lines = _non_gift_lines(line_attrs).join(wrap(orders), "order_id", "left_semi")
     return (
-        paired.join(_non_gift_lines(line_attrs), "order_id")
+        paired.join(lines, "order_id")
         .where(
             (day >= F.col("refund_date"))
             & (day <= F.date_add(F.col("refund_date"), cfg.window_days))
@@ -250,31 +280,41 @@ def window_repurchase_lines(
     )
 
 
-def _valued_lines(lines: DataFrame, line_facts: DataFrame) -> DataFrame:
+def _valued_lines(lines: DataFrame, line_facts: DataFrame, candidates: DataFrame | None = None,
+                  small_orders: bool | None = None) -> DataFrame:
     facts = line_facts.where(
         is_false("is_item_gwp_adj") & is_false("is_lion_discount_applied")
     ).select("order_id", "line_items_id", F.coalesce(line_revenue(), F.lit(0)).alias("rev"))
+    if candidates is not None:
+        facts = facts.join(_broadcaster(candidates, small_orders)(candidates), "order_id", "left_semi")
     return lines.join(facts, ["order_id", "line_items_id"])
 
 
-def repurchase_revenue(lines: DataFrame, line_facts: DataFrame, keys: list[str]) -> DataFrame:
+def repurchase_revenue(lines: DataFrame, line_facts: DataFrame, keys: list[str],
+                       candidates: DataFrame | None = None, small_orders: bool | None = None) -> DataFrame:
     """Revenue per repurchase order without gift-with-purchase and staff-discount lines.
 
-    A line with any NULL part contributes 0.
+    A line with any NULL part contributes 0.  Given the :func:`candidate_orders`
+    the lines came from, the line facts are first filtered to those orders (by
+    broadcast when they are few).
     """
-    return _valued_lines(lines, line_facts).groupBy(*keys).agg(
+    return _valued_lines(lines, line_facts, candidates, small_orders).groupBy(*keys).agg(
         F.sum("rev").cast(MONEY).alias("revenue")
     )
 
 
-def same_day_repurchase_revenue(lines: DataFrame, line_facts: DataFrame) -> DataFrame:
+def same_day_repurchase_revenue(lines: DataFrame, line_facts: DataFrame, candidates: DataFrame | None = None,
+                                small_orders: bool | None = None) -> DataFrame:
     return repurchase_revenue(
-        lines, line_facts, ["customer_id", "refund_location_id", "refund_date", "order_id"]
+        lines, line_facts, ["customer_id", "refund_location_id", "refund_date", "order_id"], candidates,
+        small_orders,
     )
 
 
-def window_repurchase_revenue(lines: DataFrame, line_facts: DataFrame) -> DataFrame:
-    return repurchase_revenue(lines, line_facts, ["customer_id", "refund_location_id", "order_id"])
+def window_repurchase_revenue(lines: DataFrame, line_facts: DataFrame, candidates: DataFrame | None = None,
+                              small_orders: bool | None = None) -> DataFrame:
+    return repurchase_revenue(lines, line_facts, ["customer_id", "refund_location_id", "order_id"],
+                              candidates, small_orders)
 
 
 def repurchase_summary_by_store(revenue: DataFrame) -> DataFrame:
@@ -393,7 +433,8 @@ def _refund_week() -> list:
 
 
 def repurchase_by_store_week(
-    events: DataFrame, same_day_revenue: DataFrame, window_lines: DataFrame, line_facts: DataFrame
+    events: DataFrame, same_day_revenue: DataFrame, window_lines: DataFrame, line_facts: DataFrame,
+    candidates: DataFrame | None = None, small_orders: bool | None = None,
 ) -> DataFrame:
     """Per refund store and week of the refund: returners, buyers, orders, revenue and rates.
 
@@ -418,7 +459,8 @@ def repurchase_by_store_week(
         )
 
     window_revenue = repurchase_revenue(
-        window_lines, line_facts, ["customer_id", "refund_location_id", "refund_date", "order_id"]
+        window_lines, line_facts, ["customer_id", "refund_location_id", "refund_date", "order_id"], candidates,
+        small_orders,
     )
     out = base.join(weekly(same_day_revenue, "same_day"), keys, "left").join(
         weekly(window_revenue, "window"), keys, "left"
@@ -487,6 +529,7 @@ class ReturnsRun:
         self.cfg = cfg
         self.materialize = materialize
         self._built: dict[str, DataFrame] = {}
+        self._small_orders: bool | None = None
 
     def _once(self, key: str, build) -> DataFrame:
         if key not in self._built:
@@ -507,6 +550,24 @@ class ReturnsRun:
 
         return self._once("returns", build)
 
+    def candidates(self) -> DataFrame:
+        """Orders that can be repurchases; with ``materialize`` written once to the checkpoint folder."""
+        def build() -> DataFrame:
+            df = candidate_orders(self.returns(), self.t["order_headers"]).select("order_id", "customer_id",
+                                                                                  "location_id")
+            if self.materialize:
+                work_root(self.spark)
+                df = df.checkpoint(eager=True)
+            return df
+
+        return self._once("candidates", build)
+
+    def small_orders(self) -> bool:
+        """Whether the candidate orders are few enough to broadcast; checked once per run."""
+        if self._small_orders is None:
+            self._small_orders = fits(self.candidates(), ORDER_BROADCAST_ROWS)
+        return self._small_orders
+
     def events(self) -> DataFrame:
         return self._once("events", lambda: return_events_by_order(self.returns()))
 
@@ -515,19 +576,20 @@ class ReturnsRun:
 
     def same_day_lines(self) -> DataFrame:
         return self._once("same_day_lines", lambda: same_day_repurchase_lines(
-            self.events(), self.t["order_headers"], self.t["line_attrs"]))
+            self.events(), self.t["order_headers"], self.t["line_attrs"], self.candidates(), self.small_orders()))
 
     def window_lines(self) -> DataFrame:
         return self._once("window_lines", lambda: window_repurchase_lines(
-            self.visits(), self.t["order_headers"], self.t["line_attrs"], self.cfg))
+            self.visits(), self.t["order_headers"], self.t["line_attrs"], self.cfg, self.candidates(),
+            self.small_orders()))
 
     def same_day_revenue(self) -> DataFrame:
         return self._once("same_day_revenue", lambda: same_day_repurchase_revenue(
-            self.same_day_lines(), self.t["line_facts"]))
+            self.same_day_lines(), self.t["line_facts"], self.candidates(), self.small_orders()))
 
     def window_revenue(self) -> DataFrame:
         return self._once("window_revenue", lambda: window_repurchase_revenue(
-            self.window_lines(), self.t["line_facts"]))
+            self.window_lines(), self.t["line_facts"], self.candidates(), self.small_orders()))
 
     def window_summary(self) -> DataFrame:
         return self._once("window_summary", lambda: repurchase_summary_by_store(self.window_revenue()))
@@ -573,7 +635,8 @@ def repurchase_by_store_job(spark: SparkSession, folder: str) -> DataFrame:
 def repurchase_by_store_week_job(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly repurchase figures per refund store."""
     run = ReturnsRun(spark, folder, materialize=True)
-    return repurchase_by_store_week(run.events(), run.same_day_revenue(), run.window_lines(), run.t["line_facts"])
+    return repurchase_by_store_week(run.events(), run.same_day_revenue(), run.window_lines(), run.t["line_facts"],
+                                    run.candidates(), run.small_orders())
 
 
 def repurchase_same_day_job(spark: SparkSession, folder: str) -> DataFrame:

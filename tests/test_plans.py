@@ -152,8 +152,11 @@ def _shuffled_before_first_join(text: str, table: str) -> list[bool]:
     return out
 
 
-def test_client_lines_filter_line_tables_without_shuffling_them(spark, sf001):
-    text = explain_text(JOBS["tagged_client_lines"](spark, sf001))
+@pytest.mark.parametrize("name", ["tagged_client_lines", "repurchase_same_day", "repurchase_two_weeks",
+                                  "repurchase_by_store"])
+def test_few_orders_filter_line_tables_without_shuffling_them(spark, sf001, name):
+    # The cohort's or the returners' orders are broadcast to the line tables.
+    text = explain_text(JOBS[name](spark, sf001))
     for table in ("line_attrs", "line_facts"):
         found = _shuffled_before_first_join(text, table)
         assert found and not any(found), (table, found)
