@@ -67,6 +67,8 @@ class PriceTestConfig:
     standalone: tuple[str, ...] = ("United States", "South Korea")
     other_group: str = "EU"
     excluded_sources: tuple[str, ...] = ("retail", "shopify_draft_order")
+    # The market whose prices did not change, against which the test groups are read.
+    control_group: str = "United States"
 
 
 # Holdout market areas (DMA names) of the media experiment, as the experiment lists them.

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_lens.config import PriceTestConfig, refresh_stamp, two_year_horizon
@@ -186,6 +186,70 @@ def price_test_country_summary(rows: DataFrame) -> DataFrame:
     )
 
 
+def price_test_lift(rows: DataFrame, cfg: PriceTestConfig) -> DataFrame:
+    """Difference-in-differences estimate of the price change, per test group.
+
+    Prices changed in the test groups and not in the control market
+    (``cfg.control_group``).  For each test group, orders per session and
+    revenue per day in the test weeks are divided by their pre-test values,
+    and that ratio by the control market's same ratio, so changes shared by
+    all markets (season, site-wide campaigns) cancel.  A lift of 0.05 means
+    5% above what the control market's trend predicts.  Orders per session
+    is a ratio of sums; revenue per day divides by the distinct days with
+    rows.
+
+    Every control row is counted once for each test group (a small, fixed
+    factor), so one aggregation yields both sides without a join.
+    """
+    control = cfg.control_group
+    tests = [g for g in (cfg.other_group, *cfg.standalone) if g != control]
+    is_control = F.col("group") == control
+    expanded = rows.where(F.col("group").isin([control, *tests])).withColumn(
+        "test_group",
+        F.explode(F.when(is_control, F.array(*[F.lit(g) for g in tests])).otherwise(F.array(F.col("group")))),
+    )
+    sides = {"test": ~is_control, "control": is_control}
+    periods = {"pre": "pre-test", "test": "test"}
+    aggs = []
+    for side, on_side in sides.items():
+        for tag, period in periods.items():
+            cond = on_side & (F.col("period") == period)
+            aggs += [
+                F.sum(F.when(cond, F.col("total_orders"))).alias(f"{side}_{tag}_orders"),
+                F.sum(F.when(cond, F.col("total_sessions"))).alias(f"{side}_{tag}_sessions"),
+                F.sum(F.when(cond, F.col("total_revenue"))).alias(f"{side}_{tag}_revenue"),
+                F.countDistinct(F.when(cond, F.col("order_date"))).alias(f"{side}_{tag}_days"),
+            ]
+    agg = expanded.groupBy("test_group").agg(*aggs)
+
+    def ops(side: str, tag: str) -> Column:
+        return safe_ratio(f"{side}_{tag}_orders", f"{side}_{tag}_sessions")
+
+    def rpd(side: str, tag: str) -> Column:
+        return safe_ratio(f"{side}_{tag}_revenue", f"{side}_{tag}_days")
+
+    def lift(metric) -> Column:
+        return F.try_divide(F.try_divide(metric("test", "test"), metric("test", "pre")),
+                            F.try_divide(metric("control", "test"), metric("control", "pre"))) - F.lit(1.0)
+
+    return agg.select(
+        "test_group",
+        F.lit(control).alias("control_group"),
+        F.col("test_pre_days").alias("pre_days"),
+        F.col("test_test_days").alias("test_days"),
+        ops("test", "pre").alias("test_pre_orders_per_session"),
+        ops("test", "test").alias("test_orders_per_session"),
+        ops("control", "pre").alias("control_pre_orders_per_session"),
+        ops("control", "test").alias("control_orders_per_session"),
+        lift(ops).alias("orders_per_session_lift"),
+        rpd("test", "pre").alias("test_pre_revenue_per_day"),
+        rpd("test", "test").alias("test_revenue_per_day"),
+        rpd("control", "pre").alias("control_pre_revenue_per_day"),
+        rpd("control", "test").alias("control_revenue_per_day"),
+        lift(rpd).alias("revenue_per_day_lift"),
+    )
+
+
 # ------------------------------------------------------------------------------ jobs
 class PriceTestRun:
     def __init__(self, spark: SparkSession, folder: str, cfg: PriceTestConfig = PriceTestConfig()):
@@ -238,5 +302,11 @@ def price_test_group_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     return price_test_group_summary(PriceTestRun(spark, folder).rows())
 
 
+def price_test_lift_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated effect of the price change on conversion and daily revenue, per test group."""
+    run = PriceTestRun(spark, folder)
+    return price_test_lift(run.rows(), run.cfg)
+
+
 def price_test_country_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     return price_test_country_summary(PriceTestRun(spark, folder).rows())

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from builders import d, money, table, ts
@@ -140,3 +141,32 @@ def test_country_codes_join_ignoring_case_but_group_as_stored(spark):
     got = sorted((r.traffic_country_code, r.total_sessions) for r in joined.collect())
     assert got == [("DE", 5), ("de", 10)]
     assert joined.agg(F.sum("total_orders")).first()[0] == 12
+
+
+def test_price_test_lift_by_hand(spark):
+    rows = [  # country, day, sessions, orders, revenue, period, group
+        ("United States", "2025-03-01", 100, 10, "100.00", "pre-test", "United States"),
+        ("United States", "2025-03-02", 100, 10, "100.00", "pre-test", "United States"),
+        ("United States", "2025-04-12", 100, 12, "110.00", "test", "United States"),
+        ("France", "2025-03-01", 50, 5, "40.00", "pre-test", "EU"),
+        ("Germany", "2025-03-01", 50, 5, "60.00", "pre-test", "EU"),
+        ("France", "2025-03-02", 50, 5, "40.00", "pre-test", "EU"),
+        ("Germany", "2025-03-02", 50, 5, "60.00", "pre-test", "EU"),
+        ("France", "2025-04-12", 60, 9, "66.00", "test", "EU"),
+        ("Germany", "2025-04-12", 60, 9, "66.00", "test", "EU"),
+        ("South Korea", "2025-03-01", None, 3, "30.00", "pre-test", "South Korea"),
+    ]
+    df = spark.createDataFrame(
+        [(c, d(day), s, o, money(r), p, g) for c, day, s, o, r, p, g in rows],
+        "country string, order_date date, total_sessions long, total_orders long, "
+        "total_revenue decimal(18,2), period string, group string",
+    )
+    got = {r.test_group: r for r in price_test.price_test_lift(df, PriceTestConfig()).collect()}
+    eu = got["EU"]
+    assert (eu.pre_days, eu.test_days) == (2, 1)
+    # Conversion 0.10 -> 0.15 against 0.10 -> 0.12; revenue per day 100 -> 132 against 100 -> 110.
+    assert eu.orders_per_session_lift == pytest.approx(0.25)
+    assert eu.revenue_per_day_lift == pytest.approx(0.20)
+    kr = got["South Korea"]
+    assert kr.test_orders_per_session is None and kr.orders_per_session_lift is None
+    assert kr.revenue_per_day_lift is None and kr.control_group == "United States"
