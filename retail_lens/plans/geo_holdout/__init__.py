@@ -41,7 +41,7 @@ from retail_lens.functions import (
     yoy_flag,
     zip_key,
 )
-from retail_lens.operators import broadcast_if_small, left_join_spreading_nulls, union_all
+from retail_lens.operators import broadcast_if_small, fits, left_join_spreading_nulls, union_all
 from retail_lens.plans.clients import customer_first_purchase
 from retail_lens.session import work_root
 from retail_lens.sources.tables import load_tables
@@ -373,9 +373,14 @@ def digital_pre_test_exact(daily: DataFrame, cfg: HoldoutConfig) -> DataFrame:
 
 
 def store_days(
-    store_daily: DataFrame, stores: DataFrame, new_vs_returning: DataFrame, windows
+    store_daily: DataFrame, stores: DataFrame, new_vs_returning: DataFrame, windows,
+    small_stores: bool | None = None,
 ) -> DataFrame:
-    """Store-day rows in the windows, with market, region and new/returning counts."""
+    """Store-day rows in the windows, with market, region and new/returning counts.
+
+    ``small_stores`` says whether the stores may be broadcast (counted here
+    when not given).
+    """
     days = store_daily.where(_in_windows("day", windows))
     nvr = new_vs_returning.select(
         "location_id",
@@ -383,8 +388,11 @@ def store_days(
         F.col("new_customers").alias("nvr_new"),
         F.col("returning_customers").alias("nvr_returning"),
     )
-    return days.join(broadcast_if_small(stores, STORE_BROADCAST_ROWS), "location_id").join(
-        nvr, ["location_id", "day"], "left")
+    if small_stores is None:
+        stores = broadcast_if_small(stores, STORE_BROADCAST_ROWS)
+    elif small_stores:
+        stores = F.broadcast(stores)
+    return days.join(stores, "location_id").join(nvr, ["location_id", "day"], "left")
 
 
 def store_test_daily_exact(rows: DataFrame, cfg: HoldoutConfig) -> DataFrame:
@@ -730,6 +738,7 @@ class HoldoutRun:
         self.t = load_tables(spark, folder, names)
         self.cfg = cfg
         self._built: dict[str, DataFrame] = {}
+        self._small_stores: bool | None = None
 
     def _once(self, key: str, build) -> DataFrame:
         if key not in self._built:
@@ -768,14 +777,21 @@ class HoldoutRun:
         return self._once(f"store_markets_{dedupe}", lambda: store_markets(
             self.t["locations"], self.t["zip_markets"], self.cfg, dedupe))
 
+    def small_stores(self) -> bool:
+        """Whether the mapped stores are few enough to broadcast; checked once per run."""
+        if self._small_stores is None:
+            self._small_stores = fits(self.store_markets(), STORE_BROADCAST_ROWS)
+        return self._small_stores
+
     def store_test_exact(self) -> DataFrame:
         rows = store_days(self.t["store_daily"], self.store_markets(), self.new_vs_returning(),
-                          _test_windows(self.cfg))
+                          _test_windows(self.cfg), self.small_stores())
         return store_test_daily_exact(rows, self.cfg)
 
     def store_pre_daily(self) -> DataFrame:
+        # The deduplicated map gives no more stores than the plain one.
         rows = store_days(self.t["store_daily"], self.store_markets(dedupe=True), self.new_vs_returning(),
-                          self.cfg.retail_pre_test)
+                          self.cfg.retail_pre_test, self.small_stores())
         return store_pre_test_daily(rows, self.cfg)
 
     def store_pre_exact(self) -> DataFrame:
