@@ -37,6 +37,7 @@ JOBS: dict[str, Job] = {
         "tagged_customers", "first_tagged_dates", "stylist_assignment", "trailing_lines_l12m",
         "l12m_client_metrics", "top_product_l12m", "latest_billing_address", "client_profile",
         "stylist_book_summary", "tagged_client_lines", "eligible_lines", "customer_first_purchase",
+        "client_tier_migration",
     ]),
     **_jobs(geo_holdout, [
         "holdout_market_flags", "order_markets", "store_markets", "national_daily_traffic",

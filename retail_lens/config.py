@@ -131,6 +131,8 @@ class ClientsConfig:
     months: int = 12
     lookback_years: int = 3
     tier_bounds: tuple[int, int, int] = (5000, 7000, 10000)
+    # Complete months reported by the tier migration, ending before the cut-off's month.
+    migration_months: int = 12
 
     @property
     def cutoff(self) -> dt.date:
@@ -141,6 +143,14 @@ class ClientsConfig:
     def l12m_start(self) -> dt.date:
         return add_months(self.cutoff, -self.months)
 
+    @property
+    def migration_report_months(self) -> list[dt.date]:
+        """First days of the reported months: the last complete months up to the cut-off, ascending."""
+        cut = self.cutoff
+        next_day = cut + dt.timedelta(days=1)
+        last = cut.replace(day=1) if next_day.day == 1 else add_months(cut.replace(day=1), -1)
+        return [add_months(last, -k) for k in range(self.migration_months - 1, -1, -1)]
+
     @property
     def address_start(self) -> dt.date:
         return add_months(utc_date(self.as_of) - dt.timedelta(days=1), -12 * self.lookback_years)

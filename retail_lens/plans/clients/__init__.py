@@ -21,10 +21,12 @@ semi-joined to the cohort before the large line tables are touched.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retail_lens.config import ClientsConfig
+from retail_lens.config import ClientsConfig, add_months
 from retail_lens.functions import (
     all_false,
     contains_any,
@@ -142,15 +144,16 @@ def _broadcaster(small_side: DataFrame, restricted: bool, small: bool | None = N
     return lambda df: df
 
 
-def trailing_lines_l12m(
+def cohort_lines(
     order_headers: DataFrame,
     line_facts: DataFrame,
     line_attrs: DataFrame,
-    cfg: ClientsConfig,
+    start: dt.date,
+    end: dt.date,
     cohort: DataFrame | None = None,
     small_cohort: bool | None = None,
 ) -> DataFrame:
-    """Eligible digital or retail lines processed in the trailing twelve months.
+    """Eligible digital or retail lines processed in ``[start, end]``, with their customer.
 
     The gift and staff-discount flags are read from ``line_facts``, the gift
     card flag from ``line_attrs``.  ``cohort`` optionally limits the customers;
@@ -165,22 +168,32 @@ def trailing_lines_l12m(
     attrs = line_attrs.where(
         is_false("gift_card")
         & F.col("digital_vs_retail").isin(list(CHANNELS))
-        & in_date_range("order_processed_date_pst", cfg.l12m_start, cfg.cutoff)
-    ).select("order_id", "line_items_id", "product_title")
+        & in_date_range("order_processed_date_pst", start, end)
+    ).select("order_id", "line_items_id", "product_title", "order_processed_date_pst")
     if cohort is not None:
         facts = facts.join(wrap(orders.select("order_id")), "order_id", "left_semi")
-    return (
-        attrs.join(wrap(orders), "order_id")
-        .join(facts, ["order_id", "line_items_id"])
-        .select(
-            "customer_id",
-            "order_id",
-            "line_items_id",
-            "product_title",
-            "order_quantity",
-            "gross_sales_usd",
-            "net_sales_usd",
-        )
+    return attrs.join(wrap(orders), "order_id").join(facts, ["order_id", "line_items_id"])
+
+
+def trailing_lines_l12m(
+    order_headers: DataFrame,
+    line_facts: DataFrame,
+    line_attrs: DataFrame,
+    cfg: ClientsConfig,
+    cohort: DataFrame | None = None,
+    small_cohort: bool | None = None,
+) -> DataFrame:
+    """Eligible digital or retail lines processed in the trailing twelve months (see :func:`cohort_lines`)."""
+    return cohort_lines(
+        order_headers, line_facts, line_attrs, cfg.l12m_start, cfg.cutoff, cohort, small_cohort
+    ).select(
+        "customer_id",
+        "order_id",
+        "line_items_id",
+        "product_title",
+        "order_quantity",
+        "gross_sales_usd",
+        "net_sales_usd",
     )
 
 
@@ -266,6 +279,78 @@ def latest_billing_address(
     return best
 
 
+TIER_RANK = {"Tier 1": 1, "Tier 2": 2, "Tier 3": 3}
+
+
+def _tier_rank(c: str) -> F.Column:
+    rank = F.lit(0)
+    for name, value in TIER_RANK.items():
+        rank = F.when(F.col(c) == name, F.lit(value)).otherwise(rank)
+    return rank
+
+
+def client_tier_migration(
+    lines: DataFrame, assignment: DataFrame, report_months: list[dt.date], bounds: tuple[int, int, int]
+) -> DataFrame:
+    """Each client's spend tier at each reported month end against the month before.
+
+    Stylists watch which clients move up or down a tier.  A month end's
+    spend is the net sales of the twelve calendar months ending with it.
+    ``lines`` carries ``customer_id``, ``order_processed_date_pst`` and
+    ``net_sales_usd`` and must reach back twelve months before the first
+    reported month.  One row per client and reported month where the client
+    holds a tier at that month end or the month before; ``movement`` is
+    ``up``, ``down`` or ``same``.
+
+    Each month's spend counts toward the twelve month ends from that month on
+    (a fixed twelve-fold expansion), and each month end's tier also stands as
+    the previous tier of the month after, so neither a window nor a self-join
+    is needed.
+    """
+    first, last = report_months[0], report_months[-1]
+    monthly = lines.groupBy(
+        "customer_id", F.trunc("order_processed_date_pst", "month").alias("month")
+    ).agg(F.sum(F.coalesce("net_sales_usd", F.lit(0))).alias("net"))
+    trailing = (
+        monthly.withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(11))))
+        .groupBy("customer_id", F.add_months("month", F.col("k")).alias("month"))
+        .agg(F.sum("net").cast(MONEY).alias("l12m_net_sales"))
+        .withColumn("tier", spend_tier("l12m_net_sales", bounds))
+    )
+    null_money, null_tier = F.lit(None).cast(MONEY), F.lit(None).cast("string")
+    both = trailing.select(
+        "customer_id", "month", "l12m_net_sales", F.col("tier").alias("cur"), null_tier.alias("prev")
+    ).unionByName(
+        trailing.select(
+            "customer_id",
+            F.add_months("month", 1).alias("month"),
+            null_money.alias("l12m_net_sales"),
+            null_tier.alias("cur"),
+            F.col("tier").alias("prev"),
+        )
+    )
+    per_month = (
+        both.where((F.col("month") >= date_lit(first)) & (F.col("month") <= date_lit(last)))
+        .groupBy("customer_id", "month")
+        .agg(
+            F.max("l12m_net_sales").alias("l12m_net_sales"),
+            F.max("cur").alias("spend_level"),
+            F.max("prev").alias("previous_spend_level"),
+        )
+        .where(F.col("spend_level").isNotNull() | F.col("previous_spend_level").isNotNull())
+    )
+    now, before = _tier_rank("spend_level"), _tier_rank("previous_spend_level")
+    return per_month.join(assignment.select("customer_id", "stylist_tags"), "customer_id").select(
+        "customer_id",
+        "stylist_tags",
+        F.last_day("month").alias("month_end"),
+        F.coalesce("l12m_net_sales", F.lit(0).cast(MONEY)).alias("l12m_net_sales"),
+        "spend_level",
+        "previous_spend_level",
+        F.when(now > before, "up").when(now < before, "down").otherwise("same").alias("movement"),
+    )
+
+
 # ------------------------------------------------------------------------ reports
 def client_profile(
     assignment: DataFrame,
@@ -501,6 +586,15 @@ class ClientsRun:
             self.small_cohort(),
         )
 
+    def tier_migration(self) -> DataFrame:
+        months = self.cfg.migration_report_months
+        start = add_months(months[0], -12)
+        end = add_months(months[-1], 1) - dt.timedelta(days=1)
+        cohort = self.tagged()
+        lines = cohort_lines(self.t["order_headers"], self.t["line_facts"], self.t["line_attrs"],
+                             start, end, cohort, self.small_cohort())
+        return client_tier_migration(lines, self.assignment(), months, self.cfg.tier_bounds)
+
     def client_lines(self) -> DataFrame:
         cohort = self.tagged()
         t = self.t
@@ -559,6 +653,11 @@ def tagged_client_lines_job(spark: SparkSession, folder: str) -> DataFrame:
     return ClientsRun(spark, folder, materialize=True).client_lines()
 
 
+def client_tier_migration_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly spend-tier moves of stylist clients."""
+    return ClientsRun(spark, folder, materialize=True).tier_migration()
+
+
 def eligible_lines_job(spark: SparkSession, folder: str) -> DataFrame:
     t = load_tables(spark, folder, ("line_attrs", "order_headers"))
     return eligible_lines(t["line_attrs"], t["order_headers"])

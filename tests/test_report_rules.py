@@ -170,3 +170,20 @@ def test_price_test_lift_by_hand(spark):
     kr = got["South Korea"]
     assert kr.test_orders_per_session is None and kr.orders_per_session_lift is None
     assert kr.revenue_per_day_lift is None and kr.control_group == "United States"
+
+
+def test_tier_migration_by_hand(spark):
+    lines = spark.createDataFrame(
+        [(1, d("2023-08-15"), money(6000)), (1, d("2024-07-10"), money(2000)),
+         (2, d("2024-01-05"), money(4000)), (2, d("2024-01-20"), None)],
+        "customer_id long, order_processed_date_pst date, net_sales_usd decimal(18,2)")
+    assignment = spark.createDataFrame([(1, "#northstyle"), (2, "#weststyle")],
+                                       "customer_id long, stylist_tags string")
+    got = [tuple(r) for r in clients.client_tier_migration(
+        lines, assignment, CFG.migration_report_months, CFG.tier_bounds).orderBy("customer_id", "month_end").collect()]
+    # July 2024: August 2023 to July 2024 holds 8000 (Tier 2), June's window only 6000 (Tier 1).
+    # August 2024: the August 2023 spend has left the window.  Client 2 never reaches a tier.
+    assert got == [
+        (1, "#northstyle", d("2024-07-31"), money(8000), "Tier 2", "Tier 1", "up"),
+        (1, "#northstyle", d("2024-08-31"), money(2000), None, "Tier 2", "down"),
+    ]
