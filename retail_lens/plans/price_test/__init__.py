@@ -5,7 +5,7 @@ The order rollup keys countries by an attributed code whose letter case
 varies, and the session table has its own spellings.  Codes are grouped as
 stored and matched case-insensitively, so a country whose code appears in two
 spellings contributes once per spelling; the final ``distinct`` merges the
-identical rows this produces, as the original feed did.
+identical rows this produces, as the feed is defined.
 
 Scale notes.  Both inputs are reduced to one row per (code, day) before they
 meet, and the code map is a bounded lookup (listed countries times their code

@@ -330,8 +330,8 @@ def repurchase_same_day(events: DataFrame, revenue: DataFrame) -> DataFrame:
     """One-row same-day summary: returners, buyers, revenue, AOV and percent who bought.
 
     Buys are matched to events on (customer, store, day).  Revenue counts a
-    bought order once per returned order of that visit, as the original report
-    did; this is done by weighting with the event count, not by pairing rows.
+    bought order once per returned order of that visit, as this figure is
+    defined; this is done by weighting with the event count, not by pairing rows.
     """
     per_visit = events.groupBy("customer_id", "refund_location_id", "refund_date").agg(
         F.count(F.lit(1)).alias("n_events")
@@ -371,8 +371,8 @@ def repurchase_two_weeks(visits: DataFrame, summary: DataFrame) -> DataFrame:
     """One-row fifteen-day summary over store visits.
 
     Each visit is joined to its (customer, store) repurchase summary, so a
-    customer's repurchases repeat once per visit to that store, as the
-    original report did.  A missing summary counts 0.
+    customer's repurchases repeat once per visit to that store, as this
+    figure is defined.  A missing summary counts 0.
     """
     joined = visits.join(
         summary.withColumn("buyer", F.col("customer_id")),
