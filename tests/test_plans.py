@@ -160,3 +160,9 @@ def test_few_orders_filter_line_tables_without_shuffling_them(spark, sf001, name
     for table in ("line_attrs", "line_facts"):
         found = _shuffled_before_first_join(text, table)
         assert found and not any(found), (table, found)
+
+
+def test_guest_orders_are_spread_in_the_first_purchase_join(spark, sf001):
+    text = explain_text(JOBS["digital_test_daily"](spark, sf001))
+    joins = [line for line in text.splitlines() if "LeftOuter" in line or "Left keys" in line]
+    assert any("_spread_key" in line for line in joins), joins
