@@ -32,6 +32,7 @@ JOBS: dict[str, Job] = {
     **_jobs(price_test, [
         "country_code_map", "country_daily_orders", "country_daily_traffic", "orders_with_traffic",
         "price_test_daily", "price_test_group_summary", "price_test_country_summary", "price_test_lift",
+        "price_test_lift_intervals",
     ]),
     **_jobs(clients, [
         "tagged_customers", "first_tagged_dates", "stylist_assignment", "trailing_lines_l12m",

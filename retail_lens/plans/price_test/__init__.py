@@ -15,6 +15,8 @@ spellings), so the join that brings in country names is a broadcast join.
 from __future__ import annotations
 
 import datetime as dt
+import itertools
+import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -250,6 +252,84 @@ def price_test_lift(rows: DataFrame, cfg: PriceTestConfig) -> DataFrame:
     )
 
 
+# Cumulative Poisson(1) probabilities for counts 0 to 5; a draw past the last is 6.
+POISSON_ONE_CDF = tuple(itertools.accumulate(math.exp(-1) / math.factorial(k) for k in range(6)))
+
+
+def _poisson_one(u: Column) -> Column:
+    """A Poisson(1) count from a uniform draw ``u`` in [0, 1), by its inverse distribution."""
+    out = F.lit(len(POISSON_ONE_CDF))
+    for k in range(len(POISSON_ONE_CDF) - 1, -1, -1):
+        out = F.when(u < F.lit(POISSON_ONE_CDF[k]), F.lit(k)).otherwise(out)
+    return out
+
+
+def price_test_lift_intervals(rows: DataFrame, cfg: PriceTestConfig, replicates: int = 200,
+                              level: float = 0.95, seed: int = 7) -> DataFrame:
+    """Bootstrap intervals around the price-test lifts of :func:`price_test_lift`.
+
+    Days are resampled: in each replicate every day gets a Poisson(1) weight
+    (the Poisson bootstrap), drawn from a hash of the seed, the replicate and
+    the day, so runs repeat exactly and no day set is gathered anywhere.  A
+    day keeps one weight across groups and periods, so test and control stay
+    paired on the same calendar.  Each replicate recomputes both lifts from
+    weighted daily sums; the interval runs between the replicate lifts'
+    ``(1 - level) / 2`` and ``(1 + level) / 2`` quantiles.  The work grows
+    with days times groups times replicates, not with orders.
+    """
+    control = cfg.control_group
+    tests = [g for g in (cfg.other_group, *cfg.standalone) if g != control]
+    is_control = F.col("group") == control
+    daily = (
+        rows.where(F.col("group").isin([control, *tests]))
+        .withColumn("test_group", F.explode(
+            F.when(is_control, F.array(*[F.lit(g) for g in tests])).otherwise(F.array(F.col("group")))))
+        .groupBy("test_group", F.when(is_control, "control").otherwise("test").alias("side"), "period",
+                 "order_date")
+        .agg(F.sum("total_orders").alias("orders"), F.sum("total_sessions").alias("sessions"),
+             F.sum("total_revenue").cast("double").alias("revenue"))
+    )
+    u = F.pmod(F.xxhash64(F.lit(seed), F.col("replicate"), F.col("order_date")), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    weighted = daily.withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(replicates)))).withColumn(
+        "w", _poisson_one(u))
+    aggs = []
+    for side in ("test", "control"):
+        for tag, period in (("pre", "pre-test"), ("test", "test")):
+            cond = (F.col("side") == side) & (F.col("period") == period)
+            for m in ("orders", "sessions", "revenue"):
+                aggs.append(F.sum(F.when(cond, F.col("w") * F.col(m))).alias(f"{side}_{tag}_{m}"))
+            aggs.append(F.sum(F.when(cond, F.col("w"))).alias(f"{side}_{tag}_days"))
+    per_replicate = weighted.groupBy("test_group", "replicate").agg(*aggs)
+
+    def ratio(side: str, tag: str, num: str, den: str) -> Column:
+        return safe_ratio(f"{side}_{tag}_{num}", f"{side}_{tag}_{den}")
+
+    def lift(num: str, den: str) -> Column:
+        return F.try_divide(F.try_divide(ratio("test", "test", num, den), ratio("test", "pre", num, den)),
+                            F.try_divide(ratio("control", "test", num, den),
+                                         ratio("control", "pre", num, den))) - F.lit(1.0)
+
+    lifts = per_replicate.select(
+        "test_group", lift("orders", "sessions").alias("ops_lift"), lift("revenue", "days").alias("rpd_lift"))
+    q = [(1 - level) / 2, (1 + level) / 2]
+    bounds = lifts.groupBy("test_group").agg(
+        F.percentile_approx("ops_lift", q, 10000).alias("ops"),
+        F.percentile_approx("rpd_lift", q, 10000).alias("rpd"),
+        F.count("ops_lift").alias("replicates_used"),
+    )
+    point = price_test_lift(rows, cfg).select("test_group", "orders_per_session_lift", "revenue_per_day_lift")
+    return point.join(bounds, "test_group", "left").select(
+        "test_group",
+        "orders_per_session_lift",
+        F.col("ops")[0].alias("orders_per_session_lift_low"),
+        F.col("ops")[1].alias("orders_per_session_lift_high"),
+        "revenue_per_day_lift",
+        F.col("rpd")[0].alias("revenue_per_day_lift_low"),
+        F.col("rpd")[1].alias("revenue_per_day_lift_high"),
+        F.coalesce("replicates_used", F.lit(0)).alias("replicates_used"),
+    )
+
+
 # ------------------------------------------------------------------------------ jobs
 class PriceTestRun:
     def __init__(self, spark: SparkSession, folder: str, cfg: PriceTestConfig = PriceTestConfig()):
@@ -308,5 +388,11 @@ def price_test_lift_job(spark: SparkSession, folder: str) -> DataFrame:
     return price_test_lift(run.rows(), run.cfg)
 
 
+def price_test_lift_intervals_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Price-test lifts with day-level bootstrap intervals."""
+    run = PriceTestRun(spark, folder)
+    return price_test_lift_intervals(run.rows(), run.cfg)
+
+
 def price_test_country_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     return price_test_country_summary(PriceTestRun(spark, folder).rows())

@@ -10,8 +10,11 @@ import os
 import pandas as pd
 import pytest
 
+from builders import d, money
 from oracle import duck
 from retail_lens.catalog import JOBS
+from retail_lens.config import PriceTestConfig
+from retail_lens.plans.price_test import price_test_lift_intervals
 from retail_lens.sqlref import reference_sql
 
 EXACT_DISTINCT = """
@@ -63,3 +66,43 @@ def test_lift_matches_hand_computation(spark, data_root):
         expected = c_pre * h_test / h_pre
         assert row.control_expected_daily_revenue == pytest.approx(expected)
         assert row.incremental_revenue == pytest.approx((c_test - expected) * len(c_rows))
+
+
+def _feed(spark, rows):
+    return spark.createDataFrame(
+        [(c, d(day), s, o, money(r), p, g) for c, day, s, o, r, p, g in rows],
+        "country string, order_date date, total_sessions long, total_orders long, "
+        "total_revenue decimal(18,2), period string, group string",
+    )
+
+
+def test_lift_intervals_collapse_when_every_day_is_alike(spark):
+    rows = []
+    for i in range(1, 15):
+        pre, test = f"2025-03-{i:02d}", f"2025-04-{10 + i:02d}"
+        rows += [("United States", pre, 100, 10, "100.00", "pre-test", "United States"),
+                 ("United States", test, 100, 12, "110.00", "test", "United States"),
+                 ("France", pre, 100, 10, "100.00", "pre-test", "EU"),
+                 ("France", test, 100, 15, "132.00", "test", "EU")]
+    out = {r.test_group: r for r in price_test_lift_intervals(_feed(spark, rows), PriceTestConfig(), 50).collect()}
+    eu = out["EU"]
+    # Every resample of identical days gives the same ratios, so the interval is the point.
+    assert eu.orders_per_session_lift == pytest.approx(0.25)
+    assert eu.orders_per_session_lift_low == pytest.approx(0.25)
+    assert eu.orders_per_session_lift_high == pytest.approx(0.25)
+    assert eu.revenue_per_day_lift_low == pytest.approx(0.2) and eu.revenue_per_day_lift_high == pytest.approx(0.2)
+    assert 0 < eu.replicates_used <= 50
+    assert out["South Korea"].orders_per_session_lift_low is None
+
+
+def test_lift_intervals_repeat_and_surround_the_estimate(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    first = JOBS["price_test_lift_intervals"](spark, folder).orderBy("test_group").collect()
+    again = JOBS["price_test_lift_intervals"](spark, folder).orderBy("test_group").collect()
+    assert first == again
+    point = {r.test_group: r for r in JOBS["price_test_lift"](spark, folder).collect()}
+    for r in first:
+        assert r.orders_per_session_lift == pytest.approx(point[r.test_group].orders_per_session_lift)
+        if r.orders_per_session_lift_low is not None:
+            assert r.orders_per_session_lift_low <= r.orders_per_session_lift_high
+            assert r.revenue_per_day_lift_low <= r.revenue_per_day_lift_high

@@ -12,7 +12,8 @@ from oracle import compare, duck
 from retail_lens.catalog import JOBS
 from retail_lens.sqlref import reference_sql
 
-WITH_SQL = sorted(n for n in JOBS if n not in {"approx_daily_distinct_customers", "geo_holdout_lift"})
+WITH_SQL = sorted(n for n in JOBS if n not in {"approx_daily_distinct_customers", "geo_holdout_lift",
+                                                "price_test_lift_intervals"})
 HEADLINE = ["repurchase_same_day", "repurchase_two_weeks", "price_test_daily", "geo_holdout_feed",
             "tagged_client_lines"]
 
