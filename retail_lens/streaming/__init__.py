@@ -17,8 +17,9 @@ wrote before: nothing is lost or counted twice.
   streaming aggregation state (one row per visit or per customer) and emit
   changed rows each batch.
 
-Stored state is partitioned by order month and batch id: a batch reads only
-the months its rows fall in (a line's order day never changes), and monthly
+Stored state is partitioned by order month and batch id, each file sorted by
+order day: a batch reads only the days its rows fall in (a line's order day
+never changes), pruning month folders and Parquet row groups, and monthly
 folders keep the file count low.
 
 The final tables are read with the ``*_result`` functions.
@@ -89,18 +90,34 @@ def run_to_end(query: StreamingQuery) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def _touched_months(batch: DataFrame) -> list[dt.date]:
-    """Distinct order months of a micro-batch: at most one per month of history."""
-    return [r[0] for r in batch.select(MONTH).distinct().collect()]
+def _touched_days(batch: DataFrame) -> list[dt.date]:
+    """Distinct order days of a micro-batch: at most one per day of history."""
+    return [r[0] for r in batch.select("order_date").distinct().collect()]
 
 
 def _prior(spark: SparkSession, path: str, schema: StructType,
-           months: list[dt.date], batch_id: int) -> DataFrame | None:
-    """Rows stored by earlier batches in the given months (partition-pruned)."""
+           days: list[dt.date], batch_id: int) -> DataFrame | None:
+    """Rows stored by earlier batches on the given order days.
+
+    Folders are pruned by month, and stored files are sorted by order day, so
+    the day filter also skips Parquet row groups within a month.
+    """
     table = _read_or_none(spark, path, schema)
-    if table is None or not months:
+    if table is None or not days:
         return None
-    return table.where(F.col(MONTH).isin(months) & (F.col(BATCH) < batch_id))
+    months = sorted({d.replace(day=1) for d in days if d is not None})
+    known = F.col("order_date").isin([d for d in days if d is not None])
+    if None in days:
+        known = known | F.col("order_date").isNull()
+    month_ok = F.col(MONTH).isin(months) if months else F.lit(False)
+    if None in days:
+        month_ok = month_ok | F.col(MONTH).isNull()
+    return table.where(month_ok & known & (F.col(BATCH) < batch_id))
+
+
+def _write_stored(df: DataFrame, path: str) -> None:
+    """Write state rows by month and batch, each file sorted by order day."""
+    _write_partitions(df.sortWithinPartitions(MONTH, BATCH, "order_date"), path, [MONTH, BATCH])
 
 
 # ---------------------------------------------------------------- line merge
@@ -131,10 +148,10 @@ def merge_lines_batch(batch: DataFrame, batch_id: int, target: str) -> None:
         .persist()
     )
     try:
-        prior = _prior(spark, target, _LINES_STORED, _touched_months(one), batch_id)
+        prior = _prior(spark, target, _LINES_STORED, _touched_days(one), batch_id)
         new = one if prior is None else one.join(
             prior.select(MONTH, "line_items_id"), [MONTH, "line_items_id"], "left_anti")
-        _write_partitions(new.withColumn(BATCH, F.lit(batch_id)), target, [MONTH, BATCH])
+        _write_stored(new.withColumn(BATCH, F.lit(batch_id)), target)
     finally:
         one.unpersist()
 
@@ -176,7 +193,7 @@ def channel_kpis_batch(batch: DataFrame, batch_id: int, rows_dir: str, deltas_di
     rows = (batch.select(*LINE_COLUMNS).distinct()
             .withColumn("channel", channel_of()).withColumn(MONTH, _month()).persist())
     try:
-        prior = _prior(spark, rows_dir, _ROWS_STORED, _touched_months(rows), batch_id)
+        prior = _prior(spark, rows_dir, _ROWS_STORED, _touched_days(rows), batch_id)
         cols = LINE_COLUMNS + ["channel", MONTH]
         if prior is None:
             new = rows
@@ -202,7 +219,7 @@ def channel_kpis_batch(batch: DataFrame, batch_id: int, rows_dir: str, deltas_di
             F.lit(batch_id).alias(BATCH),
         )
         _write_partitions(delta, deltas_dir, [BATCH])
-        _write_partitions(new.withColumn(BATCH, F.lit(batch_id)), rows_dir, [MONTH, BATCH])
+        _write_stored(new.withColumn(BATCH, F.lit(batch_id)), rows_dir)
         new.unpersist()
     finally:
         rows.unpersist()
