@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from builders import d, money, table, ts
 from retail_lens.config import ClientsConfig, PriceTestConfig, STYLIST_TAGS
-from retail_lens.plans import clients, price_test
+from retail_lens.plans import clients, geo_holdout, price_test
 
 CFG = ClientsConfig(as_of=dt.datetime(2025, 7, 30, 12))   # cut-off 2025-07-28
 
@@ -187,3 +187,24 @@ def test_tier_migration_by_hand(spark):
         (1, "#northstyle", d("2024-07-31"), money(8000), "Tier 2", "Tier 1", "up"),
         (1, "#northstyle", d("2024-08-31"), money(2000), None, "Tier 2", "down"),
     ]
+
+
+def test_holdout_market_balance_by_hand(spark):
+    panel = spark.createDataFrame(
+        [("pre-test", 2025, "retail", "NEW YORK", 1, "300.00", 30, 900),
+         ("pre-test", 2025, "retail", "NEW YORK", 1, "100.00", 10, 100),   # a second store region
+         ("pre-test", 2025, "retail", "DETROIT", 1, "600.00", 60, 1000),
+         ("pre-test", 2025, "retail", "LOS ANGELES", 0, "0.00", 0, 50),
+         ("pre-test", 2025, "digital", "LOS ANGELES", 0, "0.00", 0, None),
+         ("daily", 2025, "retail", "DETROIT", 1, "999.00", 99, 999)],
+        "period string, fiscal_year int, channel string, dma_region string, holdout_signal int, "
+        "total_revenue string, total_orders long, total_traffic long",
+    ).withColumn("total_revenue", F.col("total_revenue").cast("decimal(38,10)"))
+    got = {(r.channel, r.dma_region): r for r in geo_holdout.holdout_market_balance(panel).collect()}
+    ny, det = got[("retail", "NEW YORK")], got[("retail", "DETROIT")]
+    assert (ny.pre_test_revenue, ny.pre_test_orders, ny.pre_test_traffic, ny.arm_markets) == (money(400), 40, 1000, 2)
+    assert ny.revenue_share == pytest.approx(0.4) and det.orders_share == pytest.approx(0.6)
+    # A control arm with no revenue has no shares; daily rows are not part of the baseline.
+    assert got[("retail", "LOS ANGELES")].revenue_share is None
+    assert got[("digital", "LOS ANGELES")].pre_test_traffic is None
+    assert len(got) == 4
