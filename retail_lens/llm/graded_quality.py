@@ -32,8 +32,8 @@ class GradedModelSettings:
     most_examples: int = 20_000
     bits: int = 20
     most_features: int = 4096
-    least_documents: int = 8
-    least_deviations: float = 6.0
+    least_documents: int = 5
+    least_deviations: float = 5.0
     stems: tuple[int, ...] = (4, 5)
     steps: int = 400
     rate: float = 0.2

@@ -35,6 +35,7 @@ from retail_lens.llm.words import (
     range_hashes,
     repeated,
     sliding_min,
+    spaced_words,
     window_starts,
     word_hashes,
 )
@@ -77,21 +78,6 @@ def _runs(words: Words, rules: RepeatRules, hot: np.ndarray) -> tuple[np.ndarray
     return at[start], np.diff(np.append(start, len(at))), keys[start], spread[start]
 
 
-def _spaced(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The words with one space after each, and where each starts in them (and where the last ends)."""
-    length = words.end - words.start
-    start = np.zeros(len(length) + 1, np.int64)
-    np.cumsum(length + 1, out=start[1:])
-    edge = np.zeros(len(words.data) + 1, np.int8)
-    edge[words.start] += 1
-    edge[words.end] -= 1
-    data = np.full(start[-1], 32, np.uint8)
-    letters = np.ones(len(data), bool)
-    letters[start[1:] - 1] = False
-    data[letters] = words.data[np.cumsum(edge[:-1], dtype=np.int8).view(bool)]
-    return data, start
-
-
 class _Buckets:
     """Packed strings by bucket, until there are enough to compress well."""
 
@@ -170,7 +156,7 @@ def _pack(rules: RepeatRules, hot: np.ndarray, n_buckets: int, schema: pa.Schema
             ids = block.column(0).to_numpy(zero_copy_only=False)[text]
             sums = block.column(1).to_numpy(zero_copy_only=False)[text]
             place = first - words.first[text]
-            data, start = _spaced(words)
+            data, start = spaced_words(words)
             spaced, end = data.tobytes(), start[first + windows + rules.window - 1] - 1
             texts = [spaced[a:b] for a, b in zip(start[first].tolist(), end.tolist())]
             bucket = (keys % np.uint64(n_buckets)).astype(np.int64)
@@ -293,7 +279,7 @@ def _remove(rules: RepeatRules, schema: pa.Schema):
 
 def kept_texts(words: Words, keep: np.ndarray) -> pa.Array:
     """The kept words of each text, joined by one space."""
-    data, start = _spaced(words)
+    data, start = spaced_words(words)
     data = data[np.repeat(keep, np.diff(start))]
     size = np.zeros(len(start), np.int64)
     np.cumsum(np.where(keep, np.diff(start), 0), out=size[1:])

@@ -154,3 +154,18 @@ def per_text(flags: np.ndarray, first: np.ndarray) -> np.ndarray:
     total = np.zeros(len(flags) + 1, np.int64)
     np.cumsum(flags, out=total[1:])
     return total[first[1:]] - total[first[:-1]]
+
+
+def spaced_words(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The words with one space after each, and where each starts in them (and where the last ends)."""
+    length = words.end - words.start
+    start = np.zeros(len(length) + 1, np.int64)
+    np.cumsum(length + 1, out=start[1:])
+    edge = np.zeros(len(words.data) + 1, np.int8)
+    edge[words.start] += 1
+    edge[words.end] -= 1
+    data = np.full(start[-1], 32, np.uint8)
+    letters = np.ones(len(data), bool)
+    letters[start[1:] - 1] = False
+    data[letters] = words.data[np.cumsum(edge[:-1], dtype=np.int8).view(bool)]
+    return data, start
