@@ -111,7 +111,7 @@ def _decisions(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Zeros and ones at the 255 bit decisions of a byte, from its first bit on."""
     zeros, ones = [], []
     for bit in range(8):
-        halves = counts.reshape(len(counts), 2**bit, 2, -1).sum(3)
+        halves = counts.reshape(len(counts), 2**bit, 2, 2 ** (7 - bit)).sum(3)
         zeros.append(halves[:, :, 0])
         ones.append(halves[:, :, 1])
     return np.concatenate(zeros, 1), np.concatenate(ones, 1)
@@ -182,7 +182,7 @@ def _byte_logs(one: np.ndarray) -> np.ndarray:
     out = np.zeros((len(one), 256))
     for bit in range(8):
         own = one[:, 2**bit - 1 : 2 ** (bit + 1) - 1]
-        both = np.stack([np.log10(1 - own), np.log10(own)], 2).reshape(len(one), -1)
+        both = np.stack([np.log10(1 - own), np.log10(own)], 2).reshape(len(one), 2 ** (bit + 1))
         out += np.repeat(both, 2 ** (7 - bit), 1)
     return out
 
