@@ -10,6 +10,7 @@ the others share one leaf below the context that they extend.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -213,14 +214,28 @@ def fit_contexts(texts: DataFrame, settings: ContextSettings | None = None) -> t
 
 
 _WORDS = "bucket int, packed binary"
-_SUMS = "id long, checksum long, n_tokens long, n_known long, logs double, ends long, train_tokens long, train_words long"
+_PARTS = "block long, packed binary, train_tokens long, train_words long"
+_SUMS = "id long, checksum long, n_tokens long, n_known long, logs double, ends long"
+
+
+def _join_arrays(parts: list[np.ndarray]) -> bytes:
+    sizes = np.array([len(p) for p in parts], np.int64)
+    return zstandard.ZstdCompressor(level=1).compress(sizes.tobytes() + b"".join(p.tobytes() for p in parts))
+
+
+def _split_arrays(packed: bytes, kinds: tuple[type, ...]) -> list[np.ndarray]:
+    data = zstandard.ZstdDecompressor().decompress(packed)
+    at, parts = 8 * len(kinds), []
+    for size, kind in zip(np.frombuffer(data, np.int64, len(kinds)).tolist(), kinds):
+        parts.append(np.frombuffer(data, kind, size, at))
+        at += parts[-1].nbytes
+    return parts
 
 
 def _pack_words(n_buckets: int, schema: pa.Schema):
     """Distinct words of each block with the rows that have them, by bucket of the word."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        squeeze = zstandard.ZstdCompressor(level=1).compress
         for block in blocks(batches, "text"):
             words = find_words(block.column(0))
             lower = _lower(block.column(0))[0]
@@ -237,38 +252,49 @@ def _pack_words(n_buckets: int, schema: pa.Schema):
             for b in range(n_buckets):
                 use, pairs = bucket[word] == b, bucket == b
                 parts = [*own, hashes[word][use], rows[use].astype(np.int32), row[pairs].astype(np.int32), times[pairs].astype(np.int32)]
-                sizes = np.array([len(p) for p in parts], np.int64)
-                yield batch_of(schema, [b], [squeeze(sizes.tobytes() + b"".join(p.tobytes() for p in parts))])
+                yield batch_of(schema, [b], [_join_arrays(parts)])
 
     return pack
 
 
-def _sum_words(schema: pa.Schema):
-    """Frequencies of a bucket's words in the training rows, and what they add to each row."""
+def _count_words(schema: pa.Schema):
+    """Frequencies of a bucket's words in the training rows, and what they add to the rows of each block."""
     kinds = (np.int64, np.int64, np.int64, np.uint64, np.int32, np.int32, np.int32)
 
-    def add(bucket: pa.Table) -> pa.Table:
-        unpack, blocks_, shift = zstandard.ZstdDecompressor().decompress, [], 0
-        for packed in bucket.column("packed").to_pylist():
-            data = unpack(packed)
-            at, parts = 8 * len(kinds), []
-            for size, kind in zip(np.frombuffer(data, np.int64, len(kinds)).tolist(), kinds):
-                parts.append(np.frombuffer(data, kind, size, at))
-                at += parts[-1].nbytes
-            ids, sums, train, hashes, rows, row, times = parts
-            blocks_.append((ids, sums, train, np.repeat(hashes, rows), row + shift, times))
-            shift += len(ids)
-        ids, sums, train, hashes, row, times = (np.concatenate(c) for c in zip(*blocks_))
+    def count(bucket: pa.Table) -> pa.Table:
+        parts = [_split_arrays(packed, kinds) for packed in bucket.column("packed").to_pylist()]
+        edges = np.cumsum([0, *(len(p[0]) for p in parts)])
+        hashes = np.concatenate([np.repeat(p[3], p[4]) for p in parts])
+        row = np.concatenate([p[5] + shift for p, shift in zip(parts, edges)])
+        train, times = (np.concatenate([p[i] for p in parts]) for i in (2, 6))
         found, word = np.unique(hashes, return_inverse=True)
-        count = np.bincount(word, times * train[row], minlength=len(found))
-        own = count[word]
-        columns = [np.bincount(row, times * x, minlength=shift) for x in (1, own > 0, np.log10(own + 0.1), hashes == 0)]
-        use = columns[0] > 0
-        whole = [c[use] if i == 2 else c[use].astype(np.int64) for i, c in enumerate(columns)]
-        zero = np.zeros(int(use.sum()), np.int64)
-        rows = batch_of(schema, ids[use], sums[use], *whole, zero, zero)
-        totals = batch_of(schema, [None], [None], [0], [0], [0.0], [0], [int(count.sum())], [int((count > 0).sum())])
-        return pa.Table.from_batches([rows, totals])
+        total = np.bincount(word, times * train[row], minlength=len(found))
+        own = total[word]
+        sums = [np.bincount(row, times * x, minlength=edges[-1]) for x in (1, own > 0, np.log10(own + 0.1), hashes == 0)]
+        blocks_, packed = [], []
+        for (ids, marks, *_), a, b in zip(parts, edges, edges[1:]):
+            blocks_.append(zlib.crc32(ids.tobytes() + marks.tobytes()))
+            packed.append(_join_arrays([ids, marks, *(x[a:b].astype(np.float64) for x in sums)]))
+        trained = [int(total.sum())] + [0] * (len(parts) - 1), [int((total > 0).sum())] + [0] * (len(parts) - 1)
+        return pa.Table.from_batches([batch_of(schema, blocks_, packed, *trained)])
+
+    return count
+
+
+def _sum_blocks(schema: pa.Schema):
+    """Add up what the buckets found for the rows of one block."""
+
+    def add(block: pa.Table) -> pa.Table:
+        rows: dict[tuple[bytes, bytes], np.ndarray] = {}
+        for packed in block.column("packed").to_pylist():
+            ids, marks, *sums = _split_arrays(packed, (np.int64, np.int64, *[np.float64] * 4))
+            key = ids.tobytes(), marks.tobytes()
+            rows[key] = rows.get(key, 0) + np.stack(sums)
+        found = []
+        for (ids, marks), (tokens, known, logs, ends) in rows.items():
+            whole = [x.astype(np.int64) for x in (tokens, known, ends)]
+            found.append(batch_of(schema, np.frombuffer(ids, np.int64), np.frombuffer(marks, np.int64), *whole[:2], logs, whole[2]))
+        return pa.Table.from_batches(found)
 
     return add
 
@@ -294,17 +320,21 @@ def score_documents(
         (~held_out).alias("train"),
     )
     n_buckets = max(4, (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // (8 * settings.bucket_pairs))
-    packed, sums = schema_of(_WORDS), schema_of(_SUMS)
-    by_word = (
+    packed, parts, sums = schema_of(_WORDS), schema_of(_PARTS), schema_of(_SUMS)
+    by_block = (
         rows.mapInArrow(_pack_words(n_buckets, to_arrow_schema(packed)), packed)
         .groupBy("bucket")
-        .applyInArrow(_sum_words(to_arrow_schema(sums)), sums)
+        .applyInArrow(_count_words(to_arrow_schema(parts)), parts)
+        .checkpoint()
+    )
+    total = by_block.agg(F.sum("train_tokens"), F.sum("train_words")).first()
+    n, different = total[0] or 0, total[1] or 0
+    by_word = (
+        by_block.groupBy("block")
+        .applyInArrow(_sum_blocks(to_arrow_schema(sums)), sums)
         .groupBy("id", "checksum")
         .agg(*(F.sum(c).alias(c) for c in sums.names[2:]))
-        .checkpoint()
     )
-    total = by_word.where("id is null").first()
-    n, different = (total.train_tokens, total.train_words) if total else (0, 0)
     step, chance = fit_contexts(rows.where("train"), settings)
     model = spark.sparkContext.broadcast((step, chance))
     schema = schema_of("key long, mark long, train boolean, score double, size long")
