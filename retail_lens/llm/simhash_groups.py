@@ -51,7 +51,7 @@ def _fingerprints(texts: pa.Array, rules: SimhashRules) -> np.ndarray:
     some = np.flatnonzero(n)
     if len(some):
         bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-        votes[some] = np.add.reduceat(bits, place[some], axis=0, dtype=np.int64)
+        votes[some] = np.add.reduceat(bits, place[some], axis=0, dtype=np.int32)
     return np.packbits(2 * votes > n[:, None], axis=1, bitorder="little").view(np.uint64).ravel()
 
 

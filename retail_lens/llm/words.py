@@ -14,7 +14,7 @@ import pyarrow as pa
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 #: Text bytes worked on at once; a longer single text is still taken whole.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 3 << 19
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
