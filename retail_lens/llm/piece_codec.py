@@ -223,6 +223,7 @@ def encode_pieces(docs: DataFrame, model_file: str, id_column: str = "doc_id", t
         for block in blocks(batches, text_column):
             ids, begins, ends, size = codec.encode(block.column(1))
             yield batch_of(arrow, block.column(0), size, *(_packed(x, size) for x in (ids, begins, ends)))
+        codec.cache.clear()
 
     return docs.select(id_column, text_column).mapInArrow(encode, schema)
 

@@ -115,7 +115,7 @@ def decode_part(n: int, state: np.ndarray, stream: np.ndarray, table: FrequencyT
 
 @lru_cache(maxsize=2)
 def _tokenizer(path: str):
-    """The tokenizer, and a cache of its ids by word that lives as long as the Python worker."""
+    """The tokenizer, and a cache of its ids by word."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
@@ -185,6 +185,7 @@ def write_token_files(
             ids = np.insert(ids, np.cumsum(n), fmt.end_id)
             keys = block.column(0).fill_null(_NO_ID).to_numpy(zero_copy_only=False)
             yield batch_of(arrow, [keys.tobytes()], [(n + 1).tobytes()], [pack(_planes(ids))])
+        _tokenizer(tokenizer_file)[1].clear()
 
     # The checkpoint keeps the order of the range partitions, and cuts them off from tokenizing again.
     ordered = docs.repartitionByRange("id").sortWithinPartitions("id").mapInArrow(tokens, coded).checkpoint()

@@ -13,8 +13,8 @@ import numpy as np
 
 from retail_lens.llm.words import range_hashes
 
-#: Units remembered by a Python worker; the table then starts anew.
-MOST_UNITS = 3_000_000
+#: Units remembered by a task; the table then starts anew.
+MOST_UNITS = 2_000_000
 
 
 class UnitCache:
@@ -22,9 +22,10 @@ class UnitCache:
 
     def __init__(self, encode: Callable[[list[str]], list[list[int]]]) -> None:
         self.encode = encode
-        self._clear()
+        self.clear()
 
-    def _clear(self) -> None:
+    def clear(self) -> None:
+        """Forget all units; a Python worker outlives its task and should not keep them."""
         self.hashes = np.empty(0, np.uint64)
         self.start, self.size = np.empty(0, np.int64), np.empty(0, np.int64)
         self.pool, self.used = np.empty(1 << 16, np.int32), 0
@@ -33,7 +34,7 @@ class UnitCache:
         """All ids of the units ``data[start:end]`` in order, and how many each unit has."""
         found, first, unit = np.unique(range_hashes(data, start, end), return_index=True, return_inverse=True)
         if len(self.hashes) > MOST_UNITS:
-            self._clear()
+            self.clear()
         at = np.searchsorted(self.hashes, found)
         known = at < len(self.hashes)
         known[known] = self.hashes[at[known]] == found[known]
