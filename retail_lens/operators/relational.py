@@ -51,16 +51,15 @@ def sum_or_zero(c: str | Column) -> Column:
 
 
 def fits(df: DataFrame, max_rows: int) -> bool:
-    """Whether ``df`` holds at most ``max_rows`` rows; stops counting after ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """Whether ``df`` holds at most ``max_rows`` rows; every task counts its own."""
+    return df.count() <= max_rows
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """``df`` marked for broadcast when it holds at most ``max_rows`` rows.
 
     For dimensions that grow with the business (stores, say) rather than
-    having a fixed size.  The count stops after ``max_rows + 1`` rows, so the
-    check stays cheap; past the bound the join is left to the planner and to
+    having a fixed size.  Past the bound the join is left to the planner and to
     adaptive execution, which picks a sort-merge join or a broadcast from
     measured sizes.
     """

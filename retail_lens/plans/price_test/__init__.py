@@ -252,8 +252,8 @@ def price_test_lift(rows: DataFrame, cfg: PriceTestConfig) -> DataFrame:
     )
 
 
-# Cumulative Poisson(1) probabilities for counts 0 to 5; a draw past the last is 6.
-POISSON_ONE_CDF = tuple(itertools.accumulate(math.exp(-1) / math.factorial(k) for k in range(6)))
+# Cumulative Poisson(1) probabilities for counts 0 to 12. What lies beyond is less than one step of a 30-bit draw.
+POISSON_ONE_CDF = tuple(itertools.accumulate(math.exp(-1) / math.factorial(k) for k in range(13)))
 
 
 def _poisson_one(u: Column) -> Column:

@@ -9,6 +9,7 @@ sizes, and splits skewed join partitions (the walk-in account is a hot key).
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -39,12 +40,15 @@ def build_session(master: str | None = None, app_name: str = "retail-lens",
 def work_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and written tables: the cluster's checkpoint dir.
 
-    When the session names none (a local test session), a fresh folder is made
-    and set as the checkpoint dir, so later calls agree.
+    When a local session names none, a fresh folder is made and set as the
+    checkpoint dir, so later calls agree.  On a cluster that folder would exist
+    on one machine only, so there the setting is required.
     """
     sc = spark.sparkContext
     current = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not current:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         current = tempfile.mkdtemp(prefix="retail-lens-")
         sc.setCheckpointDir(current)
     return current

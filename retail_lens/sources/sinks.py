@@ -14,6 +14,7 @@ import os
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -55,7 +56,9 @@ def current_build(spark: SparkSession, table_dir: str) -> str | None:
     try:
         log = spark.read.schema(_COMMIT_SCHEMA).parquet(log_dir)
         newest = log.agg(F.max_by("build", "committed_ns").alias("build")).first()
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     if newest is None or newest["build"] is None:
         return None

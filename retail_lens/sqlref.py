@@ -4,7 +4,8 @@ Each report module keeps, beside its code, one DuckDB ``.sql`` file per query,
 named after the query.  A file may read the warehouse tables by name and the
 results of other queries by their names; it declares the latter on a first line
 ``-- uses: name, name``.  :func:`reference_sql` expands those into common table
-expressions, so every query's SQL stands alone over the twelve input tables.
+expressions.  A used query without SQL of its own must be given as a table;
+:func:`given_tables` names those.
 """
 
 from __future__ import annotations
@@ -38,8 +39,16 @@ def available() -> list[str]:
     return sorted(_index())
 
 
+def given_tables(name: str, extra_dirs: tuple[str, ...] = ()) -> set[str]:
+    """Queries that the SQL of ``name`` uses, directly or not, and that have no SQL themselves."""
+    index = _index(extra_dirs)
+    if name not in index:
+        return {name}
+    return {t for u in _body(index[name])[0] for t in given_tables(u, extra_dirs)}
+
+
 def reference_sql(name: str, extra_dirs: tuple[str, ...] = ()) -> str:
-    """Standalone DuckDB SQL for ``name``, its dependencies inlined as CTEs.
+    """DuckDB SQL for ``name``, the SQL of the queries it uses inlined as CTEs.
 
     ``extra_dirs`` adds folders of further ``.sql`` files that may use the
     library's queries.
@@ -54,7 +63,8 @@ def reference_sql(name: str, extra_dirs: tuple[str, ...] = ()) -> str:
             raise ValueError(f"cyclic reference SQL: {' -> '.join(stack + (n,))}")
         uses, _ = _body(index[n])
         for u in uses:
-            visit(u, stack + (n,))
+            if u in index:
+                visit(u, stack + (n,))
         order.append(n)
 
     visit(name, ())

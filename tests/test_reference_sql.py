@@ -10,10 +10,9 @@ import pytest
 
 from oracle import compare, duck
 from retail_lens.catalog import JOBS
-from retail_lens.sqlref import reference_sql
+from retail_lens.sqlref import available, given_tables, reference_sql
 
-WITH_SQL = sorted(n for n in JOBS if n not in {"approx_daily_distinct_customers", "geo_holdout_lift",
-                                                "price_test_lift_intervals"})
+WITH_SQL = sorted(set(JOBS) & set(available()))
 HEADLINE = ["repurchase_same_day", "repurchase_two_weeks", "price_test_daily", "geo_holdout_feed",
             "tagged_client_lines"]
 
@@ -30,9 +29,16 @@ def sf001(data_root):
     return folder, duck(folder)
 
 
+def give_tables(spark, folder, con, name):
+    """Results that the SQL builds on and that have hand-built tests of their own."""
+    for table in given_tables(name):
+        con.register(table, JOBS[table](spark, folder).toArrow())
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_matches_reference_on_odd_rows(spark, odd, name):
     folder, con = odd
+    give_tables(spark, folder, con, name)
     ok, msg = compare(JOBS[name](spark, folder), con, reference_sql(name))
     assert ok, msg
 
@@ -40,6 +46,7 @@ def test_matches_reference_on_odd_rows(spark, odd, name):
 @pytest.mark.parametrize("name", HEADLINE)
 def test_headline_reports_match_reference(spark, sf001, name):
     folder, con = sf001
+    give_tables(spark, folder, con, name)
     df = JOBS[name](spark, folder)
     ok, msg = compare(df, con, reference_sql(name))
     assert ok, msg
