@@ -208,3 +208,13 @@ def test_holdout_market_balance_by_hand(spark):
     assert got[("retail", "LOS ANGELES")].revenue_share is None
     assert got[("digital", "LOS ANGELES")].pre_test_traffic is None
     assert len(got) == 4
+
+
+def test_new_and_returning_store_customers_by_hand(spark):
+    day = dt.date(2025, 7, 2)
+    lines = [(1, day, 10, "retail"), (1, day, 10, "retail"), (1, day, 11, "retail"), (1, day, 12, "digital"), (1, day, None, "retail"),
+             (1, dt.date(2025, 6, 1), 11, "retail")]
+    omni = spark.createDataFrame(lines, "location_id long, order_date date, customer_id long, digital_vs_retail string")
+    first = spark.createDataFrame([(10, day), (11, dt.date(2025, 6, 1)), (12, day)], "customer_id long, min_purchase_date date")
+    found = geo_holdout.store_new_vs_returning(omni, first, dt.date(2025, 6, 15)).collect()
+    assert [tuple(r) for r in found] == [(1, day, 1, 1)]
