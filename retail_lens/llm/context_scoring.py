@@ -20,7 +20,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retail_lens.llm.frames import batch_of, read_table, schema_of, to_arrow_schema
+from retail_lens.llm.frames import batch_of, map_batches, read_table, saved, schema_of, to_arrow_schema
 from retail_lens.llm.words import blocks, find_words, text_bytes, word_hashes
 
 
@@ -206,8 +206,8 @@ def fit_contexts(texts: DataFrame, settings: ContextSettings | None = None) -> t
     """Learn the tree from all rows of ``texts`` (column text)."""
     settings = settings or ContextSettings()
     schema = schema_of("gram long, n long")
-    counted = texts.select("text").mapInArrow(_count_grams(settings, to_arrow_schema(schema)), schema)
-    levels = _contexts(counted.groupBy("gram").agg(F.sum("n").alias("n")).checkpoint(), settings)
+    counted = map_batches(texts.select("text"), _count_grams(settings, to_arrow_schema(schema)), schema)
+    levels = _contexts(saved(counted.groupBy("gram").agg(F.sum("n").alias("n"))), settings)
     if not len(levels[0][0]):
         levels[0] = np.zeros(1, np.int64), np.zeros((1, 256))
     return weigh_tree(levels)
@@ -321,11 +321,10 @@ def score_documents(
     )
     n_buckets = max(4, (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // (8 * settings.bucket_pairs))
     packed, parts, sums = schema_of(_WORDS), schema_of(_PARTS), schema_of(_SUMS)
-    by_block = (
-        rows.mapInArrow(_pack_words(n_buckets, to_arrow_schema(packed)), packed)
+    by_block = saved(
+        map_batches(rows, _pack_words(n_buckets, to_arrow_schema(packed)), packed)
         .groupBy("bucket")
         .applyInArrow(_count_words(to_arrow_schema(parts)), parts)
-        .checkpoint()
     )
     total = by_block.agg(F.sum("train_tokens"), F.sum("train_words")).first()
     n, different = total[0] or 0, total[1] or 0
@@ -347,7 +346,7 @@ def score_documents(
             size = np.diff(text_bytes(block.column(0))[1])
             yield batch_of(arrow, *block.columns[1:], scores, size)
 
-    scored = rows.mapInArrow(score, schema)
+    scored = map_batches(rows, score, schema)
     share = F.log10(F.lit(n + 0.1 * (different + 1)))
     return scored.join(by_word, (F.col("key") == F.col("id")) & (F.col("mark") == F.col("checksum"))).select(
         F.when(F.col("key") != _NO_ID, F.col("key")).alias(id_column),

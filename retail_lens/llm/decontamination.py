@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retail_lens.llm.frames import read_table
+from retail_lens.llm.frames import read_table, saved
 
 
 @dataclass(frozen=True)
@@ -74,7 +74,7 @@ def benchmark_hits(
     texts are judged apart.
     """
     rules = rules or ContaminationRules()
-    grams = _test_windows(benchmark, rules).checkpoint()
+    grams = saved(_test_windows(benchmark, rules))
     sizes = {r["size"]: r["count"] for r in grams.groupBy("size").count().collect()}
     few = sum(sizes.values()) <= rules.broadcast_windows
     source = docs.select(

@@ -1,7 +1,8 @@
-"""Helpers to read a table and to describe results that keep the id's own type."""
+"""Helpers to read tables, to run Arrow functions over texts, and to describe results that keep the id's own type."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from typing import Any
 
 import pyarrow as pa
@@ -9,6 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
+from retail_lens.session import work_root
+
+
+def map_batches(
+    df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType
+) -> DataFrame:
+    """Run ``function`` over the Arrow batches of ``df``."""
+    return df.mapInArrow(function, schema)
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """``df`` checkpointed in the shared work folder, so that a lost executor does not undo it."""
+    work_root(df.sparkSession)
+    return df.checkpoint()
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -33,4 +49,4 @@ def batch_of(schema: pa.Schema, *columns: Any) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(made, schema=schema)
 
 
-__all__ = ["batch_of", "read_table", "schema_of", "schema_with_id", "to_arrow_schema"]
+__all__ = ["batch_of", "map_batches", "read_table", "saved", "schema_of", "schema_with_id", "to_arrow_schema"]

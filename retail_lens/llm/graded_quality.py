@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retail_lens.llm.frames import batch_of, read_table, schema_of, schema_with_id, to_arrow_schema
+from retail_lens.llm.frames import batch_of, map_batches, read_table, schema_of, schema_with_id, to_arrow_schema
 from retail_lens.llm.words import blocks, find_words, mix, range_hashes
 
 
@@ -114,7 +114,7 @@ def fit_graded_model(rated: DataFrame, settings: GradedModelSettings | None = No
             offset = np.searchsorted(row, np.arange(block.num_rows + 1))
             yield batch_of(arrow, block.column(0), pa.ListArray.from_arrays(pa.array(offset, pa.int32()), pa.array(feature, pa.int32())))
 
-    examples = rated.where("grade is not null").select(F.col("grade").cast("int"), "text").mapInArrow(features, schema).persist()
+    examples = map_batches(rated.where("grade is not null").select(F.col("grade").cast("int"), "text"), features, schema).persist()
     sizes = {r.grade: r["count"] for r in examples.groupBy("grade").count().collect()}
     if len(sizes) < 2:
         examples.unpersist()
@@ -146,7 +146,7 @@ def fit_graded_model(rated: DataFrame, settings: GradedModelSettings | None = No
             lists = [number[np.asarray(f, np.int64)] for f in batch.column(1).to_numpy(zero_copy_only=False)]
             yield batch_of(arrow, batch.column(0), [f[f >= 0] for f in lists])
 
-    found = examples.mapInArrow(select, schema).toPandas()
+    found = map_batches(examples, select, schema).toPandas()
     examples.unpersist()
     grades = found.grade.to_numpy()
     lengths = np.array([len(f) for f in found.features])
@@ -215,7 +215,7 @@ def grade_documents(
             accept = better[:, min(settings.accepted_grade, better.shape[1]) - 1]
             yield batch_of(arrow, block.column(0), better.sum(1), accept, accept >= settings.least_probability)
 
-    return docs.select(id_column, text_column).mapInArrow(grade, schema)
+    return map_batches(docs.select(id_column, text_column), grade, schema)
 
 
 def rated_sample(docs: DataFrame, labels: DataFrame, settings: GradedModelSettings | None = None) -> DataFrame:

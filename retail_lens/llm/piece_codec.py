@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retail_lens.llm.frames import batch_of, read_table, schema_with_id, to_arrow_schema
+from retail_lens.llm.frames import batch_of, map_batches, read_table, schema_with_id, to_arrow_schema
 from retail_lens.llm.unit_cache import UnitCache
 from retail_lens.llm.words import blocks, text_bytes
 
@@ -225,7 +225,7 @@ def encode_pieces(docs: DataFrame, model_file: str, id_column: str = "doc_id", t
             yield batch_of(arrow, block.column(0), size, *(_packed(x, size) for x in (ids, begins, ends)))
         codec.cache.clear()
 
-    return docs.select(id_column, text_column).mapInArrow(encode, schema)
+    return map_batches(docs.select(id_column, text_column), encode, schema)
 
 
 def decode_pieces(pieces: DataFrame, model_file: str, ids_column: str = "ids") -> DataFrame:
@@ -245,7 +245,7 @@ def decode_pieces(pieces: DataFrame, model_file: str, ids_column: str = "ids") -
                 texts = codec.decode(np.frombuffer(b"".join(data), "<u4").astype(np.int64), size)
                 yield batch_of(arrow, *part.columns, texts)
 
-    return source.mapInArrow(decode, schema)
+    return map_batches(source, decode, schema)
 
 
 def piece_digest(docs: DataFrame, model_file: str | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 
-from retail_lens.llm.frames import batch_of, read_table, schema_with_id, to_arrow_schema
+from retail_lens.llm.frames import batch_of, map_batches, read_table, schema_with_id, to_arrow_schema
 from retail_lens.llm.words import WHITE_SPACE, blocks, covered, find_words, per_text, range_hashes
 from retail_lens.llm.words import repeated, window_starts, word_hashes
 
@@ -129,7 +129,7 @@ def compression_quality(
         for block in blocks(batches, text_column):
             yield _judge(block, rules, arrow)
 
-    return docs.select(id_column, text_column).mapInArrow(judge, schema)
+    return map_batches(docs.select(id_column, text_column), judge, schema)
 
 
 def document_quality_job(spark: SparkSession, folder: str) -> DataFrame:

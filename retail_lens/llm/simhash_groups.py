@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retail_lens.llm.frames import batch_of, read_table, schema_of, schema_with_id, to_arrow_schema
+from retail_lens.llm.frames import batch_of, map_batches, read_table, saved, schema_of, schema_with_id, to_arrow_schema
 from retail_lens.llm.words import blocks, find_words, spaced_words
 
 
@@ -67,7 +67,7 @@ def fingerprint_documents(
         for block in blocks(batches, text_column):
             yield batch_of(arrow, block.column(0), _fingerprints(block.column(1), rules).view(np.int64))
 
-    return docs.select(id_column, text_column).mapInArrow(fingerprint, schema)
+    return map_batches(docs.select(id_column, text_column), fingerprint, schema)
 
 
 class BKTree:
@@ -159,7 +159,7 @@ def join_links(links: DataFrame) -> DataFrame:
     Every round hangs all neighbours of a node on the smallest one, first the
     larger and then the smaller neighbours, until nothing changes.
     """
-    current, before = links.distinct().checkpoint(), None
+    current, before = saved(links.distinct()), None
     while True:
         state = current.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before or not state[0]:
@@ -170,7 +170,7 @@ def join_links(links: DataFrame) -> DataFrame:
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
         least = large.groupBy("a").agg(F.min("b").alias("least"))
         small = large.join(least, "a").where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        current = small.union(least).distinct().checkpoint()
+        current = saved(small.union(least).distinct())
 
 
 def near_duplicate_groups(
@@ -186,8 +186,8 @@ def near_duplicate_groups(
     """
     rules = rules or SimhashRules()
     spark = docs.sparkSession
-    prints = fingerprint_documents(docs, id_column, text_column, rules).checkpoint()
-    distinct = prints.groupBy("bits").agg(F.min(id_column).alias("first_id")).checkpoint()
+    prints = saved(fingerprint_documents(docs, id_column, text_column, rules))
+    distinct = saved(prints.groupBy("bits").agg(F.min(id_column).alias("first_id")))
     n_buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), distinct.count() * (rules.radius + 1) // rules.shard_rows)
     joined = join_links(_links(distinct, rules, n_buckets)).withColumnsRenamed({"a": "bits", "b": "top"})
     tops = distinct.join(joined, "bits", "left").withColumn("top", F.coalesce("top", "bits"))

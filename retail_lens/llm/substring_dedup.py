@@ -25,7 +25,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retail_lens.llm.frames import batch_of, read_table, schema_of, schema_with_id, to_arrow_schema
+from retail_lens.llm.frames import batch_of, map_batches, read_table, schema_of, schema_with_id, to_arrow_schema
 from retail_lens.llm.words import (
     Words,
     blocks,
@@ -130,7 +130,7 @@ def _survey(keyed: DataFrame, rules: RepeatRules) -> tuple[np.ndarray, int]:
 
     schema = schema_with_id(keyed.select(F.lit(0).cast("long").alias("key")), "key", "strings long, words long")
     to_arrow = to_arrow_schema(schema)
-    sums = keyed.mapInArrow(count, schema).groupBy("key").agg(F.sum("strings").alias("strings"), F.sum("words").alias("words"))
+    sums = map_batches(keyed, count, schema).groupBy("key").agg(F.sum("strings").alias("strings"), F.sum("words").alias("words"))
     # At most 2 * hot_share keys can have the least share; the row without a key has the totals.
     most = sums.orderBy(F.desc("strings"), F.asc_nulls_first("key")).limit(2 * rules.hot_share + 1).collect()
     if not most or not most[0].strings:
@@ -312,7 +312,7 @@ def remove_repeated_passages(
     n_buckets = max(least, n_words // rules.bucket_words)
     packed, repeats = schema_of(_PACKED), schema_of(_REPEATS)
     found = (
-        keyed.mapInArrow(_pack(rules, hot, n_buckets, to_arrow_schema(packed)), packed)
+        map_batches(keyed, _pack(rules, hot, n_buckets, to_arrow_schema(packed)), packed)
         .groupBy("bucket")
         .applyInArrow(_count(rules, to_arrow_schema(repeats)), repeats)
         .groupBy(F.col("id").alias("found_id"), F.col("checksum").alias("found_checksum"))
@@ -322,11 +322,8 @@ def remove_repeated_passages(
         found, (F.col("key") == F.col("found_id")) & (F.col("checksum") == F.col("found_checksum")), "left"
     )
     kept = schema_with_id(docs, "id", "text string, n_words long, n_removed long")
-    return (
-        joined.select("id", "text", "runs")
-        .mapInArrow(_remove(rules, to_arrow_schema(kept)), kept)
-        .withColumnRenamed("id", id_column)
-    )
+    rest = map_batches(joined.select("id", "text", "runs"), _remove(rules, to_arrow_schema(kept)), kept)
+    return rest.withColumnRenamed("id", id_column)
 
 
 def repeated_passages_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retail_lens.llm.frames import batch_of, read_table, schema_of, to_arrow_schema
+from retail_lens.llm.frames import batch_of, map_batches, read_table, saved, schema_of, to_arrow_schema
 from retail_lens.llm.unit_cache import UnitCache
 from retail_lens.llm.words import blocks, find_words, text_bytes
 from retail_lens.session import new_work_dir
@@ -188,7 +188,7 @@ def write_token_files(
         _tokenizer(tokenizer_file)[1].clear()
 
     # The checkpoint keeps the order of the range partitions, and cuts them off from tokenizing again.
-    ordered = docs.repartitionByRange("id").sortWithinPartitions("id").mapInArrow(tokens, coded).checkpoint()
+    ordered = saved(map_batches(docs.repartitionByRange("id").sortWithinPartitions("id"), tokens, coded))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
@@ -205,7 +205,7 @@ def write_token_files(
     kind = schema_of("token long, n long")
     counted = to_arrow_schema(kind)
     # One row per id of the vocabulary, and one per partition for its size.
-    sums = ordered.mapInArrow(count, kind).groupBy("token").agg(F.sum("n").alias("n")).toPandas()
+    sums = map_batches(ordered, count, kind).groupBy("token").agg(F.sum("n").alias("n")).toPandas()
     parts = sums[sums.token < 0].sort_values("token", ascending=False)
     begins = dict(zip((-1 - parts.token).tolist(), (parts.n.cumsum() - parts.n).tolist()))
     found = sums[sums.token >= 0].sort_values("token")
@@ -227,7 +227,7 @@ def write_token_files(
         if held:
             yield _block(to_arrow, at, held, table, fmt)
 
-    ordered.mapInArrow(write, schema).write.parquet(f"{folder}/blocks")
+    map_batches(ordered, write, schema).write.parquet(f"{folder}/blocks")
 
 
 _NO_ID = -(1 << 63)
@@ -282,7 +282,7 @@ def read_token_files(spark: SparkSession, folder: str, fmt: TokenFormat | None =
             for row in batch.to_pylist():
                 yield _documents(to_arrow, row, table, fmt)
 
-    return spark.read.parquet(f"{folder}/blocks").mapInArrow(read, schema)
+    return map_batches(spark.read.parquet(f"{folder}/blocks"), read, schema)
 
 
 def _documents(schema: pa.Schema, row: dict, table: FrequencyTable, fmt: TokenFormat) -> pa.RecordBatch:

@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from retail_lens.llm.frames import saved
+
 
 @dataclass(frozen=True)
 class FixityRules:
@@ -61,7 +63,7 @@ def _above(nodes: DataFrame, parent: F.Column, order: str) -> DataFrame:
 
 def merkle_levels(index: DataFrame, depth: int, rules: FixityRules) -> list[DataFrame]:
     """Nodes of every level from the roots down to the offset ranges."""
-    levels = [_above(index, F.floor(F.col("position") / rules.range_bytes), "position").checkpoint()]
+    levels = [saved(_above(index, F.floor(F.col("position") / rules.range_bytes), "position"))]
     for _ in range(depth):
         levels.append(_above(levels[-1], F.floor(F.col("node") / rules.fanout), "node"))
     return levels[::-1]
@@ -79,7 +81,7 @@ def audit_replicas(original: DataFrame, replica: DataFrame, rules: FixityRules |
     both digests. Equal replicas, two empty ones among them, give no rows.
     """
     rules = rules or FixityRules()
-    original, replica = original.checkpoint(), replica.checkpoint()
+    original, replica = saved(original), saved(replica)
     last = original.select("position").union(replica.select("position")).agg(F.max("position")).first()[0] or 0
     depth, reach = 0, last // rules.range_bytes
     while reach:
