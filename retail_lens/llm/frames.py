@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 from typing import Any
 
@@ -12,12 +13,35 @@ from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
 from retail_lens.session import work_root
 
+#: Bytes of rows sent to a Python worker at once; a longer single row is still sent whole.
+BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def map_batches(
     df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType
 ) -> DataFrame:
-    """Run ``function`` over the Arrow batches of ``df``."""
-    return df.mapInArrow(function, schema)
+    """``mapInArrow`` with batches bounded by bytes: ten thousand long texts would not fit beside each other.
+
+    The bound is a setting of the session and stays in force for it. Python workers
+    outlive their tasks, so each task ends by giving free memory back to the system.
+    """
+    conf = df.sparkSession.conf
+    if not 0 < int(conf.get(_BATCH_SETTING).rstrip("b")) <= BATCH_BYTES:
+        conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        _release_memory()
+
+    return df.mapInArrow(run, schema)
+
+
+def _release_memory() -> None:
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
 
 
 def saved(df: DataFrame) -> DataFrame:
