@@ -6,6 +6,8 @@ covers is removed. Equal windows share their minimiser, the smallest hash of
 the short word groups inside. Neighbouring windows mostly share it too, so each
 run of them travels as one packed string to the minimiser's bucket. There the
 windows are sorted by hash, and equal neighbours are compared byte by byte.
+What a bucket finds goes back to the documents packed by blocks of documents, not
+as a row for every run of windows.
 
 A minimiser that holds a large part of the corpus would fill one bucket. Its
 windows travel one by one to buckets chosen by the whole window instead, and
@@ -31,6 +33,7 @@ from retail_lens.llm.words import (
     blocks,
     covered,
     find_words,
+    mix,
     per_text,
     range_hashes,
     repeated,
@@ -58,7 +61,8 @@ class RepeatRules:
 
 _NO_ID = -(1 << 63)
 _PACKED = "bucket int, id binary, checksum binary, first binary, windows binary, words binary"
-_REPEATS = "id long, checksum long, first int, windows int"
+_REPEATS = "block int, id binary, checksum binary, first binary, windows binary"
+_RUNS = "found_id long, found_checksum long, runs array<struct<first: int, windows: int>>"
 
 
 def _runs(words: Words, rules: RepeatRules, hot: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -203,8 +207,8 @@ class _Seen:
         return np.flatnonzero(goes), np.array(settled, np.int64).reshape(-1, 4)
 
 
-def _count(rules: RepeatRules, schema: pa.Schema):
-    """Sort the windows of one bucket and return those that occur twice or more, as runs."""
+def _count(rules: RepeatRules, n_blocks: int, schema: pa.Schema):
+    """Sort the windows of one bucket and return those that occur twice or more, as runs packed by block."""
 
     def count(bucket: pa.Table) -> pa.Table:
         unpack = zstandard.ZstdDecompressor().decompress
@@ -232,11 +236,35 @@ def _count(rules: RepeatRules, schema: pa.Schema):
         found[3] = np.diff(np.append(begin, len(twice)))
         settled = row[:, row[3] == 0]
         settled[3] = 1
-        return pa.Table.from_batches([batch_of(schema, *np.concatenate([found, settled], 1))])
+        found = np.concatenate([found, settled], 1)
+        block = (mix(found[0].view(np.uint64) ^ mix(found[1].view(np.uint64))) % np.uint64(n_blocks)).astype(np.int64)
+        order = np.argsort(block, kind="stable")
+        block, found = block[order], found[:, order]
+        edges = np.flatnonzero(np.diff(block, prepend=-1, append=-1))
+        parts = [[c[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:])] for c in found]
+        return pa.Table.from_batches([batch_of(schema, block[edges[:-1]], *parts)])
 
     return count
 
 
+def _runs_by_text(schema: pa.Schema):
+    """The repeated runs of a block's documents, one row for each; repeated rows share their runs."""
+
+    def gather(block: pa.Table) -> pa.Table:
+        columns = (b"".join(block.column(c).to_pylist()) for c in ("id", "checksum", "first", "windows"))
+        runs = np.stack([np.frombuffer(c, np.int64) for c in columns])
+        runs = runs[:, np.lexsort(runs[::-1])]
+        changed = np.ones(runs.shape, bool)
+        changed[:, 1:] = runs[:, 1:] != runs[:, :-1]
+        runs, changed = runs[:, changed.any(0)], changed[:, changed.any(0)]
+        text = np.flatnonzero(changed[:2].any(0))
+        spans = pa.StructArray.from_arrays([pa.array(c, pa.int32()) for c in runs[2:]], ["first", "windows"])
+        lists = pa.ListArray.from_arrays(pa.array(np.append(text, runs.shape[1]), pa.int32()), spans)
+        return pa.Table.from_batches([batch_of(schema, *runs[:2, text], lists)])
+
+    return gather
+
+
 def _repeats(text: memoryview, hashes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Which windows have an equal one: neighbours in hash order whose bytes agree."""
     out = np.zeros(len(hashes), bool)
@@ -310,13 +338,13 @@ def remove_repeated_passages(
     hot, n_words = _survey(keyed, rules)
     least = int(spark.conf.get("spark.sql.shuffle.partitions"))
     n_buckets = max(least, n_words // rules.bucket_words)
-    packed, repeats = schema_of(_PACKED), schema_of(_REPEATS)
+    packed, repeats, runs = schema_of(_PACKED), schema_of(_REPEATS), schema_of(_RUNS)
     found = (
         map_batches(keyed, _pack(rules, hot, n_buckets, to_arrow_schema(packed)), packed)
         .groupBy("bucket")
-        .applyInArrow(_count(rules, to_arrow_schema(repeats)), repeats)
-        .groupBy(F.col("id").alias("found_id"), F.col("checksum").alias("found_checksum"))
-        .agg(F.collect_list(F.struct("first", "windows")).alias("runs"))
+        .applyInArrow(_count(rules, n_buckets, to_arrow_schema(repeats)), repeats)
+        .groupBy("block")
+        .applyInArrow(_runs_by_text(to_arrow_schema(runs)), runs)
     )
     joined = docs.withColumns({"key": key, "checksum": F.crc32(F.coalesce("text", F.lit("")))}).join(
         found, (F.col("key") == F.col("found_id")) & (F.col("checksum") == F.col("found_checksum")), "left"
