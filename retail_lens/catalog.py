@@ -1,12 +1,15 @@
 """Every report by name, and a command line to run one over a warehouse folder.
 
-    python -m retail_lens.catalog NAME TABLES_DIR [OUT_DIR]
+    python -m retail_lens.catalog NAME TABLES_DIR [OUT_DIR] [--as-of=2025-07-30T12:00]
 
 prints the first rows, or with ``OUT_DIR`` writes the result there as Parquet.
+``--as-of`` is the refresh time (UTC) of the dashboard feeds and their refresh.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import inspect
 import sys
 from collections.abc import Callable
 
@@ -14,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from retail_lens.plans import clients, geo_holdout, operations, price_test, returns
 
-Job = Callable[[SparkSession, str], DataFrame]
+Job = Callable[..., DataFrame]
 
 
 def _jobs(module, names: list[str]) -> dict[str, Job]:
@@ -55,14 +58,20 @@ JOBS: dict[str, Job] = {
 
 
 def main(argv: list[str]) -> int:
+    dates = [a.removeprefix("--as-of=") for a in argv if a.startswith("--as-of=")]
+    argv = [a for a in argv if not a.startswith("--as-of=")]
+    options = {"as_of": dt.datetime.fromisoformat(dates[-1])} if dates else {}
     if len(argv) < 2 or argv[0] not in JOBS:
         print(__doc__)
         print("reports:", ", ".join(sorted(JOBS)))
         return 2
+    if options and "as_of" not in inspect.signature(JOBS[argv[0]]).parameters:
+        print(f"{argv[0]} takes no --as-of")
+        return 2
     from retail_lens.session import build_session
 
     spark = build_session()
-    df = JOBS[argv[0]](spark, argv[1])
+    df = JOBS[argv[0]](spark, argv[1], **options)
     if len(argv) > 2:
         df.write.mode("errorifexists").parquet(argv[2])
     else:

@@ -26,7 +26,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retail_lens.config import ClientsConfig, add_months
+from retail_lens.config import DEFAULT_AS_OF, ClientsConfig, add_months
 from retail_lens.functions import (
     all_false,
     contains_any,
@@ -648,9 +648,9 @@ def stylist_book_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     return stylist_book_summary(ClientsRun(spark, folder, materialize=True).profile())
 
 
-def tagged_client_lines_job(spark: SparkSession, folder: str) -> DataFrame:
+def tagged_client_lines_job(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """The tagged-client dashboard feed: one row per eligible purchase line."""
-    return ClientsRun(spark, folder, materialize=True).client_lines()
+    return ClientsRun(spark, folder, ClientsConfig(as_of=as_of), materialize=True).client_lines()
 
 
 def client_tier_migration_job(spark: SparkSession, folder: str) -> DataFrame:

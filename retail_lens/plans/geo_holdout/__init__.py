@@ -75,7 +75,8 @@ FEED_COLUMNS = (
 # a larger chain is joined by sort-merge.
 STORE_BROADCAST_ROWS = 200_000
 
-PANEL_INPUTS = ("omni_lines", "order_headers", "line_attrs", "zip_markets", "store_daily", "locations")
+DIGITAL_INPUTS = ("omni_lines", "order_headers", "line_attrs", "zip_markets")
+PANEL_INPUTS = DIGITAL_INPUTS + ("store_daily", "locations")
 FEED_INPUTS = PANEL_INPUTS + ("web_sessions",)
 
 
@@ -528,18 +529,18 @@ def focus_regions(panel: DataFrame, cfg: HoldoutConfig) -> DataFrame:
     )
 
 
-def rollups(panel_exact: DataFrame, national_traffic: DataFrame, cfg: HoldoutConfig) -> DataFrame:
+def rollups(panel_exact: DataFrame, national_traffic: DataFrame | None, cfg: HoldoutConfig) -> DataFrame:
     """Holdout, control and national roll-ups of the panel in one grouping-sets aggregate.
 
     Daily rows add the daily measures; pre-test rows divide window totals by
     ``cfg.divisor`` (whole-number counts truncated).  Conversion and order
     value are ratios of sums.  National online traffic is the day's national
-    web sessions, taken for the baseline day on pre-test rows.
+    web sessions, taken for the baseline day on pre-test rows.  Without national
+    traffic only the holdout and control roll-ups are made.
     """
     keys = list(ROLLUP_KEYS)
-    agg = panel_exact.groupingSets(
-        [keys + ["holdout_signal"], keys], *keys, "holdout_signal"
-    ).agg(
+    sets = [keys + ["holdout_signal"]] + ([] if national_traffic is None else [keys])
+    agg = panel_exact.groupingSets(sets, *keys, "holdout_signal").agg(
         F.grouping("holdout_signal").alias("_national"),
         F.avg("holdout_signal").alias("signal_mean"),
         F.sum("traffic").alias("s_traffic"),
@@ -574,12 +575,15 @@ def rollups(panel_exact: DataFrame, national_traffic: DataFrame, cfg: HoldoutCon
     aov_num = F.when(pre, F.col("s_total_revenue")).otherwise(F.col("s_revenue"))
     aov_den = F.when(pre, F.col("s_total_orders")).otherwise(F.col("s_orders"))
 
-    visits = national_traffic.select(F.col("date").alias("_visit_day"), F.col("visits").alias("_visits"))
-    joined = agg.join(
-        F.broadcast(visits),
-        national & (F.col("channel") == "digital") & (F.col("day") == F.col("_visit_day")),
-        "left",
-    )
+    if national_traffic is None:
+        joined = agg.withColumn("_visits", F.lit(None).cast("long"))
+    else:
+        visits = national_traffic.select(F.col("date").alias("_visit_day"), F.col("visits").alias("_visits"))
+        joined = agg.join(
+            F.broadcast(visits),
+            national & (F.col("channel") == "digital") & (F.col("day") == F.col("_visit_day")),
+            "left",
+        )
     national_traffic_value = F.when(
         F.col("channel") == "digital", F.coalesce(F.col("_visits"), F.lit(0)).cast(EXACT)
     ).otherwise(arm_traffic)
@@ -813,6 +817,10 @@ class HoldoutRun:
     def rollups(self) -> DataFrame:
         return rollups(self.panel_for_views(), self.national_traffic(), self.cfg)
 
+    def arms(self) -> DataFrame:
+        """Holdout and control roll-ups, which need no web sessions."""
+        return rollups(self.panel_for_views(), None, self.cfg)
+
     def feed(self) -> DataFrame:
         """Focus-region rows plus the three roll-ups, stamped with the refresh time."""
         rows = union_all([focus_regions(as_panel(self.panel_for_views()), self.cfg), self.rollups()])
@@ -850,7 +858,7 @@ def yoy_date_labels_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def digital_test_daily_job(spark: SparkSession, folder: str) -> DataFrame:
-    return as_panel(_run(spark, folder).digital_test_exact())
+    return as_panel(_run(spark, folder, DIGITAL_INPUTS).digital_test_exact())
 
 
 def store_test_daily_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -858,7 +866,7 @@ def store_test_daily_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def digital_pre_test_daily_job(spark: SparkSession, folder: str) -> DataFrame:
-    daily = _run(spark, folder).digital_pre_daily()
+    daily = _run(spark, folder, DIGITAL_INPUTS).digital_pre_daily()
     return daily.select(
         "fiscal_year",
         "day",
@@ -872,7 +880,7 @@ def digital_pre_test_daily_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def digital_pre_test_job(spark: SparkSession, folder: str) -> DataFrame:
-    return as_panel(_run(spark, folder).digital_pre_exact())
+    return as_panel(_run(spark, folder, DIGITAL_INPUTS).digital_pre_exact())
 
 
 def store_pre_test_daily_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -898,11 +906,11 @@ def focus_regions_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def holdout_rollup_job(spark: SparkSession, folder: str) -> DataFrame:
-    return _arm(_run(spark, folder, FEED_INPUTS).rollups(), "All Hold Out")
+    return _arm(_run(spark, folder).arms(), "All Hold Out")
 
 
 def control_rollup_job(spark: SparkSession, folder: str) -> DataFrame:
-    return _arm(_run(spark, folder, FEED_INPUTS).rollups(), "All Control")
+    return _arm(_run(spark, folder).arms(), "All Control")
 
 
 def national_rollup_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -910,12 +918,12 @@ def national_rollup_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def holdout_vs_control_daily_job(spark: SparkSession, folder: str) -> DataFrame:
-    return holdout_vs_control_daily(_run(spark, folder, FEED_INPUTS).rollups())
+    return holdout_vs_control_daily(_run(spark, folder).arms())
 
 
 def geo_holdout_lift_job(spark: SparkSession, folder: str) -> DataFrame:
-    run = _run(spark, folder, FEED_INPUTS)
-    return geo_holdout_lift(run.rollups(), run.cfg)
+    run = _run(spark, folder)
+    return geo_holdout_lift(run.arms(), run.cfg)
 
 
 def holdout_market_balance_job(spark: SparkSession, folder: str) -> DataFrame:

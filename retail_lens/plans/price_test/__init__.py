@@ -21,7 +21,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retail_lens.config import PriceTestConfig, refresh_stamp, two_year_horizon
+from retail_lens.config import DEFAULT_AS_OF, PriceTestConfig, refresh_stamp, two_year_horizon
 from retail_lens.functions import date_lit, safe_ratio, ts_lit
 from retail_lens.sources.tables import load_tables
 
@@ -332,8 +332,9 @@ def price_test_lift_intervals(rows: DataFrame, cfg: PriceTestConfig, replicates:
 
 # ------------------------------------------------------------------------------ jobs
 class PriceTestRun:
-    def __init__(self, spark: SparkSession, folder: str, cfg: PriceTestConfig = PriceTestConfig()):
-        self.t = load_tables(spark, folder, INPUTS)
+    def __init__(self, spark: SparkSession, folder: str, cfg: PriceTestConfig = PriceTestConfig(),
+                 names: tuple[str, ...] = INPUTS):
+        self.t = load_tables(spark, folder, names)
         self.cfg = cfg
 
     def code_map(self) -> DataFrame:
@@ -358,7 +359,7 @@ class PriceTestRun:
 
 
 def country_code_map_job(spark: SparkSession, folder: str) -> DataFrame:
-    return PriceTestRun(spark, folder).code_map()
+    return PriceTestRun(spark, folder, names=("web_sessions",)).code_map()
 
 
 def country_daily_orders_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -366,16 +367,16 @@ def country_daily_orders_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def country_daily_traffic_job(spark: SparkSession, folder: str) -> DataFrame:
-    return PriceTestRun(spark, folder).traffic()
+    return PriceTestRun(spark, folder, names=("web_sessions",)).traffic()
 
 
 def orders_with_traffic_job(spark: SparkSession, folder: str) -> DataFrame:
     return PriceTestRun(spark, folder).orders_with_traffic()
 
 
-def price_test_daily_job(spark: SparkSession, folder: str) -> DataFrame:
+def price_test_daily_job(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """The price-test dashboard feed."""
-    return PriceTestRun(spark, folder).daily()
+    return PriceTestRun(spark, folder, PriceTestConfig(as_of=as_of)).daily()
 
 
 def price_test_group_summary_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,11 +1,16 @@
 """Writing report tables so that readers always see one complete build.
 
-A table lives in a folder with one sub-folder per build and a small commit log.
+A table lives in a folder with builds under ``_builds`` and a small commit log.
 A build is written to a fresh sub-folder; only after the write has finished is
 a commit row appended that names it.  Readers follow the newest commit, so
 they see the previous build until the new one is complete, never a partial
 one.  A build that stops midway leaves an uncommitted folder that no reader
 follows; running the build again writes a new folder and commits it.
+
+:func:`publish` points a view of the catalog at the newest build, in one step, so
+that anyone can read the table by its name.  Builds lie in a hidden folder: reading
+the table's folder as plain Parquet fails rather than mixing them.  Older builds
+stay for readers that still use them, until the owner of the folder clears them.
 """
 
 from __future__ import annotations
@@ -22,6 +27,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from retail_lens.session import work_root
 
 COMMITS = "_commits"
+BUILDS = "_builds"
 _COMMIT_SCHEMA = StructType(
     [StructField("build", StringType(), False), StructField("committed_ns", LongType(), False),
      StructField("label", StringType(), True), StructField("rows", LongType(), True)]
@@ -41,7 +47,7 @@ def write_build(df: DataFrame, table_dir: str, label: str = "") -> tuple[str, in
     """
     spark = df.sparkSession
     build = f"{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:10]}"
-    path = os.path.join(table_dir, f"build={build}")
+    path = os.path.join(table_dir, BUILDS, build)
     seen = Observation(f"rows_{uuid.uuid4().hex[:8]}")
     df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
     rows = int(seen.get["rows"])
@@ -62,7 +68,7 @@ def current_build(spark: SparkSession, table_dir: str) -> str | None:
         return None
     if newest is None or newest["build"] is None:
         return None
-    return os.path.join(table_dir, f"build={newest['build']}")
+    return os.path.join(table_dir, BUILDS, newest["build"])
 
 
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -72,6 +78,14 @@ def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def publish(spark: SparkSession, table_dir: str, name: str) -> None:
+    """Let the catalog's view ``name`` show the newest build of the table, and nothing else."""
+    path = current_build(spark, table_dir)
+    if path is None:
+        raise FileNotFoundError(f"no committed build in {table_dir}")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{path}`")
+
+
 def replace_table(df: DataFrame, table_dir: str, label: str = "") -> DataFrame:
     """Replace the table whole with ``df``, read it back and check the row count."""
     spark = df.sparkSession

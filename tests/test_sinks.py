@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from oracle import rows_of
-from retail_lens.sources.sinks import current_build, read_current, replace_table, write_build
+from retail_lens.plans.operations import dashboard_refresh
+from retail_lens.sources.sinks import current_build, publish, read_current, replace_table, write_build
 
 
 def test_builds_replace_each_other_and_partial_builds_stay_unseen(spark, tmp_path):
@@ -23,7 +26,7 @@ def test_builds_replace_each_other_and_partial_builds_stay_unseen(spark, tmp_pat
 
     # A build that stopped before its commit leaves a folder no reader follows.
     before = current_build(spark, table_dir)
-    spark.range(7).withColumnRenamed("id", "n").write.parquet(os.path.join(table_dir, "build=unfinished"))
+    spark.range(7).withColumnRenamed("id", "n").write.parquet(os.path.join(table_dir, "_builds", "unfinished"))
     assert current_build(spark, table_dir) == before
     assert read_current(spark, table_dir).count() == 3
 
@@ -31,3 +34,29 @@ def test_builds_replace_each_other_and_partial_builds_stay_unseen(spark, tmp_pat
     path, rows = write_build(second, table_dir, label="two again")
     assert rows == 3 and current_build(spark, table_dir) == path
     assert rows_of(read_current(spark, table_dir).collect()) == rows_of(second.collect())
+
+
+def test_published_view_shows_exactly_the_newest_build(spark, tmp_path):
+    table_dir = str(tmp_path / "feed")
+    with pytest.raises(FileNotFoundError):
+        publish(spark, table_dir, "published_feed")
+    for n in (5, 3):
+        write_build(spark.range(n), table_dir)
+        publish(spark, table_dir, "published_feed")
+        assert spark.table("published_feed").count() == n
+    spark.range(7).write.parquet(os.path.join(table_dir, "_builds", "unfinished"))
+    assert spark.table("published_feed").count() == 3
+    with pytest.raises(AnalysisException):
+        spark.read.parquet(table_dir)
+    spark.sql("DROP VIEW published_feed")
+
+
+def test_refresh_for_another_day_replaces_every_feed(spark, data_root, tmp_path):
+    feeds = ("price_test_daily", "geo_holdout_feed", "tagged_client_lines")
+    seen = []
+    for as_of in (dt.datetime(2025, 7, 30, 12), dt.datetime(2025, 6, 30, 12)):
+        report = dashboard_refresh(spark, os.path.join(data_root, "sf0.001"), as_of, str(tmp_path))
+        counts = {r.feed: r.row_count for r in report.collect()}
+        assert {name: spark.table(name).count() for name in feeds} == counts
+        seen.append({r.last_refreshed_at for r in spark.table("geo_holdout_feed").select("last_refreshed_at").distinct().collect()})
+    assert len(seen[0]) == len(seen[1]) == 1 and seen[0] != seen[1]
