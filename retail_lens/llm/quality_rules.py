@@ -25,21 +25,27 @@ SYMBOLS = b"#*$%&|<>"
 class CompressionBands:
     """Compressed size / size must lie within the limits for a text's length in bytes.
 
-    ``bands`` holds (length from which it applies, lowest, highest ratio). Chunks
-    of ``chunk_bytes`` have their own limits; a text fails when more than
-    ``bad_chunk_share`` of its whole chunks break them.
+    ``bands`` holds (length from which it applies, lowest, highest ratio). The
+    highest lie below what random letters and digits reach at any length of the
+    band; under 96 bytes prose compresses no better than those, so nothing is
+    rejected there. Texts of ``chunk_bytes`` or more are also judged in chunks,
+    which have their own limits; the last ends where the text ends. A text fails
+    when more than ``bad_chunk_share`` of its chunks break them.
     """
 
     bands: tuple[tuple[int, float, float], ...] = (
         (0, 0.00, 2.50),
-        (128, 0.35, 1.15),
-        (256, 0.35, 0.95),
-        (1024, 0.30, 0.80),
-        (4096, 0.27, 0.70),
-        (16384, 0.24, 0.65),
+        (96, 0.00, 1.00),
+        (128, 0.35, 0.92),
+        (192, 0.35, 0.86),
+        (256, 0.35, 0.80),
+        (512, 0.35, 0.74),
+        (1024, 0.30, 0.68),
+        (4096, 0.27, 0.66),
+        (16384, 0.24, 0.64),
     )
     chunk_bytes: int = 4096
-    chunk_band: tuple[float, float] = (0.25, 0.75)
+    chunk_band: tuple[float, float] = (0.25, 0.66)
     bad_chunk_share: float = 0.2
     level: int = 3
     min_words: int = 10
@@ -82,8 +88,8 @@ def _judge(block: pa.RecordBatch, rules: CompressionBands, schema: pa.Schema) ->
         if a == b:
             continue
         ratio[i] = len(zstd.compress(data[a:b])) / (b - a)
-        parts = range(a, b - rules.chunk_bytes + 1, rules.chunk_bytes)
-        if len(parts) > 1:
+        if b - a >= rules.chunk_bytes:
+            parts = [*range(a, b - rules.chunk_bytes, rules.chunk_bytes), b - rules.chunk_bytes]
             shares = [len(zstd.compress(data[p : p + rules.chunk_bytes])) / rules.chunk_bytes for p in parts]
             bad_share[i] = sum(not low <= s <= high for s in shares) / len(shares)
     band = np.searchsorted([b[0] for b in rules.bands], lengths, "right") - 1

@@ -73,6 +73,19 @@ def test_compression_bands_reject_repeated_and_random_text(spark):
     assert {r.doc_id: (r.base_failed, r.kept) for r in found.collect()} == {1: (False, True), 2: (False, False), 3: (False, False)}
 
 
+def test_random_text_is_rejected_at_every_length(spark):
+    # Made-up texts: hashes in base64 stand for random data, cut into words.
+    noise = b64encode(b"".join(hashlib.sha512(str(i).encode()).digest() for i in range(700))).decode()
+    noise = re.sub("(.{7})", r"\1 ", noise)
+    stems, ends = "the of river stone walked under bright garden window letter".split(), "s ly ing and er ness ful est".split()
+    pick = lambda i, of: of[int(hashlib.md5(f"{i}{len(of)}".encode()).hexdigest(), 16) % len(of)]
+    prose = " ".join("".join(pick(9 * i + k, ends) for k in range(1 + i * i % 5)) for i in range(3000))
+    lengths = [128, 191, 300, 511, 1023, 1024, 4095, 4096, 8191, 16383, 40000]
+    rows = [(n, noise[:n]) for n in lengths] + [(12287, prose[:8192] + noise[:4095]), (-1, prose[:12287])]
+    found = compression_quality(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.base_failed, r.kept) for r in found} == {n: (False, n == -1) for n, _ in rows}
+
+
 @pytest.mark.parametrize("rules", [RepeatRules(), RepeatRules(hot_share=10, bucket_words=100, packed_bytes=1000)])
 def test_repeated_passages(docs, rules):
     counts, texts = Counter(), [(i, WORD.findall(t or "")) for i, t in ROWS]
