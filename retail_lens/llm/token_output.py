@@ -115,17 +115,17 @@ def decode_part(n: int, state: np.ndarray, stream: np.ndarray, table: FrequencyT
 
 @lru_cache(maxsize=2)
 def _tokenizer(path: str):
-    """The tokenizer, and a cache of its ids by word."""
+    """The tokenizer, a cache of its ids by word, and the texts of its added tokens, which it finds before it splits words."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
 
     def encode(texts: list[str]) -> list[list[int]]:
         return [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
 
-    return encode, UnitCache(encode)
+    return encode, UnitCache(encode), added
 
 
 def tokenize(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
@@ -134,9 +134,10 @@ def tokenize(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
     The tokenizer splits text into words before it joins bytes. It always splits
     before the white space that follows a word, and between an ASCII letter or
     digit and a mark other than an apostrophe; the units between those places are
-    encoded once. Texts with white space beyond ASCII are encoded as they are.
+    encoded once. Texts with white space beyond ASCII or with an added token, such
+    as an end mark, are encoded as they are.
     """
-    encode, cache = _tokenizer(path)
+    encode, cache, added = _tokenizer(path)
     data, offset = text_bytes(texts)
     if not len(data):
         return np.empty(0, np.int32), np.zeros(len(texts), np.int64)
@@ -147,8 +148,11 @@ def tokenize(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
     ids, size = cache.ids(data, start, np.append(start[1:], len(data)))
     total = np.concatenate([[0], np.cumsum(size)])[np.searchsorted(np.append(start, len(data)), offset)]
     n = np.diff(total)
-    if (data > 127).any():
-        odd = [i for i, t in enumerate(texts.to_pylist()) if t and not t.isascii() and any(c in t for c in _WIDE_SPACE)]
+    raw = data.tobytes()
+    whole = [token for token in added if token.encode() in raw]
+    if whole or not raw.isascii():
+        wide = [*whole, *_WIDE_SPACE]
+        odd = [i for i, t in enumerate(texts.to_pylist()) if t and any(c in t for c in (whole if t.isascii() else wide))]
         if odd:
             parts = [ids[a:b] for a, b in zip(total[:-1], total[1:])]
             for i, one in zip(odd, encode([texts[i].as_py() for i in odd])):

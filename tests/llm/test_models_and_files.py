@@ -15,6 +15,8 @@ from retail_lens.llm.warc_fixity import FixityRules, audit_replicas, index_recor
 from retail_lens.session import new_work_dir
 
 TEXTS = ["a  b", "a   b \n\n c", " lead", "trail ", "", None, "x\ny z\tq", "it's 5'4 a,b,,c 12.5%", "é, É's", "a\xa0 b", "▁x a", "日本語 😀", "the The the"]
+#: Made up: web text that quotes a tokenizer's end mark.
+MARKED = ["one<|endoftext|>two", "<|endoftext|>", "é <|endoftext|> x", "<|endoftext", "plain words"]
 
 
 def vocabulary(name):
@@ -25,9 +27,10 @@ def test_tokens_equal_the_library():
     from tokenizers import Tokenizer
 
     library = Tokenizer.from_file(vocabulary("byte_bpe_50k.json"))
-    ids, n = tokenize(pa.array(TEXTS), vocabulary("byte_bpe_50k.json"))
-    parts = np.split(ids, np.cumsum(n)[:-1])
-    assert [p.tolist() for p in parts] == [library.encode(t or "", add_special_tokens=False).ids for t in TEXTS]
+    for texts in (TEXTS, MARKED, MARKED[:1]):
+        ids, n = tokenize(pa.array(texts), vocabulary("byte_bpe_50k.json"))
+        parts = np.split(ids, np.cumsum(n)[:-1])
+        assert [p.tolist() for p in parts] == [library.encode(t or "", add_special_tokens=False).ids for t in texts]
 
 
 @pytest.mark.parametrize("texts", [TEXTS, []])
