@@ -3,8 +3,8 @@
 Pages of one host come from few templates. Their DOM trees are aligned with one
 page's tree by simple tree matching, which finds the largest set of nodes that
 agree in order and nesting. An aligned node with the same text on most pages is
-part of the template; a node whose text varies is a slot. The subtree whose
-slots hold most of the text is the content. Elements that HTML itself or their
+part of the template; a node whose text varies is a slot. The smallest subtree
+with all slots is the content, or the article where HTML marks one. Elements that HTML itself or their
 names mark as something else (navigation, forms, adverts, comments) never count.
 """
 
@@ -39,6 +39,7 @@ class WrapperRules:
 
 _UNSEEN = {"script", "style", "noscript", "template", "title", "svg", "iframe", "object", "canvas", "math"}
 _ASIDE = {"nav", "footer", "aside", "form", "button", "select", "textarea", "dialog", "menu"}
+_MAIN = {"article", "main"}
 _BLOCK = set(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer "
     "form h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
@@ -196,17 +197,32 @@ def extract_texts(pages: list[str | None], rules: WrapperRules) -> list[str]:
             if n > rules.constant_share * len(nodes):
                 constant.update(id(node) for node in nodes if node.text == text)
     content = template
-    while len(different) > 1:
-        slots = [(sum(_slot_size(n, constant) for n in partners.get(id(k), [])), k) for k in content.kids if k.kids]
+    while len(different) > 1 and content.tag not in _MAIN:
+        slots = [(sum(_slot_size(n, constant) for n in partners.get(id(k), [])), k) for k in content.kids]
         total = sum(_slot_size(n, constant) for n in partners[id(content)])
-        size, largest = max(slots, key=lambda s: s[0], default=(0, None))
-        if content.tag in ("article", "main") or largest is None or size <= rules.main_share * total:
+        size, largest = max(slots, key=lambda s: s[0] if s[1].kids else 0, default=(0, None))
+        if largest is None or not largest.kids or size <= rules.main_share * total:
+            break
+        counters = sum(n for n, k in slots if k is not largest and _is_counter(k, partners.get(id(k), []), rules))
+        if size + counters < total and not _has_main(largest):
             break
         content = largest
     mains = {id(n) for n in partners[id(content)]}
     return ["\n".join(_blocks(_main(trees[page], mains), constant)) for page in pages]
 
 
+def _has_main(node: Node) -> bool:
+    return node.tag in _MAIN or any(map(_has_main, node.kids))
+
+
+def _is_counter(node: Node, partners: list[Node], rules: WrapperRules) -> bool:
+    """Whether a bare line, not a paragraph or heading, differs between pages in its numbers only."""
+    if node.kids or node.tag not in ("div", "#text") or len(partners) < rules.least_pages:
+        return False
+    wordings = Counter(re.sub(r"\d+", "0", n.text) for n in partners)
+    return wordings.most_common(1)[0][1] > rules.constant_share * len(partners)
+
+
 def _slot_size(node: Node, constant: set[int]) -> int:
     return sum(map(len, _blocks(node, constant)))
 
@@ -218,7 +234,7 @@ def _main(tree: Node, mains: set[int]) -> Node:
         node = stack.pop()
         if id(node) in mains and node is not tree:
             return node
-        if node.tag in ("article", "main") and article is None:
+        if node.tag in _MAIN and article is None:
             article = node
         stack += reversed(node.kids)
     return article or tree

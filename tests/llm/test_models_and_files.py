@@ -108,6 +108,19 @@ def test_main_text_of_pages_with_one_template():
     assert extract_texts([None, "", "<p>alone", "plain &lt; text"], WrapperRules()) == ["", "", "alone", "plain < text"]
 
 
+def varied(name, i, n):
+    return " ".join(f"{name}{'abcdefghij'[(i * 7 + k * k) % 10]}{'klmnopqrst'[(i + k * 3) % 10]}" for k in range(n))
+
+
+def test_main_text_keeps_all_sections_of_a_page():
+    page = (
+        "<body><div class=top><p>Our site</p></div><div><div><h1>{0}</h1><section><p>{1}</p><p>{2}</p></section>"
+        "<section><p>{3}</p><p>{4}</p></section></div><div>Seen {5} times</div></div><footer>{1}</footer></body>"
+    )
+    parts = [[varied("title", i, 4), *(varied(f"p{k}", i, n) for k, n in enumerate((40, 20, 25, 15)))] for i in range(8)]
+    assert extract_texts([page.format(*p, i) for i, p in enumerate(parts)], WrapperRules()) == ["\n".join(p) for p in parts]
+
+
 def test_fixity_audit_finds_each_fault(spark):
     rows = [(i, f"http://a.example/{i}", "x" * (i % 50)) for i in range(3000)] + [(None, None, None)]
     kind = "page_id long, url string, html string"
