@@ -5,7 +5,8 @@ page's tree by simple tree matching, which finds the largest set of nodes that
 agree in order and nesting. An aligned node with the same text on most pages is
 part of the template; a node whose text varies is a slot. The smallest subtree
 with all slots is the content, or the article where HTML marks one. Elements that HTML itself or their
-names mark as something else (navigation, forms, adverts, comments) never count.
+names mark as something else (navigation, forms, adverts, comments) never count,
+unless only the name says so and the element holds most of the varying text.
 """
 
 from __future__ import annotations
@@ -46,16 +47,22 @@ _BLOCK = set(
 )
 _CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _LISTS = {"ul", "ol", "dl", "table"}
+#: Whole class, id and role names. A part of a name can say the opposite: has-sidebar, comments-open.
 _NAMES = re.compile(
-    r"(?:^|[^a-z])(?:ads?|advert\w*|banner|cookies?|consent|notice|comments?|replies|sidebar|menu|nav(?:bar|igation)?|footer"
-    r"|header|breadcrumbs?|share|social|related|newsletter|subscribe|promo|popup|modal|sponsor(?:ed)?)(?:$|[^a-z])"
+    r"(?:(?:user|site|main|top|bottom|left|right|global|primary|secondary)[-_])*"
+    r"(?:ads?|advert\w*|banner|cookies?|consent|notice|comments?|replies|sidebar|menu|nav(?:bar|igation)?|footer"
+    r"|header|breadcrumbs?|share|social|related|newsletter|subscribe|promo|popup|modal|sponsor(?:ed)?|contentinfo|complementary)"
+    r"(?:[-_](?:list|section|area|container|wrapper|box|bar|links?|buttons?|icons?|menu|form|widget|posts|articles|stories|\d+))*"
 )
 
 
 @dataclass(eq=False, slots=True)
 class Node:
+    """``named``: an aside by its name only."""
+
     tag: str
     aside: bool = False
+    named: bool = False
     text: str = ""
     kids: list[Node] = field(default_factory=list)
 
@@ -77,13 +84,14 @@ class _Builder(HTMLParser):
         elif tag in ("br", "wbr", "img"):
             self.handle_data(" ")
         elif tag not in ("html", "head", "body"):
-            names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-            aside = tag in _ASIDE or bool(names and _NAMES.search(names.lower()))
-            aside |= tag == "header" and not any(n.tag in ("article", "main") for n in self.open)
+            names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower().split()
+            aside = tag in _ASIDE or tag == "header" and not any(n.tag in _MAIN for n in self.open)
+            named = not aside and tag not in _MAIN and any(map(_NAMES.fullmatch, names))
+            aside |= named
             if tag in _BLOCK:
                 self._close({"p"} | _CLOSED_BY.get(tag, set()))
             if tag in _BLOCK or aside:
-                node = Node(tag, aside)
+                node = Node(tag, aside, named)
                 self.open[-1].kids.append(node)
                 if tag != "hr":
                     self.open.append(node)
@@ -196,6 +204,7 @@ def extract_texts(pages: list[str | None], rules: WrapperRules) -> list[str]:
             text, n = texts.most_common(1)[0]
             if n > rules.constant_share * len(nodes):
                 constant.update(id(node) for node in nodes if node.text == text)
+    _clear_misnamed(different, partners, constant, rules)
     content = template
     while len(different) > 1 and content.tag not in _MAIN:
         slots = [(sum(_slot_size(n, constant) for n in partners.get(id(k), [])), k) for k in content.kids]
@@ -211,6 +220,36 @@ def extract_texts(pages: list[str | None], rules: WrapperRules) -> list[str]:
     return ["\n".join(_blocks(_main(trees[page], mains), constant)) for page in pages]
 
 
+def _clear_misnamed(trees: list[Node], partners: dict[int, list[Node]], constant: set[int], rules: WrapperRules) -> None:
+    """Elements that are asides by name only count after all where they hold most of the varying text of their pages."""
+    slot = {id(n): key for key, nodes in partners.items() for n in nodes}
+    found: dict[int, list[tuple[Node, int, int]]] = {}
+    for tree in trees:
+        if named := list(_named(tree)):
+            total = _varying_size(tree, constant)
+            for node in named:
+                found.setdefault(slot.get(id(node), id(node)), []).append((node, _varying_size(node, constant), total))
+    for nodes in found.values():
+        if sum(size for _, size, _ in nodes) > rules.main_share * sum(total for *_, total in nodes):
+            for node, *_ in nodes:
+                node.aside = False
+
+
+def _named(node: Node) -> Iterator[Node]:
+    if node.named:
+        yield node
+    if node.named or not node.aside:
+        for kid in node.kids:
+            yield from _named(kid)
+
+
+def _varying_size(node: Node, constant: set[int]) -> int:
+    """Length of the text that is not constant, without what HTML marks as an aside."""
+    if node.aside and not node.named or id(node) in constant:
+        return 0
+    return len(node.text) + sum(_varying_size(kid, constant) for kid in node.kids)
+
+
 def _has_main(node: Node) -> bool:
     return node.tag in _MAIN or any(map(_has_main, node.kids))
 

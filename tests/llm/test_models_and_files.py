@@ -121,6 +121,18 @@ def test_main_text_keeps_all_sections_of_a_page():
     assert extract_texts([page.format(*p, i) for i, p in enumerate(parts)], WrapperRules()) == ["\n".join(p) for p in parts]
 
 
+@pytest.mark.parametrize("open_tag", [
+    "<div class='post has-sidebar'>", "<div class='entry comments-open'>", "<div class='content no-sidebar'>",
+    "<div class='post category-social'>", "<div class='social'>", "<article class='related'>",
+])
+def test_names_do_not_hide_the_content(open_tag):
+    close = open_tag[1:].split()[0]
+    page = f"<body>{open_tag}<p>{{0}}</p><p>{{1}}</p></{close}><div class='comments'><p>{{2}}</p></div></body>"
+    parts = [[varied(f"p{k}", i, n) for k, n in enumerate((40, 20, 10))] for i in range(8)]
+    for pages in (parts, parts[:1]):
+        assert extract_texts([page.format(*p) for p in pages], WrapperRules()) == ["\n".join(p[:2]) for p in pages]
+
+
 def test_fixity_audit_finds_each_fault(spark):
     rows = [(i, f"http://a.example/{i}", "x" * (i % 50)) for i in range(3000)] + [(None, None, None)]
     kind = "page_id long, url string, html string"
