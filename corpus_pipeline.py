@@ -3,6 +3,9 @@
 Every stage works on all that the one before kept. Its result is written as a
 table in the shared work folder and read again, so a lost executor costs no more
 than the stage that runs.
+
+Ids of documents can repeat or be missing. The first stage gives every row a key
+of its own, and all later decisions go by that key.
 """
 
 from __future__ import annotations
@@ -19,34 +22,43 @@ from retail_lens.llm.substring_dedup import remove_repeated_passages
 from retail_lens.session import new_work_dir
 
 
+ROW_KEY = "row_key"
+
+
 def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose doc_id is in ``unwanted``; rows without an id stay."""
-    return docs.join(unwanted.select("doc_id"), "doc_id", "left_anti")
+    """``docs`` without the rows whose key is in ``unwanted``."""
+    return docs.join(unwanted.select(ROW_KEY), ROW_KEY, "left_anti")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier, fitted on the rated documents, rejects."""
-    graded = grade_documents(docs, fit_on_labels(spark, sf_dir))
-    return _without(docs, graded.where("not kept"))
+    """Drop what the quality classifier, fitted on the rated documents, rejects, and give every row its key.
+
+    The rows travel through the classifier whole: a key made here would not be the same if they were read twice.
+    """
+    keyed = docs.withColumn(ROW_KEY, F.monotonically_increasing_id())
+    whole = keyed.select(F.struct(*keyed.columns).alias("document"), "text")
+    return grade_documents(whole, fit_on_labels(spark, sf_dir), "document").where("kept").select("document.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    return _without(docs, near_duplicate_groups(docs).where("doc_id != component_id"))
+    """Keep one row of each near-duplicate group: that with the smallest id, rows without an id last."""
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW_KEY)
+    groups = near_duplicate_groups(docs.select(place.alias("place"), "text"), "place")
+    return _without(docs, groups.where("place != component_id").select("place.*"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut repeated passages out of the texts; documents stay, also when nothing is left of them."""
-    cut = remove_repeated_passages(docs).where("n_removed > 0").select("doc_id", F.col("text").alias("rest"))
+    cut = remove_repeated_passages(docs, ROW_KEY).where("n_removed > 0").select(ROW_KEY, F.col("text").alias("rest"))
     text = F.coalesce("rest", "text")
     changed = F.when(F.col("rest").isNotNull(), F.char_length("rest")).otherwise(F.col("n_chars"))
     kind = docs.schema["n_chars"].dataType
-    return docs.join(cut, "doc_id", "left").withColumns({"n_chars": changed.cast(kind), "text": text}).select(*docs.columns)
+    return docs.join(cut, ROW_KEY, "left").withColumns({"n_chars": changed.cast(kind), "text": text}).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents with enough benchmark text in them."""
-    return _without(docs, benchmark_hits(docs, read_table(spark, sf_dir, "benchmark")).where("contaminated"))
+    return _without(docs, benchmark_hits(docs, read_table(spark, sf_dir, "benchmark"), ROW_KEY).where("contaminated"))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
