@@ -10,13 +10,13 @@ the others share one leaf below the context that they extend.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -213,8 +213,8 @@ def fit_contexts(texts: DataFrame, settings: ContextSettings | None = None) -> t
     return weigh_tree(levels)
 
 
-_WORDS = "bucket int, packed binary"
-_PARTS = "block long, packed binary, train_tokens long, train_words long"
+_PARTS = "block long, bucket int, packed binary"
+_COUNTS = f"{_PARTS}, train_tokens long, train_words long"
 _SUMS = "id long, checksum long, n_tokens long, n_known long, logs double, ends long"
 
 
@@ -232,11 +232,20 @@ def _split_arrays(packed: bytes, kinds: tuple[type, ...]) -> list[np.ndarray]:
     return parts
 
 
+#: In place of a bucket: the row with the documents of a block, which never leaves it.
+_OWN = -1
+
+
 def _pack_words(n_buckets: int, schema: pa.Schema):
-    """Distinct words of each block with the rows that have them, by bucket of the word."""
+    """For each block its documents' words, and its distinct words with their frequency in training rows by bucket.
+
+    Buckets are ranges of the words' hashes, so the words of a block follow each
+    other by bucket. The end of a text is the word with hash 0. However frequent
+    a word is, a block sends it once.
+    """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, "text"):
+        for number, block in enumerate(blocks(batches, "text")):
             words = find_words(block.column(0))
             lower = _lower(block.column(0))[0]
             hashes = np.concatenate([word_hashes(words._replace(data=lower)), np.zeros(block.num_rows, np.uint64)])
@@ -246,55 +255,45 @@ def _pack_words(n_buckets: int, schema: pa.Schema):
             first = np.flatnonzero(np.concatenate([[True], (hashes[1:] != hashes[:-1]) | (row[1:] != row[:-1])]))
             times, hashes, row = np.diff(np.append(first, len(row))), hashes[first], row[first]
             word = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
-            rows = np.diff(np.append(word, len(row)))
-            own = [block.column(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in (1, 2, 3)]
-            bucket = (hashes % np.uint64(n_buckets)).astype(np.int64)
-            for b in range(n_buckets):
-                use, pairs = bucket[word] == b, bucket == b
-                parts = [*own, hashes[word][use], rows[use].astype(np.int32), row[pairs].astype(np.int32), times[pairs].astype(np.int32)]
-                yield batch_of(schema, [b], [_join_arrays(parts)])
+            ids, marks, train = (block.column(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in (1, 2, 3))
+            trained = np.add.reduceat(times * train[row], word)
+            own = [ids, marks, *(x.astype(np.int32) for x in (np.diff(np.append(word, len(row))), row, times))]
+            bucket = ((hashes[word] >> np.uint64(32)) * np.uint64(n_buckets) >> np.uint64(32)).astype(np.int64)
+            edges = np.flatnonzero(np.diff(bucket, prepend=-1, append=n_buckets))
+            parts = [_join_arrays([hashes[word][a:b], trained[a:b]]) for a, b in zip(edges, edges[1:])]
+            name = (TaskContext.get().partitionId() << 32) + number
+            yield batch_of(schema, [name] * len(edges), [_OWN, *bucket[edges[:-1]]], [_join_arrays(own), *parts])
 
     return pack
 
 
 def _count_words(schema: pa.Schema):
-    """Frequencies of a bucket's words in the training rows, and what they add to the rows of each block."""
-    kinds = (np.int64, np.int64, np.int64, np.uint64, np.int32, np.int32, np.int32)
+    """Frequencies of a bucket's words in all training rows, sent back to each block for the words that it has."""
 
     def count(bucket: pa.Table) -> pa.Table:
-        parts = [_split_arrays(packed, kinds) for packed in bucket.column("packed").to_pylist()]
-        edges = np.cumsum([0, *(len(p[0]) for p in parts)])
-        hashes = np.concatenate([np.repeat(p[3], p[4]) for p in parts])
-        row = np.concatenate([p[5] + shift for p, shift in zip(parts, edges)])
-        train, times = (np.concatenate([p[i] for p in parts]) for i in (2, 6))
+        parts = [_split_arrays(packed, (np.uint64, np.int64)) for packed in bucket.column("packed").to_pylist()]
+        hashes, trained = (np.concatenate(c) for c in zip(*parts))
         found, word = np.unique(hashes, return_inverse=True)
-        total = np.bincount(word, times * train[row], minlength=len(found))
-        own = total[word]
-        sums = [np.bincount(row, times * x, minlength=edges[-1]) for x in (1, own > 0, np.log10(own + 0.1), hashes == 0)]
-        blocks_, packed = [], []
-        for (ids, marks, *_), a, b in zip(parts, edges, edges[1:]):
-            blocks_.append(zlib.crc32(ids.tobytes() + marks.tobytes()))
-            packed.append(_join_arrays([ids, marks, *(x[a:b].astype(np.float64) for x in sums)]))
-        trained = [int(total.sum())] + [0] * (len(parts) - 1), [int((total > 0).sum())] + [0] * (len(parts) - 1)
-        return pa.Table.from_batches([batch_of(schema, blocks_, packed, *trained)])
+        total = np.bincount(word, trained, minlength=len(found)).astype(np.int64)
+        edges = np.cumsum([0, *(len(p[0]) for p in parts)])
+        packed = [_join_arrays([total[word[a:b]]]) for a, b in zip(edges, edges[1:])]
+        sums = [[int(x)] + [0] * (len(parts) - 1) for x in (total.sum(), (total > 0).sum())]
+        columns = (bucket.column(c).combine_chunks() for c in ("block", "bucket"))
+        return pa.Table.from_batches([batch_of(schema, *columns, packed, *sums)])
 
     return count
 
 
 def _sum_blocks(schema: pa.Schema):
-    """Add up what the buckets found for the rows of one block."""
+    """Add up the words of each document of a block."""
 
     def add(block: pa.Table) -> pa.Table:
-        rows: dict[tuple[bytes, bytes], np.ndarray] = {}
-        for packed in block.column("packed").to_pylist():
-            ids, marks, *sums = _split_arrays(packed, (np.int64, np.int64, *[np.float64] * 4))
-            key = ids.tobytes(), marks.tobytes()
-            rows[key] = rows.get(key, 0) + np.stack(sums)
-        found = []
-        for (ids, marks), (tokens, known, logs, ends) in rows.items():
-            whole = [x.astype(np.int64) for x in (tokens, known, ends)]
-            found.append(batch_of(schema, np.frombuffer(ids, np.int64), np.frombuffer(marks, np.int64), *whole[:2], logs, whole[2]))
-        return pa.Table.from_batches(found)
+        own, *counts = (r["packed"] for r in sorted(block.select(["bucket", "packed"]).to_pylist(), key=lambda r: r["bucket"]))
+        ids, marks, rows, row, times = _split_arrays(own, (np.int64, np.int64, np.int32, np.int32, np.int32))
+        total = np.repeat(np.concatenate([_split_arrays(c, (np.int64,))[0] for c in counts]), rows)
+        tokens, known, logs = (np.bincount(row, times * x, minlength=len(ids)) for x in (1, total > 0, np.log10(total + 0.1)))
+        whole = [x.astype(np.int64) for x in (tokens, known)]
+        return pa.Table.from_batches([batch_of(schema, ids, marks, *whole, logs, np.ones(len(ids), np.int64))])
 
     return add
 
@@ -320,16 +319,17 @@ def score_documents(
         (~held_out).alias("train"),
     )
     n_buckets = max(4, (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // (8 * settings.bucket_pairs))
-    packed, parts, sums = schema_of(_WORDS), schema_of(_PARTS), schema_of(_SUMS)
-    by_block = saved(
-        map_batches(rows, _pack_words(n_buckets, to_arrow_schema(packed)), packed)
-        .groupBy("bucket")
-        .applyInArrow(_count_words(to_arrow_schema(parts)), parts)
+    parts, counts, sums = schema_of(_PARTS), schema_of(_COUNTS), schema_of(_SUMS)
+    packed = saved(map_batches(rows, _pack_words(n_buckets, to_arrow_schema(parts)), parts))
+    counted = saved(
+        packed.where(F.col("bucket") != _OWN).groupBy("bucket").applyInArrow(_count_words(to_arrow_schema(counts)), counts)
     )
-    total = by_block.agg(F.sum("train_tokens"), F.sum("train_words")).first()
+    total = counted.agg(F.sum("train_tokens"), F.sum("train_words")).first()
     n, different = total[0] or 0, total[1] or 0
     by_word = (
-        by_block.groupBy("block")
+        packed.where(F.col("bucket") == _OWN)
+        .union(counted.select(*parts.names))
+        .groupBy("block")
         .applyInArrow(_sum_blocks(to_arrow_schema(sums)), sums)
         .groupBy("id", "checksum")
         .agg(*(F.sum(c).alias(c) for c in sums.names[2:]))

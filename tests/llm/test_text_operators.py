@@ -6,11 +6,14 @@ import zlib
 from base64 import b64encode
 from collections import Counter
 from math import log10
+from unittest.mock import patch
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
-from retail_lens.llm.context_scoring import score_documents
+from retail_lens.llm.context_scoring import _pack_words, _split_arrays, score_documents
 from retail_lens.llm.decontamination import benchmark_hits
 from retail_lens.llm.quality_rules import compression_quality
 from retail_lens.llm.simhash_groups import near_duplicate_groups
@@ -156,6 +159,22 @@ def test_scores(docs):
     assert all(r.score < 0 for r in found) and bits[8] < bits[9]
 
 
+def test_word_counts_sent_do_not_grow_with_documents_times_buckets():
+    kind = pa.schema([("block", pa.int64()), ("bucket", pa.int32()), ("packed", pa.binary())])
+
+    def sent(n_rows, n_buckets):
+        texts = [" ".join(f"w{k}" for k in range(50))] * n_rows
+        rows = pa.record_batch([texts, list(range(n_rows)), [0] * n_rows, [True] * n_rows], ["text", "id", "checksum", "train"])
+        with patch("retail_lens.llm.context_scoring.TaskContext") as context:
+            context.get().partitionId.return_value = 3
+            found = pa.Table.from_batches(_pack_words(n_buckets, kind)(iter([rows])))
+        parts = [_split_arrays(r["packed"], (np.uint64, np.int64)) for r in found.to_pylist() if r["bucket"] >= 0]
+        return sum(len(hashes) for hashes, _ in parts), sum(int(n.sum()) for _, n in parts)
+
+    assert sent(10, 4) == (51, 510)
+    assert sent(1000, 64) == (51, 51000)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     benchmark = spark.createDataFrame([], "item_id long, text string")
