@@ -3,9 +3,11 @@
 Bytes are predicted bit by bit. Every context of up to ``depth`` bytes keeps
 Krichevsky-Trofimov estimates for the 255 bit decisions of the next byte, and
 context-tree weighting mixes the estimates of all depths by how well each
-explained the training text. The finished tree is a table: the context and the
-next byte give a log probability. Frequent contexts have a node of their own,
-the others share one leaf below the context that they extend.
+explained the training text. Every context that occurs has a node, so the tree
+grows with the corpus and is never in one place: it is split by the last two
+bytes of the contexts. Only the nodes of contexts that short, whose number has a
+fixed bound, are joined centrally. Texts ask for the chances of the contexts and
+bytes (grams) that they have.
 """
 
 from __future__ import annotations
@@ -26,13 +28,13 @@ from retail_lens.llm.words import blocks, find_words, text_bytes, word_hashes
 
 @dataclass(frozen=True)
 class ContextSettings:
-    """A context has its own node if it precedes at least one in ``least_share`` bytes, so a depth has at most that many.
+    """Contexts have up to ``depth`` bytes, 2 at least; a task weighs about ``part_grams`` different grams.
 
     One row in ``folds``, by the checksum of its id, is held out from training.
     """
 
     depth: int = 5
-    least_share: int = 1 << 15
+    part_grams: int = 100_000
     folds: int = 10
     bucket_pairs: int = 4_000_000
 
@@ -45,9 +47,8 @@ def _lower(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint8), offset
 
 
-def _padded(texts: pa.Array, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Lower-cased texts with zeros around them, the places of their bytes and end marks, and where each text's begin."""
-    data, offset = _lower(texts)
+def _padded(data: np.ndarray, offset: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Texts with zeros around them, the places of their bytes and end marks, and where each text's begin."""
     n = len(offset) - 1
     place = np.arange(len(data)) + np.repeat(np.arange(n) * depth + depth, np.diff(offset))
     out = np.zeros(len(data) + (n + 1) * depth, np.uint8)
@@ -56,66 +57,13 @@ def _padded(texts: pa.Array, depth: int) -> tuple[np.ndarray, np.ndarray, np.nda
     return out, np.insert(place, offset[1:], ends), offset + np.arange(n + 1)
 
 
-def _count_grams(settings: ContextSettings, schema: pa.Schema):
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-
-        def merged() -> tuple[np.ndarray, np.ndarray]:
-            keys, numbers = (np.concatenate(c) for c in zip(*held))
-            order = np.argsort(keys, kind="stable")
-            first = np.flatnonzero(np.diff(keys[order], prepend=keys[order[:1]] + np.uint64(1)))
-            return keys[order[first]], np.add.reduceat(numbers[order], first)
-
-        for block in blocks(batches, "text"):
-            data, place, _ = _padded(block.column(0), settings.depth)
-            key = np.zeros(len(place), np.uint64)
-            wide = data.astype(np.uint64)
-            for back in range(settings.depth, -1, -1):
-                key = key << np.uint64(8) | wide[place - back]
-            key.sort()
-            first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
-            held.append((key[first], np.diff(np.append(first, len(key)))))
-            size += len(first)
-            if size > 4_000_000:
-                held = [merged()]
-                if len(held[0][0]) > 2_000_000:
-                    yield batch_of(schema, held[0][0].view(np.int64), held[0][1])
-                    held = []
-                size = sum(len(h[0]) for h in held)
-        if held:
-            keys, numbers = merged()
-            yield batch_of(schema, keys.view(np.int64), numbers)
-
-    return count
-
-
-def _contexts(grams: DataFrame, settings: ContextSettings) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each depth: contexts that are frequent enough, in order, and how often each byte follows them."""
-    total = grams.agg(F.sum("n")).first()[0] or 0
-    least, out = max(1.0, total / settings.least_share), []
-    for depth in range(settings.depth, -1, -1):
-        own = grams.groupBy(F.shiftright("gram", 8).alias("context")).agg(
-            F.sum("n").alias("total"), F.collect_list(F.struct(F.col("gram").bitwiseAND(255).alias("byte"), "n")).alias("next")
-        )
-        rows = own.where(F.col("total") >= least).select("context", F.explode("next").alias("x")).select("context", "x.byte", "x.n").toPandas()
-        context, row = np.unique(rows.context.to_numpy(np.int64), return_inverse=True)
-        counts = np.zeros((len(context), 256))
-        counts[row, rows.byte.to_numpy(np.int64)] = rows.n
-        out.append((context, counts))
-        if depth:
-            shorter = F.col("gram").bitwiseAND((1 << 8 * depth) - 1)
-            grams = grams.groupBy(shorter.alias("gram")).agg(F.sum("n").alias("n"))
-    return out[::-1]
-
-
-def _decisions(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Zeros and ones at the 255 bit decisions of a byte, from its first bit on."""
-    zeros, ones = [], []
-    for bit in range(8):
-        halves = counts.reshape(len(counts), 2**bit, 2, 2 ** (7 - bit)).sum(3)
-        zeros.append(halves[:, :, 0])
-        ones.append(halves[:, :, 1])
-    return np.concatenate(zeros, 1), np.concatenate(ones, 1)
+def _grams(data: np.ndarray, offset: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each byte and end of the texts with the ``depth`` bytes before it, as one number, and where each text's begin."""
+    padded, place, first = _padded(data, offset, depth)
+    gram, wide = np.zeros(len(place), np.uint64), padded.astype(np.uint64)
+    for back in range(depth, -1, -1):
+        gram = gram << np.uint64(8) | wide[place - back]
+    return gram, first
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -130,91 +78,67 @@ def _log_kt(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - np.log(np.pi)
 
 
-def weigh_tree(levels: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """Turn counts by context into (next node by earlier byte, log10 probability by next byte).
+def _climb(key: np.ndarray, zeros: np.ndarray, ones: np.ndarray, weighed: np.ndarray, depths: range) -> tuple:
+    """Weigh ever shorter contexts. A key is a context and, in its last byte, a bit decision.
 
-    Nodes follow each other by depth; -1 stands for a context without a node of its own.
+    Returns the shortest contexts' keys, counts and log probabilities, and all
+    levels from the longest contexts on: counts, the weight of the node's own
+    estimate, and the place of each longer context's parent.
     """
-    sizes = [len(c) for c, _ in levels]
-    start = np.cumsum([0, *sizes])
-    n = start[-1]
-    step = np.full((n, 256), -1, np.int32)
-    parents: list[np.ndarray] = [np.empty(0, np.int64)]
-    for depth in range(1, len(levels)):
-        context = levels[depth][0]
-        shorter = context & ((1 << 8 * (depth - 1)) - 1)
-        parents.append(np.searchsorted(levels[depth - 1][0], shorter))
-        step[start[depth - 1] + parents[depth], context >> 8 * (depth - 1)] = start[depth] + np.arange(len(context))
-    stops, rests, below = [], [], None
-    for depth in range(len(levels) - 1, -1, -1):
-        counts = levels[depth][1]
-        own = _log_kt(*_decisions(counts))
-        rest = counts
-        if depth + 1 == len(levels):
-            stop, weighed = np.ones_like(own), own
-        else:
-            rest, split = counts.copy(), np.zeros_like(own)
-            np.subtract.at(rest, parents[depth + 1], levels[depth + 1][1])
-            np.add.at(split, parents[depth + 1], below)
-            split += _log_kt(*_decisions(rest))
-            weighed = np.logaddexp(own, split) - np.log(2)
-            stop = np.exp(own - np.log(2) - weighed)
-        stops.append(stop)
-        rests.append(rest)
-        below = weighed
-    stops, rests = stops[::-1], rests[::-1]
-    chance = np.empty((n, 256), np.float32)
-    mixed, left = np.zeros((1, 255)), np.ones((1, 255))
-    for depth, (_, counts) in enumerate(levels):
-        if depth:
-            mixed, left = mixed[parents[depth]], left[parents[depth]]
-        zeros, ones = _decisions(counts)
-        own = (ones + 0.5) / (zeros + ones + 1)
-        zeros, ones = _decisions(rests[depth])
-        rest = (ones + 0.5) / (zeros + ones + 1)
-        one = mixed + left * (stops[depth] * own + (1 - stops[depth]) * rest)
-        chance[start[depth] : start[depth + 1]] = _byte_logs(one)
-        mixed, left = mixed + left * stops[depth] * own, left * (1 - stops[depth])
-    return step, chance
-
-
-def _byte_logs(one: np.ndarray) -> np.ndarray:
-    """log10 probability of each byte from the probability of a one at every bit decision."""
-    out = np.zeros((len(one), 256))
+    levels = [(zeros, ones, np.ones(len(key)), None)]
+    for depth in depths:
+        key, parent = np.unique((key >> 8 & (1 << 8 * depth) - 1) << 8 | key & 255, return_inverse=True)
+        zeros, ones, split = (np.bincount(parent, x, minlength=len(key)) for x in (zeros, ones, weighed))
+        own = _log_kt(zeros, ones)
+        weighed = np.logaddexp(own, split) - np.log(2)
+        levels.append((zeros, ones, np.exp(own - np.log(2) - weighed), parent))
+    return (key, zeros, ones, weighed), levels
+
+
+def _descend(levels: list[tuple], mixed: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Mix the estimates from the shortest contexts on: probability of a one so far, and the weight left for longer contexts."""
+    for zeros, ones, stop, parent in reversed(levels):
+        mixed, left = mixed + left * stop * (ones + 0.5) / (zeros + ones + 1), left * (1 - stop)
+        if parent is not None:
+            mixed, left = mixed[parent], left[parent]
+    return mixed, left
+
+
+def _subtrees(gram: np.ndarray, n: np.ndarray, depth: int) -> Iterator[tuple]:
+    """For each of the eight bits of the next byte: the grams' bits and nodes, and what ``_climb`` finds down to two bytes."""
+    byte = gram & 255 | 256
     for bit in range(8):
-        own = one[:, 2**bit - 1 : 2 ** (bit + 1) - 1]
-        both = np.stack([np.log10(1 - own), np.log10(own)], 2).reshape(len(one), 2 ** (bit + 1))
-        out += np.repeat(both, 2 ** (7 - bit), 1)
-    return out
-
-
-def score_texts(texts: pa.Array, step: np.ndarray, chance: np.ndarray, depth: int) -> np.ndarray:
-    """log10 probability of each text and its end."""
-    data, place, first = _padded(texts, depth)
-    node, longer = np.zeros(len(place), np.int64), np.arange(len(place))
-    flat = step.ravel()
-    for back in range(1, depth + 1):
-        following = flat[node[longer] * 256 + data[place[longer] - back]]
-        known = following >= 0
-        longer = longer[known]
-        node[longer] = following[known]
-    total = np.concatenate([[0.0], np.cumsum(chance.ravel()[node * 256 + data[place]], dtype=np.float64)])
-    return total[first[1:]] - total[first[:-1]]
-
-
-def fit_contexts(texts: DataFrame, settings: ContextSettings | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Learn the tree from all rows of ``texts`` (column text)."""
-    settings = settings or ContextSettings()
-    schema = schema_of("gram long, n long")
-    counted = map_batches(texts.select("text"), _count_grams(settings, to_arrow_schema(schema)), schema)
-    levels = _contexts(saved(counted.groupBy("gram").agg(F.sum("n").alias("n"))), settings)
-    if not len(levels[0][0]):
-        levels[0] = np.zeros(1, np.int64), np.zeros((1, 256))
-    return weigh_tree(levels)
+        one = byte >> (7 - bit) & 1
+        key, node = np.unique(gram >> 8 << 8 | byte >> (8 - bit), return_inverse=True)
+        zeros, ones = (np.bincount(node, n * x, minlength=len(key)) for x in (1 - one, one))
+        yield one, node, *_climb(key, zeros, ones, _log_kt(zeros, ones), range(depth - 1, 1, -1))
+
+
+def weigh_short(gram: np.ndarray, n: np.ndarray, depth: int) -> list[np.ndarray]:
+    """Keys, counts and log probabilities of the two-byte contexts of ``gram``, which has all grams of each."""
+    return [np.concatenate(c) for c in zip(*(short for *_, short, _ in _subtrees(gram, n, depth)))]
+
+
+def join_short(key: np.ndarray, zeros: np.ndarray, ones: np.ndarray, weighed: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The top of the tree: sorted keys of all two-byte contexts, and what shorter contexts mix into each and leave to it."""
+    order = np.argsort(key)
+    (top, *_), levels = _climb(*(x[order] for x in (key, zeros, ones, weighed)), range(1, -1, -1))
+    return key[order], *_descend(levels[1:], np.zeros(len(top)), np.ones(len(top)))
+
+
+def gram_chances(gram: np.ndarray, n: np.ndarray, depth: int, top: tuple[np.ndarray, ...]) -> np.ndarray:
+    """log10 probability of each gram's last byte after the others."""
+    total = np.zeros(len(gram))
+    for one, node, (key, *_), levels in _subtrees(gram, n, depth):
+        at = np.searchsorted(top[0], key)
+        chance = _descend(levels, top[1][at], top[2][at])[0][node]
+        total += np.log10(np.where(one == 1, chance, 1 - chance))
+    return total
 
 
 _PARTS = "block long, bucket int, packed binary"
 _COUNTS = f"{_PARTS}, train_tokens long, train_words long"
+_SCORES = "key long, mark long, train boolean, score double, size long"
 _SUMS = "id long, checksum long, n_tokens long, n_known long, logs double, ends long"
 
 
@@ -298,6 +222,145 @@ def _sum_blocks(schema: pa.Schema):
     return add
 
 
+#: Text bytes whose different grams are listed together; larger blocks repeat fewer of them.
+_GRAM_BYTES = 4 << 20
+
+
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, size = [], 0
+    for block in blocks(batches, "text"):
+        held.append(block)
+        size += block.nbytes
+        if size >= _GRAM_BYTES:
+            yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+
+
+def _by_bucket(gram: np.ndarray, n_buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order of sorted grams by a hash of their context, the buckets there are, and where each begins and the last ends."""
+    spread = (gram >> np.uint64(8)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)
+    bucket = (spread * np.uint64(n_buckets) >> np.uint64(32)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    edges = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=n_buckets))
+    return order, bucket[order][edges[:-1]], edges
+
+
+def _pack_sorted(gram: np.ndarray, values: np.ndarray) -> bytes:
+    """Steps between sorted grams, equal bytes of all steps side by side, and a value for each."""
+    return _join_arrays([np.diff(gram, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.ravel(), values])
+
+
+def _unpack_sorted(packed: bytes, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    steps, values = _split_arrays(packed, (np.uint8, kind))
+    return np.cumsum(np.ascontiguousarray(steps.reshape(8, -1).T).view(np.uint64).ravel(), dtype=np.uint64), values
+
+
+def _pack_grams(n_buckets: int, depth: int, schema: pa.Schema):
+    """For each block its texts, and its different grams with their number in training rows by bucket."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, block in enumerate(_joined(batches)):
+            data, offset = _lower(block.column(0))
+            ids, marks, train = (block.column(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in (1, 2, 3))
+            gram, first = _grams(data, offset, depth)
+            gram = gram << np.uint64(1) | np.repeat(train.astype(np.uint64), np.diff(first))
+            gram.sort()
+            begin = np.flatnonzero(np.concatenate([[True], gram[1:] >> np.uint64(1) != gram[:-1] >> np.uint64(1)]))
+            trained = np.add.reduceat(gram & np.uint64(1), begin).astype(np.int32)
+            gram = gram[begin] >> np.uint64(1)
+            order, bucket, edges = _by_bucket(gram, n_buckets)
+            gram, trained = gram[order], trained[order]
+            parts = [_pack_sorted(gram[a:b], trained[a:b]) for a, b in zip(edges, edges[1:])]
+            name = (TaskContext.get().partitionId() << 32) + number
+            yield batch_of(schema, [name] * len(edges), [_OWN, *bucket], [_join_arrays([ids, marks, train, offset, data]), *parts])
+
+    return pack
+
+
+def _sum_grams(schema: pa.Schema):
+    def add(bucket: pa.Table) -> pa.Table:
+        parts = [_unpack_sorted(packed, np.int32) for packed in bucket.column("packed").to_pylist()]
+        grams, n = (np.concatenate(c) for c in zip(*parts))
+        found, gram = np.unique(grams, return_inverse=True)
+        return pa.Table.from_batches([batch_of(schema, found.astype(np.int64), np.bincount(gram, n).astype(np.int64))])
+
+    return add
+
+
+def _answer(schema: pa.Schema):
+    """The chances of each block's grams, in their order, from all chances of the bucket."""
+
+    def answer(bucket: pa.Table) -> pa.Table:
+        rows = bucket.select(["block", "bucket", "packed"]).to_pylist()
+        known = [_unpack_sorted(r["packed"], np.float32) for r in rows if r["block"] == _OWN]
+        grams, chance = (np.concatenate(c) for c in zip(*known))
+        order = np.argsort(grams)
+        grams, chance = grams[order], chance[order]
+        asked = [r for r in rows if r["block"] != _OWN]
+        found = [chance[np.searchsorted(grams, _unpack_sorted(r["packed"], np.int32)[0])] for r in asked]
+        return pa.Table.from_batches(
+            [batch_of(schema, [r["block"] for r in asked], [r["bucket"] for r in asked], [_join_arrays([x]) for x in found])]
+        )
+
+    return answer
+
+
+def _score_blocks(n_buckets: int, depth: int, schema: pa.Schema):
+    def score(block: pa.Table) -> pa.Table:
+        own, *found = (r["packed"] for r in sorted(block.select(["bucket", "packed"]).to_pylist(), key=lambda r: r["bucket"]))
+        ids, marks, train, offset, data = _split_arrays(own, (np.int64, np.int64, np.int64, np.int64, np.uint8))
+        gram, first = _grams(data, offset, depth)
+        different, place = np.unique(gram, return_inverse=True)
+        chance = np.empty(len(different), np.float32)
+        chance[_by_bucket(different, n_buckets)[0]] = np.concatenate([_split_arrays(x, (np.float32,))[0] for x in found])
+        total = np.concatenate([[0.0], np.cumsum(chance[place], dtype=np.float64)])
+        return pa.Table.from_batches(
+            [batch_of(schema, ids, marks, train.astype(bool), total[first[1:]] - total[first[:-1]], np.diff(offset))]
+        )
+
+    return score
+
+
+def _score_contexts(rows: DataFrame, n_buckets: int, settings: ContextSettings) -> DataFrame:
+    """key, mark, train, score and size of every row, by the tree of the training rows."""
+    spark, depth = rows.sparkSession, settings.depth
+    parts, counts = schema_of(_PARTS), schema_of("gram long, n long")
+    short, scores = schema_of("key long, zeros double, ones double, weighed double"), schema_of(_SCORES)
+    to_parts, to_short = to_arrow_schema(parts), to_arrow_schema(short)
+    packed = saved(map_batches(rows, _pack_grams(n_buckets, depth, to_parts), parts))
+    asked = packed.where(F.col("bucket") != _OWN)
+    grams = saved(asked.groupBy("bucket").applyInArrow(_sum_grams(to_arrow_schema(counts)), counts))
+    n_parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), grams.count() // settings.part_grams)
+    last_two = F.shiftright("gram", 8).bitwiseAND(0xFFFF)
+    by_context = grams.withColumn("part", F.pmod(F.xxhash64(last_two), F.lit(n_parts))).groupBy("part")
+
+    def arrays(part: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        return part.column("gram").to_numpy(), part.column("n").to_numpy()
+
+    def weigh(part: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([batch_of(to_short, *weigh_short(*arrays(part), depth))])
+
+    # At most 255 decisions for each of 65,536 contexts, however large the corpus.
+    found = by_context.applyInArrow(weigh, short).toPandas()
+    top = spark.sparkContext.broadcast(join_short(*(found[c].to_numpy() for c in short.names)))
+
+    def chances(part: pa.Table) -> pa.Table:
+        gram, n = arrays(part)
+        chance = gram_chances(gram, n, depth, top.value).astype(np.float32)
+        order = np.argsort(gram)
+        gram, chance = gram[order].astype(np.uint64), chance[order]
+        order, bucket, edges = _by_bucket(gram, n_buckets)
+        gram, chance = gram[order], chance[order]
+        packed = [_pack_sorted(gram[a:b], chance[a:b]) for a, b in zip(edges, edges[1:])]
+        return pa.Table.from_batches([batch_of(to_parts, [_OWN] * len(bucket), bucket, packed)])
+
+    answers = asked.union(by_context.applyInArrow(chances, parts)).groupBy("bucket").applyInArrow(_answer(to_parts), parts)
+    own = packed.where(F.col("bucket") == _OWN)
+    return own.union(answers).groupBy("block").applyInArrow(_score_blocks(n_buckets, depth, to_arrow_schema(scores)), scores)
+
+
 def score_documents(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", settings: ContextSettings | None = None
 ) -> DataFrame:
@@ -309,7 +372,6 @@ def score_documents(
     count as often in training and get the same scores.
     """
     settings = settings or ContextSettings()
-    spark = docs.sparkSession
     text = F.coalesce(F.col(text_column), F.lit(""))
     held_out = F.crc32(F.coalesce(F.col(id_column).cast("string"), F.lit(""))) % settings.folds == 0
     rows = docs.select(
@@ -334,19 +396,7 @@ def score_documents(
         .groupBy("id", "checksum")
         .agg(*(F.sum(c).alias(c) for c in sums.names[2:]))
     )
-    step, chance = fit_contexts(rows.where("train"), settings)
-    model = spark.sparkContext.broadcast((step, chance))
-    schema = schema_of("key long, mark long, train boolean, score double, size long")
-    arrow = to_arrow_schema(schema)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        step, chance = model.value
-        for block in blocks(batches, "text"):
-            scores = score_texts(block.column(0), step, chance, settings.depth)
-            size = np.diff(text_bytes(block.column(0))[1])
-            yield batch_of(arrow, *block.columns[1:], scores, size)
-
-    scored = map_batches(rows, score, schema)
+    scored = _score_contexts(rows, n_buckets, settings)
     share = F.log10(F.lit(n + 0.1 * (different + 1)))
     return scored.join(by_word, (F.col("key") == F.col("id")) & (F.col("mark") == F.col("checksum"))).select(
         F.when(F.col("key") != _NO_ID, F.col("key")).alias(id_column),

@@ -1,12 +1,13 @@
 """Round trips of the token formats, and the classifier, page and fixity operators on made-up rows."""
 
 import os
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from retail_lens.llm.context_scoring import fit_contexts
+from retail_lens.llm.context_scoring import gram_chances, join_short, score_documents, weigh_short
 from retail_lens.llm.graded_quality import GradedModelSettings, fit_graded_model, grade_documents
 from retail_lens.llm.page_text import WrapperRules, extract_texts
 from retail_lens.llm.piece_codec import CharacterMap, Normaliser, decode_pieces, encode_pieces
@@ -146,6 +147,20 @@ def test_fixity_audit_finds_each_fault(spark):
     assert audit_replicas(whole.limit(0), damaged.limit(0), rules).count() == 0
 
 
-def test_context_tree_gives_a_distribution(spark):
-    _, chance = fit_contexts(spark.createDataFrame([("abracadabra " * 50,), ("",)], "text string"))
-    assert np.allclose((10.0 ** chance.astype(float)).sum(1), 1, atol=1e-4)
+def test_context_tree_gives_a_distribution():
+    text = b"abracadabra " * 50
+    counts = Counter(int.from_bytes(text[i : i + 6]) for i in range(len(text) - 5))
+    contexts = {g >> 8 for g in counts} | {int.from_bytes(b"zebra")}
+    gram = np.array([c << 8 | b for c in sorted(contexts) for b in range(256)])
+    n = np.array([counts[g] for g in gram.tolist()])
+    chance = gram_chances(gram, n, 5, join_short(*weigh_short(gram, n, 5)))
+    assert np.allclose((10.0**chance).reshape(-1, 256).sum(1), 1, atol=1e-4)
+    assert chance[n > 0].max() > -0.1 and len(contexts) == 13
+
+
+def test_rare_contexts_count_in_a_large_corpus(spark):
+    # Made-up words: the rare ones follow their contexts in less than one of 32,768 bytes.
+    rows = [(i, "common words again and again " * 400) for i in range(1, 60)] + [(i, "xylqj") for i in range(60, 70)]
+    rows += [(1000, "xylqj"), (1001, "xjlqy")]
+    found = {r.doc_id: r.score for r in score_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[1000] > found[1001] / 3
