@@ -292,7 +292,9 @@ def mine_hard_negatives(vectors: DataFrame, anchor: Column, rules: MiningRules |
     unfit = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     rows = vectors.where("vec_id is not null and label is not null and embedding is not null").where(~F.coalesce(unfit, F.lit(False)))
     rows = rows.select(F.col("vec_id").cast("long"), F.col("label").cast("long"), whole.alias("whole"), F.coalesce(anchor, F.lit(False)).alias("anchor"))
-    n_shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows.count() // rules.shard_rows))
+    n_rows, n_partitions = rows.count(), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Each shard sends its own best rows for every window, so small tables are not cut finer than needed.
+    n_shards = max(min(n_partitions, n_rows // 512), -(-n_rows // rules.shard_rows), 1)
     shards = saved(_shards(rows, n_shards))
     blocks = saved(_anchor_blocks(shards, rules))
 
