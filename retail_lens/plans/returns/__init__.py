@@ -129,12 +129,6 @@ def _open_orders(order_headers: DataFrame) -> DataFrame:
     ).select("order_id", "customer_id", "location_id")
 
 
-def _non_gift_lines(line_attrs: DataFrame) -> DataFrame:
-    return line_attrs.where(is_false("gift_card")).select(
-        "order_id", "line_items_id", "order_processed_date_pst"
-    )
-
-
 def candidate_orders(returns_keys: DataFrame, order_headers: DataFrame) -> DataFrame:
     """Uncancelled orders of returning customers at the stores they returned to.
 
@@ -147,30 +141,44 @@ def candidate_orders(returns_keys: DataFrame, order_headers: DataFrame) -> DataF
     return _open_orders(order_headers).join(pairs, ["customer_id", "location_id"], "left_semi")
 
 
-def _broadcaster(orders: DataFrame, small: bool | None):
-    """``F.broadcast`` when the candidate orders are few (checked here unless ``small`` is given).
+def candidate_lines(
+    orders: DataFrame, line_attrs: DataFrame, line_facts: DataFrame, small_orders: bool | None = None
+) -> DataFrame:
+    """Every line of the candidate ``orders`` with all that matching and valuing need to know.
 
-    Broadcasting the few candidate orders lets the line tables be filtered
-    where they are read instead of being shuffled whole to meet them.
+    Beside the ids: ``day`` (processed), ``is_product`` (no gift card) and ``revenue``
+    without gift-with-purchase and staff-discount lines, NULL for those; a
+    missing part makes it 0.  This is the only step that reads the line tables.
+    Few orders (``small_orders``, checked when not given) are broadcast, which
+    filters the line tables where they are read instead of shuffling them whole.
     """
-    if small if small is not None else fits(orders, ORDER_BROADCAST_ROWS):
-        return F.broadcast
-    return lambda df: df
+    few = small_orders if small_orders is not None else fits(orders, ORDER_BROADCAST_ROWS)
+    wrap = F.broadcast if few else lambda df: df
+    values = (
+        line_facts.where(is_false("is_item_gwp_adj") & is_false("is_lion_discount_applied"))
+        .select("order_id", "line_items_id", F.coalesce(line_revenue(), F.lit(0)).alias("part"))
+        .join(wrap(orders.select("order_id")), "order_id", "left_semi")
+        .groupBy("order_id", "line_items_id")
+        .agg(F.sum("part").alias("revenue"))
+    )
+    return (
+        line_attrs.select(
+            "order_id", "line_items_id", F.col("order_processed_date_pst").alias("day"), is_false("gift_card").alias("is_product")
+        )
+        .join(wrap(orders), "order_id")
+        .join(values, ["order_id", "line_items_id"], "left")
+    )
 
 
 # ------------------------------------------------------------------------ repurchase
-def same_day_repurchase_lines(
-    events: DataFrame, order_headers: DataFrame, line_attrs: DataFrame,
-    candidates: DataFrame | None = None, small_orders: bool | None = None,
-) -> DataFrame:
+def same_day_repurchase_lines(events: DataFrame, candidates: DataFrame) -> DataFrame:
     """Lines of other orders bought at the refund store with a line processed on a refund day.
 
     An order matches a return event of its customer at its store when one of
     its lines was processed on the refund date and the event's refunded order
     is another order.  Per (customer, order) the earliest matching refund date
-    is kept, and every non-gift-card line of the order is returned with it.
-    ``candidates`` may pass :func:`candidate_orders` built earlier, and
-    ``small_orders`` whether they may be broadcast (checked when not given).
+    is kept, and every non-gift-card line of the order is returned with it and
+    with its revenue.  ``candidates`` are :func:`candidate_lines`.
     """
     visits = (
         events.where(F.col("customer_id").isNotNull())
@@ -181,14 +189,7 @@ def same_day_repurchase_lines(
         )
         .agg(F.min("refunded_order_id").alias("lo"), F.max("refunded_order_id").alias("hi"))
     )
-    orders = candidates if candidates is not None else candidate_orders(events, order_headers)
-    wrap = _broadcaster(orders, small_orders)
-    order_days = (
-        line_attrs.select("order_id", F.col("order_processed_date_pst").alias("day"))
-        .join(wrap(orders), "order_id")
-        .distinct()
-    )
-    lines = _non_gift_lines(line_attrs).join(wrap(orders), "order_id", "left_semi")
+    order_days = candidates.select("customer_id", "location_id", "order_id", "day").distinct()
     # The visit holds another refunded order unless its only one is this order.
     first_match = (
         order_days.join(visits, ["customer_id", "location_id", "day"])
@@ -196,27 +197,16 @@ def same_day_repurchase_lines(
         .groupBy("customer_id", "order_id", "location_id")
         .agg(F.min("day").alias("refund_date"))
     )
-    return (
-        first_match.join(lines, "order_id")
-        .select(
-            "customer_id",
-            F.col("location_id").alias("refund_location_id"),
-            "refund_date",
-            "order_id",
-            "line_items_id",
-        )
-        .distinct()
-    )
+    lines = candidates.where("is_product").select("order_id", "line_items_id", "revenue")
+    return _repurchases(first_match.join(lines, "order_id"))
 
 
-def window_repurchase_lines(
-    visits: DataFrame,
-    order_headers: DataFrame,
-    line_attrs: DataFrame,
-    cfg: ReturnsConfig = ReturnsConfig(),
-    candidates: DataFrame | None = None,
-    small_orders: bool | None = None,
-) -> DataFrame:
+def _repurchases(matched: DataFrame) -> DataFrame:
+    store = F.col("location_id").alias("refund_location_id")
+    return matched.select("customer_id", store, "refund_date", "order_id", "line_items_id", "revenue").distinct()
+
+
+def window_repurchase_lines(visits: DataFrame, candidates: DataFrame, cfg: ReturnsConfig = ReturnsConfig()) -> DataFrame:
     """Lines of other orders bought at the refund store in the days after a return visit.
 
     Each order of a returning customer at that store is tied to the earliest
@@ -228,6 +218,7 @@ def window_repurchase_lines(
     The earliest such visit is the first visit, unless that visit refunded the
     order itself; then it is the first visit that refunded a different order.
     Both are per-(customer, store) aggregates, so no visit-by-order pairs form.
+    ``candidates`` are :func:`candidate_lines`; each line keeps its revenue.
     """
     v = visits.where(F.col("customer_id").isNotNull()).select(
         "customer_id",
@@ -246,75 +237,31 @@ def window_repurchase_lines(
         .agg(F.min("refund_date").alias("d2"))
     )
     pairing = first.join(second, ["customer_id", "location_id"], "left")
-    orders = candidates if candidates is not None else candidate_orders(visits, order_headers)
-    wrap = _broadcaster(orders, small_orders)
-    paired = (
-        orders.join(pairing, ["customer_id", "location_id"])
-        .select(
-            "customer_id",
-            "location_id",
-            "order_id",
-            F.when(F.col("order_id") != F.col("r1"), F.col("d1"))
-            .otherwise(F.col("d2"))
-            .alias("refund_date"),
-        )
-        .where(F.col("refund_date").isNotNull())
-    )
-    day = F.col("order_processed_date_pst")
-    lines = _non_gift_lines(line_attrs).join(wrap(orders), "order_id", "left_semi")
-    return (
-        paired.join(lines, "order_id")
+    refund_date = F.when(F.col("order_id") != F.col("r1"), F.col("d1")).otherwise(F.col("d2"))
+    day = F.col("day")
+    return _repurchases(
+        candidates.where("is_product")
+        .join(pairing, ["customer_id", "location_id"])
+        .withColumn("refund_date", refund_date)
         .where(
             (day >= F.col("refund_date"))
             & (day <= F.date_add(F.col("refund_date"), cfg.window_days))
             & (day <= date_lit(cfg.end))
         )
-        .select(
-            "customer_id",
-            F.col("location_id").alias("refund_location_id"),
-            "refund_date",
-            "order_id",
-            "line_items_id",
-        )
-        .distinct()
     )
 
 
-def _valued_lines(lines: DataFrame, line_facts: DataFrame, candidates: DataFrame | None = None,
-                  small_orders: bool | None = None) -> DataFrame:
-    facts = line_facts.where(
-        is_false("is_item_gwp_adj") & is_false("is_lion_discount_applied")
-    ).select("order_id", "line_items_id", F.coalesce(line_revenue(), F.lit(0)).alias("rev"))
-    if candidates is not None:
-        facts = facts.join(_broadcaster(candidates, small_orders)(candidates), "order_id", "left_semi")
-    return lines.join(facts, ["order_id", "line_items_id"])
-
-
-def repurchase_revenue(lines: DataFrame, line_facts: DataFrame, keys: list[str],
-                       candidates: DataFrame | None = None, small_orders: bool | None = None) -> DataFrame:
-    """Revenue per repurchase order without gift-with-purchase and staff-discount lines.
-
-    A line with any NULL part contributes 0.  Given the :func:`candidate_orders`
-    the lines came from, the line facts are first filtered to those orders (by
-    broadcast when they are few).
-    """
-    return _valued_lines(lines, line_facts, candidates, small_orders).groupBy(*keys).agg(
-        F.sum("rev").cast(MONEY).alias("revenue")
-    )
+def repurchase_revenue(lines: DataFrame, keys: list[str]) -> DataFrame:
+    """Revenue per repurchase order without gift-with-purchase and staff-discount lines."""
+    return lines.where("revenue is not null").groupBy(*keys).agg(F.sum("revenue").cast(MONEY).alias("revenue"))
 
 
-def same_day_repurchase_revenue(lines: DataFrame, line_facts: DataFrame, candidates: DataFrame | None = None,
-                                small_orders: bool | None = None) -> DataFrame:
-    return repurchase_revenue(
-        lines, line_facts, ["customer_id", "refund_location_id", "refund_date", "order_id"], candidates,
-        small_orders,
-    )
+def same_day_repurchase_revenue(lines: DataFrame) -> DataFrame:
+    return repurchase_revenue(lines, ["customer_id", "refund_location_id", "refund_date", "order_id"])
 
 
-def window_repurchase_revenue(lines: DataFrame, line_facts: DataFrame, candidates: DataFrame | None = None,
-                              small_orders: bool | None = None) -> DataFrame:
-    return repurchase_revenue(lines, line_facts, ["customer_id", "refund_location_id", "order_id"],
-                              candidates, small_orders)
+def window_repurchase_revenue(lines: DataFrame) -> DataFrame:
+    return repurchase_revenue(lines, ["customer_id", "refund_location_id", "order_id"])
 
 
 def repurchase_summary_by_store(revenue: DataFrame) -> DataFrame:
@@ -432,10 +379,7 @@ def _refund_week() -> list:
     return [F.year("refund_date").alias("fiscal_year"), fiscal_week("refund_date").alias("fiscal_week")]
 
 
-def repurchase_by_store_week(
-    events: DataFrame, same_day_revenue: DataFrame, window_lines: DataFrame, line_facts: DataFrame,
-    candidates: DataFrame | None = None, small_orders: bool | None = None,
-) -> DataFrame:
+def repurchase_by_store_week(events: DataFrame, same_day_revenue: DataFrame, window_lines: DataFrame) -> DataFrame:
     """Per refund store and week of the refund: returners, buyers, orders, revenue and rates.
 
     Store teams track week by week how many customers who bring back an
@@ -458,10 +402,7 @@ def repurchase_by_store_week(
             F.sum("revenue").alias(f"{prefix}_revenue"),
         )
 
-    window_revenue = repurchase_revenue(
-        window_lines, line_facts, ["customer_id", "refund_location_id", "refund_date", "order_id"], candidates,
-        small_orders,
-    )
+    window_revenue = repurchase_revenue(window_lines, ["customer_id", "refund_location_id", "refund_date", "order_id"])
     out = base.join(weekly(same_day_revenue, "same_day"), keys, "left").join(
         weekly(window_revenue, "window"), keys, "left"
     )
@@ -516,9 +457,9 @@ class ReturnsRun:
     """The intermediate relations of one returns analysis over a warehouse folder.
 
     Each relation is built once per run.  With ``materialize``, the qualified
-    refunded lines, which every later step reads, are checkpointed once to
-    the shared checkpoint folder: they are a small slice of the line tables,
-    and reading them back beats rescanning the line tables for every branch.
+    refunded lines and the lines of all candidate orders are checkpointed to the
+    shared checkpoint folder: they are a small slice of the line tables, and no
+    later step reads those tables again.
     """
 
     def __init__(self, spark: SparkSession, folder: str, cfg: ReturnsConfig = ReturnsConfig(),
@@ -529,45 +470,33 @@ class ReturnsRun:
         self.cfg = cfg
         self.materialize = materialize
         self._built: dict[str, DataFrame] = {}
-        self._small_orders: bool | None = None
 
     def _once(self, key: str, build) -> DataFrame:
         if key not in self._built:
             self._built[key] = build()
         return self._built[key]
 
-    def returns(self) -> DataFrame:
-        t = self.t
-
-        def build() -> DataFrame:
-            df = store_returns(
-                t["line_facts"], t["refund_lines"], t["line_attrs"], t["omni_lines"], t["locations"], self.cfg
-            )
-            if self.materialize:
-                work_root(self.spark)
-                df = df.checkpoint(eager=True)
+    def _kept(self, df: DataFrame) -> DataFrame:
+        if not self.materialize:
             return df
+        work_root(self.spark)
+        return df.checkpoint(eager=True)
 
-        return self._once("returns", build)
+    def returns(self) -> DataFrame:
+        t = self.t
+        return self._once("returns", lambda: self._kept(store_returns(
+            t["line_facts"], t["refund_lines"], t["line_attrs"], t["omni_lines"], t["locations"], self.cfg)))
 
     def candidates(self) -> DataFrame:
-        """Orders that can be repurchases; with ``materialize`` written once to the checkpoint folder."""
+        """Lines of the orders that can be repurchases."""
+        t = self.t
+
         def build() -> DataFrame:
-            df = candidate_orders(self.returns(), self.t["order_headers"]).select("order_id", "customer_id",
-                                                                                  "location_id")
-            if self.materialize:
-                work_root(self.spark)
-                df = df.checkpoint(eager=True)
-            return df
+            orders = self._kept(candidate_orders(self.returns(), t["order_headers"]))
+            return self._kept(candidate_lines(orders, t["line_attrs"], t["line_facts"]))
 
         return self._once("candidates", build)
 
-    def small_orders(self) -> bool:
-        """Whether the candidate orders are few enough to broadcast; checked once per run."""
-        if self._small_orders is None:
-            self._small_orders = fits(self.candidates(), ORDER_BROADCAST_ROWS)
-        return self._small_orders
-
     def events(self) -> DataFrame:
         return self._once("events", lambda: return_events_by_order(self.returns()))
 
@@ -575,21 +504,16 @@ class ReturnsRun:
         return self._once("visits", lambda: return_events_by_visit(self.returns()))
 
     def same_day_lines(self) -> DataFrame:
-        return self._once("same_day_lines", lambda: same_day_repurchase_lines(
-            self.events(), self.t["order_headers"], self.t["line_attrs"], self.candidates(), self.small_orders()))
+        return self._once("same_day_lines", lambda: same_day_repurchase_lines(self.events(), self.candidates()))
 
     def window_lines(self) -> DataFrame:
-        return self._once("window_lines", lambda: window_repurchase_lines(
-            self.visits(), self.t["order_headers"], self.t["line_attrs"], self.cfg, self.candidates(),
-            self.small_orders()))
+        return self._once("window_lines", lambda: window_repurchase_lines(self.visits(), self.candidates(), self.cfg))
 
     def same_day_revenue(self) -> DataFrame:
-        return self._once("same_day_revenue", lambda: same_day_repurchase_revenue(
-            self.same_day_lines(), self.t["line_facts"], self.candidates(), self.small_orders()))
+        return self._once("same_day_revenue", lambda: same_day_repurchase_revenue(self.same_day_lines()))
 
     def window_revenue(self) -> DataFrame:
-        return self._once("window_revenue", lambda: window_repurchase_revenue(
-            self.window_lines(), self.t["line_facts"], self.candidates(), self.small_orders()))
+        return self._once("window_revenue", lambda: window_repurchase_revenue(self.window_lines()))
 
     def window_summary(self) -> DataFrame:
         return self._once("window_summary", lambda: repurchase_summary_by_store(self.window_revenue()))
@@ -608,11 +532,11 @@ def return_events_by_visit_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def same_day_repurchase_lines_job(spark: SparkSession, folder: str) -> DataFrame:
-    return ReturnsRun(spark, folder, materialize=True).same_day_lines()
+    return ReturnsRun(spark, folder, materialize=True).same_day_lines().drop("revenue")
 
 
 def window_repurchase_lines_job(spark: SparkSession, folder: str) -> DataFrame:
-    return ReturnsRun(spark, folder, materialize=True).window_lines()
+    return ReturnsRun(spark, folder, materialize=True).window_lines().drop("revenue")
 
 
 def same_day_repurchase_revenue_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -635,8 +559,7 @@ def repurchase_by_store_job(spark: SparkSession, folder: str) -> DataFrame:
 def repurchase_by_store_week_job(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly repurchase figures per refund store."""
     run = ReturnsRun(spark, folder, materialize=True)
-    return repurchase_by_store_week(run.events(), run.same_day_revenue(), run.window_lines(), run.t["line_facts"],
-                                    run.candidates(), run.small_orders())
+    return repurchase_by_store_week(run.events(), run.same_day_revenue(), run.window_lines())
 
 
 def repurchase_same_day_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,6 +16,8 @@ import pytest
 from builders import explain_text
 from oracle import rows_of
 from retail_lens.catalog import JOBS
+from retail_lens.plans.returns import ReturnsRun, candidate_lines, candidate_orders
+from retail_lens.session import work_root
 
 NOT_WANTED = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
               "Window", "WindowGroupLimit")
@@ -152,14 +154,23 @@ def _shuffled_before_first_join(text: str, table: str) -> list[bool]:
     return out
 
 
-@pytest.mark.parametrize("name", ["tagged_client_lines", "repurchase_same_day", "repurchase_two_weeks",
-                                  "repurchase_by_store"])
-def test_few_orders_filter_line_tables_without_shuffling_them(spark, sf001, name):
+def test_few_orders_filter_line_tables_without_shuffling_them(spark, sf001):
     # The cohort's or the returners' orders are broadcast to the line tables.
+    run = ReturnsRun(spark, sf001)
+    work_root(spark)
+    orders = candidate_orders(run.returns(), run.t["order_headers"]).checkpoint()
+    lines = candidate_lines(orders, run.t["line_attrs"], run.t["line_facts"])
+    for df in (lines, JOBS["tagged_client_lines"](spark, sf001)):
+        text = explain_text(df)
+        for table in ("line_attrs", "line_facts"):
+            found = _shuffled_before_first_join(text, table)
+            assert found and not any(found), (table, found)
+
+
+@pytest.mark.parametrize("name", ["repurchase_same_day", "repurchase_two_weeks", "repurchase_by_store", "repurchase_by_store_week"])
+def test_repurchase_reports_read_line_tables_only_once(spark, sf001, name):
     text = explain_text(JOBS[name](spark, sf001))
-    for table in ("line_attrs", "line_facts"):
-        found = _shuffled_before_first_join(text, table)
-        assert found and not any(found), (table, found)
+    assert "Scan ExistingRDD" in text and "Scan parquet" not in text, text
 
 
 def test_guest_orders_are_spread_in_the_first_purchase_join(spark, sf001):

@@ -87,7 +87,12 @@ def brute_window(visits, headers, attrs, days=15, end=dt.date(2025, 5, 29)):
 
 
 def as_set(df):
-    return {tuple(r) for r in df.collect()}
+    return {tuple(r) for r in df.drop("revenue").collect()}
+
+
+def lines_of_candidates(spark, events, headers, attrs):
+    facts = table(spark, "line_facts", [])
+    return returns.candidate_lines(returns.candidate_orders(events, headers), attrs, facts)
 
 
 def dicts(df):
@@ -150,7 +155,7 @@ def test_same_day_matching_edge_cases(spark, store_orders):
             (None, 700, 10, "2024-07-01"),
         ]
     ])
-    got = as_set(returns.same_day_repurchase_lines(events, headers, attrs))
+    got = as_set(returns.same_day_repurchase_lines(events, lines_of_candidates(spark, events, headers, attrs)))
     assert got == brute_same_day(dicts(events), dicts(headers), dicts(attrs))
     # Order 200 matches on 07-01 and keeps every non-gift-card line, whatever its date.
     assert {r[4] for r in got if r[3] == 200} == {2001, 2002, 2003}
@@ -173,7 +178,7 @@ def test_window_matching_edge_cases(spark, store_orders):
         ]
     ])
     cfg = ReturnsConfig()
-    got = as_set(returns.window_repurchase_lines(visits, headers, attrs, cfg))
+    got = as_set(returns.window_repurchase_lines(visits, lines_of_candidates(spark, visits, headers, attrs), cfg))
     assert got == brute_window(dicts(visits), dicts(headers), dicts(attrs), cfg.window_days, cfg.end)
     # Day 15 after the return is inside, day 16 outside; NULL and true gift cards are dropped.
     assert {r[4] for r in got if r[3] == 200} == {2001, 2002}
