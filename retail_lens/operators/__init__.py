@@ -5,6 +5,7 @@ from retail_lens.operators.relational import (
     distinct_count_nonnull,
     extreme_row_per_key,
     fits,
+    left_join_splitting_keys,
     left_join_spreading_nulls,
     nulls_last_key,
     sum_or_zero,
@@ -16,6 +17,7 @@ __all__ = [
     "distinct_count_nonnull",
     "extreme_row_per_key",
     "fits",
+    "left_join_splitting_keys",
     "left_join_spreading_nulls",
     "nulls_last_key",
     "sum_or_zero",

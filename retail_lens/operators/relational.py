@@ -88,6 +88,19 @@ def left_join_spreading_nulls(left: DataFrame, right: DataFrame, key: str, sprea
         key, *[c for c in left.columns if c != key], *[c for c in right.columns if c != key])
 
 
+def left_join_splitting_keys(left: DataFrame, right: DataFrame, key: str, part: str, parts: int = 32) -> DataFrame:
+    """``left.join(right, key, "left")`` that does not gather the rows of one key in one task.
+
+    For details per key (``right`` has one row for each) joined to many rows.
+    Rows of a key are dealt into ``parts`` by their ``part`` column, say an order
+    id, and every part meets a copy of the key's details.
+    """
+    number = "_part"
+    dealt = left.withColumn(number, F.pmod(F.xxhash64(part), F.lit(parts)).cast("int"))
+    copies = right.withColumn(number, F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return dealt.join(copies, [key, number], "left").drop(number)
+
+
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """Bag union by column name."""
     out = frames[0]

@@ -37,7 +37,7 @@ from retail_lens.functions import (
     is_false,
     local_midnight,
 )
-from retail_lens.operators import extreme_row_per_key, fits, nulls_last_key
+from retail_lens.operators import extreme_row_per_key, fits, left_join_splitting_keys, nulls_last_key
 from retail_lens.session import work_root
 from retail_lens.sources.tables import load_tables
 
@@ -48,6 +48,8 @@ CHANNELS = ("digital", "retail")
 # A cohort's orders (or clients) are broadcast to the large tables up to this
 # many rows (tens of MB of ids); a larger cohort is joined by shuffle.
 COHORT_BROADCAST_ROWS = 5_000_000
+# Profiles are wider than ids: up to this many rows (about 100 MB) are broadcast.
+PROFILE_BROADCAST_ROWS = 400_000
 
 COHORT_INPUTS = ("customer_accounts", "customer_tag_history")
 SALES_INPUTS = ("order_headers", "line_facts", "line_attrs")
@@ -410,26 +412,22 @@ def stylist_book_summary(profile: DataFrame) -> DataFrame:
 
 
 def tagged_client_lines(
-    assignment: DataFrame,
-    customer_accounts: DataFrame,
+    profile: DataFrame,
     order_headers: DataFrame,
     line_facts: DataFrame,
     line_attrs: DataFrame,
-    metrics: DataFrame,
-    top: DataFrame,
-    address: DataFrame,
     cfg: ClientsConfig,
     small_cohort: bool | None = None,
+    small_profile: bool | None = None,
 ) -> DataFrame:
-    """Every eligible purchase line of cohort clients up to the cut-off, with their features.
+    """Every eligible purchase line of cohort clients up to the cut-off, with the client's profile.
 
     Here all three line flags come from ``line_attrs``; there is no lower date bound.
+    ``profile`` (see :func:`client_profile`) is joined once, when the lines are
+    built: by broadcast when ``small_profile`` (checked when not given), else with
+    the lines of each client split over many tasks.
     """
-    orders = (
-        order_headers.where(F.col("cancelled_at").isNull())
-        .select("order_id", "customer_id", "platform_adj")
-        .join(assignment, "customer_id")
-    )
+    orders = _cohort_orders(order_headers, profile, small_cohort).select("order_id", "customer_id", "platform_adj")
     wrap = _broadcaster(orders, True, small_cohort)
     attrs = line_attrs.where(
         all_false(LINE_FLAGS)
@@ -445,53 +443,42 @@ def tagged_client_lines(
         "subtotal_ordered_usd",
         "subtotal_refunded_usd",
     ).join(wrap(orders.select("order_id")), "order_id", "left_semi")
-    accounts = customer_accounts.select("customer_id", "first_name", "last_name", "birthday", "email").join(
-        _broadcaster(assignment, True, small_cohort)(assignment.select("customer_id")), "customer_id", "left_semi")
-    top = top.select(
-        "customer_id",
-        F.col("product_title").alias("most_purchased_product_title"),
-        F.col("total_units").alias("most_purchased_units"),
-    )
-    address = address.select("customer_id", "billing_city", "billing_country", "billing_zip")
+    lines = wrap(orders).join(attrs, "order_id").join(facts, ["order_id", "line_items_id"])
+    if small_profile if small_profile is not None else fits(profile, PROFILE_BROADCAST_ROWS):
+        lines = lines.join(F.broadcast(profile), "customer_id", "left")
+    else:
+        lines = left_join_splitting_keys(lines, profile, "customer_id", "order_id")
     day = F.col("order_date")
-    return (
-        wrap(orders).join(attrs, "order_id")
-        .join(facts, ["order_id", "line_items_id"])
-        .join(accounts, "customer_id", "left")
-        .join(address, "customer_id", "left")
-        .join(metrics, "customer_id", "left")
-        .join(top, "customer_id", "left")
-        .select(
-            "customer_id",
-            "stylist_tags",
-            "stylist_tagged_date",
-            "first_name",
-            "last_name",
-            "birthday",
-            "email",
-            "order_id",
-            "platform_adj",
-            "line_items_id",
-            "order_date",
-            fiscal_week(day).alias("fiscal_week"),
-            F.month(day).alias("fiscal_month"),
-            F.quarter(day).alias("fiscal_quarter"),
-            F.year(day).alias("fiscal_year"),
-            "gross_sales_usd",
-            "net_sales_usd",
-            "order_quantity",
-            "subtotal_ordered_usd",
-            "subtotal_refunded_usd",
-            "billing_city",
-            "billing_country",
-            "billing_zip",
-            "l12m_gross_sales",
-            "l12m_net_sales",
-            "l12m_num_orders",
-            "spend_level",
-            "most_purchased_product_title",
-            "most_purchased_units",
-        )
+    return lines.select(
+        "customer_id",
+        "stylist_tags",
+        "stylist_tagged_date",
+        "first_name",
+        "last_name",
+        "birthday",
+        "email",
+        "order_id",
+        "platform_adj",
+        "line_items_id",
+        "order_date",
+        fiscal_week(day).alias("fiscal_week"),
+        F.month(day).alias("fiscal_month"),
+        F.quarter(day).alias("fiscal_quarter"),
+        F.year(day).alias("fiscal_year"),
+        "gross_sales_usd",
+        "net_sales_usd",
+        "order_quantity",
+        "subtotal_ordered_usd",
+        "subtotal_refunded_usd",
+        "billing_city",
+        "billing_country",
+        "billing_zip",
+        "l12m_gross_sales",
+        "l12m_net_sales",
+        "l12m_num_orders",
+        "spend_level",
+        "most_purchased_product_title",
+        "most_purchased_units",
     )
 
 
@@ -596,19 +583,9 @@ class ClientsRun:
         return client_tier_migration(lines, self.assignment(), months, self.cfg.tier_bounds)
 
     def client_lines(self) -> DataFrame:
-        cohort = self.tagged()
         t = self.t
         return tagged_client_lines(
-            self.assignment(),
-            t["customer_accounts"],
-            t["order_headers"],
-            t["line_facts"],
-            t["line_attrs"],
-            self.metrics(cohort),
-            self.top(cohort),
-            self.address(cohort),
-            self.cfg,
-            self.small_cohort(),
+            self._small_result(self.profile()), t["order_headers"], t["line_facts"], t["line_attrs"], self.cfg, self.small_cohort()
         )
 
 

@@ -19,7 +19,7 @@ from retail_lens.plans.geo_holdout import FEED_INPUTS, HoldoutRun, order_markets
 from retail_lens.plans.price_test import PriceTestRun
 from retail_lens.session import new_work_dir
 from retail_lens.sources.schemas import REQUIRED, SCHEMAS, TABLE_NAMES
-from retail_lens.sources.sinks import publish, replace_table, tables_root, write_build
+from retail_lens.sources.sinks import publish, publish_release, replace_table, tables_root, write_build, write_release
 from retail_lens.sources.tables import check_inputs, load_tables, schema_problems, table_path
 
 MONEY = "decimal(18,2)"
@@ -215,31 +215,34 @@ REFRESH_SCHEMA = StructType([
 
 
 def geo_holdout_feed_table(spark: SparkSession, folder: str, table_dir: str,
-                           cfg: HoldoutConfig = HoldoutConfig()) -> DataFrame:
+                           cfg: HoldoutConfig = HoldoutConfig(), view: str = "geo_holdout_feed") -> DataFrame:
     """Build the geo-holdout feed, replace the table whole, and return the rows read back.
 
-    The view ``geo_holdout_feed`` then shows the new rows.
+    The catalog's ``view`` then shows the new rows.
     """
     feed = HoldoutRun(spark, folder, cfg, FEED_INPUTS).feed()
     rows = replace_table(feed, table_dir, label=cfg.as_of.isoformat())
-    publish(spark, table_dir, "geo_holdout_feed")
+    publish(spark, table_dir, view)
     return rows
 
 
-def geo_holdout_feed_job(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """The geo-holdout dashboard feed, written as a table and read back."""
-    table_dir = os.path.join(tables_root(spark), "geo_holdout_feed")
-    return geo_holdout_feed_table(spark, folder, table_dir, HoldoutConfig(as_of=as_of))
+def geo_holdout_feed_job(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                         view: str = "geo_holdout_feed") -> DataFrame:
+    """The geo-holdout dashboard feed, written as a table and read back.
+
+    Warehouses that share a catalog need a ``view`` each; the table is kept under its name.
+    """
+    return geo_holdout_feed_table(spark, folder, os.path.join(tables_root(spark), view), HoldoutConfig(as_of=as_of), view)
 
 
-def dashboard_refresh(spark: SparkSession, folder: str, as_of: dt.datetime, root: str) -> DataFrame:
-    """Build the three dashboard feeds for one ``as_of`` and replace each table whole.
+def dashboard_refresh(spark: SparkSession, folder: str, as_of: dt.datetime, root: str, view: str = "dashboard") -> DataFrame:
+    """Build the three dashboard feeds for one ``as_of`` and replace them together.
 
-    Every input is checked before anything is built.  Each feed is written to
-    a fresh build folder and committed only when complete, so a refresh that
-    stops midway leaves the previous tables in place, and running it again
-    gives the same tables as an uninterrupted run.  Views named like the feeds
-    show the new tables once all three are written.
+    Every input is checked before anything is built.  The feeds are committed
+    at once when all are complete, so readers never see feeds of two dates: a
+    refresh that stops midway leaves all previous feeds in place, and running it
+    again gives the same as an uninterrupted run.  The views are named
+    ``<view>_<feed>``, apart from that of the feed refreshed on its own.
     """
     check_inputs(spark, folder, REFRESH_INPUTS)
     feeds = {
@@ -247,14 +250,12 @@ def dashboard_refresh(spark: SparkSession, folder: str, as_of: dt.datetime, root
         "geo_holdout_feed": HoldoutRun(spark, folder, HoldoutConfig(as_of=as_of), FEED_INPUTS).feed(),
         "tagged_client_lines": ClientsRun(spark, folder, ClientsConfig(as_of=as_of), materialize=True).client_lines(),
     }
-    out = []
-    for name, df in feeds.items():
-        _, rows = write_build(df, os.path.join(root, name), label=as_of.isoformat())
-        out.append((name, rows, as_of))
-    for name in feeds:
-        publish(spark, os.path.join(root, name), name)
-    return spark.createDataFrame(out, REFRESH_SCHEMA)
+    rows = write_release(feeds, root, label=as_of.isoformat())
+    publish_release(spark, root, {name: f"{view}_{name}" for name in feeds})
+    return spark.createDataFrame([(name, n, as_of) for name, n in rows.items()], REFRESH_SCHEMA)
 
 
-def dashboard_refresh_job(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    return dashboard_refresh(spark, folder, as_of, os.path.join(tables_root(spark), "dashboards"))
+def dashboard_refresh_job(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                          view: str = "dashboard") -> DataFrame:
+    """Refresh the dashboard feeds. Warehouses that share a catalog need a ``view`` name each."""
+    return dashboard_refresh(spark, folder, as_of, os.path.join(tables_root(spark), view), view)

@@ -11,6 +11,10 @@ follows; running the build again writes a new folder and commits it.
 that anyone can read the table by its name.  Builds lie in a hidden folder: reading
 the table's folder as plain Parquet fails rather than mixing them.  Older builds
 stay for readers that still use them, until the owner of the folder clears them.
+
+Tables that belong together are written by :func:`write_release`, with one commit for
+all of them. Their views look up the newest commit whenever they are read, so all
+turn to the new release in the same moment.
 """
 
 from __future__ import annotations
@@ -45,15 +49,50 @@ def write_build(df: DataFrame, table_dir: str, label: str = "") -> tuple[str, in
     Returns the build folder and the number of rows written, counted while
     writing so the result is not computed twice.
     """
-    spark = df.sparkSession
-    build = f"{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:10]}"
+    build = _new_build()
     path = os.path.join(table_dir, BUILDS, build)
+    rows = _write_counted(df, path)
+    _commit(df.sparkSession, table_dir, build, label, rows)
+    return path, rows
+
+
+def _new_build() -> str:
+    return f"{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:10]}"
+
+
+def _write_counted(df: DataFrame, path: str) -> int:
     seen = Observation(f"rows_{uuid.uuid4().hex[:8]}")
     df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
-    rows = int(seen.get["rows"])
+    return int(seen.get["rows"])
+
+
+def _commit(spark: SparkSession, folder: str, build: str, label: str, rows: int) -> None:
     commit = spark.createDataFrame([(build, time.time_ns(), label, rows)], _COMMIT_SCHEMA)
-    commit.coalesce(1).write.mode("append").parquet(os.path.join(table_dir, COMMITS))
-    return path, rows
+    commit.coalesce(1).write.mode("append").parquet(os.path.join(folder, COMMITS))
+
+
+def write_release(tables: dict[str, DataFrame], root: str, label: str = "") -> dict[str, int]:
+    """Write all ``tables`` under ``root`` and then commit them together; returns their row counts.
+
+    A run that stops before the last table is complete commits none of them.
+    """
+    build = _new_build()
+    rows = {name: _write_counted(df, os.path.join(root, name, f"build={build}")) for name, df in tables.items()}
+    spark = next(iter(tables.values())).sparkSession
+    _commit(spark, root, build, label, sum(rows.values()))
+    return rows
+
+
+def publish_release(spark: SparkSession, root: str, views: dict[str, str]) -> None:
+    """Create the catalog views ``views`` (view by table name) of the tables released together under ``root``.
+
+    Each shows its table's part of the newest release. Other parts are not read:
+    builds are partitions of the table's folder.
+    """
+    newest = f"(SELECT max_by(build, committed_ns) FROM parquet.`{os.path.join(root, COMMITS)}`)"
+    for name, view in views.items():
+        rows = f"SELECT * EXCEPT (build) FROM parquet.`{os.path.join(root, name)}` WHERE build = {newest}"
+        spark.sql(f"CREATE OR REPLACE VIEW {view} AS {rows}")
 
 
 def current_build(spark: SparkSession, table_dir: str) -> str | None:

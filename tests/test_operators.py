@@ -29,6 +29,7 @@ from retail_lens.functions import (
 from retail_lens.operators import (
     broadcast_if_small,
     extreme_row_per_key,
+    left_join_splitting_keys,
     left_join_spreading_nulls,
     nulls_last_key,
     union_all,
@@ -188,3 +189,24 @@ def test_left_join_spreading_nulls_keeps_rows_and_spreads_null_keys(spark):
         for k, v in before.items():
             spark.conf.set(k, v)
     assert tasks > 1
+
+
+def test_left_join_splitting_keys_splits_a_hot_key(spark):
+    # One client has a third of all lines.
+    lines = spark.createDataFrame([(i, 1 if i % 3 == 0 else i % 50) for i in range(3000)], "order_id long, customer_id long")
+    profile = spark.createDataFrame([(c, f"client {c}") for c in range(0, 40)], "customer_id long, name string")
+    plain = lines.join(profile, "customer_id", "left")
+    split = left_join_splitting_keys(lines, profile, "customer_id", "order_id")
+    assert split.columns == plain.columns
+    assert sorted(map(tuple, split.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        tasks = (left_join_splitting_keys(lines, profile, "customer_id", "order_id").where("customer_id = 1")
+                 .select(F.spark_partition_id()).distinct().count())
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert tasks > 1

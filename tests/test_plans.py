@@ -16,6 +16,7 @@ import pytest
 from builders import explain_text
 from oracle import rows_of
 from retail_lens.catalog import JOBS
+from retail_lens.plans.clients import ClientsRun, tagged_client_lines
 from retail_lens.plans.returns import ReturnsRun, candidate_lines, candidate_orders
 from retail_lens.session import work_root
 
@@ -88,6 +89,14 @@ def test_client_lines_are_unique_per_line(spark, sf001):
     assert counts and max(counts.values()) == 1
 
 
+def test_large_cohorts_get_the_same_client_lines(spark, sf001):
+    run = ClientsRun(spark, sf001, materialize=True)
+    t, profile = run.t, run.profile().checkpoint()
+    small, large = (tagged_client_lines(profile, t["order_headers"], t["line_facts"], t["line_attrs"], run.cfg, few, few) for few in (True, False))
+    assert rows_of(small.collect()) == rows_of(large.collect())
+    assert "_part" in explain_text(large) and "_part" not in explain_text(small)
+
+
 def test_price_test_feed_is_ordered(spark, sf001):
     rows = JOBS["price_test_daily"](spark, sf001).select("order_date", "total_orders").collect()
     keys = [(r[0], -r[1]) for r in rows]

@@ -8,8 +8,11 @@ import os
 import pytest
 from pyspark.errors import AnalysisException
 
+from builders import explain_text
 from oracle import rows_of
-from retail_lens.plans.operations import dashboard_refresh
+from retail_lens.config import HoldoutConfig
+from retail_lens.plans.operations import dashboard_refresh, geo_holdout_feed_table
+from retail_lens.sources import sinks
 from retail_lens.sources.sinks import current_build, publish, read_current, replace_table, write_build
 
 
@@ -51,12 +54,48 @@ def test_published_view_shows_exactly_the_newest_build(spark, tmp_path):
     spark.sql("DROP VIEW published_feed")
 
 
-def test_refresh_for_another_day_replaces_every_feed(spark, data_root, tmp_path):
+def test_refreshes_for_two_days_never_mix(spark, data_root, tmp_path, monkeypatch):
+    folder, root = os.path.join(data_root, "sf0.001"), str(tmp_path)
     feeds = ("price_test_daily", "geo_holdout_feed", "tagged_client_lines")
-    seen = []
-    for as_of in (dt.datetime(2025, 7, 30, 12), dt.datetime(2025, 6, 30, 12)):
-        report = dashboard_refresh(spark, os.path.join(data_root, "sf0.001"), as_of, str(tmp_path))
-        counts = {r.feed: r.row_count for r in report.collect()}
-        assert {name: spark.table(name).count() for name in feeds} == counts
-        seen.append({r.last_refreshed_at for r in spark.table("geo_holdout_feed").select("last_refreshed_at").distinct().collect()})
-    assert len(seen[0]) == len(seen[1]) == 1 and seen[0] != seen[1]
+
+    def shown():
+        rows = {name: rows_of(spark.table(f"panel_{name}").collect()) for name in feeds}
+        return rows, [r[0] for r in spark.table("panel_geo_holdout_feed").select("last_refreshed_at").distinct().collect()]
+
+    report = dashboard_refresh(spark, folder, dt.datetime(2025, 7, 30, 12), root, "panel")
+    first = shown()
+    assert {r.feed: r.row_count for r in report.collect()} == {name: sum(rows.values()) for name, rows in first[0].items()}
+
+    # The next refresh breaks off when two of its three feeds are written.
+    write, written = sinks._write_counted, []
+
+    def broken(df, path):
+        if len(written) == 2:
+            raise OSError("out of space")
+        written.append(path)
+        return write(df, path)
+
+    monkeypatch.setattr(sinks, "_write_counted", broken)
+    with pytest.raises(OSError):
+        dashboard_refresh(spark, folder, dt.datetime(2025, 6, 30, 12), root, "panel")
+    assert shown() == first
+
+    monkeypatch.setattr(sinks, "_write_counted", write)
+    dashboard_refresh(spark, folder, dt.datetime(2025, 6, 30, 12), root, "panel")
+    second = shown()
+    assert len(first[1]) == len(second[1]) == 1 and first[1] != second[1]
+    assert all(first[0][name] != second[0][name] for name in feeds)
+
+    # The feed refreshed on its own has its own view.
+    geo_holdout_feed_table(spark, folder, str(tmp_path / "alone"), HoldoutConfig(as_of=dt.datetime(2025, 5, 31, 12)), "feed_alone")
+    assert shown() == second
+
+
+def test_views_read_only_the_newest_release(spark, tmp_path):
+    root = str(tmp_path)
+    for n in (5, 3):
+        sinks.write_release({"a": spark.range(n), "b": spark.range(2 * n)}, root)
+        sinks.publish_release(spark, root, {"a": "release_a", "b": "release_b"})
+    found = spark.table("release_b")
+    assert found.columns == ["id"] and found.count() == 6 and spark.table("release_a").count() == 3
+    assert "PartitionFilters: [isnotnull(build" in explain_text(found)
