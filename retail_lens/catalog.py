@@ -15,7 +15,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retail_lens.plans import clients, geo_holdout, operations, price_test, returns
+from retail_lens.plans import clients, geo_holdout, operations, price_test, returns, stores
+from retail_lens.plans.geo_holdout import counterfactual
 
 Job = Callable[..., DataFrame]
 
@@ -30,7 +31,7 @@ JOBS: dict[str, Job] = {
         "same_day_repurchase_lines", "window_repurchase_lines", "same_day_repurchase_revenue",
         "window_repurchase_revenue", "repurchase_summary_by_store", "repurchase_by_store",
         "repurchase_same_day", "repurchase_two_weeks", "refund_amount_usd", "store_return_daily",
-        "repurchase_by_store_week",
+        "repurchase_by_store_week", "product_return_rates",
     ]),
     **_jobs(price_test, [
         "country_code_map", "country_daily_orders", "country_daily_traffic", "orders_with_traffic",
@@ -41,7 +42,7 @@ JOBS: dict[str, Job] = {
         "tagged_customers", "first_tagged_dates", "stylist_assignment", "trailing_lines_l12m",
         "l12m_client_metrics", "top_product_l12m", "latest_billing_address", "client_profile",
         "stylist_book_summary", "tagged_client_lines", "eligible_lines", "customer_first_purchase",
-        "client_tier_migration",
+        "client_tier_migration", "customer_cohort_retention",
     ]),
     **_jobs(geo_holdout, [
         "holdout_market_flags", "order_markets", "store_markets", "national_daily_traffic",
@@ -50,6 +51,8 @@ JOBS: dict[str, Job] = {
         "store_daily_kpis", "geo_holdout_panel", "focus_regions", "holdout_rollup", "control_rollup",
         "national_rollup", "holdout_vs_control_daily", "geo_holdout_lift", "holdout_market_balance",
     ]),
+    **_jobs(counterfactual, ["geo_holdout_counterfactual"]),
+    **_jobs(stores, ["comparable_store_sales", "store_sales_reconciliation"]),
     **_jobs(operations, [
         "geo_holdout_feed", "dashboard_refresh", "input_validation", "daily_channel_kpis",
         "approx_daily_distinct_customers", "zip_map_conflicts",

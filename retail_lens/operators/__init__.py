@@ -10,6 +10,7 @@ from retail_lens.operators.relational import (
     nulls_last_key,
     sum_or_zero,
     union_all,
+    with_membership,
 )
 
 __all__ = [
@@ -22,4 +23,5 @@ __all__ = [
     "nulls_last_key",
     "sum_or_zero",
     "union_all",
+    "with_membership",
 ]

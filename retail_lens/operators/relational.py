@@ -88,6 +88,16 @@ def left_join_spreading_nulls(left: DataFrame, right: DataFrame, key: str, sprea
         key, *[c for c in left.columns if c != key], *[c for c in right.columns if c != key])
 
 
+def with_membership(df: DataFrame, members: DataFrame, keys: Sequence[str], **flags: Column) -> DataFrame:
+    """``df`` with a true-or-false column per flag: whether ``members`` has a row with its keys that meets the condition.
+
+    Members are reduced to one row per key first, so repeated ones change nothing
+    and no row of ``df`` is repeated. NULL keys are not members.
+    """
+    found = members.groupBy(*keys).agg(*(F.max(F.coalesce(flag, F.lit(False))).alias(name) for name, flag in flags.items()))
+    return df.join(found, list(keys), "left").withColumns({name: F.coalesce(name, F.lit(False)) for name in flags})
+
+
 def left_join_splitting_keys(left: DataFrame, right: DataFrame, key: str, part: str, parts: int = 32) -> DataFrame:
     """``left.join(right, key, "left")`` that does not gather the rows of one key in one task.
 

@@ -36,6 +36,7 @@ from retail_lens.functions import (
     in_date_range,
     is_false,
     local_midnight,
+    safe_ratio,
 )
 from retail_lens.operators import extreme_row_per_key, fits, left_join_splitting_keys, nulls_last_key
 from retail_lens.session import work_root
@@ -126,6 +127,45 @@ def customer_first_purchase(line_attrs: DataFrame, order_headers: DataFrame) ->
     )
 
 
+def customer_cohort_retention(line_attrs: DataFrame, line_facts: DataFrame, order_headers: DataFrame) -> DataFrame:
+    """Per month of first purchase and months since: customers who bought, their orders and net sales.
+
+    Lines count as in :func:`customer_first_purchase`.  They are reduced to one
+    row per order and month, and then per customer and month, before customers meet
+    their cohort, so not even the shared walk-in account has more rows there than
+    there are months.
+    """
+    keys = ["order_id", "line_items_id"]
+    sales = line_facts.groupBy(*keys).agg(F.sum("net_sales_usd").alias("net"))
+    per_order = (
+        line_attrs.where(all_false(LINE_FLAGS))
+        .select(*keys, F.trunc("order_processed_date_pst", "month").alias("month"))
+        .join(sales, keys, "left")
+        .groupBy("order_id", "month")
+        .agg(F.sum("net").alias("net"))
+    )
+    buyers = order_headers.where("cancelled_at is null and customer_id is not null").select("order_id", "customer_id")
+    per_customer = (
+        per_order.join(buyers, "order_id").groupBy("customer_id", "month").agg(F.count("*").alias("orders"), F.sum("net").alias("net"))
+    )
+    cohorts = per_customer.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    sizes = cohorts.groupBy("cohort_month").agg(F.count("*").alias("cohort_customers"))
+    since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
+    active = (
+        per_customer.join(cohorts, "customer_id")
+        .groupBy("cohort_month", since)
+        .agg(
+            F.count("*").alias("active_customers"),
+            F.sum("orders").alias("orders"),
+            F.coalesce(F.sum("net"), F.lit(0)).cast(MONEY).alias("net_sales"),
+        )
+    )
+    return active.join(sizes, "cohort_month").select(
+        "cohort_month", "months_since", "cohort_customers", "active_customers", "orders", "net_sales",
+        safe_ratio("active_customers", "cohort_customers").alias("retention_rate"),
+    )
+
+
 def _cohort_orders(order_headers: DataFrame, cohort: DataFrame | None, small: bool | None = None) -> DataFrame:
     orders = order_headers.where(F.col("cancelled_at").isNull())
     if cohort is not None:
@@ -643,3 +683,9 @@ def eligible_lines_job(spark: SparkSession, folder: str) -> DataFrame:
 def customer_first_purchase_job(spark: SparkSession, folder: str) -> DataFrame:
     t = load_tables(spark, folder, ("line_attrs", "order_headers"))
     return customer_first_purchase(t["line_attrs"], t["order_headers"])
+
+
+def customer_cohort_retention_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How many customers of each month's new ones buy again in later months."""
+    t = load_tables(spark, folder, SALES_INPUTS)
+    return customer_cohort_retention(t["line_attrs"], t["line_facts"], t["order_headers"])

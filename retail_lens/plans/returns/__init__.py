@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from retail_lens.config import ReturnsConfig
 from retail_lens.functions import date_lit, fiscal_week, half_up_div, in_date_range, is_false, line_revenue, safe_ratio, usd
-from retail_lens.operators import fits
+from retail_lens.operators import fits, with_membership
+from retail_lens.plans.clients import eligible_lines
 from retail_lens.session import work_root
 from retail_lens.sources.tables import load_tables
 
@@ -82,14 +83,7 @@ def store_returns(
     if prefilter_buyers:
         buyers = buyers.join(refunded.select("order_id"), "order_id", "left_semi")
     buyers = buyers.distinct()
-    names = (
-        locations.groupBy(F.col("location_id").alias("refund_location_id"))
-        .agg(F.max("name").alias("refund_location_name"))
-        .where(
-            F.col("refund_location_name").isNotNull()
-            & (F.col("refund_location_name") != cfg.excluded_location)
-        )
-    )
+    names = return_locations(locations, cfg)
     return (
         refunded.join(attrs, ["order_id", "line_items_id"])
         .join(buyers, "order_id")
@@ -106,6 +100,18 @@ def store_returns(
     )
 
 
+def return_locations(locations: DataFrame, cfg: ReturnsConfig = ReturnsConfig()) -> DataFrame:
+    """Locations where a refund counts as a store return, with the greatest of their names."""
+    return (
+        locations.groupBy(F.col("location_id").alias("refund_location_id"))
+        .agg(F.max("name").alias("refund_location_name"))
+        .where(
+            F.col("refund_location_name").isNotNull()
+            & (F.col("refund_location_name") != cfg.excluded_location)
+        )
+    )
+
+
 def return_events_by_order(returns: DataFrame) -> DataFrame:
     """Distinct (customer, refunded order, refund location, refund date); NULL customers kept."""
     return returns.select(
@@ -452,6 +458,39 @@ def store_return_daily(returns: DataFrame) -> DataFrame:
     )
 
 
+def product_return_rates(
+    sold: DataFrame, refunds: DataFrame, line_facts: DataFrame, locations: DataFrame, cfg: ReturnsConfig = ReturnsConfig()
+) -> DataFrame:
+    """Per product sold online: lines sold, returned and returned in a store, value refunded, and return rate.
+
+    ``sold`` are eligible lines and ``refunds`` the valued refund lines
+    (:func:`refund_amount_usd`).  Titles that differ only in case or outer blanks
+    are one product.  A line counts once however often its refund was recorded.
+    """
+    stores = return_locations(locations, cfg).select(F.col("refund_location_id").alias("location_id"), F.lit(True).alias("store"))
+    valued = (
+        refunds.where("amount_usd > 0")
+        .select("order_id", F.col("refund_line_item_id").alias("line_items_id"), "location_id")
+        .join(stores, "location_id", "left")
+    )
+    keys = ["order_id", "line_items_id"]
+    # Only returned lines need their refunded value, so the facts are reduced to them.
+    value = line_facts.select(*keys, "subtotal_refunded_usd").join(valued, keys, "left_semi").groupBy(*keys).agg(
+        F.max("subtotal_refunded_usd").alias("value"))
+    lines = sold.where("digital_vs_retail = 'digital'").select(*keys, F.lower(F.trim("product_title")).alias("product"))
+    lines = with_membership(lines, valued, keys, returned=F.lit(True), in_store=F.col("store")).join(value, keys, "left")
+    return (
+        lines.groupBy("product")
+        .agg(
+            F.count("*").alias("lines_sold"),
+            F.count_if("returned").alias("returned_lines"),
+            F.count_if("in_store").alias("store_returned_lines"),
+            F.coalesce(F.sum("value"), F.lit(0)).cast(MONEY).alias("refunded_usd"),
+        )
+        .withColumn("return_rate", safe_ratio("returned_lines", "lines_sold"))
+    )
+
+
 # ------------------------------------------------------------------------------ jobs
 class ReturnsRun:
     """The intermediate relations of one returns analysis over a warehouse folder.
@@ -581,3 +620,11 @@ def refund_amount_usd_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def store_return_daily_job(spark: SparkSession, folder: str) -> DataFrame:
     return store_return_daily(ReturnsRun(spark, folder, with_orders=False).returns())
+
+
+def product_return_rates_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What comes back of each product sold online, and how much of it to a store."""
+    t = load_tables(spark, folder, ("line_attrs", "order_headers", "line_facts", "refund_lines", "locations"))
+    return product_return_rates(
+        eligible_lines(t["line_attrs"], t["order_headers"]), refund_amount_usd(t["refund_lines"], t["line_facts"]), t["line_facts"], t["locations"]
+    )
