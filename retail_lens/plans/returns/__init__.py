@@ -43,7 +43,6 @@ def store_returns(
     omni_lines: DataFrame,
     locations: DataFrame,
     cfg: ReturnsConfig = ReturnsConfig(),
-    prefilter_buyers: bool = True,
 ) -> DataFrame:
     """Refunded lines of digital orders from the review year returned at a named store.
 
@@ -52,10 +51,6 @@ def store_returns(
     ``[cfg.start, cfg.end]`` (the order's date, not the refund's), the order is
     recorded as ``digital`` and the refund location has a name other than
     ``cfg.excluded_location``.  Repeated refund or line rows repeat the line.
-
-    ``prefilter_buyers`` semi-joins the order-to-customer lookup to refunded
-    orders before its distinct; a streaming ``refund_lines`` turns it off,
-    since a stream cannot be the right side of a semi-join.
     """
     refunds = (
         refund_lines.where(F.col("latest_refund_line_item_id") == 1)
@@ -77,12 +72,12 @@ def store_returns(
     )
     # Only orders with a refunded line need their customer; the semi-join keeps
     # the distinct over the largest table small.
-    buyers = omni_lines.where(F.col("digital_vs_retail") == "digital").select(
-        "order_id", "customer_id", "digital_vs_retail"
+    buyers = (
+        omni_lines.where(F.col("digital_vs_retail") == "digital")
+        .select("order_id", "customer_id", "digital_vs_retail")
+        .join(refunded.select("order_id"), "order_id", "left_semi")
+        .distinct()
     )
-    if prefilter_buyers:
-        buyers = buyers.join(refunded.select("order_id"), "order_id", "left_semi")
-    buyers = buyers.distinct()
     names = return_locations(locations, cfg)
     return (
         refunded.join(attrs, ["order_id", "line_items_id"])

@@ -13,9 +13,10 @@ wrote before: nothing is lost or counted twice.
   counts.  The deduplicated rows are stored partitioned by order month, and
   each batch adds the counts of keys not seen before on their day, so late
   rows update their day without recomputing it.
-* :func:`start_return_visits` and :func:`start_first_tagged` use Spark's
-  streaming aggregation state (one row per visit or per customer) and emit
-  changed rows each batch.
+* :func:`start_return_visits` looks up each batch's refunds in the line tables
+  and writes the visits they belong to.
+* :func:`start_first_tagged` uses Spark's streaming aggregation state (one row
+  per customer) and emits changed rows each batch.
 
 Stored state is partitioned by order month and batch id, each file sorted by
 order day: a batch reads only the days its rows fall in (a line's order day
@@ -28,17 +29,19 @@ The final tables are read with the ``*_result`` functions.
 from __future__ import annotations
 
 import datetime as dt
+import os
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, DecimalType, IntegerType, LongType, StringType, StructField, StructType
 
 from retail_lens.config import ReturnsConfig, STYLIST_TAGS
 from retail_lens.functions import contains_any
+from retail_lens.operators import broadcast_if_small
 from retail_lens.plans.operations import channel_of, line_revenue_no_duty_null
-from retail_lens.plans.returns import return_events_by_visit, store_returns
+from retail_lens.plans.returns import ORDER_BROADCAST_ROWS, return_events_by_visit, store_returns
 from retail_lens.sources.schemas import SCHEMAS
 
 BATCH = "batch_id"
@@ -172,6 +175,14 @@ _ROWS_STORED = _with_partitions(
     _PARTS,
 )
 KPI_KEYS = ["order_date", "channel"]
+#: Folders of the channel figures: distinct rows seen, each batch's increments, and the current figures.
+ROWS, INCREMENTS, FIGURES = "rows", "increments", "figures"
+_FIGURES = [
+    StructField("order_date", DateType()), StructField("channel", StringType()), StructField("lines", LongType()),
+    StructField("orders", LongType()), StructField("customers", LongType()),
+]
+_FIGURES_STORED = StructType([*_FIGURES, StructField("revenue", DecimalType(18, 2)), _PARTS[0]])
+_INCREMENTS_STORED = StructType([*_FIGURES, StructField("revenue", DecimalType(31, 2)), *_PARTS])
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
@@ -181,15 +192,17 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
     return cond
 
 
-def channel_kpis_batch(batch: DataFrame, batch_id: int, rows_dir: str, deltas_dir: str) -> None:
+def channel_kpis_batch(batch: DataFrame, batch_id: int, folder: str) -> None:
     """Add one micro-batch to the daily channel figures.
 
     New distinct rows are those not stored under an earlier batch; for each of
     lines, orders and customers, the keys new to their (day, channel) add one
     to that day's count, and new rows add their revenue.  The increments are
-    stored per batch and summed by :func:`channel_kpis_result`.
+    stored per batch; then the figures of the months they fall in are added up
+    anew and replaced, so the table always holds one current row per day and channel.
     """
     spark = batch.sparkSession
+    rows_dir, deltas_dir = os.path.join(folder, ROWS), os.path.join(folder, INCREMENTS)
     rows = (batch.select(*LINE_COLUMNS).distinct()
             .withColumn("channel", channel_of()).withColumn(MONTH, _month()).persist())
     try:
@@ -215,32 +228,35 @@ def channel_kpis_batch(batch: DataFrame, batch_id: int, rows_dir: str, deltas_di
         delta = delta.select(
             *KPI_KEYS,
             *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in ("lines", "orders", "customers")],
-            F.col("revenue"),
+            F.col("revenue").cast("decimal(31,2)").alias("revenue"),
+            _month().alias(MONTH),
             F.lit(batch_id).alias(BATCH),
         )
-        _write_partitions(delta, deltas_dir, [BATCH])
+        _write_partitions(delta, deltas_dir, [MONTH, BATCH])
+        months = [r[0] for r in new.select(MONTH).distinct().collect()]
         _write_stored(new.withColumn(BATCH, F.lit(batch_id)), rows_dir)
         new.unpersist()
+        if months:
+            touched = F.col(MONTH).isin([m for m in months if m]) | (F.col(MONTH).isNull() if None in months else F.lit(False))
+            increments = spark.read.schema(_INCREMENTS_STORED).parquet(deltas_dir).where(touched & (F.col(BATCH) <= batch_id))
+            current = increments.groupBy(MONTH, *KPI_KEYS).agg(
+                *(F.sum(c).alias(c) for c in ("lines", "orders", "customers")), F.sum("revenue").cast(MONEY).alias("revenue")
+            )
+            _write_partitions(current.repartition(MONTH), os.path.join(folder, FIGURES), [MONTH])
     finally:
         rows.unpersist()
 
 
-def start_channel_kpis(spark: SparkSession, landing: str, rows_dir: str, deltas_dir: str,
-                       checkpoint: str, files_per_batch: int = 1,
+def start_channel_kpis(spark: SparkSession, landing: str, folder: str, checkpoint: str, files_per_batch: int = 1,
                        trigger: dict | None = None) -> StreamingQuery:
+    """Keep the daily channel figures in ``folder`` current as line files arrive in ``landing``."""
     stream = _source(spark, landing, "omni_lines", files_per_batch)
-    return _start(stream, lambda df, i: channel_kpis_batch(df, i, rows_dir, deltas_dir), checkpoint,
-                  trigger=trigger)
+    return _start(stream, lambda df, i: channel_kpis_batch(df, i, folder), checkpoint, trigger=trigger)
 
 
-def channel_kpis_result(spark: SparkSession, deltas_dir: str) -> DataFrame:
-    """The current daily channel figures: the sum of every batch's increments."""
-    return spark.read.parquet(deltas_dir).groupBy(*KPI_KEYS).agg(
-        F.sum("lines").cast("bigint").alias("lines"),
-        F.sum("orders").cast("bigint").alias("orders"),
-        F.sum("customers").cast("bigint").alias("customers"),
-        F.sum("revenue").cast(MONEY).alias("revenue"),
-    )
+def channel_kpis_result(spark: SparkSession, folder: str) -> DataFrame:
+    """The table of current daily channel figures."""
+    return spark.read.schema(_FIGURES_STORED).parquet(os.path.join(folder, FIGURES)).drop(MONTH)
 
 
 # ---------------------------------------------------------- stateful streams
@@ -250,21 +266,30 @@ def _emit(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def start_return_visits(spark: SparkSession, landing: str, line_facts: DataFrame, line_attrs: DataFrame,
-                        omni_lines: DataFrame, locations: DataFrame, result_dir: str, checkpoint: str,
+def return_visits_batch(batch: DataFrame, batch_id: int, tables: dict[str, DataFrame], result_dir: str,
+                        cfg: ReturnsConfig = ReturnsConfig()) -> None:
+    """Write the store-return visits of one micro-batch of refund lines.
+
+    Only lines of the batch's orders are looked up: the orders are few, so they are
+    broadcast after a count and filter the large ``tables`` where these are read.
+    """
+    orders = broadcast_if_small(batch.select("order_id").distinct(), ORDER_BROADCAST_ROWS)
+    facts, attrs, omni = (tables[name].join(orders, "order_id", "left_semi") for name in ("line_facts", "line_attrs", "omni_lines"))
+    returns = store_returns(facts, batch, attrs, omni, tables["locations"], cfg)
+    _write_partitions(return_events_by_visit(returns).withColumn(BATCH, F.lit(batch_id)), result_dir, [BATCH])
+
+
+def start_return_visits(spark: SparkSession, landing: str, tables: dict[str, DataFrame], result_dir: str, checkpoint: str,
                         cfg: ReturnsConfig = ReturnsConfig(), files_per_batch: int = 1,
                         trigger: dict | None = None) -> StreamingQuery:
     """Store return visits kept current from refund lines arriving as files.
 
-    Each refund row is qualified against the static line, order and location
-    tables; the streaming state keeps the greatest refunded order per visit,
-    so late refunds join their visit and repeated rows change nothing.
+    ``tables`` are the static line_facts, line_attrs, omni_lines and locations. The greatest
+    refunded order stands for a visit, so late refunds join their visit and repeated
+    rows change nothing.
     """
     refunds = _source(spark, landing, "refund_lines", files_per_batch)
-    returns = store_returns(line_facts, refunds, line_attrs, omni_lines, locations, cfg,
-                            prefilter_buyers=False)
-    visits = return_events_by_visit(returns)
-    return _start(visits, _emit(result_dir), checkpoint, output_mode="update", trigger=trigger)
+    return _start(refunds, lambda df, i: return_visits_batch(df, i, tables, result_dir, cfg), checkpoint, trigger=trigger)
 
 
 def return_visits_result(spark: SparkSession, result_dir: str) -> DataFrame:

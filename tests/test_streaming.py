@@ -6,12 +6,16 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from builders import d, money, table, ts
 from oracle import rows_of
 from retail_lens import streaming
 from retail_lens.config import STYLIST_TAGS
 from retail_lens.plans.clients import first_tagged_dates
 from retail_lens.plans.operations import daily_channel_kpis
+from retail_lens.plans.returns import RETURN_INPUTS, return_events_by_visit, store_returns
+from retail_lens.sources.tables import load_tables
 
 
 def line(i, order, day, channel="digital", customer=7, gross=10, duties=0):
@@ -47,21 +51,38 @@ def test_line_merge_survives_restart_and_replay(spark, tmp_path):
     assert rows_of(streaming.lines_merge_result(spark, target).collect()) == rows_of(merged)
 
 
-def test_channel_figures_stream_equals_batch(spark, tmp_path):
-    landing, rows_dir, deltas, ckpt = (str(tmp_path / p) for p in ("landing", "rows", "deltas", "ckpt"))
+def test_channel_figures_stay_current_through_restarts(spark, tmp_path):
+    landing, folder, ckpt = (str(tmp_path / p) for p in ("landing", "figures", "ckpt"))
     batches = [
         [line(1, 10, "2025-03-01"), line(2, 10, "2025-03-01", duties=None), line(3, 11, "2025-03-01", "retail", 8)],
-        # repeats of earlier rows, a new line of a known order, a new customer
-        [line(1, 10, "2025-03-01"), line(4, 10, "2025-03-01"), line(5, 12, "2025-03-02", "Retail", 9)],
+        # repeats of earlier rows, a new line of a known order, a new customer, another month
+        [line(1, 10, "2025-03-01"), line(4, 10, "2025-03-01"), line(5, 12, "2025-04-02", "Retail", 9)],
         # late rows for the first day, including a guest checkout
         [line(6, 13, "2025-03-01", "DIGITAL ", None), line(3, 11, "2025-03-01", "retail", 8)],
     ]
+    arrived = []
     for n, rows in enumerate(batches):
         deliver(spark, landing, n, rows)
-    streaming.run_to_end(streaming.start_channel_kpis(spark, landing + "/*", rows_dir, deltas, ckpt))
-    streamed = streaming.channel_kpis_result(spark, deltas)
-    everything = table(spark, "omni_lines", [r for rows in batches for r in rows])
-    assert rows_of(streamed.collect()) == rows_of(daily_channel_kpis(everything).collect())
+        arrived += rows
+        expected = rows_of(daily_channel_kpis(table(spark, "omni_lines", arrived)).collect())
+        # A new query on the same checkpoint goes on where the last one stopped.
+        streaming.run_to_end(streaming.start_channel_kpis(spark, landing + "/*", folder, ckpt))
+        assert rows_of(streaming.channel_kpis_result(spark, folder).collect()) == expected
+        # Running the batch again, as after a stop before its end was noted, changes nothing.
+        streaming.channel_kpis_batch(table(spark, "omni_lines", rows), n, folder)
+        assert rows_of(streaming.channel_kpis_result(spark, folder).collect()) == expected
+
+
+def test_return_visits_survive_a_restart(spark, data_root, tmp_path):
+    landing, result, ckpt = (str(tmp_path / p) for p in ("landing", "result", "ckpt"))
+    t = load_tables(spark, os.path.join(data_root, "odd"), RETURN_INPUTS)
+    for n in range(2):
+        t["refund_lines"].where(F.col("refund_id") % 2 == n).coalesce(1).write.parquet(os.path.join(landing, f"arrival_{n:04d}"))
+        streaming.run_to_end(streaming.start_return_visits(spark, landing + "/*", t, result, ckpt))
+        streaming.return_visits_batch(t["refund_lines"].where(F.col("refund_id") % 2 == n), n, t, result)
+    expected = return_events_by_visit(store_returns(*(t[name] for name in RETURN_INPUTS)))
+    found = rows_of(streaming.return_visits_result(spark, result).collect())
+    assert found and found == rows_of(expected.collect())
 
 
 def test_first_tag_stream_takes_earlier_rows_arriving_later(spark, tmp_path):
