@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_lens.llm.frames import batch_of, map_batches, read_table, schema_with_id, to_arrow_schema
-from retail_lens.llm.unit_cache import UnitCache
+from retail_lens.llm.unit_cache import UnitCache, marked_places
 from retail_lens.llm.words import blocks, text_bytes
 
 SPACE = "▁"
@@ -141,8 +141,7 @@ class Codec:
             plain[np.searchsorted(offset, odd, "right") - 1] = False
         parts: list = [None] * len(texts)
         if plain.any():
-            start = np.unique(np.concatenate([offset[:-1], np.flatnonzero(data == 32)]))
-            start = start[start < len(data)]
+            start = marked_places(len(data), offset[:-1], np.flatnonzero(data == 32))
             end = np.append(start[1:], len(data))
             use = plain[np.searchsorted(offset, start, "right") - 1]
             start, end = start[use], end[use]
@@ -223,7 +222,6 @@ def encode_pieces(docs: DataFrame, model_file: str, id_column: str = "doc_id", t
         for block in blocks(batches, text_column):
             ids, begins, ends, size = codec.encode(block.column(1))
             yield batch_of(arrow, block.column(0), size, *(_packed(x, size) for x in (ids, begins, ends)))
-        codec.cache.clear()
 
     return map_batches(docs.select(id_column, text_column), encode, schema)
 
@@ -249,13 +247,14 @@ def decode_pieces(pieces: DataFrame, model_file: str, ids_column: str = "ids") -
 
 
 def piece_digest(docs: DataFrame, model_file: str | None = None) -> DataFrame:
-    """Encode ``docs`` and decode the ids again; hashes of both let two runs be compared.
+    """Encode ``docs`` and decode the ids again; hashes of both, and of the pieces' places in the text, let two runs be compared.
 
     ``model_file`` defaults to the SentencePiece vocabulary in TOKENIZER_DIR.
     """
     path = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return decode_pieces(encode_pieces(docs, path), path).select(
-        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")
+    pieces = encode_pieces(docs, path).withColumn("spans_sha256", F.sha2(F.concat("begins", "ends"), 256))
+    return decode_pieces(pieces, path).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"), "spans_sha256"
     )
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_lens.llm.frames import batch_of, map_batches, read_table, saved, schema_of, to_arrow_schema
-from retail_lens.llm.unit_cache import UnitCache
+from retail_lens.llm.unit_cache import UnitCache, marked_places
 from retail_lens.llm.words import blocks, find_words, text_bytes
 from retail_lens.session import new_work_dir
 
@@ -143,8 +143,7 @@ def tokenize(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
         return np.empty(0, np.int32), np.zeros(len(texts), np.int64)
     words = find_words(texts)
     marks = np.flatnonzero(_MARK[data[1:]] & _LETTER[data[:-1]]) + 1
-    start = np.unique(np.concatenate([offset[:-1], words.end, marks]))
-    start = start[start < len(data)]
+    start = marked_places(len(data), offset[:-1], words.end, marks)
     ids, size = cache.ids(data, start, np.append(start[1:], len(data)))
     total = np.concatenate([[0], np.cumsum(size)])[np.searchsorted(np.append(start, len(data)), offset)]
     n = np.diff(total)
@@ -189,7 +188,6 @@ def write_token_files(
             ids = np.insert(ids, np.cumsum(n), fmt.end_id)
             keys = block.column(0).fill_null(_NO_ID).to_numpy(zero_copy_only=False)
             yield batch_of(arrow, [keys.tobytes()], [(n + 1).tobytes()], [pack(_planes(ids))])
-        _tokenizer(tokenizer_file)[1].clear()
 
     # The checkpoint keeps the order of the range partitions, and cuts them off from tokenizing again.
     ordered = saved(map_batches(docs.repartitionByRange("id").sortWithinPartitions("id"), tokens, coded))

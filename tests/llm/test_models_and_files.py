@@ -10,7 +10,7 @@ import pytest
 from retail_lens.llm.context_scoring import gram_chances, join_short, score_documents, weigh_short
 from retail_lens.llm.graded_quality import GradedModelSettings, fit_graded_model, grade_documents
 from retail_lens.llm.page_text import WrapperRules, extract_texts
-from retail_lens.llm.piece_codec import CharacterMap, Normaliser, decode_pieces, encode_pieces
+from retail_lens.llm.piece_codec import CharacterMap, Normaliser, decode_pieces, encode_pieces, load_codec
 from retail_lens.llm.token_output import read_token_files, tokenize, write_token_files
 from retail_lens.llm.warc_fixity import FixityRules, audit_replicas, index_records
 from retail_lens.session import new_work_dir
@@ -34,6 +34,21 @@ def test_tokens_equal_the_library():
         assert [p.tolist() for p in parts] == [library.encode(t or "", add_special_tokens=False).ids for t in texts]
 
 
+def test_words_that_share_a_hash_keep_their_own_ids():
+    from sentencepiece import SentencePieceProcessor
+    from tokenizers import Tokenizer
+
+    # A Thue-Morse word and its complement have the same polynomial hash modulo 2**64, whatever its base.
+    twins = ["".join("ab"[(i.bit_count() + k) % 2] for i in range(2048)) for k in (0, 1)]
+    tokens, pieces = vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model")
+    tokenizer, library = Tokenizer.from_file(tokens), SentencePieceProcessor(model_file=pieces)
+    for texts in (twins, twins[::-1], twins[:1], twins[1:]):
+        ids, n = tokenize(pa.array(texts), tokens)
+        assert [p.tolist() for p in np.split(ids, np.cumsum(n)[:-1])] == [tokenizer.encode(t).ids for t in texts]
+        ids, _, _, n = load_codec(pieces).encode(pa.array(texts))
+        assert [p.tolist() for p in np.split(ids, np.cumsum(n)[:-1])] == [library.encode(t, add_bos=True, add_eos=True) for t in texts]
+
+
 @pytest.mark.parametrize("texts", [TEXTS, []])
 def test_token_files_round_trip(spark, texts):
     rows = list(enumerate(texts)) + ([(None, "no id"), (3, "twice")] if texts else [])
