@@ -206,22 +206,27 @@ def _packed(values: np.ndarray, size: np.ndarray) -> pa.Array:
     return pa.BinaryArray.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(offset), pa.py_buffer(values.astype("<u4"))])
 
 
-def encode_pieces(docs: DataFrame, model_file: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def encode_pieces(
+    docs: DataFrame, model_file: str, id_column: str = "doc_id", text_column: str = "text", decode: bool = False
+) -> DataFrame:
     """Piece ids of every text, with begin and end ids, and where each piece lies in the text.
 
     Returns the id, n_tokens, and ``ids``, ``begins`` and ``ends``: one 32-bit
     little-endian number per piece, the last two counting UTF-8 bytes of the
     text. Other columns are ignored. A NULL or empty text has the begin and end
-    id only. Repeated rows are encoded one by one.
+    id only. Repeated rows are encoded one by one. With ``decode`` a column
+    ``decoded`` has the text that the ids give back, made in the same pass.
     """
-    schema = schema_with_id(docs, id_column, "n_tokens long, ids binary, begins binary, ends binary")
+    schema = schema_with_id(docs, id_column, "n_tokens long, ids binary, begins binary, ends binary" + ", decoded string" * decode)
     arrow = to_arrow_schema(schema)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = load_codec(model_file)
         for block in blocks(batches, text_column):
             ids, begins, ends, size = codec.encode(block.column(1))
-            yield batch_of(arrow, block.column(0), size, *(_packed(x, size) for x in (ids, begins, ends)))
+            packed = (_packed(x, size) for x in (ids, begins, ends))
+            yield batch_of(arrow, block.column(0), size, *packed, *([codec.decode(ids.astype(np.int64), size)] if decode else []))
+        codec.cache.clear()
 
     return map_batches(docs.select(id_column, text_column), encode, schema)
 
@@ -252,9 +257,12 @@ def piece_digest(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     ``model_file`` defaults to the SentencePiece vocabulary in TOKENIZER_DIR.
     """
     path = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    pieces = encode_pieces(docs, path).withColumn("spans_sha256", F.sha2(F.concat("begins", "ends"), 256))
-    return decode_pieces(pieces, path).select(
-        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"), "spans_sha256"
+    return encode_pieces(docs, path, decode=True).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.sha2(F.concat("begins", "ends"), 256).alias("spans_sha256"),
     )
 
 

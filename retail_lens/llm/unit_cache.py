@@ -51,14 +51,15 @@ class _Pool:
 class UnitCache:
     """Ids of units by their text. ``encode`` turns a list of unit texts into lists of ids.
 
-    The table outlives the task that filled it, so that a worker's next task finds it.
+    Workers outlive their tasks, so the next task finds the table unless it was cleared.
     """
 
     def __init__(self, encode: Callable[[list[str]], list[list[int]]]) -> None:
         self.encode = encode
-        self._clear()
+        self.clear()
 
-    def _clear(self) -> None:
+    def clear(self) -> None:
+        """Forget all units, where a worker should not keep them."""
         self.hashes = np.empty(0, np.uint64)
         #: For each hash: where its ids begin and how many, where its text begins and its bytes.
         self.places = np.empty((0, 4), np.int64)
@@ -70,7 +71,7 @@ class UnitCache:
             return np.empty(0, np.int32), np.empty(0, np.int64)
         found, first, unit = np.unique(range_hashes(data, start, end), return_index=True, return_inverse=True)
         if len(self.hashes) > MOST_UNITS:
-            self._clear()
+            self.clear()
         at = np.searchsorted(self.hashes, found)
         known = at < len(self.hashes)
         known[known] = self.hashes[at[known]] == found[known]

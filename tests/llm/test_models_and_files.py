@@ -75,6 +75,7 @@ def test_pieces_and_their_places(spark):
         assert ids.tolist() == library.encode(text, add_bos=True, add_eos=True)
         assert b"".join(text.encode()[a:b] for a, b in zip(begins, ends)) == text.encode()
     decoded = {r.doc_id: r.text for r in decode_pieces(pieces, path).collect()}
+    assert decoded == {r.doc_id: r.decoded for r in encode_pieces(docs, path, decode=True).collect()}
     assert decoded == {i: library.decode(library.encode(t or "")) for i, t in enumerate(TEXTS)}
 
 
