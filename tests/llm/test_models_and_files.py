@@ -1,6 +1,7 @@
 """Round trips of the token formats, and the classifier, page and fixity operators on made-up rows."""
 
 import os
+import random
 from collections import Counter
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 
 from retail_lens.llm.context_scoring import gram_chances, join_short, score_documents, weigh_short
 from retail_lens.llm.graded_quality import GradedModelSettings, fit_graded_model, grade_documents
-from retail_lens.llm.page_text import WrapperRules, extract_texts
+from retail_lens.llm.page_text import Node, TreeMatcher, WrapperRules, extract_texts, main_texts
 from retail_lens.llm.piece_codec import CharacterMap, Normaliser, decode_pieces, encode_pieces, load_codec
 from retail_lens.llm.token_output import read_token_files, tokenize, write_token_files
 from retail_lens.llm.warc_fixity import FixityRules, audit_replicas, index_records
@@ -150,6 +151,66 @@ def test_names_do_not_hide_the_content(open_tag):
         assert extract_texts([page.format(*p) for p in pages], WrapperRules()) == ["\n".join(p[:2]) for p in pages]
 
 
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_repeated_headings_inside_the_content_stay(tag):
+    page = f"<body><div>Our site</div><{tag}><h1>{{0}}</h1><p>{{1}}</p><h2>Conclusion</h2><p>{{2}}</p></{tag}><div>All rights</div></body>"
+    parts = [[varied(f"p{k}", i, n) for k, n in enumerate((4, 40, 20))] for i in range(8)]
+    expected = ["\n".join([*p[:2], "Conclusion", p[2]]) for p in parts]
+    assert extract_texts([page.format(*p) for p in parts], WrapperRules()) == expected
+
+
+def test_deeply_nested_and_very_long_pages():
+    deep = ["<div>" * n + f"story {n}" + "</div>" * n for n in (5000, 4000, 5000)]
+    assert extract_texts(deep, WrapperRules()) == ["story 5000", "story 4000", "story 5000"]
+    # The order of headings and paragraphs differs from page to page.
+    parts = [[("h2" if (k * k + k // (i + 2)) % 3 else "p", f"{i} {k}") for k in range(20_000 - i)] for i in range(2)]
+    pages = ["<nav>Menu</nav><article>" + "".join(f"<{t}>{x}</{t}>" for t, x in p) + "</article>" for p in parts]
+    assert extract_texts(pages, WrapperRules()) == ["\n".join(x for _, x in p) for p in parts]
+
+
+def brute_force_match(left, right):
+    """Size of the largest match of two trees, by the plain recurrence."""
+    if (left.tag, left.aside) != (right.tag, right.aside):
+        return 0
+    best = [[0] * (len(right.kids) + 1) for _ in range(len(left.kids) + 1)]
+    for i, a in enumerate(left.kids):
+        for j, b in enumerate(right.kids):
+            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + brute_force_match(a, b))
+    return 1 + best[-1][-1]
+
+
+def test_tree_matches_are_as_large_as_brute_force():
+    chance = random.Random(5)
+
+    def tree(depth):
+        kids = [tree(depth - 1) for _ in range(chance.randrange(5))] if depth else []
+        return Node(chance.choice(["div", "p"]), kids=kids)
+
+    for _ in range(300):
+        left, right = Node("body", kids=[tree(2), tree(2)]), Node("body", kids=[tree(2), tree(2), tree(1)])
+        matcher = TreeMatcher()
+        matcher.add(left)
+        matcher.add(right)
+        pairs = matcher.match(left, right)
+        assert len(pairs) == brute_force_match(left, right)
+        assert len({id(a) for a, _ in pairs}) == len({id(b) for _, b in pairs}) == len(pairs)
+
+
+@pytest.mark.parametrize("bound", [1_000_000, 0])
+def test_main_texts_of_a_table_with_one_large_host(spark, bound):
+    page = "<div>Our site</div><div><p>{}</p><p>{}</p></div>"
+    parts = [(varied("a", i, 9), varied("b", i, 30)) for i in range(300)]
+    rows = [(i, f"https://{'Large' if i % 3 else i}.example/{i}", page.format(*p), "x", 1) for i, p in enumerate(parts)]
+    rows += [rows[1], (None, None, None, None, None), (900, "no url", "", "x", 1)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, host string, part int")
+    found = main_texts(pages, rules=WrapperRules(broadcast_hosts=bound)).collect()
+    texts = {r.page_id: r.text for r in found}
+    assert len(found) == len(rows) and texts[None] == texts[900] == ""
+    # A host with one page has no template to compare with.
+    assert all(texts[i] == ("" if i % 3 else "Our site\n") + "\n".join(p) for i, p in enumerate(parts))
+    assert main_texts(pages.limit(0)).count() == 0
+
+
 def test_fixity_audit_finds_each_fault(spark):
     rows = [(i, f"http://a.example/{i}", "x" * (i % 50)) for i in range(3000)] + [(None, None, None)]
     kind = "page_id long, url string, html string"
