@@ -69,8 +69,8 @@ def merkle_levels(index: DataFrame, depth: int, rules: FixityRules) -> list[Data
     return levels[::-1]
 
 
-def _differing(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    both = left.withColumnRenamed("digest", "expected").join(right.withColumnRenamed("digest", "found"), keys, "full")
+def _differing(left: DataFrame, right: DataFrame) -> DataFrame:
+    both = left.withColumnRenamed("digest", "expected").join(right.withColumnRenamed("digest", "found"), ["file", "node"], "full")
     return both.where(~F.col("expected").eqNullSafe(F.col("found")))
 
 
@@ -78,7 +78,10 @@ def audit_replicas(original: DataFrame, replica: DataFrame, rules: FixityRules |
     """Records in which ``replica`` differs from ``original``; both are indexes as of ``index_records``.
 
     Returns file, position, record_id, status (changed, missing or extra) and
-    both digests. Equal replicas, two empty ones among them, give no rows.
+    both digests, one row for each record. A lost or added record moves the
+    later ones of its file; those are whole and give no rows. The position is
+    that in ``original``, if it has the record, and that of the first copy where
+    records repeat. Equal replicas, two empty ones among them, give no rows.
     """
     rules = rules or FixityRules()
     original, replica = saved(original), saved(replica)
@@ -94,15 +97,41 @@ def audit_replicas(original: DataFrame, replica: DataFrame, rules: FixityRules |
                 side.withColumn("parent", F.floor(F.col("node") / rules.fanout)).join(parents, ["file", "parent"], "left_semi").drop("parent")
                 for side in (left, right)
             )
-        suspect = _differing(left, right, ["file", "node"])
+        suspect = _differing(left, right)
     ranges = suspect.select("file", "node")
     left, right = (
-        side.withColumn("node", F.floor(F.col("position") / rules.range_bytes))
-        .join(ranges, ["file", "node"], "left_semi")
-        .select("file", "position", "record_id", "digest")
-        .distinct()
+        side.withColumn("node", F.floor(F.col("position") / rules.range_bytes)).join(ranges, ["file", "node"], "left_semi")
         for side in (original, replica)
     )
-    found = _differing(left, right, ["file", "position", "record_id"])
-    status = F.when(F.col("found").isNull(), "missing").when(F.col("expected").isNull(), "extra").otherwise("changed")
-    return found.select("file", "position", "record_id", status.alias("status"), "expected", "found")
+    return _unmatched_records(left, right)
+
+
+def _unmatched_records(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Records of two sides that the other lacks, aligned by content because a lost record moves all later ones."""
+    sides = left.withColumn("side", F.lit(1)).unionByName(right.withColumn("side", F.lit(-1)))
+    position = F.coalesce(F.min(F.when(F.col("side") == 1, F.col("position"))), F.min("position"))
+    uneven = (
+        sides.groupBy("file", "record_id", "digest")
+        .agg(F.sum("side").cast("int").alias("surplus"), position.alias("position"))
+        .where("surplus != 0")
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.abs("surplus"))))
+        # Records without an id can't be told to be versions of each other.
+        .withColumn("key", F.coalesce(F.col("record_id").cast("string"), F.col("digest")))
+    )
+    order = Window.partitionBy("file", "key", F.signum("surplus")).orderBy("position", "digest", "copy")
+    numbered = saved(uneven.withColumn("version", F.row_number().over(order)))
+    expected, found = (
+        numbered.where(condition).select(
+            "file", "key", "version", *(F.col(c).alias(f"{name}_{c}") for c in ("position", "record_id", "digest"))
+        )
+        for name, condition in (("expected", "surplus > 0"), ("found", "surplus < 0"))
+    )
+    status = F.when(F.col("found_digest").isNull(), "missing").when(F.col("expected_digest").isNull(), "extra").otherwise("changed")
+    return expected.join(found, ["file", "key", "version"], "full").select(
+        "file",
+        F.coalesce("expected_position", "found_position").alias("position"),
+        F.coalesce("expected_record_id", "found_record_id").alias("record_id"),
+        status.alias("status"),
+        F.col("expected_digest").alias("expected"),
+        F.col("found_digest").alias("found"),
+    )

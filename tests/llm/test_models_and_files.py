@@ -212,16 +212,26 @@ def test_main_texts_of_a_table_with_one_large_host(spark, bound):
 
 
 def test_fixity_audit_finds_each_fault(spark):
-    rows = [(i, f"http://a.example/{i}", "x" * (i % 50)) for i in range(3000)] + [(None, None, None)]
-    kind = "page_id long, url string, html string"
+    # Made-up damage: a changed, a lost, an added and a repeated page, and pages without an id.
+    kind = "page_id long, url string, html string, file string, digest string"
     rules = FixityRules(range_bytes=2048, fanout=4)
-    whole = index_records(spark.createDataFrame(rows, kind), rules)
+    rows = [(i, f"http://a.example/{i}", "x" * (i % 50), "f", "d") for i in range(3000)] + [(None, None, None, None, None)] * 2
+    rows += [(1500, "http://a.example/twice", "1", "f", "d"), rows[1500], rows[1500]]
+    damaged = [r for r in rows if r[0] not in (77, 1234)] + [(1234, "http://a.example/1234", "y", "f", "d"), (3500, "new", "", "f", "d")]
+    damaged.remove(rows[1500])
+    damaged.remove(rows[-4])
+    damaged += [(None, "no id", None, None, None)]
+    whole, replica = (index_records(spark.createDataFrame(r, kind), rules) for r in (rows, damaged))
     assert audit_replicas(whole, whole, rules).count() == 0
-    rows[1234] = (1234, "http://a.example/1234", "y" * (1234 % 50))
-    damaged = index_records(spark.createDataFrame(rows, kind), rules).where("record_id is null or record_id != 77")
-    found = {(r.record_id, r.status) for r in audit_replicas(whole, damaged, rules).collect()}
-    assert found == {(1234, "changed"), (77, "missing")}
-    assert audit_replicas(whole.limit(0), damaged.limit(0), rules).count() == 0
+    assert audit_replicas(whole.limit(0), replica.limit(0), rules).count() == 0
+    found = audit_replicas(whole, replica, rules).collect()
+    # Brute force: what is left of all records of one side without those of the other.
+    left, right = (Counter((r.record_id, r.digest) for r in side.collect()) for side in (whole, replica))
+    assert Counter((r.record_id, r.expected) for r in found if r.expected) == left - right
+    assert Counter((r.record_id, r.found) for r in found if r.found) == right - left
+    statuses = Counter((r.record_id, r.status) for r in found)
+    once = [(77, "missing"), (1234, "changed"), (3500, "extra"), (1500, "missing"), (None, "extra")]
+    assert {k: statuses[k] for k in once} == dict.fromkeys(once, 1)
 
 
 def test_context_tree_gives_a_distribution():
