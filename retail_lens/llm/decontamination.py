@@ -1,14 +1,16 @@
 """Benchmark decontamination with DataFrame functions only.
 
 The n-grams of the benchmark's words form a small hash table that every task
-gets. Training texts are scanned window by window, and hits in the table are
-compared word by word before they count.
+gets; a larger benchmark is looked up in several such tables, one after another.
+Training texts are cut into blocks and scanned window by window, and hits in the
+table are compared word by word before they count.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,12 +22,14 @@ from retail_lens.llm.frames import read_table, saved
 class ContaminationRules:
     """A text is contaminated when at least one word in ``words_per_hit`` lies in a test n-gram of ``window`` words.
 
-    Test windows go to every task while there are at most ``broadcast_windows``; more are joined by a shuffle.
+    One table sent to every task has about ``broadcast_windows`` test windows. Texts are scanned in blocks
+    of ``block_words`` starting places, so that the time a text takes grows with its length alone.
     """
 
     window: int = 13
     words_per_hit: int = 20
-    broadcast_windows: int = 2_000_000
+    broadcast_windows: int = 500_000
+    block_words: int = 256
 
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -39,9 +43,13 @@ def normalised_words(text: Column) -> Column:
     return F.array_remove(F.split(folded, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), "")
 
 
-def window_hashes(words: Column, size: int) -> Column:
-    """One 64-bit hash for every ``size`` neighbours in ``words``, which must be a plain column."""
-    starts = F.sequence(F.lit(1), F.size(words) - size + 1)
+def _n_windows(words: Column, size: int, most: int) -> Column:
+    return F.greatest(F.least(F.size(words) - size + 1, F.lit(most)), F.lit(0))
+
+
+def window_hashes(words: Column, size: int, most: int) -> Column:
+    """One 64-bit hash for each of the first ``most`` runs of ``size`` neighbours in ``words``, which must be a plain column."""
+    starts = F.sequence(F.lit(1), _n_windows(words, size, most))
     hashes = F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, size)))
     return F.when(F.size(words) >= size, hashes).otherwise(F.array().cast("array<bigint>"))
 
@@ -76,39 +84,54 @@ def benchmark_hits(
     rules = rules or ContaminationRules()
     grams = saved(_test_windows(benchmark, rules))
     sizes = {r["size"]: r["count"] for r in grams.groupBy("size").count().collect()}
-    few = sum(sizes.values()) <= rules.broadcast_windows
+    n_tables = max(1, ceil(sum(sizes.values()) / rules.broadcast_windows))
     source = docs.select(
         F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"), normalised_words(F.col(text_column)).alias("words")
     )
-    return _summed(source, grams, sorted(sizes), few, rules).withColumnRenamed("id", id_column)
+    found = _look_up(_blocks(source, max(sizes, default=1), rules), grams, sorted(sizes) or [1], n_tables, rules)
+    return _summed(found, rules).withColumnRenamed("id", id_column)
+
+
+def _blocks(source: DataFrame, longest: int, rules: ContaminationRules) -> DataFrame:
+    """Texts cut into blocks; each also has the words that its last windows need. A text without words is one empty block."""
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)), F.lit(rules.block_words))
+    length = rules.block_words + longest - 1
+    blocks = F.transform(starts, lambda i: F.struct(i.alias("offset"), F.slice("words", i + 1, length).alias("words")))
+    return source.select("id", "text_hash", F.size("words").alias("n_words"), F.explode(blocks).alias("block")).select(
+        "id", "text_hash", "n_words", "block.offset", "block.words"
+    )
 
 
-def _summed(source: DataFrame, grams: DataFrame, sizes: list[int], few: bool, rules: ContaminationRules) -> DataFrame:
-    """Look up all windows of ``sizes`` words and sum the hits of each document."""
-    sizes = sizes or [rules.window]
-    gram_hash = F.coalesce(*(F.when(F.size("gram") == n, F.get(window_hashes(F.col("gram"), n), F.lit(0))) for n in sizes))
+def _look_up(blocks: DataFrame, grams: DataFrame, sizes: list[int], n_tables: int, rules: ContaminationRules) -> DataFrame:
+    """Test windows found in the texts, and one row without a hit for every text."""
+    gram_hash = F.coalesce(*(F.when(F.size("gram") == n, F.get(window_hashes(F.col("gram"), n, 1), F.lit(0))) for n in sizes))
     table = grams.select(gram_hash.alias("gram_hash"), "gram", "size", "items")
-    table = F.broadcast(table) if few else table
     # The windows of all sizes follow each other in one list. A NULL at its end keeps documents without hits.
-    n_words = F.size("words")
-    hashes = F.concat(*(window_hashes(F.col("words"), n) for n in sizes), F.array(F.lit(None).cast("long")))
+    words = F.col("words")
     before = [F.lit(0)]
     for n in sizes[:-1]:
-        before.append(before[-1] + F.greatest(n_words - n + 1, F.lit(0)))
+        before.append(before[-1] + _n_windows(words, n, rules.block_words))
     start = F.col("place") - reduce(lambda rest, own: F.when(F.col("size") == own[0], own[1]).otherwise(rest), zip(sizes, before), F.lit(0))
-    windows = source.select("id", "text_hash", "words", F.posexplode(hashes).alias("place", "hash"))
     same = F.slice("words", start + 1, F.col("size")) == F.col("gram")
-    found = windows.join(table, (F.col("hash") == F.col("gram_hash")) & same, "left").where("hash is null or gram is not null")
-    hit = F.when(F.col("gram").isNotNull(), F.struct(start.alias("start"), F.col("size").alias("size")))
-    summed = (
-        found.select("id", "text_hash", n_words.alias("n_words"), F.col("hash").isNull().cast("int").alias("row"), hit.alias("hit"), "items")
-        .groupBy("id", "text_hash")
-        .agg(
-            F.max("n_words").cast("long").alias("n_words"),
-            F.sum("row").cast("int").alias("copies"),
-            F.collect_set("hit").alias("hits"),
-            F.collect_set("items").alias("items"),
-        )
+    hit = F.when(F.col("gram").isNotNull(), F.struct((F.col("offset") + start).alias("start"), F.col("size").alias("size")))
+    hashes = [window_hashes(words, n, rules.block_words) for n in sizes]
+    parts = []
+    for number in range(n_tables):
+        end = F.when((F.col("offset") == 0) & F.lit(number == 0), F.array(F.lit(None).cast("long"))).otherwise(F.array().cast("array<bigint>"))
+        windows = blocks.select("*", F.posexplode(F.concat(*hashes, end)).alias("place", "hash"))
+        own = F.broadcast(table.where(F.pmod("gram_hash", F.lit(n_tables)) == number))
+        found = windows.join(own, (F.col("hash") == F.col("gram_hash")) & same, "left").where("hash is null or gram is not null")
+        parts.append(found.select("id", "text_hash", "n_words", F.col("hash").isNull().cast("int").alias("row"), hit.alias("hit"), "items"))
+    return reduce(DataFrame.unionAll, parts)
+
+
+def _summed(found: DataFrame, rules: ContaminationRules) -> DataFrame:
+    """Sum the hits of each document."""
+    summed = found.groupBy("id", "text_hash").agg(
+        F.max("n_words").cast("long").alias("n_words"),
+        F.sum("row").cast("int").alias("copies"),
+        F.collect_set("hit").alias("hits"),
+        F.collect_set("items").alias("items"),
     )
     places = F.flatten(F.transform("hits", lambda h: F.sequence(h["start"], h["start"] + h["size"] - 1)))
     counted = summed.select(

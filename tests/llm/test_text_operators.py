@@ -14,7 +14,7 @@ import pytest
 import xxhash
 
 from retail_lens.llm.context_scoring import _pack_words, _split_arrays, score_documents
-from retail_lens.llm.decontamination import benchmark_hits
+from retail_lens.llm.decontamination import ContaminationRules, benchmark_hits
 from retail_lens.llm.quality_rules import compression_quality
 from retail_lens.llm.simhash_groups import near_duplicate_groups
 from retail_lens.llm.substring_dedup import RepeatRules, remove_repeated_passages
@@ -119,7 +119,8 @@ def test_simhash_groups(docs):
     assert ordered(near_duplicate_groups(docs).collect()) == ordered(expected)
 
 
-def test_benchmark_hits(docs, spark):
+@pytest.mark.parametrize("rules", [ContaminationRules(), ContaminationRules(broadcast_windows=20, block_words=7)])
+def test_benchmark_hits(docs, spark, rules):
     items = [(1, SHARED), (2, "Again AND again"), (3, None), (4, " - "), (5, "é"), (6, "again and")]
     word = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
     windows = {}
@@ -138,8 +139,16 @@ def test_benchmark_hits(docs, spark):
                     found |= own
         expected.append((i, len(words), len(hit), sorted(found), bool(hit) and 20 * len(hit) >= len(words)))
     benchmark = spark.createDataFrame(items, "item_id long, text string")
-    assert ordered(benchmark_hits(docs, benchmark).collect()) == ordered(expected)
-    assert benchmark_hits(docs, benchmark.limit(0)).where("n_hit > 0").count() == 0
+    assert ordered(benchmark_hits(docs, benchmark, rules=rules).collect()) == ordered(expected)
+    assert benchmark_hits(docs, benchmark.limit(0), rules=rules).where("n_hit > 0").count() == 0
+    assert benchmark_hits(docs.limit(0), benchmark, rules=rules).count() == 0
+
+
+def test_benchmark_hits_in_a_very_long_text(spark):
+    words = [f"w{i}" for i in range(400_000)]
+    items = spark.createDataFrame([(1, " ".join(words[250:300])), (2, " ".join(words[-13:])), (3, "w7 w9")], "item_id long, text string")
+    row = benchmark_hits(spark.createDataFrame([(1, " ".join(words))], "doc_id long, text string"), items).first()
+    assert (row.n_words, row.n_hit, row["items"]) == (400_000, 63, ["1", "2"])
 
 
 def test_scores(docs):
