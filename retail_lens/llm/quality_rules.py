@@ -31,6 +31,11 @@ class CompressionBands:
     rejected there. Texts of ``chunk_bytes`` or more are also judged in chunks,
     which have their own limits; the last ends where the text ends. A text fails
     when more than ``bad_chunk_share`` of its chunks break them.
+
+    Scripts with three or four bytes a character (Chinese, Japanese, Korean, Thai
+    and others) have highest ratios of their own, ``wide_highest`` for each band and
+    ``wide_chunk``: their prose compresses less, and in short texts no better than
+    random characters. A text of mixed scripts gets limits in between, by bytes.
     """
 
     bands: tuple[tuple[int, float, float], ...] = (
@@ -44,6 +49,8 @@ class CompressionBands:
         (4096, 0.27, 0.66),
         (16384, 0.24, 0.64),
     )
+    wide_highest: tuple[float, ...] = (2.50, 1.20, 1.10, 1.05, 0.98, 0.90, 0.82, 0.72, 0.70)
+    wide_chunk: float = 0.72
     chunk_bytes: int = 4096
     chunk_band: tuple[float, float] = (0.25, 0.66)
     bad_chunk_share: float = 0.2
@@ -84,17 +91,22 @@ def _judge(block: pa.RecordBatch, rules: CompressionBands, schema: pa.Schema) ->
     lengths = np.diff(offset)
     ratio, bad_share = np.zeros(len(ids)), np.zeros(len(ids))
     low, high = rules.chunk_band
+    wide = np.zeros(len(data) + 1, np.int64)
+    np.cumsum(3 * (data >= 0xE0) + (data >= 0xF0), out=wide[1:])
     for i, (a, b) in enumerate(zip(offset[:-1].tolist(), offset[1:].tolist())):
         if a == b:
             continue
         ratio[i] = len(zstd.compress(data[a:b])) / (b - a)
         if b - a >= rules.chunk_bytes:
             parts = [*range(a, b - rules.chunk_bytes, rules.chunk_bytes), b - rules.chunk_bytes]
-            shares = [len(zstd.compress(data[p : p + rules.chunk_bytes])) / rules.chunk_bytes for p in parts]
-            bad_share[i] = sum(not low <= s <= high for s in shares) / len(shares)
+            shares = np.array([len(zstd.compress(data[p : p + rules.chunk_bytes])) for p in parts]) / rules.chunk_bytes
+            wide_share = (wide[np.array(parts) + rules.chunk_bytes] - wide[parts]) / rules.chunk_bytes
+            bad_share[i] = np.mean((shares < low) | (shares > high + wide_share * (rules.wide_chunk - high)))
     band = np.searchsorted([b[0] for b in rules.bands], lengths, "right") - 1
     limits = np.array([b[1:] for b in rules.bands])[band]
-    in_band = (ratio >= limits[:, 0]) & (ratio <= limits[:, 1]) & (bad_share <= rules.bad_chunk_share)
+    wide_share = np.diff(wide[offset]) / np.maximum(lengths, 1)
+    highest = limits[:, 1] + wide_share * (np.array(rules.wide_highest)[band] - limits[:, 1])
+    in_band = (ratio >= limits[:, 0]) & (ratio <= highest) & (bad_share <= rules.bad_chunk_share)
     failed = (n_words < rules.min_words) | (100 * n_repeat > rules.max_repeat_percent * n_words)
     return batch_of(
         schema,

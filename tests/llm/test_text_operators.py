@@ -1,6 +1,7 @@
 """Text operators against brute-force versions, on small rows with odd cases among them."""
 
 import hashlib
+import random
 import re
 import zlib
 from base64 import b64encode
@@ -89,6 +90,20 @@ def test_random_text_is_rejected_at_every_length(spark):
     assert {r.doc_id: (r.base_failed, r.kept) for r in found} == {n: (False, n == -1) for n, _ in rows}
 
 
+def test_chinese_prose_is_kept_and_random_characters_are_not(spark):
+    prose = (
+        "清晨 的 阳光 照进 小镇 的 街道， 面包店 的 老板 已经 把 门 打开 了。 几个 孩子 背着 书包 走过 桥头， 讨论 昨天 的 足球 比赛。 "
+        "河边 的 老人 正在 钓鱼， 他 说 今年 的 水 比 往年 更加 清澈。 市场 里 摆满 新鲜 蔬菜、 水果 和 刚刚 捕到 的 海鱼， 商贩 大声 招呼 客人。 "
+        "医院 旁边 新建 的 图书馆 下周 开放， 大家 都 很 期待。 下午 可能 下雨， 所以 农民 抓紧 时间 收割 稻谷。 "
+        "晚饭 以后， 邻居 们 坐在 院子 里 喝茶 聊天， 谈起 年轻 时候 的 旅行 和 梦想。"
+    )
+    chance = random.Random(3)
+    noise = " ".join("".join(chr(chance.randrange(0x4E00, 0x9FA5)) for _ in range(9)) for _ in range(900))
+    rows = [(1, prose), (2, prose[:150]), (3, noise), (4, noise[:2000])]
+    found = compression_quality(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.base_failed, r.kept) for r in found} == {1: (False, True), 2: (False, True), 3: (False, False), 4: (False, False)}
+
+
 @pytest.mark.parametrize("rules", [RepeatRules(), RepeatRules(hot_share=10, bucket_words=100, packed_bytes=1000)])
 def test_repeated_passages(docs, rules):
     counts, texts = Counter(), [(i, WORD.findall(t or "")) for i, t in ROWS]
