@@ -22,7 +22,7 @@ from retail_lens.llm.substring_dedup import remove_repeated_passages
 from retail_lens.session import new_work_dir
 
 
-ROW_KEY = "row_key"
+ROW_KEY = "corpus_row_key"
 
 
 def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
@@ -50,10 +50,12 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut repeated passages out of the texts; documents stay, also when nothing is left of them."""
     cut = remove_repeated_passages(docs, ROW_KEY).where("n_removed > 0").select(ROW_KEY, F.col("text").alias("rest"))
-    text = F.coalesce("rest", "text")
-    changed = F.when(F.col("rest").isNotNull(), F.char_length("rest")).otherwise(F.col("n_chars"))
-    kind = docs.schema["n_chars"].dataType
-    return docs.join(cut, ROW_KEY, "left").withColumns({"n_chars": changed.cast(kind), "text": text}).select(*docs.columns)
+    # Inside a struct, no column of the documents can clash with that of the rest.
+    joined = docs.select(ROW_KEY, F.struct(*docs.columns).alias("document")).join(cut, ROW_KEY, "left")
+    own = {name: F.col("document")[name] for name in docs.columns}
+    changed = F.when(F.col("rest").isNotNull(), F.char_length("rest")).otherwise(own["n_chars"])
+    new = own | {"text": F.coalesce("rest", own["text"]), "n_chars": changed.cast(docs.schema["n_chars"].dataType)}
+    return joined.select(*(column.alias(name) for name, column in new.items()))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
