@@ -23,8 +23,9 @@ def test_each_row_is_decided_on_its_own(spark):
         (1002, story("named")), (None, story("named")),
     ]
     folder = new_work_dir(spark, "stages-test")
-    texts = [(i, t, len(t)) for i, t in rated + rows]
-    spark.createDataFrame(texts, "doc_id long, text string, n_chars long").write.parquet(f"{folder}/documents.parquet")
+    # Extra columns have the names that the stages might use themselves.
+    texts = [(i, t, len(t), "extra", 7) for i, t in rated + rows]
+    spark.createDataFrame(texts, "doc_id long, text string, n_chars long, rest string, row_key int").write.parquet(f"{folder}/documents.parquet")
     labels = [(i, 1, i % 2) for i, _ in rated]
     spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
     spark.createDataFrame([(1, question)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
@@ -36,4 +37,5 @@ def test_each_row_is_decided_on_its_own(spark):
     found = Counter((r.doc_id, r.text) for r in docs.where("doc_id is null or doc_id >= 1000").collect())
     names = [(1000, "twice"), (1001, "same"), (1001, "other"), (None, "unnamed"), (None, "single"), (1002, "named")]
     assert found == Counter((i, story(name)) for i, name in names)
+    assert {(r.rest, r.row_key) for r in docs.collect()} == {("extra", 7)}
     assert corpus_pipeline.encode_documents(spark, docs, folder).count() == docs.count()
