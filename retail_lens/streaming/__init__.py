@@ -10,9 +10,8 @@ wrote before: nothing is lost or counted twice.
 * :func:`start_lines_merge` upserts line batches into a current line table
   keyed by line id (insert-only: a known key is left as it is).
 * :func:`start_channel_kpis` keeps daily channel figures with exact distinct
-  counts.  The deduplicated rows are stored partitioned by order month, and
-  each batch adds the counts of keys not seen before on their day, so late
-  rows update their day without recomputing it.
+  counts.  The lines are stored partitioned by order month, and each batch
+  counts the months anew that its lines fall in, late ones included.
 * :func:`start_return_visits` looks up each batch's refunds in the line tables
   and writes the visits they belong to.
 * :func:`start_first_tagged` uses Spark's streaming aggregation state (one row
@@ -40,12 +39,11 @@ from pyspark.sql.types import DateType, DecimalType, IntegerType, LongType, Stri
 from retail_lens.config import ReturnsConfig, STYLIST_TAGS
 from retail_lens.functions import contains_any
 from retail_lens.operators import broadcast_if_small
-from retail_lens.plans.operations import channel_of, line_revenue_no_duty_null
+from retail_lens.plans.operations import daily_channel_kpis
 from retail_lens.plans.returns import ORDER_BROADCAST_ROWS, return_events_by_visit, store_returns
 from retail_lens.sources.schemas import SCHEMAS
 
 BATCH = "batch_id"
-MONEY = "decimal(18,2)"
 
 
 # ------------------------------------------------------------------- plumbing
@@ -170,87 +168,43 @@ def lines_merge_result(spark: SparkSession, target: str) -> DataFrame:
 
 
 # ------------------------------------------------------------- channel figures
-_ROWS_STORED = _with_partitions(
-    StructType(list(SCHEMAS["omni_lines"].fields) + [StructField("channel", StringType())]),
-    _PARTS,
-)
-KPI_KEYS = ["order_date", "channel"]
-#: Folders of the channel figures: distinct rows seen, each batch's increments, and the current figures.
-ROWS, INCREMENTS, FIGURES = "rows", "increments", "figures"
-_FIGURES = [
-    StructField("order_date", DateType()), StructField("channel", StringType()), StructField("lines", LongType()),
-    StructField("orders", LongType()), StructField("customers", LongType()),
+#: What the channel figures need of a line.
+KPI_COLUMNS = [
+    "order_date", "digital_vs_retail", "order_id", "customer_id", "line_items_id",
+    "gross_sales_usd", "total_discounts_usd", "line_item_duties_usd",
 ]
-_FIGURES_STORED = StructType([*_FIGURES, StructField("revenue", DecimalType(18, 2)), _PARTS[0]])
-_INCREMENTS_STORED = StructType([*_FIGURES, StructField("revenue", DecimalType(31, 2)), *_PARTS])
-
-
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & left[c].eqNullSafe(right[c])
-    return cond
+_ROWS_STORED = _with_partitions(StructType([SCHEMAS["omni_lines"][c] for c in KPI_COLUMNS]), _PARTS)
+#: Folders of the channel figures: the lines seen, and the current figures.
+ROWS, FIGURES = "rows", "figures"
+_FIGURES_STORED = StructType([
+    StructField("order_date", DateType()), StructField("channel", StringType()), StructField("lines", LongType()),
+    StructField("orders", LongType()), StructField("customers", LongType()), StructField("revenue", DecimalType(18, 2)),
+    _PARTS[0],
+])
 
 
 def channel_kpis_batch(batch: DataFrame, batch_id: int, folder: str) -> None:
     """Add one micro-batch to the daily channel figures.
 
-    New distinct rows are those not stored under an earlier batch; for each of
-    lines, orders and customers, the keys new to their (day, channel) add one
-    to that day's count, and new rows add their revenue.  The increments are
-    stored per batch; then the figures of the months they fall in are added up
-    anew and replaced, so the table always holds one current row per day and channel.
+    The batch's lines are stored as they are. Then the figures of the months they
+    fall in are counted anew from all lines stored for these months and replaced, so
+    the table always holds one current row per day and channel. Each stored line is
+    read once for that, and repeated lines count once.
     """
-    spark = batch.sparkSession
-    rows_dir, deltas_dir = os.path.join(folder, ROWS), os.path.join(folder, INCREMENTS)
-    rows = (batch.select(*LINE_COLUMNS).distinct()
-            .withColumn("channel", channel_of()).withColumn(MONTH, _month()).persist())
-    try:
-        prior = _prior(spark, rows_dir, _ROWS_STORED, _touched_days(rows), batch_id)
-        cols = LINE_COLUMNS + ["channel", MONTH]
-        if prior is None:
-            new = rows
-        else:
-            p = prior.select(*cols)
-            new = rows.join(p, _null_safe_on(rows, p, cols), "left_anti")
-        new = new.persist()
-        parts = [
-            new.groupBy(*KPI_KEYS).agg(F.sum(line_revenue_no_duty_null()).alias("revenue"))
-        ]
-        for key, name in (("line_items_id", "lines"), ("order_id", "orders"), ("customer_id", "customers")):
-            fresh = new.where(F.col(key).isNotNull()).select(*KPI_KEYS, key).distinct()
-            if prior is not None:
-                fresh = fresh.join(prior.select(*KPI_KEYS, key).distinct(), KPI_KEYS + [key], "left_anti")
-            parts.append(fresh.groupBy(*KPI_KEYS).agg(F.count(F.lit(1)).alias(name)))
-        delta = parts[0]
-        for p in parts[1:]:
-            delta = delta.join(p, KPI_KEYS, "full")
-        delta = delta.select(
-            *KPI_KEYS,
-            *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in ("lines", "orders", "customers")],
-            F.col("revenue").cast("decimal(31,2)").alias("revenue"),
-            _month().alias(MONTH),
-            F.lit(batch_id).alias(BATCH),
-        )
-        _write_partitions(delta, deltas_dir, [MONTH, BATCH])
-        months = [r[0] for r in new.select(MONTH).distinct().collect()]
-        _write_stored(new.withColumn(BATCH, F.lit(batch_id)), rows_dir)
-        new.unpersist()
-        if months:
-            touched = F.col(MONTH).isin([m for m in months if m]) | (F.col(MONTH).isNull() if None in months else F.lit(False))
-            increments = spark.read.schema(_INCREMENTS_STORED).parquet(deltas_dir).where(touched & (F.col(BATCH) <= batch_id))
-            current = increments.groupBy(MONTH, *KPI_KEYS).agg(
-                *(F.sum(c).alias(c) for c in ("lines", "orders", "customers")), F.sum("revenue").cast(MONEY).alias("revenue")
-            )
-            _write_partitions(current.repartition(MONTH), os.path.join(folder, FIGURES), [MONTH])
-    finally:
-        rows.unpersist()
+    rows_dir = os.path.join(folder, ROWS)
+    rows = batch.select(*KPI_COLUMNS).withColumn(MONTH, _month()).withColumn(BATCH, F.lit(batch_id))
+    _write_partitions(rows, rows_dir, [MONTH, BATCH])
+    stored = batch.sparkSession.read.schema(_ROWS_STORED).parquet(rows_dir)
+    months = [r[0] for r in stored.where(F.col(BATCH) == batch_id).select(MONTH).distinct().collect()]
+    touched = F.col(MONTH).isin([m for m in months if m]) | (F.col(MONTH).isNull() if None in months else F.lit(False))
+    current = daily_channel_kpis(stored.where(touched & (F.col(BATCH) <= batch_id))).withColumn(MONTH, _month())
+    _write_partitions(current.repartition(MONTH), os.path.join(folder, FIGURES), [MONTH])
 
 
 def start_channel_kpis(spark: SparkSession, landing: str, folder: str, checkpoint: str, files_per_batch: int = 1,
                        trigger: dict | None = None) -> StreamingQuery:
     """Keep the daily channel figures in ``folder`` current as line files arrive in ``landing``."""
-    stream = _source(spark, landing, "omni_lines", files_per_batch)
+    stream = _source(spark, landing, "omni_lines", files_per_batch).select(*KPI_COLUMNS)
     return _start(stream, lambda df, i: channel_kpis_batch(df, i, folder), checkpoint, trigger=trigger)
 
 

@@ -73,6 +73,19 @@ def test_channel_figures_stay_current_through_restarts(spark, tmp_path):
         assert rows_of(streaming.channel_kpis_result(spark, folder).collect()) == expected
 
 
+def test_channel_figures_read_stored_lines_once(spark, tmp_path):
+    lines = table(spark, "omni_lines", [line(i, i // 2, f"2025-03-{i % 9 + 1:02d}") for i in range(40)])
+    streaming.channel_kpis_batch(lines.where("line_items_id < 30"), 0, str(tmp_path))
+    spark.sparkContext.setJobGroup("second batch", "")
+    try:
+        streaming.channel_kpis_batch(lines.where("line_items_id >= 20"), 1, str(tmp_path))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert rows_of(streaming.channel_kpis_result(spark, str(tmp_path)).collect()) == rows_of(daily_channel_kpis(lines).collect())
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("second batch")
+    assert len(jobs) < 12
+
+
 def test_return_visits_survive_a_restart(spark, data_root, tmp_path):
     landing, result, ckpt = (str(tmp_path / p) for p in ("landing", "result", "ckpt"))
     t = load_tables(spark, os.path.join(data_root, "odd"), RETURN_INPUTS)
