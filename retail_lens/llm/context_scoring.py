@@ -12,7 +12,7 @@ bytes (grams) that they have.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -60,10 +60,12 @@ def _padded(data: np.ndarray, offset: np.ndarray, depth: int) -> tuple[np.ndarra
 def _grams(data: np.ndarray, offset: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Each byte and end of the texts with the ``depth`` bytes before it, as one number, and where each text's begin."""
     padded, place, first = _padded(data, offset, depth)
-    gram, wide = np.zeros(len(place), np.uint64), padded.astype(np.uint64)
-    for back in range(depth, -1, -1):
-        gram = gram << np.uint64(8) | wide[place - back]
-    return gram, first
+    wide = padded.astype(np.uint64)
+    gram = np.zeros(len(wide) - depth, np.uint64)
+    for begin in range(depth + 1):
+        gram <<= np.uint64(8)
+        gram |= wide[begin : begin + len(gram)]
+    return gram[place - depth], first
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -138,55 +140,108 @@ def gram_chances(gram: np.ndarray, n: np.ndarray, depth: int, top: tuple[np.ndar
 
 _PARTS = "block long, bucket int, packed binary"
 _COUNTS = f"{_PARTS}, train_tokens long, train_words long"
-_SCORES = "key long, mark long, train boolean, score double, size long"
-_SUMS = "id long, checksum long, n_tokens long, n_known long, logs double, ends long"
+_SCORES = "id long, train boolean, n_tokens long, n_known long, logs double, score double, size long"
 
 
-def _join_arrays(parts: list[np.ndarray]) -> bytes:
+def _join_arrays(parts: list[np.ndarray], level: int = 1) -> bytes:
+    """Arrays in one compressed piece, equal bytes of all numbers side by side: the upper ones vary little."""
     sizes = np.array([len(p) for p in parts], np.int64)
-    return zstandard.ZstdCompressor(level=1).compress(sizes.tobytes() + b"".join(p.tobytes() for p in parts))
+    planes = (np.ascontiguousarray(p).view(np.uint8).reshape(len(p), p.itemsize).T.tobytes() for p in parts)
+    return zstandard.ZstdCompressor(level=level).compress(sizes.tobytes() + b"".join(planes))
 
 
 def _split_arrays(packed: bytes, kinds: tuple[type, ...]) -> list[np.ndarray]:
     data = zstandard.ZstdDecompressor().decompress(packed)
     at, parts = 8 * len(kinds), []
     for size, kind in zip(np.frombuffer(data, np.int64, len(kinds)).tolist(), kinds):
-        parts.append(np.frombuffer(data, kind, size, at))
-        at += parts[-1].nbytes
+        width = np.dtype(kind).itemsize
+        planes = np.frombuffer(data, np.uint8, size * width, at).reshape(width, size)
+        parts.append(np.frombuffer(planes.T.tobytes(), kind))
+        at += planes.nbytes
     return parts
 
 
-#: In place of a bucket: the row with the documents of a block, which never leaves it.
+#: In place of a bucket: the row with the texts of a block. In place of a block: the row with what a bucket knows.
 _OWN = -1
+#: Text bytes whose different words and grams are listed together; larger blocks repeat fewer of them.
+_TEXT_BYTES = 8 << 20
+
+
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, size = [], 0
+    for block in blocks(batches, "text"):
+        held.append(block)
+        size += block.nbytes
+        if size >= _TEXT_BYTES:
+            yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+
+
+def _word_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words and ends of the texts, and where each text's begin. An end is the word with hash 0."""
+    words = find_words(texts)
+    return np.insert(word_hashes(words), words.first[1:], 0), words.first + np.arange(len(words.first))
+
+
+class _Listed:
+    """The different keys of a block's texts in order, and where the texts have them.
+
+    ``keys_of`` gives the keys of some texts and where each text's begin; it gets a
+    part of the texts at a time, so that only short numbers are held for all.
+    """
+
+    def __init__(
+        self, data: np.ndarray, offset: np.ndarray, keys_of: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+    ) -> None:
+        texts = pa.LargeStringArray.from_buffers(len(offset) - 1, pa.py_buffer(offset), pa.py_buffer(data))
+        parts = []
+        for part in blocks(iter([pa.record_batch([texts], ["text"])]), "text"):
+            keys, first = keys_of(part.column(0))
+            listed = pa.array(keys).dictionary_encode()
+            parts.append((listed.dictionary.to_numpy(), listed.indices.to_numpy(), first))
+        self.keys = np.unique(np.concatenate([found for found, *_ in parts]))
+        self._parts = [(np.searchsorted(self.keys, found), place, first) for found, place, first in parts]
+
+    def count(self, train: np.ndarray) -> np.ndarray:
+        """How often the texts that train have each key."""
+        n, row = np.zeros(len(self.keys), np.int64), 0
+        for at, place, first in self._parts:
+            to = row + len(first) - 1
+            n[at] += np.bincount(place, np.repeat(train[row:to], np.diff(first)), len(at)).astype(np.int64)
+            row = to
+        return n
+
+    def sum(self, values: np.ndarray) -> np.ndarray:
+        """For each text the sum of its keys' values."""
+        return np.concatenate(
+            [np.add.reduceat(values[at][place], first[:-1], dtype=np.float64) for at, place, first in self._parts]
+        )
+
+
+_TEXT_KINDS = (np.int64, np.bool_, np.int64, np.uint8)
 
 
 def _pack_words(n_buckets: int, schema: pa.Schema):
-    """For each block its documents' words, and its distinct words with their frequency in training rows by bucket.
+    """For each block its texts in lower case, and its different words with their frequency in training rows by bucket.
 
     Buckets are ranges of the words' hashes, so the words of a block follow each
-    other by bucket. The end of a text is the word with hash 0. However frequent
-    a word is, a block sends it once.
+    other by bucket. However frequent a word is, a block sends it once.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, block in enumerate(blocks(batches, "text")):
-            words = find_words(block.column(0))
-            lower = _lower(block.column(0))[0]
-            hashes = np.concatenate([word_hashes(words._replace(data=lower)), np.zeros(block.num_rows, np.uint64)])
-            row = np.concatenate([words.text_of_word(), np.arange(block.num_rows)])
-            order = np.lexsort((row, hashes))
-            hashes, row = hashes[order], row[order]
-            first = np.flatnonzero(np.concatenate([[True], (hashes[1:] != hashes[:-1]) | (row[1:] != row[:-1])]))
-            times, hashes, row = np.diff(np.append(first, len(row))), hashes[first], row[first]
-            word = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
-            ids, marks, train = (block.column(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in (1, 2, 3))
-            trained = np.add.reduceat(times * train[row], word)
-            own = [ids, marks, *(x.astype(np.int32) for x in (np.diff(np.append(word, len(row))), row, times))]
-            bucket = ((hashes[word] >> np.uint64(32)) * np.uint64(n_buckets) >> np.uint64(32)).astype(np.int64)
+        for number, block in enumerate(_joined(batches)):
+            data, offset = _lower(block.column("text"))
+            ids, train = (block.column(c).to_numpy(zero_copy_only=False) for c in ("id", "train"))
+            words = _Listed(data, offset, _word_keys)
+            hashes, trained = words.keys, words.count(train)
+            bucket = ((hashes >> np.uint64(32)) * np.uint64(n_buckets) >> np.uint64(32)).astype(np.int64)
             edges = np.flatnonzero(np.diff(bucket, prepend=-1, append=n_buckets))
-            parts = [_join_arrays([hashes[word][a:b], trained[a:b]]) for a, b in zip(edges, edges[1:])]
+            parts = [_join_arrays([hashes[a:b], trained[a:b]]) for a, b in zip(edges, edges[1:])]
+            own = _join_arrays([ids, train, offset, data], level=3)
             name = (TaskContext.get().partitionId() << 32) + number
-            yield batch_of(schema, [name] * len(edges), [_OWN, *bucket[edges[:-1]]], [_join_arrays(own), *parts])
+            yield batch_of(schema, [name] * len(edges), [_OWN, *bucket[edges[:-1]]], [own, *parts])
 
     return pack
 
@@ -208,36 +263,6 @@ def _count_words(schema: pa.Schema):
     return count
 
 
-def _sum_blocks(schema: pa.Schema):
-    """Add up the words of each document of a block."""
-
-    def add(block: pa.Table) -> pa.Table:
-        own, *counts = (r["packed"] for r in sorted(block.select(["bucket", "packed"]).to_pylist(), key=lambda r: r["bucket"]))
-        ids, marks, rows, row, times = _split_arrays(own, (np.int64, np.int64, np.int32, np.int32, np.int32))
-        total = np.repeat(np.concatenate([_split_arrays(c, (np.int64,))[0] for c in counts]), rows)
-        tokens, known, logs = (np.bincount(row, times * x, minlength=len(ids)) for x in (1, total > 0, np.log10(total + 0.1)))
-        whole = [x.astype(np.int64) for x in (tokens, known)]
-        return pa.Table.from_batches([batch_of(schema, ids, marks, *whole, logs, np.ones(len(ids), np.int64))])
-
-    return add
-
-
-#: Text bytes whose different grams are listed together; larger blocks repeat fewer of them.
-_GRAM_BYTES = 4 << 20
-
-
-def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held, size = [], 0
-    for block in blocks(batches, "text"):
-        held.append(block)
-        size += block.nbytes
-        if size >= _GRAM_BYTES:
-            yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
-            held, size = [], 0
-    if held:
-        yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
-
-
 def _by_bucket(gram: np.ndarray, n_buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The order of sorted grams by a hash of their context, the buckets there are, and where each begins and the last ends."""
     spread = (gram >> np.uint64(8)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)
@@ -248,43 +273,53 @@ def _by_bucket(gram: np.ndarray, n_buckets: int) -> tuple[np.ndarray, np.ndarray
 
 
 def _pack_sorted(gram: np.ndarray, values: np.ndarray) -> bytes:
-    """Steps between sorted grams, equal bytes of all steps side by side, and a value for each."""
-    return _join_arrays([np.diff(gram, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.ravel(), values])
+    """Steps between sorted grams, and a value for each."""
+    return _join_arrays([np.diff(gram, prepend=np.uint64(0)), values])
 
 
 def _unpack_sorted(packed: bytes, kind: type) -> tuple[np.ndarray, np.ndarray]:
-    steps, values = _split_arrays(packed, (np.uint8, kind))
-    return np.cumsum(np.ascontiguousarray(steps.reshape(8, -1).T).view(np.uint64).ravel(), dtype=np.uint64), values
+    steps, values = _split_arrays(packed, (np.uint64, kind))
+    return np.cumsum(steps, dtype=np.uint64), values
+
+
+def _gram_keys(depth: int) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+    return lambda texts: _grams(*text_bytes(texts), depth)
 
 
 def _pack_grams(n_buckets: int, depth: int, schema: pa.Schema):
-    """For each block its texts, and its different grams with their number in training rows by bucket."""
+    """For each block of texts its different grams with their number in training rows by bucket."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, block in enumerate(_joined(batches)):
-            data, offset = _lower(block.column(0))
-            ids, marks, train = (block.column(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in (1, 2, 3))
-            gram, first = _grams(data, offset, depth)
-            gram = gram << np.uint64(1) | np.repeat(train.astype(np.uint64), np.diff(first))
-            gram.sort()
-            begin = np.flatnonzero(np.concatenate([[True], gram[1:] >> np.uint64(1) != gram[:-1] >> np.uint64(1)]))
-            trained = np.add.reduceat(gram & np.uint64(1), begin).astype(np.int32)
-            gram = gram[begin] >> np.uint64(1)
-            order, bucket, edges = _by_bucket(gram, n_buckets)
-            gram, trained = gram[order], trained[order]
-            parts = [_pack_sorted(gram[a:b], trained[a:b]) for a, b in zip(edges, edges[1:])]
-            name = (TaskContext.get().partitionId() << 32) + number
-            yield batch_of(schema, [name] * len(edges), [_OWN, *bucket], [_join_arrays([ids, marks, train, offset, data]), *parts])
+        for batch in batches:
+            for name, packed in zip(batch.column("block").to_pylist(), batch.column("packed")):
+                _, train, offset, data = _split_arrays(packed.as_py(), _TEXT_KINDS)
+                grams = _Listed(data, offset, _gram_keys(depth))
+                order, bucket, edges = _by_bucket(grams.keys, n_buckets)
+                gram, trained = grams.keys[order], grams.count(train)[order].astype(np.int32)
+                parts = [_pack_sorted(gram[a:b], trained[a:b]) for a, b in zip(edges, edges[1:])]
+                yield batch_of(schema, [name] * len(bucket), bucket, parts)
 
     return pack
 
 
+#: Groups of two-byte contexts, by a hash of them. Those of a group stay together.
+_CONTEXT_GROUPS = 2048
+
+
 def _sum_grams(schema: pa.Schema):
+    """The different grams of a bucket with their number in all training rows, by group of their last two context bytes."""
+
     def add(bucket: pa.Table) -> pa.Table:
         parts = [_unpack_sorted(packed, np.int32) for packed in bucket.column("packed").to_pylist()]
         grams, n = (np.concatenate(c) for c in zip(*parts))
         found, gram = np.unique(grams, return_inverse=True)
-        return pa.Table.from_batches([batch_of(schema, found.astype(np.int64), np.bincount(gram, n).astype(np.int64))])
+        n = np.bincount(gram, n).astype(np.int64)
+        group = ((found >> np.uint64(8) & np.uint64(0xFFFF)) * np.uint64(40503) >> np.uint64(5)).astype(np.int64) % _CONTEXT_GROUPS
+        order = np.argsort(group, kind="stable")
+        found, n, group = found[order], n[order], group[order]
+        edges = np.flatnonzero(np.diff(group, prepend=-1, append=_CONTEXT_GROUPS))
+        packed = [_pack_sorted(found[a:b], n[a:b]) for a, b in zip(edges, edges[1:])]
+        return pa.Table.from_batches([batch_of(schema, group[edges[:-1]], np.diff(edges), packed)])
 
     return add
 
@@ -308,36 +343,41 @@ def _answer(schema: pa.Schema):
 
 
 def _score_blocks(n_buckets: int, depth: int, schema: pa.Schema):
+    """Add up the words and grams of each text of a block. Buckets from ``n_buckets`` on are those of grams."""
+
     def score(block: pa.Table) -> pa.Table:
-        own, *found = (r["packed"] for r in sorted(block.select(["bucket", "packed"]).to_pylist(), key=lambda r: r["bucket"]))
-        ids, marks, train, offset, data = _split_arrays(own, (np.int64, np.int64, np.int64, np.int64, np.uint8))
-        gram, first = _grams(data, offset, depth)
-        different, place = np.unique(gram, return_inverse=True)
-        chance = np.empty(len(different), np.float32)
-        chance[_by_bucket(different, n_buckets)[0]] = np.concatenate([_split_arrays(x, (np.float32,))[0] for x in found])
-        total = np.concatenate([[0.0], np.cumsum(chance[place], dtype=np.float64)])
-        return pa.Table.from_batches(
-            [batch_of(schema, ids, marks, train.astype(bool), total[first[1:]] - total[first[:-1]], np.diff(offset))]
+        own, *found = sorted(block.select(["bucket", "packed"]).to_pylist(), key=lambda r: r["bucket"])
+        ids, train, offset, data = _split_arrays(own["packed"], _TEXT_KINDS)
+        words = _Listed(data, offset, _word_keys)
+        total = np.concatenate([_split_arrays(r["packed"], (np.int64,))[0] for r in found if r["bucket"] < n_buckets])
+        tokens, known, logs = (words.sum(x) for x in (np.ones(len(total)), total > 0, np.log10(total + 0.1)))
+        grams = _Listed(data, offset, _gram_keys(depth))
+        chance = np.empty(len(grams.keys), np.float32)
+        chance[_by_bucket(grams.keys, n_buckets)[0]] = np.concatenate(
+            [_split_arrays(r["packed"], (np.float32,))[0] for r in found if r["bucket"] >= n_buckets]
         )
+        whole = [x.astype(np.int64) for x in (tokens, known)]
+        return pa.Table.from_batches([batch_of(schema, ids, train, *whole, logs, grams.sum(chance), np.diff(offset))])
 
     return score
 
 
-def _score_contexts(rows: DataFrame, n_buckets: int, settings: ContextSettings) -> DataFrame:
-    """key, mark, train, score and size of every row, by the tree of the training rows."""
-    spark, depth = rows.sparkSession, settings.depth
-    parts, counts = schema_of(_PARTS), schema_of("gram long, n long")
-    short, scores = schema_of("key long, zeros double, ones double, weighed double"), schema_of(_SCORES)
+def _gram_answers(texts: DataFrame, n_buckets: int, settings: ContextSettings) -> DataFrame:
+    """For every block of ``texts`` the chances of its grams by bucket, by the tree of the training rows."""
+    spark, depth = texts.sparkSession, settings.depth
+    parts, counts = schema_of(_PARTS), schema_of("context int, size long, packed binary")
+    short = schema_of("key long, zeros double, ones double, weighed double")
     to_parts, to_short = to_arrow_schema(parts), to_arrow_schema(short)
-    packed = saved(map_batches(rows, _pack_grams(n_buckets, depth, to_parts), parts))
-    asked = packed.where(F.col("bucket") != _OWN)
+    asked = saved(map_batches(texts, _pack_grams(n_buckets, depth, to_parts), parts))
     grams = saved(asked.groupBy("bucket").applyInArrow(_sum_grams(to_arrow_schema(counts)), counts))
-    n_parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), grams.count() // settings.part_grams)
-    last_two = F.shiftright("gram", 8).bitwiseAND(0xFFFF)
-    by_context = grams.withColumn("part", F.pmod(F.xxhash64(last_two), F.lit(n_parts))).groupBy("part")
+    n_grams = grams.agg(F.sum("size")).first()[0] or 0
+    n_parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), n_grams // settings.part_grams)
+    by_context = grams.withColumn("part", F.pmod("context", F.lit(n_parts))).groupBy("part")
 
     def arrays(part: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        return part.column("gram").to_numpy(), part.column("n").to_numpy()
+        found = [_unpack_sorted(packed, np.int64) for packed in part.column("packed").to_pylist()]
+        gram, n = (np.concatenate(c) for c in zip(*found))
+        return gram.astype(np.int64), n
 
     def weigh(part: pa.Table) -> pa.Table:
         return pa.Table.from_batches([batch_of(to_short, *weigh_short(*arrays(part), depth))])
@@ -356,9 +396,7 @@ def _score_contexts(rows: DataFrame, n_buckets: int, settings: ContextSettings)
         packed = [_pack_sorted(gram[a:b], chance[a:b]) for a, b in zip(edges, edges[1:])]
         return pa.Table.from_batches([batch_of(to_parts, [_OWN] * len(bucket), bucket, packed)])
 
-    answers = asked.union(by_context.applyInArrow(chances, parts)).groupBy("bucket").applyInArrow(_answer(to_parts), parts)
-    own = packed.where(F.col("bucket") == _OWN)
-    return own.union(answers).groupBy("block").applyInArrow(_score_blocks(n_buckets, depth, to_arrow_schema(scores)), scores)
+    return asked.union(by_context.applyInArrow(chances, parts)).groupBy("bucket").applyInArrow(_answer(to_parts), parts)
 
 
 def score_documents(
@@ -370,41 +408,40 @@ def score_documents(
     score and bits_per_byte; other columns are ignored. Ids are whole numbers or
     NULL. A NULL text counts as empty: only its end is scored. Repeated rows
     count as often in training and get the same scores.
+
+    The texts are stored once, in blocks. Each block asks for its different words
+    and grams, and the answers come back to its texts.
     """
     settings = settings or ContextSettings()
     text = F.coalesce(F.col(text_column), F.lit(""))
     held_out = F.crc32(F.coalesce(F.col(id_column).cast("string"), F.lit(""))) % settings.folds == 0
     rows = docs.select(
-        text.alias("text"),
-        F.coalesce(F.col(id_column).cast("long"), F.lit(_NO_ID)).alias("id"),
-        F.crc32(text).alias("checksum"),
-        (~held_out).alias("train"),
+        text.alias("text"), F.coalesce(F.col(id_column).cast("long"), F.lit(_NO_ID)).alias("id"), (~held_out).alias("train")
     )
     n_buckets = max(4, (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // (8 * settings.bucket_pairs))
-    parts, counts, sums = schema_of(_PARTS), schema_of(_COUNTS), schema_of(_SUMS)
+    parts, counts, scores = schema_of(_PARTS), schema_of(_COUNTS), schema_of(_SCORES)
     packed = saved(map_batches(rows, _pack_words(n_buckets, to_arrow_schema(parts)), parts))
+    texts = packed.where(F.col("bucket") == _OWN)
     counted = saved(
         packed.where(F.col("bucket") != _OWN).groupBy("bucket").applyInArrow(_count_words(to_arrow_schema(counts)), counts)
     )
     total = counted.agg(F.sum("train_tokens"), F.sum("train_words")).first()
     n, different = total[0] or 0, total[1] or 0
-    by_word = (
-        packed.where(F.col("bucket") == _OWN)
-        .union(counted.select(*parts.names))
+    of_grams = _gram_answers(texts, n_buckets, settings).withColumn("bucket", F.col("bucket") + n_buckets)
+    scored = (
+        texts.union(counted.select(*parts.names))
+        .union(of_grams)
         .groupBy("block")
-        .applyInArrow(_sum_blocks(to_arrow_schema(sums)), sums)
-        .groupBy("id", "checksum")
-        .agg(*(F.sum(c).alias(c) for c in sums.names[2:]))
+        .applyInArrow(_score_blocks(n_buckets, settings.depth, to_arrow_schema(scores)), scores)
     )
-    scored = _score_contexts(rows, n_buckets, settings)
     share = F.log10(F.lit(n + 0.1 * (different + 1)))
-    return scored.join(by_word, (F.col("key") == F.col("id")) & (F.col("mark") == F.col("checksum"))).select(
-        F.when(F.col("key") != _NO_ID, F.col("key")).alias(id_column),
+    return scored.select(
+        F.when(F.col("id") != _NO_ID, F.col("id")).alias(id_column),
         (~F.col("train")).alias("held_out"),
-        (F.col("n_tokens") / F.col("ends")).cast("long").alias("n_tokens"),
-        (F.col("n_known") / F.col("ends")).cast("long").alias("n_known"),
+        "n_tokens",
+        "n_known",
         F.lit(n).cast("long").alias("train_tokens"),
-        ((F.col("logs") - F.col("n_tokens") * share) / F.col("ends")).alias("base_score"),
+        (F.col("logs") - F.col("n_tokens") * share).alias("base_score"),
         "score",
         (-F.col("score") / F.log10(F.lit(2.0)) / (F.col("size") + 1)).alias("bits_per_byte"),
     )

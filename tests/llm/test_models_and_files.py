@@ -3,6 +3,7 @@
 import os
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from retail_lens.llm.page_text import Node, TreeMatcher, WrapperRules, extract_t
 from retail_lens.llm.piece_codec import CharacterMap, Normaliser, decode_pieces, encode_pieces, load_codec
 from retail_lens.llm.token_output import read_token_files, tokenize, write_token_files
 from retail_lens.llm.warc_fixity import FixityRules, audit_replicas, index_records
-from retail_lens.session import new_work_dir
+from retail_lens.session import new_work_dir, work_root
 
 TEXTS = ["a  b", "a   b \n\n c", " lead", "trail ", "", None, "x\ny z\tq", "it's 5'4 a,b,,c 12.5%", "é, É's", "a\xa0 b", "▁x a", "日本語 😀", "the The the"]
 #: Made up: web text that quotes a tokenizer's end mark.
@@ -251,3 +252,19 @@ def test_rare_contexts_count_in_a_large_corpus(spark):
     rows += [(1000, "xylqj"), (1001, "xjlqy")]
     found = {r.doc_id: r.score for r in score_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found[1000] > found[1001] / 3
+
+
+def test_scoring_writes_little_even_where_most_grams_are_rare(spark):
+    # Made-up words.
+    draw = np.random.default_rng(5)
+    words = np.array(["".join(chr(97 + c) for c in draw.integers(0, 26, 6)) for _ in range(5000)])
+    rows = [(i, " ".join(words[draw.integers(0, i % 50 * 100 + 100, 400)])) for i in range(1500)]
+    local = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+    folders = [Path(work_root(spark).removeprefix("file:")), *(Path(f.getPath()) for f in local)]
+
+    def written():
+        return sum(f.stat().st_size for folder in folders for f in folder.rglob("*") if f.is_file())
+
+    before = written()
+    assert score_documents(spark.createDataFrame(rows, "doc_id long, text string")).count() == len(rows)
+    assert written() - before < 9 * sum(len(text) for _, text in rows)
