@@ -185,6 +185,11 @@ def _word_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(word_hashes(words), words.first[1:], 0), words.first + np.arange(len(words.first))
 
 
+def _text_parts(data: np.ndarray, offset: np.ndarray) -> Iterator[pa.Array]:
+    texts = pa.LargeStringArray.from_buffers(len(offset) - 1, pa.py_buffer(offset), pa.py_buffer(data))
+    return (part.column(0) for part in blocks(iter([pa.record_batch([texts], ["text"])]), "text"))
+
+
 class _Listed:
     """The different keys of a block's texts in order, and where the texts have them.
 
@@ -195,10 +200,9 @@ class _Listed:
     def __init__(
         self, data: np.ndarray, offset: np.ndarray, keys_of: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
     ) -> None:
-        texts = pa.LargeStringArray.from_buffers(len(offset) - 1, pa.py_buffer(offset), pa.py_buffer(data))
         parts = []
-        for part in blocks(iter([pa.record_batch([texts], ["text"])]), "text"):
-            keys, first = keys_of(part.column(0))
+        for texts in _text_parts(data, offset):
+            keys, first = keys_of(texts)
             listed = pa.array(keys).dictionary_encode()
             parts.append((listed.dictionary.to_numpy(), listed.indices.to_numpy(), first))
         self.keys = np.unique(np.concatenate([found for found, *_ in parts]))
@@ -282,6 +286,21 @@ def _unpack_sorted(packed: bytes, kind: type) -> tuple[np.ndarray, np.ndarray]:
     return np.cumsum(steps, dtype=np.uint64), values
 
 
+def _count_grams(data: np.ndarray, offset: np.ndarray, train: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """The different grams of the texts in order, and how often the texts that train have each: sorting is the fastest way."""
+    parts, row = [], 0
+    for texts in _text_parts(data, offset):
+        gram, first = _grams(*text_bytes(texts), depth)
+        gram = gram << np.uint64(1) | np.repeat(train[row : row + len(texts)], np.diff(first))
+        row += len(texts)
+        gram.sort()
+        begin = np.flatnonzero(np.concatenate([[True], gram[1:] >> np.uint64(1) != gram[:-1] >> np.uint64(1)]))
+        parts.append((gram[begin] >> np.uint64(1), np.add.reduceat(gram & np.uint64(1), begin)))
+    grams, n = (np.concatenate(c) for c in zip(*parts))
+    found, gram = np.unique(grams, return_inverse=True)
+    return found, np.bincount(gram, n).astype(np.int32)
+
+
 def _gram_keys(depth: int) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
     return lambda texts: _grams(*text_bytes(texts), depth)
 
@@ -293,9 +312,9 @@ def _pack_grams(n_buckets: int, depth: int, schema: pa.Schema):
         for batch in batches:
             for name, packed in zip(batch.column("block").to_pylist(), batch.column("packed")):
                 _, train, offset, data = _split_arrays(packed.as_py(), _TEXT_KINDS)
-                grams = _Listed(data, offset, _gram_keys(depth))
-                order, bucket, edges = _by_bucket(grams.keys, n_buckets)
-                gram, trained = grams.keys[order], grams.count(train)[order].astype(np.int32)
+                gram, trained = _count_grams(data, offset, train, depth)
+                order, bucket, edges = _by_bucket(gram, n_buckets)
+                gram, trained = gram[order], trained[order]
                 parts = [_pack_sorted(gram[a:b], trained[a:b]) for a, b in zip(edges, edges[1:])]
                 yield batch_of(schema, [name] * len(bucket), bucket, parts)
 
