Hard negatives: search the cover trees for many anchors at once

Symptom: Mining hard negatives spent most of its CPU time in Python, and that time grew with anchors times tree leaves.
Evidence: Of 906 task CPU seconds per input GB, 722 were Python; a profile put nearly all of it in small numpy calls, made anew for every anchor and leaf.
Fix: The anchors of a block go down a tree together, and each leaf is compared with all anchors that need it in one matrix product. Anchors still take their most promising leaves first, bounds still skip the others, and results are unchanged.
Effect: at 0.6 GB of input CPU 620 -> 373 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 4039 -> 2113 s, shuffle 3.08 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 672 -> 672 MB; with hot keys, at 0.6 GB of input CPU 376 -> 408 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -3,9 +3,10 @@
 All vectors are lengthened by one component to a common norm, so the one with the
 largest inner product is also the one at the smallest angle. Shards of them are
 held in cover trees, whose nodes know the largest angle between their centre and
-what lies below. That bounds the inner products in a node, so a search takes the
-most promising node first, skips those outside its windows, and compares what is
-left exactly.
+what lies below. That bounds the inner products in a node, so a search skips the
+nodes outside its windows, takes the most promising leaves first, and compares what
+is left exactly. Many anchors go down a tree together, so that a leaf is compared with
+all that need it in one matrix product.
 
 Components are rounded down to whole ``1 / scale``, so scores are whole numbers
 and equal on every machine.
@@ -13,7 +14,6 @@ and equal on every machine.
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,6 +27,12 @@ from retail_lens.llm.frames import batch_of, map_batches, saved, schema_of, to_a
 
 #: Angles are computed from 32-bit numbers; bounds are widened by more than their error.
 _SLACK = 0.01
+#: Anchors are compared in parts with at most about so many scores at once.
+_CELLS = 1 << 19
+#: The score of a place for which no row has been found.
+_NONE = -(1 << 63) + 1
+#: The fastest types in which whole numbers stay exact, and the number that each must stay below.
+_EXACT = [(np.float32, 1 << 24), (np.float64, 1 << 53), (object, np.inf)]
 
 
 @dataclass(frozen=True)
@@ -60,12 +66,6 @@ def _vectors(data: bytes, size: int, n: int) -> np.ndarray:
     return np.frombuffer(data, f"<i{size}").reshape(n, len(data) // size // n)
 
 
-def _exact(values: np.ndarray, norm: float, other: float) -> np.ndarray:
-    """``values`` in the fastest type in which inner products with vectors of norm ``other`` are exact."""
-    most = norm * other * 1.001
-    return values.astype(np.float32 if most < 1 << 24 else np.float64 if most < 1 << 53 else object)
-
-
 class CoverTree:
     """Rows of whole-number vectors in nodes of shrinking radius.
 
@@ -120,6 +120,52 @@ class CoverTree:
         return owner, angle, picked
 
 
+@dataclass
+class Anchors:
+    """Rows to search for, each with as many windows as ``low`` and ``high`` have columns; one with ``low`` above ``high`` holds nothing."""
+
+    ids: np.ndarray
+    labels: np.ndarray
+    vectors: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+    def __getitem__(self, rows: np.ndarray | slice) -> Anchors:
+        return Anchors(self.ids[rows], self.labels[rows], self.vectors[rows], self.low[rows], self.high[rows])
+
+
+class Best:
+    """The ``k`` best rows found so far for every window of some anchors; equal scores by id."""
+
+    def __init__(self, anchors: Anchors, k: int) -> None:
+        self.floor, self.high, self.k = anchors.low.astype(float), anchors.high, k
+        self.ids = np.zeros((*self.floor.shape, k), np.int64)
+        self.scores = np.full(self.ids.shape, _NONE)
+
+    def may_hold(self, rows: np.ndarray, upper: np.ndarray, lower: np.ndarray) -> np.ndarray:
+        """Whether scores from ``lower`` to ``upper`` could still count in each window of ``rows``."""
+        return (upper[..., None] >= self.floor[rows]) & (lower[..., None] <= self.high[rows])
+
+    def add(self, rows: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        """Take in rows ``ids``, one for each of ``rows``, where they are better than those found before."""
+        at, window = np.nonzero(self.may_hold(rows, scores, scores))
+        if not len(at):
+            return
+        place = rows[at] * self.floor.shape[1] + window
+        changed = np.unique(place)
+        all_ids, all_scores = self.ids.reshape(-1, self.k), self.scores.reshape(-1, self.k)
+        place = np.concatenate([place, np.repeat(changed, self.k)])
+        ids = np.concatenate([ids[at], all_ids[changed].ravel()])
+        scores = np.concatenate([scores[at].astype(np.int64), all_scores[changed].ravel()])
+        order = np.lexsort((ids, -scores, place))
+        first = np.searchsorted(place[order], changed)
+        top = order[first[:, None] + np.arange(self.k)]
+        all_ids[changed], all_scores[changed] = ids[top], scores[top]
+        worst = scores[top[:, -1]]
+        full = worst != _NONE
+        self.floor.ravel()[changed[full]] = worst[full]
+
+
 class Shard:
     """Rows of one shard in a cover tree, ready to be searched."""
 
@@ -129,52 +175,86 @@ class Shard:
         self.ids, self.labels, self.values = ids[order], labels[order], values[order]
         self.typed: dict[type, np.ndarray] = {}
 
-    def best(
-        self, anchor: int, label: int, vector: np.ndarray, same: bool, low: np.ndarray, high: np.ndarray, k: int
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each window ``low`` to ``high``: ids and scores of the ``k`` best rows within it, of the
-        anchor's label or of all others; equal scores by id."""
-        tree, width = self.tree, min(len(vector), self.values.shape[1])
-        vector = vector[:width]
-        norm = float(np.sqrt((vector.astype(float) ** 2).sum()))
-        kind = _exact(vector, norm, tree.norm)
-        if kind.dtype.type not in self.typed:
-            self.typed = {kind.dtype.type: self.values.astype(kind.dtype)}
-        values = self.typed[kind.dtype.type]
-        scale, unit = norm * tree.norm, (vector / max(norm, 1e-30)).astype(np.float32)
-        floor, found = low.astype(float), [(np.empty(0, np.int64), np.empty(0, np.int64))] * len(low)
-        heap = [(-np.inf, 0, -np.inf)]
-        while heap:
-            upper, node, lower = heapq.heappop(heap)
-            if not ((-upper >= floor) & (lower <= high)).any():
-                continue
-            if tree.children[node]:
-                a = tree.child[node]
-                b = a + tree.children[node]
-                angle = np.arccos(np.clip(tree.centers[a:b, :width] @ unit, -1, 1))
-                reach = np.array(tree.radius[a:b]) + _SLACK
-                uppers = scale * np.cos(np.maximum(angle - reach, 0)) + 1
-                lowers = scale * np.cos(np.minimum(angle + reach, np.pi)) - 1
-                for i in range(b - a):
-                    heapq.heappush(heap, (-uppers[i], a + i, lowers[i]))
-                continue
-            a, b = tree.first[node], tree.last[node]
-            score = values[a:b, :width] @ kind
-            near = np.flatnonzero((score >= floor.min()) & (score <= high.max()) & ((self.labels[a:b] == label) == same))
-            near = near[self.ids[a:b][near] != anchor]
-            if not len(near):
+    def best(self, anchors: Anchors, same: bool, k: int) -> Iterator[tuple[np.ndarray, ...]]:
+        """The ``k`` best rows in each window, of the anchor's label or of all others: places of anchor and window, ids and scores."""
+        norms = np.sqrt((anchors.vectors.astype(float) ** 2).sum(1))
+        kinds = np.digitize(norms * self.tree.norm * 1.001, [most for _, most in _EXACT[:-1]])
+        together = max(_CELLS // len(self.tree.first), 1)
+        for kind in np.unique(kinds):
+            chosen = np.flatnonzero(kinds == kind)
+            for part in np.split(chosen, range(together, len(chosen), together)):
+                found = self._search(anchors[part], norms[part], _EXACT[kind][0], same, k)
+                row, window, rank = np.nonzero(found.scores != _NONE)
+                yield part[row], window, found.ids[row, window, rank], found.scores[row, window, rank]
+
+    def _search(self, anchors: Anchors, norms: np.ndarray, kind: type, same: bool, k: int) -> Best:
+        """Search the leaves for many anchors at once.
+
+        Each anchor takes its most promising leaf first, then the next two, four, and so on. So it
+        meets at most about twice the leaves that it would one by one, while anchors share most of them.
+        """
+        found = Best(anchors, k)
+        leaves, upper, lower = self._leaves(anchors, norms, found)
+        in_order = np.argsort(-upper, axis=0).T
+        done, step = 0, 1
+        while done < len(leaves):
+            turn = in_order[:, done : done + step]
+            rows = np.repeat(np.arange(len(turn)), turn.shape[1])
+            turn = turn.ravel()
+            by_leaf = np.argsort(turn, kind="stable")
+            edges = np.searchsorted(turn[by_leaf], np.arange(len(leaves) + 1))
+            for i in np.flatnonzero(np.diff(edges)):
+                some = rows[by_leaf[edges[i] : edges[i + 1]]]
+                some = some[found.may_hold(some, upper[i, some], lower[i, some]).any(1)]
+                if len(some):
+                    self._compare(leaves[i], anchors, some, kind, same, found)
+            done, step = done + step, step * 2
+        return found
+
+    def _leaves(self, anchors: Anchors, norms: np.ndarray, found: Best) -> tuple[list[int], np.ndarray, np.ndarray]:
+        """Leaves that may hold rows of some window, and for each of them the bounds of every anchor's scores."""
+        tree, width = self.tree, min(anchors.vectors.shape[1], self.values.shape[1])
+        unit = (anchors.vectors[:, :width] / np.maximum(norms, 1e-30)[:, None]).astype(np.float32)
+        scale = (norms * tree.norm)[:, None]
+        leaves, uppers, lowers = [], [], []
+        waiting = [(0, np.arange(len(norms)), np.full(len(norms), np.inf), np.full(len(norms), -np.inf))]
+        while waiting:
+            node, rows, upper, lower = waiting.pop()
+            if not tree.children[node]:
+                leaves.append(node)
+                uppers.append(np.full(len(norms), -np.inf))
+                lowers.append(np.full(len(norms), np.inf))
+                uppers[-1][rows], lowers[-1][rows] = upper, lower
                 continue
-            ids, score = self.ids[a:b][near], score[near].astype(np.int64)
-            for w in range(len(low)):
-                inside = (score >= floor[w]) & (score <= high[w])
-                if inside.any():
-                    all_ids = np.concatenate([found[w][0], ids[inside]])
-                    all_scores = np.concatenate([found[w][1], score[inside]])
-                    top = np.lexsort((all_ids, -all_scores))[:k]
-                    found[w] = all_ids[top], all_scores[top]
-                    if len(top) == k:
-                        floor[w] = all_scores[top[-1]]
-        yield from found
+            a = tree.child[node]
+            b = a + tree.children[node]
+            angle = np.arccos(np.clip(unit[rows] @ tree.centers[a:b, :width].T, -1, 1))
+            reach = np.array(tree.radius[a:b]) + _SLACK
+            upper = scale[rows] * np.cos(np.maximum(angle - reach, 0)) + 1
+            lower = scale[rows] * np.cos(np.minimum(angle + reach, np.pi)) - 1
+            for i in range(b - a):
+                near = found.may_hold(rows, upper[:, i], lower[:, i]).any(1)
+                if near.any():
+                    waiting.append((a + i, rows[near], upper[near, i], lower[near, i]))
+        shape = (len(leaves), len(norms))
+        return leaves, np.reshape(uppers, shape), np.reshape(lowers, shape)
+
+    def _compare(self, leaf: int, anchors: Anchors, rows: np.ndarray, kind: type, same: bool, found: Best) -> None:
+        """Compare anchors with every row of a leaf; a large leaf takes fewer anchors at once."""
+        if kind not in self.typed:
+            self.typed = {kind: self.values.astype(kind)}
+        a, b = self.tree.first[leaf], self.tree.last[leaf]
+        width = min(anchors.vectors.shape[1], self.values.shape[1])
+        values, ids, labels = self.typed[kind][a:b, :width], self.ids[a:b], self.labels[a:b]
+        together = max(_CELLS // (b - a), 1)
+        for at in range(0, len(rows), together):
+            some = rows[at : at + together]
+            score = anchors.vectors[some, :width].astype(kind) @ values.T
+            near = (score >= found.floor[some].min(1)[:, None]) & (score <= found.high[some].max(1)[:, None])
+            row, column = np.nonzero(near)
+            fits = ((labels[column] == anchors.labels[some[row]]) == same) & (ids[column] != anchors.ids[some[row]])
+            row, column = row[fits], column[fits]
+            found.add(some[row], ids[column], score[row, column])
 
 
 _SHARD = "shard int, n int, ids binary, labels binary, vectors binary, size int, anchors binary"
@@ -245,32 +325,39 @@ def _search(shards: DataFrame, blocks: DataFrame, n_shards: int, same: bool, k:
         shard, number = None, None
         for batch in batches:
             for i in range(batch.num_rows):
-                r = {name: batch.column(name)[i].as_py() for name in batch.schema.names if name not in ("ids", "labels", "vectors")}
-                if number != r["shard"]:
-                    number = r["shard"]
-                    ids, labels, vectors = (batch.column(name)[i].as_py() for name in ("ids", "labels", "vectors"))
-                    shard = Shard(np.frombuffer(ids, "<i8"), np.frombuffer(labels, "<i8"), _vectors(vectors, r["size"], r["n"]), rules)
-                yield batch_of(arrow, *_found(shard, r, same, k))
+                r = {name: batch.column(name)[i] for name in batch.schema.names}
+                if number != r["shard"].as_py():
+                    number = r["shard"].as_py()
+                    ids, labels = (np.frombuffer(r[name].as_py(), "<i8") for name in ("ids", "labels"))
+                    shard = Shard(ids, labels, _vectors(r["vectors"].as_py(), r["size"].as_py(), r["n"].as_py()), rules)
+                yield from (batch_of(arrow, *found) for found in _found(shard, r, same, k))
 
     # A sort-merge join keeps the rows of a shard together, so its tree is built once.
     joined = held.repartition(n_tasks, "shard", "part").hint("merge").join(dealt.repartition(n_tasks, "shard", "part"), ["shard", "part"])
     return map_batches(joined, search, schema)
 
 
-def _found(shard: Shard, r: dict, same: bool, k: int) -> list[np.ndarray]:
-    labels = np.frombuffer(r["own_labels"], "<i8")
-    vectors = _vectors(r["own_vectors"], r["own_size"], r["own_n"])
-    windows: dict[int, list[tuple]] = {}
-    for w in r.get("own_windows", ()):
-        windows.setdefault(w["anchor_id"], []).append((w["positive_id"], w["positive_score"], w["low"], w["high"]))
-    out: list[tuple] = []
-    for anchor, label, vector in zip(r["own_ids"], labels.tolist(), vectors):
-        own = windows.get(anchor, []) if "own_windows" in r else [(None, None, -np.inf, np.inf)]
-        if own:
-            low, high = np.array([w[2] for w in own], float), np.array([w[3] for w in own], float)
-            for w, (found, score) in zip(own, shard.best(anchor, label, vector, same, low, high, k)):
-                out += [(anchor, w[0], w[1], i, s) for i, s in zip(found.tolist(), score.tolist())]
-    return [list(c) for c in zip(*out)] or [[]] * 5
+def _found(shard: Shard, r: dict[str, pa.Scalar], same: bool, k: int) -> Iterator[tuple[np.ndarray | pa.Array, ...]]:
+    """Columns of :func:`_search` for one block of anchors and one shard."""
+    ids, labels = r["own_ids"].values.to_numpy(), np.frombuffer(r["own_labels"].as_py(), "<i8")
+    vectors = _vectors(r["own_vectors"].as_py(), r["own_size"].as_py(), r["own_n"].as_py())
+    if "own_windows" not in r:
+        everything = np.full((len(ids), 1), np.inf)
+        for row, _, found, score in shard.best(Anchors(ids, labels, vectors, -everything, everything), same, k):
+            none = pa.nulls(len(row), pa.int64())
+            yield ids[row], none, none, found, score
+        return
+    anchor, positive, positive_score, low, high = (c.to_numpy() for c in r["own_windows"].values.flatten())
+    # A row for each anchor, a column for each of its windows; what is left over holds nothing.
+    by_anchor = np.argsort(anchor, kind="stable")
+    own, first, count = np.unique(anchor[by_anchor], return_index=True, return_counts=True)
+    column = np.arange(count.max())
+    window = by_anchor[np.minimum(first[:, None] + column, len(anchor) - 1)]
+    low = np.where(column < count[:, None], low[window], np.inf)
+    high = np.where(column < count[:, None], high[window], -np.inf)
+    chosen = np.searchsorted(ids, own)
+    for row, at, found, score in shard.best(Anchors(own, labels[chosen], vectors[chosen], low, high), same, k):
+        yield own[row], positive[window[row, at]], positive_score[window[row, at]], found, score
 
 
 def mine_hard_negatives(vectors: DataFrame, anchor: Column, rules: MiningRules | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from retail_lens.llm.conversation_tree import TreeRules, conversation_tree
-from retail_lens.llm.hard_negatives import MiningRules, mine_hard_negatives
+from retail_lens.llm.hard_negatives import Anchors, MiningRules, Shard, mine_hard_negatives
 from retail_lens.llm.language_id import distinct_grams, fit_character_model, fit_language_models, identify_languages, letter_sequences
 from retail_lens.llm.language_id import _hash_rows as hash_rows
 
@@ -110,6 +110,30 @@ def test_negatives_equal_brute_force(spark, scale):
     assert len(found) == len(set(found)) and set(found) == brute_negatives(rows, rules)
 
 
+@pytest.mark.parametrize("scale", [256, 1 << 28])
+def test_anchors_share_the_comparisons_with_a_leaf(monkeypatch, scale):
+    make = np.random.default_rng(5)
+    values = np.floor(make.normal(size=(400, 6)) * scale).astype(np.int64)
+    values[:60] = values[0]
+    ids, labels = make.permutation(400), make.integers(3, size=400)
+    compared = []
+    compare = Shard._compare
+    monkeypatch.setattr(Shard, "_compare", lambda self, leaf, *rest: compared.append(leaf) or compare(self, leaf, *rest))
+    scores = values.astype(object) @ values.T.astype(object)
+    # The second window of each anchor holds nothing, and the last anchors have no window at all that any row meets.
+    low, high = np.full((400, 2), float(scale)), np.full((400, 2), 4.0 * scale**2)
+    high[:, 1], low[390:] = -np.inf, 1e3 * scale**2
+    shard = Shard(ids, labels, values, MiningRules(leaf_rows=20, children=4))
+    found = [x for part in shard.best(Anchors(ids, labels, values, low, high), False, 3) for x in zip(*(c.tolist() for c in part))]
+    expected = set()
+    for a in range(390):
+        near = [(-scores[a, i], ids[i]) for i in range(400) if labels[i] != labels[a] and scale <= scores[a, i] <= 4 * scale**2]
+        expected |= {(a, 0, i, -score) for score, i in sorted(near)[:3]}
+    assert len(found) == len(expected) and set(found) == expected
+    assert len(compared) < 400
+    assert not any(len(row) for row, *_ in shard.best(Anchors(ids, labels, values, low, high)[390:], False, 3))
+
+
 def test_no_vectors(spark):
     table = spark.createDataFrame([], "vec_id long, label int, embedding array<float>")
     assert mine_hard_negatives(table, F.lit(True)).count() == 0
