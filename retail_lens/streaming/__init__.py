@@ -132,6 +132,17 @@ def _month(col: str = "order_date") -> Column:
     return F.trunc(F.col(col), "month")
 
 
+def _without_known(lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """Lines that are not stored in their month.
+
+    Joined by line id alone, with the months compared for each pair: lines that were
+    grouped by id then stay where they are, and only the stored ids are moved.
+    """
+    known = stored.select("line_items_id", F.col(MONTH).alias("stored_month"))
+    same_line = lines["line_items_id"] == known["line_items_id"]
+    return lines.join(known, same_line & (F.datediff(MONTH, "stored_month") == 0), "left_anti")
+
+
 def merge_lines_batch(batch: DataFrame, batch_id: int, target: str) -> None:
     """Insert the batch's new line ids into the target; known ids are left as they are.
 
@@ -150,8 +161,7 @@ def merge_lines_batch(batch: DataFrame, batch_id: int, target: str) -> None:
     )
     try:
         prior = _prior(spark, target, _LINES_STORED, _touched_days(one), batch_id)
-        new = one if prior is None else one.join(
-            prior.select(MONTH, "line_items_id"), [MONTH, "line_items_id"], "left_anti")
+        new = one if prior is None else _without_known(one, prior)
         _write_stored(new.withColumn(BATCH, F.lit(batch_id)), target)
     finally:
         one.unpersist()

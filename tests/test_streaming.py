@@ -6,9 +6,10 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from builders import d, money, table, ts
+from builders import d, explain_text, money, table, ts
 from oracle import rows_of
 from retail_lens import streaming
 from retail_lens.config import STYLIST_TAGS
@@ -51,6 +52,38 @@ def test_line_merge_survives_restart_and_replay(spark, tmp_path):
     assert rows_of(streaming.lines_merge_result(spark, target).collect()) == rows_of(merged)
 
 
+def test_line_merge_keeps_incomplete_rows_and_other_months(spark, tmp_path):
+    undated = line(5, 14, "2025-03-03") | {"order_date": None}
+    unnamed = line(None, 15, "2025-03-03")
+    first = [line(1, 10, "2025-03-01"), line(2, 11, "2025-03-02"), undated, unnamed]
+    # A known line on another day of its month, a known id in another month, and rows that match nothing.
+    second = [line(1, 10, "2025-03-02"), line(2, 11, "2025-04-02"), undated, unnamed, line(6, 16, "2025-03-01")]
+    for n, rows in enumerate([first, second]):
+        streaming.merge_lines_batch(table(spark, "omni_lines", rows), n, str(tmp_path))
+    merged = [(r.line_items_id, str(r.order_date)) for r in streaming.lines_merge_result(spark, str(tmp_path)).collect()]
+    assert sorted(merged, key=str) == sorted([
+        (1, "2025-03-01"), (2, "2025-03-02"), (2, "2025-04-02"), (5, "None"), (5, "None"),
+        (6, "2025-03-01"), (None, "2025-03-03"), (None, "2025-03-03"),
+    ], key=str)
+
+
+def test_line_merge_moves_each_arriving_line_once(spark, tmp_path):
+    lines = table(spark, "omni_lines", [line(i, i // 2, f"2025-03-{i % 9 + 1:02d}") for i in range(40)])
+    plans, write = [], streaming._write_stored
+    broadcasts = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(streaming, "_write_stored", lambda df, path: plans.append(explain_text(df, "simple")) or write(df, path))
+            for n, rows in enumerate([lines.where("line_items_id < 30"), lines.where("line_items_id >= 20")]):
+                streaming.merge_lines_batch(rows, n, str(tmp_path))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcasts)
+    assert rows_of(streaming.lines_merge_result(spark, str(tmp_path)).collect()) == rows_of(lines.collect())
+    # The arriving lines are dealt out by id to group them, and not again by month and id to join them.
+    assert "Join" in plans[1] and "Exchange hashpartitioning(order_month" not in plans[1], plans[1]
+
+
 def test_channel_figures_stay_current_through_restarts(spark, tmp_path):
     landing, folder, ckpt = (str(tmp_path / p) for p in ("landing", "figures", "ckpt"))
     batches = [
